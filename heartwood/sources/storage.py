@@ -1,0 +1,108 @@
+"""Shared storage: where intermediate results live, and small files beside the tables.
+
+Everything goes through Hadoop's file system layer, so a path may be local or on any store the cluster can reach.
+"""
+
+import hashlib
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from heartwood.errors import HeartwoodError, MissingArtifactError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that outlives any executor. Only a single-machine session may fall back to a temporary one."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise HeartwoodError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="heartwood-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder."""
+    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into the shared folder, for a plan that goes on to read them several times."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def child(folder: str, *names: str) -> str:
+    """A path inside a folder."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name the same location, however they are written."""
+    located = (_locate(spark, path) for path in (first, second))
+    return len({file_system.makeQualified(location).toString() for file_system, location in located}) == 1
+
+
+def require_path(spark: SparkSession, path: str, what: str) -> str:
+    """The path, after checking that it exists."""
+    if not exists(spark, path):
+        raise MissingArtifactError(f"Cannot find {what} at {path}.")
+    return path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder is rewritten or added to."""
+    file_system, location = _locate(spark, path)
+    status, summary = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    facts = [status.getPath().toString(), status.getModificationTime(), summary.getFileCount(), summary.getLength()]
+    return hashlib.sha256(json.dumps(facts).encode()).hexdigest()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON document."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(content, indent=2).encode())
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str, what: str) -> Any:
+    """Read a small JSON document, failing clearly if it is missing or was cut short."""
+    file_system, location = _locate(spark, require_path(spark, path, what))
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError as error:
+        raise MissingArtifactError(f"Cannot read {what} at {path}: the file is incomplete.") from error
+    finally:
+        stream.close()

@@ -1,0 +1,42 @@
+"""A synthetic patient table of any size, made without a shuffle."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from heartwood.functions.draws import Draws
+from heartwood.functions.formula import illness_probability, linear_score
+from heartwood.screening.columns import LABEL, RAW_FEATURES, ROW_ID
+
+# The population that is drawn from.
+AGE = {"lowest": 25, "highest": 80}
+HEIGHT = {"mean": 168.0, "deviation": 10.0, "lowest": 145.0, "highest": 200.0}
+WEIGHT = {"mean": 72.0, "deviation": 14.0, "lowest": 40.0, "highest": 140.0}
+CATEGORY_SHARES = {
+    "gender": {"Male": 0.52, "Female": 0.48},
+    "cholesterol": {"Low": 0.30, "Medium": 0.45, "High": 0.25},
+    "glucose": {"Low": 0.35, "Medium": 0.45, "High": 0.20},
+    "blood_sugar": {"Low": 0.40, "Medium": 0.40, "High": 0.20},
+    "smoking": {"Yes": 0.30, "No": 0.70},
+    "drinking": {"Yes": 0.35, "No": 0.65},
+    "yoga": {"Yes": 0.35, "No": 0.65},
+    "exercise": {"Yes": 0.45, "No": 0.55},
+    "gym": {"Yes": 0.30, "No": 0.70},
+}
+SCORE_NOISE = 0.6
+
+
+def synthetic_patients(keys: DataFrame, key: str, seed: int = 42) -> DataFrame:
+    """One patient for each row of ``keys``, such as ``spark.range(n)``, ill with the odds of the risk formula."""
+    draws = Draws(F.col(ROW_ID), seed)
+    features = {
+        "age": draws.integer("age", **AGE),
+        "height": draws.clipped_normal("height", **HEIGHT),
+        "weight": draws.clipped_normal("weight", **WEIGHT),
+        **{name: draws.choice(name, shares) for name, shares in CATEGORY_SHARES.items()},
+    }
+    probability = illness_probability(linear_score() + draws.normal("noise", 0.0, SCORE_NOISE))
+    return (
+        keys.select(F.col(key).cast("bigint").alias(ROW_ID))
+        .withColumns({name: features[name] for name in RAW_FEATURES})
+        .withColumn(LABEL, draws.bernoulli(LABEL, probability))
+    )
