@@ -1,7 +1,9 @@
-"""Naming columns safely, and constants that hold a whole list or mapping."""
+"""Naming and combining columns safely, and constants that hold a whole list or mapping."""
 
 import json
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions.
+
+    The optimizer takes a conjunction apart. One predicate over many columns, as ``dropna`` makes, it instead restates
+    for every combination of their aliases, which for a dozen columns takes seconds.
+    """
+    return reduce(and_, conditions)
+
+
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array. It reaches the JVM as one JSON text, not one call per element, and is folded there."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from heartwood.functions.columns import all_of
+
 
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite; null for null. Spark sorts NaN above infinity."""
@@ -20,10 +22,7 @@ def finite(value: Column) -> Column:
 
 def all_finite(values: Sequence[Column]) -> Column:
     """True if every value is a finite number; false or null otherwise."""
-    condition = F.lit(True)
-    for value in values:
-        condition &= is_finite(value.cast("double"))
-    return condition
+    return all_of(is_finite(value.cast("double")) for value in values)
 
 
 def round_half_even(value: Column, decimals: int) -> Column:

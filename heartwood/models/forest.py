@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from heartwood.errors import UntrainableError
 from heartwood.functions.columns import column
 from heartwood.operators.tables import require_columns
-from heartwood.sources.storage import child, read_json, require_path, write_json
+from heartwood.sources.storage import child, materialize, read_json, require_path, write_json
 from heartwood.sources.tables import constant_table
 
 DEFAULT_DEPTH = 8
@@ -77,11 +77,11 @@ class Forest:
         n_rows = rows.count()
         if not n_rows:
             raise UntrainableError("There are no usable training rows.")
-        classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-        examples = (
-            rows.repartition(_partitions(n_rows), column(key))
-            .sortWithinPartitions(column(key))
-            .select(array_to_vector(inputs).alias("_inputs"), column(label).cast("double").alias("label", metadata=classes))
+        laid_out = rows.repartition(_partitions(n_rows), column(key)).sortWithinPartitions(column(key))
+        # The learner plans its input anew several times, and would scan it for whatever the metadata doesn't say.
+        examples = materialize(laid_out.select(inputs.alias("inputs"), column(label).alias("label"))).select(
+            array_to_vector(F.col("inputs")).alias("_inputs", metadata={"ml_attr": {"num_attrs": len(features)}}),
+            F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}}),
         )
         learner = RandomForestClassifier(
             numTrees=trees,
@@ -89,6 +89,7 @@ class Forest:
             maxDepth=depth,
             minInstancesPerNode=smallest_leaf(n_rows),
             featureSubsetStrategy=str(math.isqrt(len(features))),
+            cacheNodeIds=True,
             featuresCol="_inputs",
             probabilityCol="_probabilities",
         )

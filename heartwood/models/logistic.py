@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heartwood.functions.columns import all_of
 from heartwood.sources.storage import materialize
 
 MAX_ITERATIONS = 100
@@ -81,7 +82,7 @@ def fit_logistic(rows: DataFrame, terms: Mapping[str, Column], label: str) -> Lo
         rows.where(F.col(label).isin(0, 1))
         .groupBy(*(term.cast("double").alias(name) for name, term in columns.items()))
         .agg(F.count_if(F.col(label) == 1).alias("_positives"), F.count_if(F.col(label) == 0).alias("_negatives"))
-        .dropna()
+        .where(all_of(F.isnotnull(name) for name in columns))
     )
     weights = np.zeros(len(columns))
     slope = _measure(patterns, weights)

@@ -5,61 +5,55 @@ large group into consecutive slices. Windows run inside the slices, and what the
 a small table with one row per slice. Small groups get no fences and take a plain window.
 """
 
+import json
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heartwood.functions.columns import literal_array
+
 # One row in this many becomes a fence, and a group is cut only if it draws several of them.
 ROWS_PER_FENCE = 8192
 MIN_FENCES = 8
-# The cap on all fences together, which bounds both broadcasts. Beyond it slices grow, but stay far more than the tasks.
+# The number of all fences is bounded, and with it the broadcast table of slices. With more data the slices grow.
 FENCES_PER_PARTITION = 32
-MAX_FENCES = 250_000
+MAX_FENCES = 65_535
 
 _SLICE = "_slice"
 
 
-def _sample_fences(rows: DataFrame, group_hash: Column, sort_key: Column) -> tuple[DataFrame, int]:
-    """The sorted fences of every large group, and the length of the longest list."""
-    spark = rows.sparkSession
-    limit = min(MAX_FENCES, FENCES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    fences = (
-        rows.select(group_hash.alias("_group"), sort_key.alias("_key"))
-        .withColumn("_draw", F.xxhash64("_group", "_key"))
-        .where(F.col("_draw") % ROWS_PER_FENCE == 0)
-        .orderBy("_draw")
-        .limit(limit)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_key")).alias("_fences"))
-        .where(F.size("_fences") >= MIN_FENCES)
-    )
-    fetched = fences.toArrow()
-    longest = pc.max(pc.list_value_length(fetched["_fences"])).as_py() or 0
-    return spark.createDataFrame(fetched, fences.schema) if longest else fences, longest
-
-
-def _cut_into_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame | None:
-    """The rows with their slice number, which is null in small groups; None if all groups are small.
+def _slicing(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> tuple[Column, Column] | None:
+    """Whether a row's group is cut, and the number of the row's slice in that case; None if all groups are small.
 
-    Fences are matched by a hash of the group. Two groups that share it share their fences, which does no harm.
+    Groups are told apart by a hash. Two that share it also share their fences, which does no harm.
     """
-    group_hash, sort_key = F.xxhash64(F.lit(0), *group), F.struct(*order)
-    fences, longest = _sample_fences(rows, group_hash, sort_key)
-    if not longest:
+    group_hash = F.xxhash64(F.lit(0), *group)
+    parts = (F.col(part) if isinstance(part, str) else part for part in order)
+    key = F.struct(group_hash.alias("g"), *(part.alias(f"k{number}") for number, part in enumerate(parts)))
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows.select(key.alias("key"), F.xxhash64(key).alias("draw"))
+    sample = keys.where(F.col("draw") % ROWS_PER_FENCE == 0).orderBy("draw")
+    large_groups = sorted(
+        sample.limit(min(MAX_FENCES, FENCES_PER_PARTITION * partitions))
+        .groupBy("key.g")
+        .agg(F.count("*").alias("n"), F.to_json(F.sort_array(F.collect_list("key"))).alias("fences"))
+        .where(F.col("n") >= MIN_FENCES)
+        .collect()
+    )
+    if not large_groups:
         return None
-    sliced = (
-        rows.withColumns({"_group": group_hash, "_key": sort_key})
-        .join(F.broadcast(fences), "_group", "left")
-        .withColumn(_SLICE, F.when(F.isnotnull("_fences"), 0))
+
+    sampled = [fence for each in large_groups for fence in json.loads(each.fences)]
+    fences = literal_array(sampled, keys.schema["key"].dataType.simpleString())
+    strides = literal_array((2**power for power in reversed(range(len(sampled).bit_length()))), "int")
+    fences_passed = F.aggregate(
+        strides,
+        F.lit(0),
+        lambda passed, stride: F.when(F.get(fences, passed + stride - 1) <= key, passed + stride).otherwise(passed),
     )
-    for power in reversed(range(longest.bit_length())):
-        ahead = F.col(_SLICE) + 2**power
-        sliced = sliced.withColumn(
-            _SLICE, F.when(F.get("_fences", ahead - 1) <= F.col("_key"), ahead).otherwise(F.col(_SLICE))
-        )
-    return sliced.drop("_group", "_key", "_fences")
+    return group_hash.isin(*(each.g for each in large_groups)), fences_passed
 
 
 def running_totals(
@@ -75,12 +69,14 @@ def running_totals(
     ``c_next`` is the value in the following row, and null in the last. The order must be unique within a group; count
     ties first. The rows are read more than once, so materialize them if they are costly.
     """
-    sliced = _cut_into_slices(rows, group, order)
-    if sliced is None:
+    slicing = _slicing(rows, group, order)
+    if slicing is None:
         return _window_totals(rows, group, order, counts, with_next)
 
-    slice_key = F.struct(*group, _SLICE)
-    others = _other_slices(sliced, group, order, counts, with_next).select(slice_key.alias("_slice_key"), "_others")
+    is_cut, slice_no = slicing
+    sliced, slice_key = rows.withColumn(_SLICE, F.when(is_cut, slice_no)), F.struct(*group, _SLICE)
+    others = _other_slices(sliced.where(is_cut), group, order, counts, with_next)
+    others = others.select(slice_key.alias("_slice_key"), "_others")
     local = _window_totals(sliced, [*group, _SLICE], order, counts, with_next).withColumn("_slice_key", slice_key)
     corrected = {}
     for name in counts:
@@ -122,7 +118,7 @@ def _other_slices(
         if with_next:
             per_slice.append(F.min_by(name, F.struct(*order)).alias(f"{name}_first"))
             additions.append(F.lead(f"{name}_first").over(window).alias(f"{name}_next"))
-    slices = sliced.where(F.isnotnull(_SLICE)).groupBy(*group, _SLICE).agg(*per_slice)
+    slices = sliced.groupBy(*group, _SLICE).agg(*per_slice)
     return slices.withColumn("_others", F.struct(*additions))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.errors import InvalidRecordsError
+from heartwood.functions.columns import all_of
 
 Rules = Mapping[str, Column]
 
@@ -26,7 +27,7 @@ def one_of(value: Column, options: Sequence[str]) -> Column:
 
 def is_valid(rules: Rules) -> Column:
     """Whether a record breaks no rule."""
-    return F.coalesce(*rules.values()).isNull()
+    return all_of(F.isnull(fault) for fault in rules.values())
 
 
 def fault_count(rules: Rules) -> Column:

@@ -4,13 +4,11 @@ Redelivered rows are copies, so each job narrows the forms to what it needs and
 before the shuffle too, so a flood of copies never reaches one task.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heartwood.functions import clinical
+from heartwood.functions.columns import all_of
 from heartwood.functions.numeric import finite
 from heartwood.operators.distributions import density_curve, extents
 from heartwood.operators.tables import align_columns
@@ -86,7 +84,7 @@ def clinic_pressure_by_bmi(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinic_form_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each clinic's forms: redeliveries, faults, and forms that were sent with every default untouched."""
     rows = read_forms(spark, data_dir, "clinic_id")
-    untouched = reduce(and_, (F.col(name).eqNullSafe(value) for name, value in DEFAULTS.items()))
+    untouched = all_of(F.col(name).eqNullSafe(value) for name, value in DEFAULTS.items())
     forms = rows.groupBy(
         FORM_ID, "clinic_id", fault_count(form_rules(rows)).alias("faults"), untouched.alias("untouched")
     ).count()

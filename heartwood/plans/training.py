@@ -17,7 +17,7 @@ from heartwood.operators.splitting import SPLIT, TEST, TRAIN
 from heartwood.plans.preparation import FEATURES, LABELS, MODEL, PROCESSED, read_patients, write_processed, write_split
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
 from heartwood.screening.columns import LABEL, MODEL_FEATURES, ROW_ID
-from heartwood.screening.patients import PatientCleaner, labelled, scale_by_training_rows, split_patients
+from heartwood.screening.patients import PatientCleaner, complete, labelled, scale_by_training_rows, split_patients
 from heartwood.sources.storage import fingerprint, read_json, write_json
 from heartwood.sources.tables import OutputFolder, table_path
 
@@ -37,8 +37,8 @@ class Recipe:
 
     def fit_forest(self, rows: DataFrame) -> Forest:
         """Fit the forest on those of the labelled, model-ready rows that have every feature."""
-        complete = rows.dropna(subset=list(MODEL_FEATURES))
-        return Forest.fit(complete, ROW_ID, LABEL, MODEL_FEATURES, trees=self.trees, seed=self.seed, depth=self.depth)
+        usable = complete(rows)
+        return Forest.fit(usable, ROW_ID, LABEL, MODEL_FEATURES, trees=self.trees, seed=self.seed, depth=self.depth)
 
 
 def fit_features(patients: DataFrame, recipe: Recipe = Recipe()) -> tuple[DataFrame, FeatureMaker]:
@@ -118,7 +118,7 @@ class TrainingRun:
 
     def _evaluate(self) -> None:
         spark, reports = self.out.spark, self.out.subfolder(EVALUATION)
-        predictions = self.out.write(PREDICTIONS, predict(self.forest, self._side(TEST).dropna()))
+        predictions = self.out.write(PREDICTIONS, predict(self.forest, complete(self._side(TEST))))
         cases = predictions.selectExpr("actual", "prediction AS predicted", "probability AS score")
         run_together(
             spark,

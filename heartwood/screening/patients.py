@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.functions.clinical import bmi_feature
+from heartwood.functions.columns import all_of
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.frequencies import value_counts
 from heartwood.operators.imputation import Imputer
@@ -34,6 +35,11 @@ def labelled(patients: DataFrame) -> DataFrame:
     return patients.where(F.col(LABEL).isin(0, 1))
 
 
+def complete(rows: DataFrame) -> DataFrame:
+    """The model-ready rows that have every feature."""
+    return rows.where(all_of(F.isnotnull(name) for name in MODEL_FEATURES))
+
+
 def with_bmi(rows: DataFrame) -> DataFrame:
     """Add the feature ``bmi`` from height and weight."""
     return rows.withColumn("bmi", bmi_feature(F.col("height"), F.col("weight")))

@@ -20,7 +20,7 @@ from heartwood.screening.columns import MEASUREMENTS, RAW_FEATURES, SCALED_FEATU
 from heartwood.screening.patients import with_bmi
 from heartwood.screening.requests import REQUEST_ID, REQUEST_SCHEMA, CheckedRequests
 from heartwood.sources.tables import OutputFolder
-from heartwood.streaming.runner import arriving_rows, has_started, run_stream
+from heartwood.streaming.runner import arriving_rows, has_started, reads_batch_repeatedly, run_stream
 from heartwood.streaming.tables import AppendTable, KeyedTable
 
 SECONDS_PER_DAY = 86_400
@@ -53,6 +53,7 @@ def stream_request_intake(
     clean = AppendTable(spark, out.path("clean"), CLEAN_REQUESTS)
     quarantine = AppendTable(spark, out.path("quarantine"), f"{REQUEST_SCHEMA}, {FAULTS}")
 
+    @reads_batch_repeatedly
     def route(batch: DataFrame, batch_no: int) -> None:
         checked = CheckedRequests(batch)
         run_together(
@@ -87,6 +88,7 @@ def risk_calculator_stream(
     quarantine = AppendTable(spark, out.path("quarantine"), f"{forms.FORM_SCHEMA}, {FAULTS}")
     unscorable = AppendTable(spark, out.path("unscorable"), "form_id bigint, reason string")
 
+    @reads_batch_repeatedly
     def assess(batch: DataFrame, batch_no: int) -> None:
         valid = forms.valid_forms(batch)
         beyond_the_model = model.unscorable(forms.with_model_features(valid)).select(forms.FORM_ID, "reason")
@@ -142,6 +144,7 @@ def stream_run_accuracy(
     cells = KeyedTable(spark, out.path("confusion_counts"), f"{TEST_CASES}, n bigint", [*BY_RUN, "actual", "predicted"])
     table = KeyedTable(spark, out.path("run_metrics"), RUN_METRICS, BY_RUN)
 
+    @reads_batch_repeatedly
     def update(changed_cells: DataFrame, batch_no: int) -> None:
         cells.upsert(changed_cells, batch_no)
         of_changed_runs = cells.read().join(changed_cells.select(*BY_RUN).distinct(), list(BY_RUN), "semi")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from heartwood.sources.storage import child, exists
 from heartwood.sources.tables import OutputFolder, table_path
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 CHECKPOINT = "checkpoint"
 
 # Bounds the work of a micro-batch, and with it what even the most often repeated key can send to one task.
@@ -49,26 +51,29 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def run_stream(
-    rows: DataFrame, mode: str, out: OutputFolder, write: Callable[[DataFrame, int], None], every: str | None
-) -> None:
-    """Hand each micro-batch and its number to ``write``, continuing from where the last run on ``out`` stopped.
+def reads_batch_repeatedly(write: BatchWriter) -> BatchWriter:
+    """Cache the micro-batch for a writer with several outputs. Each would otherwise update the state again."""
 
-    By default this returns once all files that have arrived are done. With ``every``, such as ``"1 minute"``, it keeps
-    looking for new ones. A batch that was interrupted comes again under the same number.
-    """
-
-    def write_computed_once(batch: DataFrame, batch_no: int) -> None:
+    def write_cached(batch: DataFrame, batch_no: int) -> None:
         try:
             batch.persist().count()
             write(batch, batch_no)
         finally:
             batch.unpersist()
 
+    return write_cached
+
+
+def run_stream(rows: DataFrame, mode: str, out: OutputFolder, write: BatchWriter, every: str | None) -> None:
+    """Hand each micro-batch and its number to ``write``, continuing from where the last run on ``out`` stopped.
+
+    By default this returns once all files that have arrived are done. With ``every``, such as ``"1 minute"``, it keeps
+    looking for new ones. A batch that was interrupted comes again under the same number.
+    """
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", out.path(CHECKPOINT))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_defaults(out.spark):
-        query = writer.foreachBatch(write_computed_once).start()
+        query = writer.foreachBatch(write).start()
     try:
         query.awaitTermination()
     finally:
