@@ -8,6 +8,7 @@ from heartwood.plans import (
     cohort,
     exploration,
     feature_rows,
+    files,
     forms,
     ingestion,
     preparation,
@@ -38,6 +39,7 @@ AREAS = (
     study,
     uploads,
     streams,
+    files,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for area in AREAS for job in area.JOBS}

@@ -19,6 +19,12 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def array_of(names: Iterable[str], element_type: str) -> Column:
+    """The columns, each cast to the type, as one array."""
+    elements = ", ".join(f"CAST({quoted(name)} AS {element_type})" for name in names)
+    return F.expr(f"CAST(array({elements}) AS array<{element_type}>)")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions.
 

@@ -16,8 +16,10 @@ GAP_MARKERS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_QUOTED_TEXT, _PLAIN_TEXT = r'[^"]*+(?:""[^"]*+)*+', r'[^,"]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = f'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 # What a field can be read as. The bits of all fields of a column, or-ed together, decide the column's type.
 _INTEGER_BIT, _NUMBER_BIT, _BOOLEAN_BIT, _TEXT_BIT = 1, 2, 4, 8
@@ -25,37 +27,47 @@ _INTEGER_BIT, _NUMBER_BIT, _BOOLEAN_BIT, _TEXT_BIT = 1, 2, 4, 8
 _PARSERS = {"bigint": parse_integer, "double": parse_number, "boolean": parse_boolean}
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The fields of a line, or null if it is malformed. Read each with ``field_text``.
 
+    Enclosing quotes are gone but inner ones are still doubled: undoing that for a whole array takes a higher-order
+    function, which Spark can't compile. Lines without any quote take a plain split.
+    """
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_FORMED_LINE), contents)
+
+
+def _single_quotes(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if it is malformed. Lines without quotes take a plain split."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_FORMED_LINE), F.transform(raw_fields, _unquote)
-    )
+
+def without_gap(text: Column) -> Column:
+    """The text, or null if it is a gap marker."""
+    return F.when(~text.isin(*GAP_MARKERS), text)
+
+
+def field_text(field: Column) -> Column:
+    """The text of one element of ``split_fields``, or null for a gap."""
+    return _single_quotes(without_gap(field))
 
 
 def header_names(line: Column) -> Column:
     """The column names of a header, without a byte-order mark; null if it is absent, empty or malformed."""
-    content = F.regexp_replace(line, r"\A﻿", "")
-    return F.when(content != "", split_fields(content))
-
+    content = F.regexp_replace(line, r"\A\uFEFF", "")
+    return F.when(content != "", F.transform(split_fields(content), _single_quotes))
 
-def without_gap(field: Column) -> Column:
-    """The field, or null if it is a gap marker."""
-    return F.when(~field.isin(*GAP_MARKERS), field)
 
+def field_kind(text: Column) -> Column:
+    """The bit that says what a text can be read as; 0 for null. Aggregate it with ``bit_or``.
 
-def field_kind(field: Column) -> Column:
-    """The bit that says what a field can be read as; 0 for null. Aggregate it with ``bit_or``."""
+    Two cheap looks, at the first character and for a point, leave most texts with a single pattern to match.
+    """
+    starts_with_letter = text.between("A", "~")
     return (
-        F.when(field.isNull(), 0)
-        .when(parse_integer(field).isNotNull(), _INTEGER_BIT)
-        .when(parse_number(field).isNotNull(), _NUMBER_BIT)
-        .when(parse_boolean(field).isNotNull(), _BOOLEAN_BIT)
+        F.when(text.isNull(), 0)
+        .when(starts_with_letter, F.when(parse_boolean(text).isNotNull(), _BOOLEAN_BIT).otherwise(_TEXT_BIT))
+        .when(~text.contains(".") & parse_integer(text).isNotNull(), _INTEGER_BIT)
+        .when(parse_number(text).isNotNull(), _NUMBER_BIT)
         .otherwise(_TEXT_BIT)
     )
 

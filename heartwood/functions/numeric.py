@@ -15,9 +15,12 @@ def is_finite(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """The value as a double, or null if it is NaN or infinite."""
-    number = value.cast("double")
-    return F.when(is_finite(number), number)
+    """The value as a double, or null if it is NaN or infinite.
+
+    The remainder by infinity keeps finite values and turns the others into NaN. Unlike a test and a branch it names
+    the value only once, so a costly one isn't computed twice.
+    """
+    return F.nanvl(value.cast("double") % math.inf, F.lit(None))
 
 
 def all_finite(values: Sequence[Column]) -> Column:

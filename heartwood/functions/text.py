@@ -39,7 +39,7 @@ def parse_number(text: Column) -> Column:
 
     A bare cast would also accept ``30d``, ``inf`` and hexadecimal notation.
     """
-    return F.when(text.rlike(_padded(_NUMBER)), finite(_cast_stripped(text, "double")))
+    return finite(F.when(text.rlike(_padded(_NUMBER)), _cast_stripped(text, "double")))
 
 
 def parse_boolean(text: Column) -> Column:

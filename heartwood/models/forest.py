@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartwood.errors import UntrainableError
-from heartwood.functions.columns import column
+from heartwood.functions.columns import array_of, column
 from heartwood.operators.tables import require_columns
 from heartwood.sources.storage import child, materialize, read_json, require_path, write_json
 from heartwood.sources.tables import constant_table
@@ -33,8 +33,7 @@ def feature_array(names: Sequence[str]) -> Column:
     otherwise decide the path of values that lie right on a threshold.
     """
     lowest, highest = F.lit(-_LARGEST_FLOAT), F.lit(_LARGEST_FLOAT)
-    values = [F.least(F.greatest(column(name).cast("double"), lowest), highest) for name in names]
-    return F.array(*values).cast("array<float>")
+    return F.transform(array_of(names, "double"), lambda each: F.least(F.greatest(each, lowest), highest).cast("float"))
 
 
 def smallest_leaf(n_rows: int) -> int:

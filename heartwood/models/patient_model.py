@@ -1,22 +1,23 @@
 """The heart-risk model: encodings, scaler, feature order and forest, saved together in one self-contained folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartwood.concurrency import run_together
-from heartwood.functions.clinical import predicted_class, risk_label
-from heartwood.functions.columns import look_up
+from heartwood.functions.clinical import bmi_feature, predicted_class, risk_label
+from heartwood.functions.columns import look_up, quoted
 from heartwood.functions.numeric import round_half_even
 from heartwood.models.forest import Forest, feature_array
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.scaling import Scaler
-from heartwood.operators.tables import require_columns, with_computed
+from heartwood.operators.tables import require_columns
+from heartwood.operators.validation import Rules, is_valid
 from heartwood.screening.columns import CATEGORY_WORDS, MODEL_FEATURES, RAW_FEATURES
-from heartwood.screening.forms import FORM_ID, REPORT_COLUMNS, with_model_features, with_risk_report
+from heartwood.screening.forms import FORM_ID, REPORT_COLUMNS, form_features, with_risk_report
 from heartwood.screening.patients import with_bmi
 from heartwood.screening.requests import REQUEST_ID
 from heartwood.sources.storage import child
@@ -27,11 +28,6 @@ FILLS, ENCODINGS, SCALER, FOREST = "fills.json", "encodings", "scaler.json", "fo
 PROBABILITY_DECIMALS = 4
 
 
-def input_column(feature: str) -> str:
-    """The name of the column that holds a feature as the forest sees it, beside the plain value."""
-    return f"input_{feature}"
-
-
 @dataclass(frozen=True)
 class FeatureMaker:
     """Turns the twelve features, spelt properly, into model input the way the training rows were."""
@@ -43,22 +39,28 @@ class FeatureMaker:
     def _codes(self) -> dict[str, dict[str, int]]:
         return self.encoder.codes_of(CATEGORY_WORDS)
 
+    def rules(self, values: Mapping[str, Column]) -> Rules:
+        """What the model asks of the twelve features: words that training saw, and a body-mass index."""
+        rules = {
+            name: F.when(values[name].isin(*codes), None).otherwise("unseen_value") for name, codes in self._codes.items()
+        }
+        return rules | {"bmi": F.when(bmi_feature(values["height"], values["weight"]).isNull(), "undefined")}
+
     def with_inputs(self, records: DataFrame) -> DataFrame:
-        """Add ``bmi`` and an ``input_column`` per feature, without a shuffle. Nothing is imputed.
+        """The records that meet the rules, with ``bmi`` and each feature again as ``input_<name>``, coded or scaled.
 
-        ``scorable`` is false for a record without a body-mass index, or with a word that training never saw.
+        Nothing is imputed, and nothing is shuffled.
         """
-        plain = with_bmi(require_columns(records, RAW_FEATURES))
-        codes = {name: look_up(F.col(name), codes, "string", "bigint") for name, codes in self._codes.items()}
-        inputs = {input_column(name): value for name, value in (codes | self.scaler.scaled_columns()).items()}
-        needed = ["bmi", *map(input_column, codes)]
-        scorable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needed))
-        return with_computed(plain, inputs).withColumn("scorable", scorable)
-
-    def prepare(self, records: DataFrame, key: str, order: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-        """The scorable records as model input in training order, followed by their unscaled ``plain_bmi``."""
-        features = [f"{input_column(name)} AS {name}" for name in order]
-        return self.with_inputs(records).where("scorable").selectExpr(key, *features, "bmi AS plain_bmi")
+        require_columns(records, RAW_FEATURES)
+        scorable = records.where(is_valid(self.rules({name: F.col(name) for name in RAW_FEATURES})))
+        inputs = {name: look_up(F.col(name), codes, "string", "bigint") for name, codes in self._codes.items()}
+        inputs |= self.scaler.scaled_columns()
+        return with_bmi(scorable).withColumns({f"input_{name}": value for name, value in inputs.items()})
+
+    def prepare(self, records: DataFrame, key: str) -> DataFrame:
+        """The records that meet the rules as model input in training order, followed by the unscaled ``plain_bmi``."""
+        features = [f"input_{name} AS {name}" for name in MODEL_FEATURES]
+        return self.with_inputs(records).selectExpr(key, *features, "bmi AS plain_bmi")
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "FeatureMaker":
@@ -74,16 +76,10 @@ class PatientModel:
     forest: Forest
 
     def with_probability(self, records: DataFrame, name: str) -> DataFrame:
-        """The scorable records, unchanged, with the unrounded probability of illness."""
-        prepared = self.features.with_inputs(records).where("scorable")
-        inputs = feature_array([input_column(feature) for feature in self.forest.features])
-        scored = self.forest.with_probabilities(prepared, name, inputs)
-        return scored.selectExpr(*records.columns, f"{name}[1] AS {name}")
-
-    def unscorable(self, records: DataFrame) -> DataFrame:
-        """The records that ``with_probability`` leaves out, with the ``reason``."""
-        reason = F.when(F.isnull("bmi"), "undefined_bmi").otherwise("unseen_category")
-        return self.features.with_inputs(records).where("NOT scorable").select(*records.columns, reason.alias("reason"))
+        """The records that meet the model's rules, unchanged, with the unrounded probability of illness."""
+        inputs = feature_array([f"input_{feature}" for feature in self.forest.features])
+        scored = self.forest.with_probabilities(self.features.with_inputs(records), name, inputs)
+        return scored.selectExpr(*map(quoted, records.columns), f"{name}[1] AS {name}")
 
     def score_requests(self, requests: DataFrame) -> DataFrame:
         """The class, its wording and the rounded probability of valid requests in canonical form."""
@@ -102,7 +98,7 @@ class PatientModel:
             "model_class": predicted_class(probability),
             "model_probability": round_half_even(probability, PROBABILITY_DECIMALS),
         }
-        scored = self.with_probability(with_model_features(forms), "model_probability").withColumns(answer)
+        scored = self.with_probability(forms.withColumns(form_features()), "model_probability").withColumns(answer)
         return with_risk_report(scored).selectExpr(FORM_ID, *answer, *REPORT_COLUMNS)
 
     def save(self, spark: SparkSession, model_dir: str) -> None:

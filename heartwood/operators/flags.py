@@ -8,11 +8,12 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heartwood.functions.columns import column, literal_array, look_up, quoted
-from heartwood.operators.joins import lookup_join
+from heartwood.concurrency import run_together
+from heartwood.functions.columns import array_of, column, literal_array, quoted
+from heartwood.operators.joins import Lookup, lookup_join
 from heartwood.operators.ordered import with_rank
 from heartwood.operators.tables import require_columns
 from heartwood.sources.storage import child, materialize, read_json, require_path, write_json
@@ -27,9 +28,16 @@ FLAG_SCHEMA = "flag_no bigint, flag_name string, column_no int, flag_value strin
 
 def number_flags(values: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """From distinct ``(*group, column_no, flag_value)``, drop each column's first and add ``flag_no``, from 1."""
-    ranked = with_rank(materialize(values), [*group, "column_no"], ["flag_value"], "_place")
-    kept = ranked.where("_place > 0").drop("_place")
-    return with_rank(materialize(kept), group, ["column_no", "flag_value"], "flag_no", start=1)
+    values, source = materialize(values), [*group, "column_no"]
+    n_flags = F.col("count") - 1
+    in_earlier_columns = F.sum(n_flags).over(Window.partitionBy(*group).orderBy("column_no")) - n_flags
+    ranked, offsets = run_together(
+        values.sparkSession,
+        lambda: with_rank(values, source, ["flag_value"], "_place"),
+        lambda: Lookup(values.groupBy(*source).count().select(*source, in_earlier_columns.alias("_offset")), source),
+    )
+    kept = offsets.join(ranked.where("_place > 0"))
+    return kept.withColumn("flag_no", F.expr("_offset + _place")).drop("_offset", "_place")
 
 
 def distinct_names(names: Sequence[str]) -> list[str]:
@@ -37,7 +45,7 @@ def distinct_names(names: Sequence[str]) -> list[str]:
     taken, twins, result = set(), Counter(), []
     for name in names:
         candidate = name
-        while not candidate or candidate.upper().lower() in taken:
+        while candidate.upper().lower() in taken:
             twins[name] += 1
             candidate = f"{name}#{twins[name] + 1}"
         taken.add(candidate.upper().lower())
@@ -46,7 +54,7 @@ def distinct_names(names: Sequence[str]) -> list[str]:
 
 
 def _cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    values = F.array(*map(column, columns)).cast("array<string>")
+    values = array_of(columns, "string")
     cells = require_columns(rows, columns).select(*map(quoted, kept), F.posexplode(values).alias("_place", "flag_value"))
     return cells.where(F.isnotnull("flag_value")).withColumn("column_no", F.col("_place") + 1).drop("_place")
 

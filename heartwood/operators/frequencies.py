@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heartwood.functions.columns import column, quoted
+from heartwood.functions.columns import array_of, literal_array
 from heartwood.functions.numeric import finite
 from heartwood.operators.ordered import running_totals
 
@@ -24,18 +24,18 @@ def value_counts(
     which for numbers include NaN and infinities.
     """
 
-    def cells(values: dict[str, Column], kind: str) -> DataFrame:
-        chosen = rows.select(*by, *(value.alias(name) for name, value in values.items()))
-        return chosen.unpivot(list(by), [quoted(name) for name in values], "feature", kind)
+    def counts(names: Sequence[str], data_type: str, value: Column, absent: str) -> DataFrame:
+        # Numbers and texts are counted apart: a key that is always null would keep Spark from its fastest hash map.
+        cells = rows.select(*by, F.posexplode(array_of(names, data_type)))
+        counted = cells.groupBy(*by, "pos", value).agg(F.count("*").alias("n"))
+        return counted.withColumn("feature", literal_array(names, "string")[F.col("pos")]).selectExpr("*", absent)
 
     parts = []
     if numbers:
-        values = {name: finite(column(name)) for name in numbers}
-        parts.append(cells(values, "number").withColumn("text", F.lit(None).cast("string")))
+        parts.append(counts(numbers, "double", finite(F.col("col")).alias("number"), "string(NULL) AS text"))
     if texts:
-        values = {name: column(name).cast("string") for name in texts}
-        parts.append(cells(values, "text").withColumn("number", F.lit(None).cast("double")))
-    return reduce(DataFrame.unionByName, parts).groupBy(*by, "feature", "number", "text").agg(F.count("*").alias("n"))
+        parts.append(counts(texts, "string", F.col("col").alias("text"), "double(NULL) AS number"))
+    return reduce(DataFrame.unionByName, parts).selectExpr(*by, "feature", "number", "text", "n")
 
 
 def medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

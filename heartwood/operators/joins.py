@@ -13,43 +13,42 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 10_000
 
 
-def fetch_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """The table as a constant of the plan if it is small enough to broadcast, else None."""
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return None
-    return table.sparkSession.createDataFrame(head, table.schema)
+class Lookup:
+    """A table with one row per key, computed and measured once, to be left-joined to rows with very uneven keys.
 
-
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
-    """Left-join a table with one row per key to rows whose keys may be very uneven.
-
-    The table is measured first. A small one is broadcast, so the rows stay where they are. Of a large one only the
-    entries of the commonest keys are broadcast, and the other rows meet theirs in a shuffle.
+    A small table is broadcast, so the rows stay where they are. Of a large one only the entries of the commonest keys
+    are broadcast, and the other rows meet theirs in a shuffle.
     """
-    keys = list(keys)
-    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
-    small = fetch_if_small(table, max_rows)
-    if small is not None:
-        return rows.join(F.broadcast(small), keys, "left")
-    return _join_around_hot_keys(rows, materialize(table), keys, min(HOT_KEYS, max_rows))
-
-
-def _join_around_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: int) -> DataFrame:
-    values = [name for name in table.columns if name not in keys]
-    entries = table.select(*keys, F.struct(*values).alias("_entry"))
-    commonest = materialize(rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(hot_keys).select(*keys))
-    hot = commonest.join(entries, keys, "left").select(*keys, F.struct("_entry").alias("_hot"))
-
-    # Rows of a hot key are already served, so they cross the shuffle under a salt that scatters them.
-    salt = F.when(F.col("_hot").isNull(), 0).otherwise(F.xxhash64(*map(quoted, rows.columns)))
-    joined = (
-        rows.join(F.broadcast(materialize(hot)), keys, "left")
-        .withColumn("_salt", salt)
-        .join(entries.withColumn("_salt", F.lit(0).cast("bigint")).hint("merge"), [*keys, "_salt"], "left")
-    )
-    entry = F.coalesce("_hot._entry", "_entry")
-    return joined.withColumns({name: entry[name] for name in values}).drop("_hot", "_salt", "_entry")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        head = table.limit(BROADCAST_ROWS + 1).toArrow()
+        self._keys = list(keys)
+        self._is_small = head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES
+        self._table = table.sparkSession.createDataFrame(head, table.schema) if self._is_small else materialize(table)
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's other columns, which are null where the key has no entry."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), self._keys, "left")
+
+        keys, values = self._keys, [name for name in self._table.columns if name not in self._keys]
+        entries = self._table.select(*keys, F.struct(*values).alias("_entry"))
+        commonest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(min(HOT_KEYS, BROADCAST_ROWS))
+        hot = materialize(commonest.join(entries, keys, "left").select(*keys, F.struct("_entry").alias("_hot")))
+        # Rows of a hot key are served already, so they cross the shuffle under a salt that scatters them.
+        salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(*map(quoted, rows.columns)))
+        joined = (
+            rows.join(F.broadcast(hot), keys, "left")
+            .withColumn("_salt", salt)
+            .join(entries.withColumn("_salt", F.lit(0).cast("bigint")).hint("merge"), [*keys, "_salt"], "left")
+        )
+        entry = F.coalesce("_hot._entry", "_entry")
+        return joined.withColumns({name: entry[name] for name in values}).drop("_hot", "_salt", "_entry")
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a ``Lookup`` that is needed only once."""
+    return Lookup(table, keys).join(rows)
 
 
 def concat_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

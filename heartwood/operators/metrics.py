@@ -6,12 +6,11 @@ task takes before the shuffle, so one very large evaluation costs no more than m
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heartwood.functions.numeric import ratio_or_zero, sum_or_zero
 from heartwood.functions.text import align_right, fixed_point
-from heartwood.operators.ordered import with_rank
 
 MEASURES = ("precision", "recall", "f1_score")
 REPORT_COLUMNS = ("label", *MEASURES, "support")
@@ -84,60 +83,49 @@ def overall_measures(classes: DataFrame, by: Sequence[str] = (), also: Sequence[
     )
 
 
-def _class_rows(classes: DataFrame) -> DataFrame:
-    return classes.withColumn("label", F.col("class_value").cast("string"))
-
-
-def _summary_rows(overall: DataFrame) -> DataFrame:
-    """The three closing rows of each report that has cases, numbered from 0 in ``summary_no``."""
+def _report_rows(classes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of each report with what orders them: ``summary_no`` is 0 for a class, then 1 to 3."""
     sources = (["accuracy"] * 3, [f"macro_{name}" for name in MEASURES], [f"weighted_{name}" for name in MEASURES])
-    cells = [
-        cell
-        for number, (label, measures) in enumerate(zip(SUMMARY_LABELS, sources))
-        for cell in (F.lit(number), F.lit(label), *measures, "n")
-    ]
-    return overall.where("n > 0").select("*", F.stack(F.lit(3), *cells).alias("summary_no", *REPORT_COLUMNS))
+    summaries = ", ".join(
+        f"{number}, '{label}', {', '.join(measures)}, n"
+        for number, (label, measures) in enumerate(zip(SUMMARY_LABELS, sources), start=1)
+    )
+    overall = overall_measures(classes, by).where("n > 0")
+    closing = overall.selectExpr(*by, f"stack(3, {summaries}) AS (summary_no, {', '.join(REPORT_COLUMNS)})")
+    labelled = classes.selectExpr(*by, "class_value", "0 AS summary_no", "string(class_value) AS label", *MEASURES, "support")
+    return labelled.unionByName(closing, allowMissingColumns=True)
 
 
 def classification_report(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From class measures, one labelled row per class and then accuracy, macro average and weighted average."""
-    summaries = _summary_rows(overall_measures(classes, by))
-    return _class_rows(classes).select(*by, *REPORT_COLUMNS).unionByName(summaries.select(*by, *REPORT_COLUMNS))
+    return _report_rows(classes, by).select(*by, *REPORT_COLUMNS)
 
 
 def report_lines(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The class report as fixed-width text: ``line_no`` and ``line_text`` beside the report's own columns.
+    """The class report as fixed-width text: ``line_no``, ``line_text`` and, on the lines that have them, ``figures``.
 
-    These are null in the heading and the two empty lines. The class measures are read several times.
+    A report is one file with a line per class, so a plain window over its lines asks no more than writing it does.
     """
-    labelled = _class_rows(classes).withColumn("_report", F.struct(F.lit(0), *by))
-    width = F.greatest(F.max(F.length("label")), F.lit(max(map(len, SUMMARY_LABELS))))
-    overall = overall_measures(labelled, ["_report", *by], also=[width.alias("width")])
-    after_classes = F.col("n_classes") + 3
-
-    numbered = with_rank(labelled, by, ["class_value"], "line_no", start=3)
-    class_lines = numbered.join(overall.select("_report", "width"), "_report")
-    summary_lines = _summary_rows(overall).withColumn("line_no", after_classes + 1 + F.col("summary_no"))
-    other_lines = overall.withColumn("line_no", F.explode(F.array(F.lit(1), F.lit(2), after_classes)))
-    shared = [*by, "line_no", "width"]
-    lines = (
-        class_lines.select(*shared, *REPORT_COLUMNS)
-        .unionByName(summary_lines.select(*shared, *REPORT_COLUMNS, "summary_no"), allowMissingColumns=True)
-        .unionByName(other_lines.select(*shared), allowMissingColumns=True)
-    )
-    return lines.select(*by, F.col("line_no").cast("int"), _line_text().alias("line_text"), *REPORT_COLUMNS)
-
+    report = Window.partitionBy(*by)
+    place = F.row_number().over(report.orderBy("summary_no", "class_value"))
+    rows = _report_rows(classes, by).withColumns({"place": place, "width": F.max(F.length("label")).over(report)})
 
-def _line_text() -> Column:
-    def line(label: Column, cells: Sequence[Column]) -> Column:
+    def text(label: Column, cells: Sequence[Column]) -> Column:
         padded = [align_right(cell, F.lit(CELL_WIDTH)) for cell in cells]
         return F.concat_ws(" ", align_right(label, F.col("width")), F.lit(""), *padded)
 
+    is_accuracy, blank = F.col("summary_no") == 1, F.lit("")
     precision, recall, f1_score = (fixed_point(F.col(name), DECIMALS) for name in MEASURES)
-    blank_for_accuracy = F.when(F.col("summary_no") == 0, "")
-    values = [blank_for_accuracy.otherwise(precision), blank_for_accuracy.otherwise(recall), f1_score]
-    return (
-        F.when(F.col("line_no") == 1, line(F.lit(""), [F.lit(heading) for heading in HEADINGS]))
-        .when(F.isnull("label"), "")
-        .otherwise(line(F.col("label"), [*values, F.col("support").cast("string")]))
+    cells = [*(F.when(is_accuracy, blank).otherwise(cell) for cell in (precision, recall)), f1_score]
+    own_line = text(F.col("label"), [*cells, F.col("support").cast("string")])
+    heading = text(blank, [F.lit(each) for each in HEADINGS])
+
+    # Each row brings its own line and, counting backwards, the lines without figures that stand above it.
+    above = F.when(F.col("place") == 1, F.array(blank, heading)).when(is_accuracy, F.array(blank)).otherwise(F.array())
+    lines = rows.select("*", F.posexplode(F.concat(F.array(own_line), above)).alias("back", "line_text"))
+    return lines.selectExpr(
+        *by,
+        "place + if(summary_no = 0, 2, 3) - back AS line_no",
+        "line_text",
+        f"if(back = 0, struct({', '.join(REPORT_COLUMNS)}), NULL) AS figures",
     )

@@ -62,14 +62,17 @@ def running_totals(
     order: Sequence[Column | str],
     counts: Sequence[str],
     with_next: bool = False,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add, for each non-null count column ``c``, its totals within the group in ascending order.
 
     ``c_through`` is the sum up to and including the row, and ``c_total`` the sum over the group. With ``with_next``,
     ``c_next`` is the value in the following row, and null in the last. The order must be unique within a group; count
-    ties first. The rows are read more than once, so materialize them if they are costly.
+    ties first. The rows are read more than once, so materialize them if they are costly, and pass ``at_most`` if
+    their number is known: few rows need no fences.
     """
-    slicing = _slicing(rows, group, order)
+    known_small = at_most is not None and at_most < ROWS_PER_FENCE * MIN_FENCES
+    slicing = None if known_small else _slicing(rows, group, order)
     if slicing is None:
         return _window_totals(rows, group, order, counts, with_next)
 

@@ -7,13 +7,15 @@ the table itself is neither sorted nor shuffled.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heartwood.errors import UntrainableError
 from heartwood.functions.columns import column
-from heartwood.operators.joins import lookup_join
+from heartwood.functions.numeric import sum_or_zero
+from heartwood.operators.joins import Lookup, lookup_join
 from heartwood.operators.ordered import running_totals
 from heartwood.operators.tables import align_columns, require_columns
 from heartwood.sources.storage import materialize
@@ -32,7 +34,9 @@ def class_sizes(rows: DataFrame, label: str) -> DataFrame:
     return materialize(classes.groupBy("class_value").agg(F.count("*").alias("n")))
 
 
-def class_quotas(sizes: DataFrame, group: Sequence[str], order: str, n_rows: Column, n_train: Column) -> DataFrame:
+def class_quotas(
+    sizes: DataFrame, group: Sequence[str], order: str, n_rows: Column, n_train: Column, n_classes: int | None = None
+) -> DataFrame:
     """Share a group's ``n_train`` of ``n_rows`` rows among its classes by their sizes ``n``, adding ``n_train``.
 
     Each class gets the whole part of its share. The places left over go to the largest remainders, ties to the class
@@ -42,50 +46,58 @@ def class_quotas(sizes: DataFrame, group: Sequence[str], order: str, n_rows: Col
     shares = sizes.withColumns(
         {"_whole": F.call_function("div", product, n_rows), "_shortfall": -(product % n_rows), "_place": F.lit(1)}
     )
-    ranked = running_totals(shares, group, ["_shortfall", order], ["_whole", "_place"])
+    ranked = running_totals(shares, group, ["_shortfall", order], ["_whole", "_place"], at_most=n_classes)
     gets_a_spare_place = F.col("_place_through") <= n_train - F.col("_whole_total")
     return ranked.select(*sizes.columns, (F.col("_whole") + gets_a_spare_place.cast("bigint")).alias("n_train"))
 
 
-def split_sizes(sizes: DataFrame, test_size: float) -> tuple[int, int]:
-    """The numbers of training and test rows, after checking that classes of these sizes can be split."""
-    if not 0 < test_size < 1:
-        raise UntrainableError(f"The test size must lie between 0 and 1, not {test_size}.")
-    n_classes, n_rows, smallest = sizes.agg(F.count("*"), F.sum("n"), F.min("n")).first()
-    if not n_classes:
-        return 0, 0
-    if smallest < 2:
-        raise UntrainableError("A class has a single row, so it can't be on both sides of the split.")
-    n_test = math.ceil(test_size * n_rows)
-    if min(n_test, n_rows - n_test) < n_classes:
-        raise UntrainableError(f"{n_rows - n_test} training and {n_test} test rows can't hold {n_classes} classes.")
-    return n_rows - n_test, n_test
-
-
-def stratified_split(
-    rows: DataFrame,
-    key: str,
-    label: str,
-    test_size: float = 0.2,
-    seed: int = 42,
-    sizes: DataFrame | None = None,
-    name: str = SPLIT,
-) -> DataFrame:
-    """Add the column ``name``: train or test in the same shares for every class, and null without a label.
-
-    ``key`` must be a unique integer. Pass ``sizes`` if ``class_sizes`` of these rows is at hand already.
-    """
-    require_columns(rows, [key, label])
-    sizes = class_sizes(rows, label) if sizes is None else sizes
-    n_train, n_test = split_sizes(sizes, test_size)
-    quotas = class_quotas(sizes, [], "class_value", F.lit(n_train + n_test), F.lit(n_train))
-
-    # For a fixed seed this hash maps 64-bit keys one to one, so no two rows share a draw.
+@dataclass(frozen=True)
+class StratifiedSplit:
+    """The sizes of both sides of a table's split, and for each class the draw at which its training side ends."""
+
+    key: str
+    label: str
+    seed: int
+    n_train: int
+    n_test: int
+    cutoffs: Lookup
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, key: str, label: str, test_size: float = 0.2, seed: int = 42, sizes: DataFrame | None = None
+    ) -> "StratifiedSplit":
+        """Plan the split of the rows that have a label, refusing classes that can't be on both sides.
+
+        ``key`` must be a unique integer. Pass ``sizes`` if the ``class_sizes`` of these rows are at hand already.
+        """
+        if not 0 < test_size < 1:
+            raise UntrainableError(f"The test size must lie between 0 and 1, not at {test_size}.")
+        require_columns(rows, [key, label])
+        sizes = class_sizes(rows, label) if sizes is None else sizes
+        n_classes, n_rows, smallest = sizes.agg(F.count("*"), sum_or_zero("n"), F.min("n")).first()
+        n_test = math.ceil(test_size * n_rows)
+        n_train = n_rows - n_test
+        if smallest == 1:
+            raise UntrainableError("A class has a single row, so it can't be on both sides of the split.")
+        if min(n_train, n_test) < n_classes:
+            raise UntrainableError(f"{n_train} training and {n_test} test rows can't each hold {n_classes} classes.")
+
+        quotas = class_quotas(sizes, [], "class_value", F.lit(n_rows), F.lit(n_train), n_classes)
+        drawn = _with_draws(rows, key, label, seed).select("_class", "_draw")
+        cutoffs = _cutoff_draws(drawn, quotas.withColumnRenamed("class_value", "_class"))
+        return cls(key, label, seed, n_train, n_test, Lookup(cutoffs, ["_class"]))
+
+    def transform(self, rows: DataFrame, name: str = SPLIT) -> DataFrame:
+        """Add to any table with the same keys and labels its side: train, test, or null without a label."""
+        side = F.when(F.col("_draw") <= F.col("_cutoff"), TRAIN).when(F.isnotnull("_class"), TEST)
+        placed = self.cutoffs.join(_with_draws(rows, self.key, self.label, self.seed)).withColumn(name, side)
+        return align_columns(placed, [*rows.columns, name])
+
+
+def _with_draws(rows: DataFrame, key: str, label: str, seed: int) -> DataFrame:
+    """For a fixed seed this hash maps 64-bit keys one to one, so no two rows share a draw."""
     draw = F.xxhash64(F.lit(seed).cast("bigint"), column(key).cast("bigint"))
-    drawn = rows.withColumns({"_class": column(label), "_draw": draw})
-    cutoffs = _cutoff_draws(drawn.select("_class", "_draw"), quotas.withColumnRenamed("class_value", "_class"))
-    side = F.when(F.col("_draw") <= F.col("_cutoff"), TRAIN).when(F.isnotnull("_class"), TEST)
-    return align_columns(lookup_join(drawn, cutoffs, ["_class"]).withColumn(name, side), [*rows.columns, name])
+    return rows.withColumns({"_class": column(label), "_draw": draw})
 
 
 def _cutoff_draws(drawn: DataFrame, quotas: DataFrame) -> DataFrame:

@@ -41,12 +41,16 @@ def fault_list(rules: Rules) -> Column:
     return F.filter(F.array(*checked), lambda field: field["fault"].isNotNull())
 
 
-def quarantine(rows: DataFrame, rules: Rules) -> DataFrame:
+def quarantine(rows: DataFrame, rules: Rules, further: Rules | None = None) -> DataFrame:
     """The records that break a rule, unchanged and once each, with their ``faults``.
 
-    Copies are dropped after the filter, so only the faulty share of the table is shuffled.
+    ``further`` rules apply to the records that meet the first. Copies are dropped after the filter, so only the faulty
+    share of the table is shuffled.
     """
-    return rows.where(~is_valid(rules)).distinct().withColumn("faults", fault_list(rules))
+    passes, faults = is_valid(rules), fault_list(rules)
+    if further:
+        passes, faults = passes & is_valid(further), F.when(passes, fault_list(further)).otherwise(faults)
+    return rows.where(~passes).distinct().withColumn("faults", faults)
 
 
 def refuse_faults(rows: DataFrame, key: str, rules: Rules) -> None:

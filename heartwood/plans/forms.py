@@ -19,12 +19,12 @@ from heartwood.screening.forms import (
     FORM_ID,
     LIMITS,
     OPTIONS,
+    form_features,
     form_pressure_status,
     form_rules,
     invalid_forms,
     valid_forms,
     with_body_mass,
-    with_model_features,
 )
 from heartwood.sources.storage import materialize
 from heartwood.sources.tables import read_table
@@ -47,7 +47,7 @@ def form_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each valid form into the twelve features that the model expects."""
     answers = valid_forms(read_forms(spark, data_dir)).drop("systolic_bp", "diastolic_bp").distinct()
-    return align_columns(with_model_features(answers), [FORM_ID, *RAW_FEATURES])
+    return align_columns(answers.withColumns(form_features()), [FORM_ID, *RAW_FEATURES])
 
 
 def blood_pressure_categories(spark: SparkSession, data_dir: str) -> DataFrame:

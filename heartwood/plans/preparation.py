@@ -9,10 +9,17 @@ from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.frequencies import value_counts
 from heartwood.operators.imputation import Imputer, fill_values
 from heartwood.operators.profiling import gap_counts, table_shape
-from heartwood.operators.splitting import SPLIT, TRAIN
+from heartwood.operators.splitting import SPLIT, TRAIN, StratifiedSplit
 from heartwood.operators.tables import align_columns, features_and_target
 from heartwood.screening.columns import CATEGORIES, LABEL, MEASUREMENTS, MODEL_FEATURES, RAW_FEATURES, ROW_ID
-from heartwood.screening.patients import PatientCleaner, patient_columns, scale_by_training_rows, split_patients
+from heartwood.screening.patients import (
+    PatientCleaner,
+    fit_cleaner_and_split,
+    labelled,
+    patient_columns,
+    plan_split,
+    scale_by_training_rows,
+)
 from heartwood.sources.storage import materialize
 from heartwood.sources.tables import OutputFolder, read_table
 
@@ -37,9 +44,9 @@ def write_processed(patients: DataFrame, out: OutputFolder) -> DataFrame:
     return processed
 
 
-def write_split(processed: DataFrame, out: OutputFolder, test_size: float, seed: int) -> DataFrame:
+def write_split(processed: DataFrame, split: StratifiedSplit, out: OutputFolder) -> DataFrame:
     """Write the features and labels of both sides and the scaler, and return both sides as one table."""
-    scaled, scaler = scale_by_training_rows(split_patients(processed, test_size, seed))
+    scaled, scaler = scale_by_training_rows(processed, split)
     scaler.save(out.spark, out.subfolder(MODEL).path(SCALER))
     run_together(
         out.spark,
@@ -79,12 +86,18 @@ def split_and_scale(
     """Split the cleaned patients with exact class shares, and scale them with training statistics only."""
     out = OutputFolder.of(spark, out_dir, "split_and_scale")
     patients = read_patients(spark, data_dir)
-    scaled = write_split(PatientCleaner.fit(patients).transform(patients), out, test_size, seed)
-    shapes = table_shape(scaled.drop(ROW_ID, LABEL), [SPLIT]).collect()
-    out.report(**{side: {"rows": n_rows, "features": n_columns} for side, n_rows, n_columns in shapes})
+    cleaner, split = fit_cleaner_and_split(patients, test_size, seed)
+    scaled = write_split(cleaner.transform(patients), split, out)
+    out.report(training_rows=split.n_train, test_rows=split.n_test, features=len(MODEL_FEATURES))
     return scaled
 
 
+def split_shapes(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Count the rows and raw features of each class on each side of the split, to show that the shares are kept."""
+    patients = labelled(read_patients(spark, data_dir))
+    return table_shape(plan_split(patients, test_size, seed).transform(patients).drop(ROW_ID), [SPLIT, LABEL])
+
+
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact median or mode that fills each feature's gaps, and count those gaps."""
     return fill_values(materialize(value_counts(read_patients(spark, data_dir), MEASUREMENTS, CATEGORIES)), RAW_FEATURES)
@@ -102,7 +115,8 @@ def preprocess_without_leakage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_size: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """Split the raw patients first, and fill the gaps of both sides from the training rows alone."""
-    split = split_patients(read_patients(spark, data_dir), test_size, seed)
+    patients = labelled(read_patients(spark, data_dir))
+    split = plan_split(patients, test_size, seed).transform(patients)
     imputer = Imputer.fit(split.where(F.col(SPLIT) == TRAIN), MEASUREMENTS, CATEGORIES)
     imputer.save(spark, OutputFolder.of(spark, out_dir, "preprocess_without_leakage").subfolder(MODEL).path(FILLS))
     return align_columns(imputer.transform(split), [ROW_ID, SPLIT, *RAW_FEATURES, LABEL])
@@ -112,6 +126,7 @@ JOBS = (
     preprocess_patients,
     separate_features_and_target,
     split_and_scale,
+    split_shapes,
     imputation_values,
     label_vocabularies,
     preprocess_without_leakage,

@@ -20,10 +20,10 @@ def _one_file_per_report(rows: DataFrame, by: Sequence[str], *order: str) -> Dat
 
 def write_class_reports(out: OutputFolder, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From confusion counts, write each class report as text and as full-precision CSV, and return the lines."""
-    lines = materialize(metrics.report_lines(materialize(metrics.class_measures(counts, by)), by))
+    lines = materialize(metrics.report_lines(metrics.class_measures(counts, by), by))
     ordered = _one_file_per_report(lines, by, "line_no")
     text = ordered.select(*by, "line_text").write.mode("overwrite").partitionBy(*by)
-    table = ordered.where(F.isnotnull("label")).select(*by, *metrics.REPORT_COLUMNS)
+    table = ordered.where(F.isnotnull("figures")).select(*by, "figures.*")
     run_together(
         out.spark,
         lambda: text.text(out.path("class_report.txt")),

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from heartwood.functions.clinical import predicted_class, risk_label
 from heartwood.functions.columns import literal_array
-from heartwood.functions.numeric import ratio_or_zero, sum_or_zero
+from heartwood.functions.numeric import all_finite, ratio_or_zero, sum_or_zero
 from heartwood.models.exported_forest import ExportedForest, mean_vote
-from heartwood.operators import roc
+from heartwood.models.forest import Forest
+from heartwood.models.patient_model import FOREST
+from heartwood.operators import metrics, roc
 from heartwood.operators.joins import attach_labels
 from heartwood.operators.splitting import TEST
 from heartwood.operators.tables import align_columns
 from heartwood.plans.feature_rows import SOURCE_SET, read_features, read_labels
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
 from heartwood.screening.columns import CATEGORIES, LABEL, MODEL_FEATURES, ROW_ID
-from heartwood.sources.storage import materialize
+from heartwood.sources.storage import child, materialize
 from heartwood.sources.tables import OutputFolder, constant_table, read_table, spread
 
 TOP_FEATURES = 5
@@ -58,6 +60,17 @@ def evaluate_saved_forest(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_binary_evaluation(out, scored.withColumn("predicted", predicted_class(F.col("score"))))
 
 
+def saved_model_accuracy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give the test accuracy of the exported forest, or of the one in ``model_dir``, beside the majority baseline."""
+    rows = _test_rows(spark, data_dir)
+    if model_dir is None:
+        scored = _forest(spark, data_dir).with_probability(rows, "score")
+    else:
+        usable = rows.where(all_finite([F.col(name) for name in MODEL_FEATURES]))
+        scored = Forest.load(spark, child(model_dir, FOREST)).with_probability(usable, "score")
+    return metrics.accuracy(scored.withColumn("predicted", predicted_class(F.col("score")))).drop("skipped")
+
+
 def saved_forest_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the features by how much impurity the forest's splits remove with them."""
     out = OutputFolder.of(spark, out_dir, "saved_forest_importances")
@@ -100,6 +113,7 @@ def saved_forest_size_curve(spark: SparkSession, data_dir: str, step: int = SIZE
 JOBS = (
     saved_forest_scores,
     evaluate_saved_forest,
+    saved_model_accuracy,
     saved_forest_importances,
     saved_forest_subgroup_metrics,
     saved_forest_size_curve,

@@ -54,6 +54,12 @@ EVALUATE_SAVED_FOREST = f"""
            (SELECT auc FROM ({area_by_ranks("cases", "everyone")})) AS auc
     FROM counts"""
 
+SAVED_MODEL_ACCURACY = f"""
+    WITH {_TEST_CASES}
+    SELECT count(*) AS n, count(*) FILTER (actual = predicted) AS correct, correct / nullif(n, 0) AS accuracy,
+           greatest(avg(actual), 1 - avg(actual)) AS baseline
+    FROM cases"""
+
 SAVED_FOREST_IMPORTANCES = f"""
     WITH {_NODES},
     impure AS (SELECT *, 2 * negatives * positives / (negatives + positives) AS gini FROM nodes),

@@ -15,7 +15,7 @@ from heartwood.plans.preparation import MODEL, read_patients
 from heartwood.plans.reports import write_feature_ranking
 from heartwood.plans.requests import read_requests
 from heartwood.plans.training import fit_features, fit_patient_model
-from heartwood.screening.forms import FORM_ID, LIMITS, OPTIONS, invalid_forms, valid_forms, with_model_features
+from heartwood.screening.forms import FORM_ID, LIMITS, OPTIONS, form_features, invalid_forms, valid_forms
 from heartwood.screening.requests import REQUEST_ID, CheckedRequests
 from heartwood.sources.storage import same_place
 from heartwood.sources.tables import OutputFolder, read_table, spread
@@ -44,15 +44,15 @@ def prepare_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
 def score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score loosely spelt requests. Invalid ones go to ``quarantine``, and those beyond the model to ``unscorable``."""
+    """Score loosely spelt requests. Those that are invalid, or beyond the model, go to ``quarantine``."""
     out = OutputFolder.of(spark, out_dir, "score_requests")
     requests = CheckedRequests(read_requests(spark, data_dir))
-    model, valid = ensure_model(data_dir, out, model_dir), requests.valid()
-    scores, _, _ = run_together(
+    model = ensure_model(data_dir, out, model_dir)
+    model_rules = model.features.rules(requests.values)
+    scores, _ = run_together(
         spark,
-        lambda: out.write("scores", model.score_requests(valid.distinct())),
-        lambda: out.write("quarantine", requests.invalid()),
-        lambda: out.write("unscorable", model.unscorable(valid).distinct()),
+        lambda: out.write("scores", model.score_requests(requests.valid().distinct())),
+        lambda: out.write("quarantine", requests.invalid(model_rules)),
     )
     return scores
 
@@ -88,11 +88,11 @@ def risk_calculator(
     forms = read_table(spark, data_dir, "risk_forms")
     valid = valid_forms(forms).select(FORM_ID, *LIMITS, *OPTIONS)
     model = ensure_model(data_dir, out, model_dir)
-    reports, _, _ = run_together(
+    model_rules = model.features.rules(form_features())
+    reports, _ = run_together(
         spark,
         lambda: out.write("reports", model.assess_forms(spread(valid, FORM_ID).distinct())),
-        lambda: out.write("quarantine", invalid_forms(forms)),
-        lambda: out.write("unscorable", model.unscorable(with_model_features(valid)).distinct()),
+        lambda: out.write("quarantine", invalid_forms(forms, model_rules)),
     )
     return reports
 

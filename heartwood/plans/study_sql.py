@@ -6,6 +6,8 @@ _TEXT_FEATURES = ["sex", "pain_type", "ecg", "ward", "protocol"]
 _NUMBERS = ["age", "resting_bp", "serum_cholesterol", "peak_pulse", "st_drop", "lead_count"]
 _FINITE_DOUBLES = for_each(finite("$") + " AS $", ["serum_cholesterol", "st_drop"])
 
+STUDY_PREVIEW = "FROM study_records ORDER BY row_id LIMIT 5"
+
 STUDY_CSV_ROUND_TRIP = f"""
     SELECT * REPLACE ({_FINITE_DOUBLES}, {for_each(without_gap("$") + " AS $", [*_TEXT_FEATURES, "disease"])})
     FROM study_records"""

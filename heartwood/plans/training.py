@@ -17,7 +17,7 @@ from heartwood.operators.splitting import SPLIT, TEST, TRAIN
 from heartwood.plans.preparation import FEATURES, LABELS, MODEL, PROCESSED, read_patients, write_processed, write_split
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
 from heartwood.screening.columns import LABEL, MODEL_FEATURES, ROW_ID
-from heartwood.screening.patients import PatientCleaner, complete, labelled, scale_by_training_rows, split_patients
+from heartwood.screening.patients import complete, fit_cleaner_and_split, plan_split, scale_by_training_rows
 from heartwood.sources.storage import fingerprint, read_json, write_json
 from heartwood.sources.tables import OutputFolder, table_path
 
@@ -43,8 +43,8 @@ class Recipe:
 
 def fit_features(patients: DataFrame, recipe: Recipe = Recipe()) -> tuple[DataFrame, FeatureMaker]:
     """The model-ready split of the patients, and what turns later records into the same form. No table is written."""
-    cleaner = PatientCleaner.fit(patients)
-    scaled, scaler = scale_by_training_rows(split_patients(cleaner.transform(patients), recipe.test_size, recipe.seed))
+    cleaner, split = fit_cleaner_and_split(patients, recipe.test_size, recipe.seed)
+    scaled, scaler = scale_by_training_rows(cleaner.transform(patients), split)
     return scaled, FeatureMaker(cleaner.encoder, scaler)
 
 
@@ -108,9 +108,10 @@ class TrainingRun:
 
     def _split(self) -> None:
         processed = self.out.read(PROCESSED)
-        if labelled(processed).isEmpty():
+        split = plan_split(processed, self.recipe.test_size, self.recipe.seed)
+        if not split.n_train:
             raise UntrainableError("No patient has the label 0 or 1.")
-        write_split(processed, self.out, self.recipe.test_size, self.recipe.seed)
+        write_split(processed, split, self.out)
 
     def _train(self) -> None:
         self.forest = self.recipe.fit_forest(self._side(TRAIN))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import literal_array
-from heartwood.functions.csv_fields import header_names, parse_as, split_fields, without_gap
+from heartwood.functions.csv_fields import field_text, header_names, parse_as, split_fields
 from heartwood.operators.joins import lookup_join
 from heartwood.operators.tables import align_columns, with_computed
 from heartwood.screening.columns import LABEL, RAW_FEATURES
@@ -43,7 +43,7 @@ def read_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     data_lines = lookup_join(_line_columns(lines).where("line_no != 1 AND line_text != ''"), layouts, ["file_id"])
     split = with_computed(data_lines, {"fields": split_fields(F.col("line_text"))})
     texts = split.withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(REQUIRED_COLUMNS)})
-    texts = texts.withColumns({name: without_gap(F.col(name)) for name in REQUIRED_COLUMNS})
+    texts = texts.withColumns({name: field_text(F.col(name)) for name in REQUIRED_COLUMNS})
     typed = with_computed(texts, {f"typed_{name}": parse_as(F.col(name), kind) for name, kind in NUMERIC_TYPES.items()})
 
     reason = (

@@ -65,17 +65,19 @@ def valid_forms(forms: DataFrame) -> DataFrame:
     return forms.where(is_valid(form_rules(forms)))
 
 
-def invalid_forms(forms: DataFrame) -> DataFrame:
-    """The other forms, once each, with their ``faults``."""
-    return quarantine(forms, form_rules(forms))
-
-
-def with_model_features(forms: DataFrame) -> DataFrame:
-    """Complete the twelve features: one answer stands for both vices, and the form doesn't ask about sport."""
-    markers = {name: F.when(F.col(name) == "Normal", "Medium").otherwise(F.col(name)) for name in MARKERS}
-    vices = dict.fromkeys(("smoking", "drinking"), F.col("smoking_drinking"))
-    sports = dict.fromkeys(("yoga", "exercise", "gym"), F.lit("No"))
-    return forms.withColumns(markers | vices | sports)
+def invalid_forms(forms: DataFrame, further: Rules | None = None) -> DataFrame:
+    """The forms that break the form's or any further rules, once each, with their ``faults``."""
+    return quarantine(forms, form_rules(forms), further)
+
+
+def form_features() -> dict[str, Column]:
+    """The twelve features of a form: one answer stands for both vices, and the form doesn't ask about sport."""
+    return {
+        **{name: F.col(name) for name in ("age", "gender", "height", "weight")},
+        **{name: F.when(F.col(name) == "Normal", "Medium").otherwise(F.col(name)) for name in MARKERS},
+        **dict.fromkeys(("smoking", "drinking"), F.col("smoking_drinking")),
+        **dict.fromkeys(("yoga", "exercise", "gym"), F.lit("No")),
+    }
 
 
 def form_pressure_status() -> Column:

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heartwood.concurrency import run_together
 from heartwood.functions.clinical import bmi_feature
 from heartwood.functions.columns import all_of
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.frequencies import value_counts
 from heartwood.operators.imputation import Imputer
 from heartwood.operators.scaling import Scaler
-from heartwood.operators.splitting import SPLIT, TRAIN, stratified_split
+from heartwood.operators.splitting import SPLIT, TRAIN, StratifiedSplit
 from heartwood.operators.tables import align_columns
 from heartwood.screening.columns import (
     CATEGORIES,
@@ -64,13 +65,21 @@ class PatientCleaner:
         return self.encoder.encode(with_bmi(self.imputer.transform(patient_columns(patients))))
 
 
-def split_patients(patients: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """The labelled patients with their ``split``, which depends only on ids, labels and the seed."""
-    return stratified_split(labelled(patients), ROW_ID, LABEL, test_size, seed)
+def plan_split(patients: DataFrame, test_size: float, seed: int) -> StratifiedSplit:
+    """The split of the labelled patients. It depends only on ids, labels and the seed, so cleaning doesn't change it."""
+    return StratifiedSplit.fit(labelled(patients), ROW_ID, LABEL, test_size, seed)
 
 
-def scale_by_training_rows(split: DataFrame) -> tuple[DataFrame, Scaler]:
-    """Both sides of a split standardised with the statistics of the training side, and those statistics."""
-    ordered = align_columns(split, [ROW_ID, SPLIT, *MODEL_FEATURES, LABEL], "The processed table")
-    scaler = Scaler.fit(ordered.where(F.col(SPLIT) == TRAIN), SCALED_FEATURES)
-    return scaler.transform(ordered), scaler
+def fit_cleaner_and_split(patients: DataFrame, test_size: float, seed: int) -> tuple[PatientCleaner, StratifiedSplit]:
+    """Both at once, as neither needs the other."""
+    cleaner, split = run_together(
+        patients.sparkSession, lambda: PatientCleaner.fit(patients), lambda: plan_split(patients, test_size, seed)
+    )
+    return cleaner, split
+
+
+def scale_by_training_rows(processed: DataFrame, split: StratifiedSplit) -> tuple[DataFrame, Scaler]:
+    """The labelled rows with their side, standardised with the statistics of the training side, and those."""
+    sides = align_columns(split.transform(labelled(processed)), [ROW_ID, SPLIT, *MODEL_FEATURES, LABEL])
+    scaler = Scaler.fit(sides.where(F.col(SPLIT) == TRAIN), SCALED_FEATURES)
+    return scaler.transform(sides), scaler

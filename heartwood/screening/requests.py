@@ -34,24 +34,24 @@ def canonical_fields() -> dict[str, Column]:
 
 
 class CheckedRequests:
-    """Requests whose fields have been read once, with the ``rules`` that they must meet to be scored."""
+    """Requests whose fields have been read once into ``values``, with the ``rules`` that a request must meet."""
 
     def __init__(self, requests: DataFrame):
         require_columns(requests, [REQUEST_ID, *RAW_FEATURES], "The request table")
-        self._canonical = {name: f"canonical_{name}" for name in RAW_FEATURES}
-        self.rows = with_computed(requests, {self._canonical[name]: v for name, v in canonical_fields().items()})
+        self.rows = with_computed(requests, {f"canonical_{name}": value for name, value in canonical_fields().items()})
+        self.values = {name: F.col(f"canonical_{name}") for name in RAW_FEATURES}
         self.rules: Rules = {name: self._rule(name) for name in RAW_FEATURES}
 
     def _rule(self, name: str) -> Column:
         unreadable = "not_a_number" if name in MEASUREMENTS else "unknown_value"
-        rule = F.when(F.isnull(name), "missing").when(F.isnull(self._canonical[name]), unreadable)
-        return rule.when(F.col(self._canonical[name]) <= 0, "not_positive") if name == "height" else rule
+        rule = F.when(F.isnull(name), "missing").when(F.isnull(self.values[name]), unreadable)
+        return rule.when(self.values[name] <= 0, "not_positive") if name == "height" else rule
 
     def valid(self, *also: str) -> DataFrame:
         """The faultless requests in canonical form, with their id and any other named columns. Copies stay."""
-        features = [f"{canonical} AS {name}" for name, canonical in self._canonical.items()]
+        features = [f"canonical_{name} AS {name}" for name in RAW_FEATURES]
         return self.rows.where(is_valid(self.rules)).selectExpr(REQUEST_ID, *also, *features)
 
-    def invalid(self) -> DataFrame:
-        """The other requests as they were sent, once each, with their ``faults``."""
-        return quarantine(self.rows, self.rules).drop(*self._canonical.values())
+    def invalid(self, further: Rules | None = None) -> DataFrame:
+        """The requests that break these or any further rules, as they were sent, once each, with their ``faults``."""
+        return quarantine(self.rows, self.rules, further).drop(*self.values.values())

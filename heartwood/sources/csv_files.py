@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from heartwood.errors import InvalidRecordsError
-from heartwood.functions.columns import column
+from heartwood.functions.columns import array_of, column
 from heartwood.functions.csv_fields import field_kind, narrowest_type, parse_as, without_gap
 from heartwood.functions.numeric import is_finite
 from heartwood.operators.joins import lookup_join
@@ -59,7 +59,7 @@ def _cast_or_fail(name: str, data_type: str) -> Column:
 def infer_types(fields: DataFrame) -> dict[str, str]:
     """The narrowest type of each text column, judged in one pass by all of its values."""
     names = text_columns(fields)
-    cells = fields.select(F.posexplode(F.array(*map(column, names)).cast("array<string>")))
+    cells = fields.select(F.posexplode(array_of(names, "string")))
     kinds = dict(cells.groupBy("pos").agg(narrowest_type(F.bit_or(field_kind(F.col("col"))))).collect())
     return {name: kinds.get(position, "double") for position, name in enumerate(names)}
 

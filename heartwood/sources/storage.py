@@ -60,7 +60,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths name the same location, however they are written."""
     located = (_locate(spark, path) for path in (first, second))
-    return len({file_system.makeQualified(location).toString() for file_system, location in located}) == 1
+    one, other = (file_system.makeQualified(location).toString().rstrip("/") for file_system, location in located)
+    return one == other
 
 
 def require_path(spark: SparkSession, path: str, what: str) -> str:

@@ -86,17 +86,14 @@ def risk_calculator_stream(
     model = ensure_model(data_dir, out, model_dir or (out.path(MODEL) if has_started(out) else None))
     reports = AppendTable(spark, out.path("reports"), RISK_REPORTS)
     quarantine = AppendTable(spark, out.path("quarantine"), f"{forms.FORM_SCHEMA}, {FAULTS}")
-    unscorable = AppendTable(spark, out.path("unscorable"), "form_id bigint, reason string")
+    model_rules = model.features.rules(forms.form_features())
 
     @reads_batch_repeatedly
     def assess(batch: DataFrame, batch_no: int) -> None:
-        valid = forms.valid_forms(batch)
-        beyond_the_model = model.unscorable(forms.with_model_features(valid)).select(forms.FORM_ID, "reason")
         run_together(
             batch.sparkSession,
-            lambda: reports.append(model.assess_forms(valid), batch_no),
-            lambda: quarantine.append(forms.invalid_forms(batch), batch_no),
-            lambda: unscorable.append(beyond_the_model, batch_no),
+            lambda: reports.append(model.assess_forms(forms.valid_forms(batch)), batch_no),
+            lambda: quarantine.append(forms.invalid_forms(batch, model_rules), batch_no),
         )
 
     run_stream(arriving.dropDuplicates([forms.FORM_ID]), "append", out, assess, every)

@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from heartwood.operators import encoding, joins, ordered
+from heartwood.plans.training import train_and_evaluate
 from heartwood.session import build_session
 from tests.awkward import awkward_tables, write_folder
 
@@ -46,3 +48,11 @@ def empty_dir(tmp_path_factory, tiny_dir) -> str:
     """No rows anywhere, except for the saved trees."""
     tables = {name: rows if name == "saved_trees" else [] for name, rows in awkward_tables().items()}
     return write_folder(tmp_path_factory.mktemp("empty"), tables, tiny_dir)
+
+
+@pytest.fixture(scope="session")
+def trained(spark, small_dir, tmp_path_factory) -> SimpleNamespace:
+    """One full training run on the small tables: its ``folder``, its ``model_dir`` and its ``outcomes``."""
+    folder = tmp_path_factory.mktemp("training")
+    outcomes = train_and_evaluate(spark, small_dir, str(folder))
+    return SimpleNamespace(folder=folder, model_dir=str(folder / "model"), outcomes=outcomes)
