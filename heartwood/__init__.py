@@ -1,3 +1,10 @@
 """Heartwood: tabular classification and heart-risk scoring on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few NumPy functions that run inside tasks travel with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from heartwood.catalog import JOBS
 from heartwood.errors import HeartwoodError
 from heartwood.session import build_session
-from heartwood.sources.tables import write_table
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
@@ -23,7 +22,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag)
         else:
             parser.add_argument(flag, type=type(option.default), default=option.default, help="default: %(default)s")
-    parser.add_argument("--save-result", metavar="PATH", help="also write the returned table there, as Parquet")
+    parser.add_argument("--save-result", metavar="PATH", help="write the returned table to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
 
 
@@ -49,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"heartwood: {problem}", file=sys.stderr)
         return 1
     if result_path:
-        result = write_table(result, result_path)
+        result.write.parquet(result_path)
+        result = result.sparkSession.read.parquet(result_path)
     if rows_to_show:
         result.show(rows_to_show, truncate=60)
     return 0

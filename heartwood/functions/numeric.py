@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from heartwood.functions.columns import all_of
+from heartwood.functions.columns import quoted
 
 
 def is_finite(value: Column) -> Column:
@@ -23,9 +23,9 @@ def finite(value: Column) -> Column:
     return F.nanvl(value.cast("double") % math.inf, F.lit(None))
 
 
-def all_finite(values: Sequence[Column]) -> Column:
-    """True if every value is a finite number; false or null otherwise."""
-    return all_of(is_finite(value.cast("double")) for value in values)
+def all_finite(names: Sequence[str]) -> Column:
+    """True if every one of the columns holds a finite number; false or null otherwise."""
+    return F.expr(" AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in names))
 
 
 def round_half_even(value: Column, decimals: int) -> Column:

@@ -24,14 +24,14 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
-def _cast_stripped(text: Column, data_type: str) -> Column:
-    """A cast ignores ASCII white space by itself, so only the rare text that it rejects needs stripping."""
-    return F.coalesce(text.try_cast(data_type), strip(text).try_cast(data_type))
+def _spelt_as(text: Column, pattern: str) -> Column:
+    """The text without outer white space if it then matches the pattern, else null."""
+    return F.get(F.regexp_extract_all(text, F.lit(_padded(f"({pattern})")), 1), 0)
 
 
 def parse_integer(text: Column) -> Column:
     """The 64-bit integer that the text spells, ignoring outer white space, or null."""
-    return F.when(text.rlike(_padded(_INTEGER)), _cast_stripped(text, "bigint"))
+    return _spelt_as(text, _INTEGER).try_cast("bigint")
 
 
 def parse_number(text: Column) -> Column:
@@ -39,7 +39,7 @@ def parse_number(text: Column) -> Column:
 
     A bare cast would also accept ``30d``, ``inf`` and hexadecimal notation.
     """
-    return finite(F.when(text.rlike(_padded(_NUMBER)), _cast_stripped(text, "double")))
+    return finite(_spelt_as(text, _NUMBER).try_cast("double"))
 
 
 def parse_boolean(text: Column) -> Column:

@@ -2,17 +2,17 @@
 
 ``nodes`` is an array of ``(feature, threshold, left_child, right_child, negatives, positives)``, root first. Children
 are positions in that array, and leaves have only the two counts. Spark ML can't import such trees, and thousands of
-nested ``CASE`` branches don't compile. So the trees are broadcast as arrays, and each task walks its rows through them
-batch by batch. The rows are never shuffled.
+nested ``CASE`` branches are too much code to generate. So the trees are broadcast as arrays, and each task takes its
+rows down them batch by batch. The rows are never shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,45 +24,57 @@ from heartwood.sources.tables import constant_table
 
 # The most nodes in one broadcast, about 40 MB. A larger forest is applied in several passes.
 NODES_PER_BROADCAST = 1_000_000
+# Rounding makes a probability independent of the order in which the trees' votes were added.
 PROBABILITY_DECIMALS = 9
 
 
-class _Tree(NamedTuple):
-    """A tree as arrays over its nodes. A leaf is its own child, so rows may keep walking once they have reached it."""
+def _as_arrays(nodes: pa.StructArray) -> dict:
+    """One tree as arrays over its nodes. A leaf is its own child, so rows may walk on once they have reached it."""
 
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    vote: np.ndarray
-    depth: int
+    def field(name: str) -> np.ndarray:
+        return nodes.field(name).fill_null(0).to_numpy()
 
-    @classmethod
-    def of(cls, nodes: pa.StructArray) -> "_Tree":
-        def field(name: str) -> np.ndarray:
-            return nodes.field(name).fill_null(0).to_numpy()
+    is_leaf = nodes.field("feature").is_null().to_numpy(zero_copy_only=False)
+    children = np.column_stack([field("left_child"), field("right_child")]).astype(np.intp)
+    children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+    depth, level = 0, np.zeros(1, np.intp)
+    while (level := children[level[~is_leaf[level]]].ravel()).size:
+        depth += 1
+    return {
+        "feature": field("feature").astype(np.intp),
+        "threshold": field("threshold"),
+        "children": children.ravel(),
+        "depth": depth,
+        "vote": field("positives") / (field("negatives") + field("positives")),
+    }
 
-        is_leaf = nodes.field("left_child").is_null().to_numpy(zero_copy_only=False)
-        children = np.column_stack([field("left_child"), field("right_child")]).astype(np.intp)
-        children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-        depth, level = 0, np.zeros(1, np.intp)
-        while (level := children[level[~is_leaf[level]]].ravel()).size:
-            depth += 1
-        vote = field("positives") / (field("negatives") + field("positives"))
-        return cls(field("feature").astype(np.intp), field("threshold"), children.ravel(), vote, depth)
 
-    def votes(self, values: np.ndarray) -> np.ndarray:
-        """The share of class 1 in the leaf that each row of a matrix reaches."""
-        cells, row_starts = values.ravel(), np.arange(0, values.size, values.shape[1])
-        node = np.zeros(len(values), np.intp)
-        for _ in range(self.depth):
-            goes_right = cells.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-            node = self.children.take(2 * node + goes_right)
-        return self.vote.take(node)
+def _votes(tree: dict, values: np.ndarray) -> np.ndarray:
+    """The share of class 1 in each row's leaf. No position is out of range, and wrapping is faster than checking."""
+    cells, row_starts = values.ravel(), np.arange(0, values.size, values.shape[1])
+    node = np.zeros(len(values), np.intp)
+    for _ in range(tree["depth"]):
+        tested = cells.take(row_starts + tree["feature"].take(node, mode="wrap"), mode="wrap")
+        goes_right = tested > tree["threshold"].take(node, mode="wrap")
+        node = tree["children"].take(node + node + goes_right, mode="wrap")
+    return tree["vote"].take(node, mode="wrap")
 
 
-def mean_vote(vote_sum: Column, n_trees: Column) -> Column:
-    """The probability of class 1. Rounding makes it independent of the order in which the votes were added."""
-    return F.round(vote_sum / n_trees, PROBABILITY_DECIMALS)
+def _vote_sums(block: Broadcast, sizes: Sequence[int], features: Sequence[str]) -> Column:
+    """An array with, for each size, the votes summed over that many first trees of the block."""
+
+    @F.arrow_udf("array<double>")
+    def walk_trees(*columns: pa.Array) -> pa.Array:
+        values = np.column_stack([each.to_numpy() for each in columns]).astype(np.float64)
+        stops = np.minimum(sizes, len(block.value))
+        so_far, sums = np.zeros(len(values)), np.zeros((len(values), len(sizes)))
+        for walked, tree in enumerate(block.value, start=1):
+            so_far += _votes(tree, values)
+            sums[:, stops == walked] = so_far[:, None]
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(sizes), dtype=np.int32), sums.ravel())
+
+    # Marked so that the optimizer never copies the call into a later filter, which would walk the trees twice.
+    return walk_trees.asNondeterministic()(*features)
 
 
 @dataclass(frozen=True)
@@ -72,61 +84,50 @@ class ExportedForest:
     trees: DataFrame
     features: Sequence[str]
 
-    @cached_property
-    def _tree_sizes(self) -> list[tuple[int, int]]:
+    def __post_init__(self) -> None:
         require_columns(self.trees, ["tree_id", "nodes"], "The saved forest")
-        sizes = sorted(self.trees.select("tree_id", F.size("nodes")).collect())
-        if not sizes:
+
+    @cached_property
+    def _blocks(self) -> list[list[int]]:
+        """The tree ids in ascending order, in runs whose trees fit into one broadcast."""
+        blocks, room = [], 0
+        for tree_id, n_nodes in sorted(self.trees.select("tree_id", F.size("nodes")).collect()):
+            if n_nodes > room:
+                blocks.append([])
+                room = NODES_PER_BROADCAST
+            blocks[-1].append(tree_id)
+            room -= n_nodes
+        if not blocks:
             raise MissingArtifactError("The saved forest has no tree.")
-        return sizes
+        return blocks
 
     @property
     def n_trees(self) -> int:
         """The number of trees. A forest without any is an error."""
-        return len(self._tree_sizes)
-
-    def _blocks(self) -> Iterator[range]:
-        """Consecutive runs of trees, by their position in id order, that each fit into one broadcast."""
-        start, nodes = 0, 0
-        for position, (_, size) in enumerate(self._tree_sizes):
-            if nodes and nodes + size > NODES_PER_BROADCAST:
-                yield range(start, position)
-                start, nodes = position, 0
-            nodes += size
-        yield range(start, self.n_trees)
-
-    def with_vote_sums(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """The rows whose features are all finite, with ``vote_sums``: for each size, over that many first trees."""
-        require_columns(rows, self.features, "The feature table")
-        scored = rows.where(all_finite([F.col(name) for name in self.features]))
-        scored = scored.withColumn("vote_sums", F.array_repeat(F.lit(0.0), len(sizes)).cast("array<double>"))
-        for block in self._blocks():
-            scored = self._add_votes(materialize(scored) if block.start else scored, block, np.array(sizes))
-        return scored
-
-    def _add_votes(self, rows: DataFrame, block: range, sizes: np.ndarray) -> DataFrame:
-        first_id, last_id = self._tree_sizes[block.start][0], self._tree_sizes[block.stop - 1][0]
-        table = self.trees.where(F.col("tree_id").between(first_id, last_id)).toArrow().sort_by("tree_id")
-        trees = rows.sparkSession.sparkContext.broadcast([_Tree.of(nodes.values) for nodes in table["nodes"]])
-        features, trees_taken = list(self.features), np.minimum(sizes - block.start, len(block))
-
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values = np.column_stack([batch[name].to_numpy() for name in features]).astype(np.float64)
-                sums = batch["vote_sums"].flatten().to_numpy().reshape(len(values), len(sizes)).copy()
-                so_far = np.zeros(len(values))
-                for taken, tree in enumerate(trees.value, start=1):
-                    so_far += tree.votes(values)
-                    sums[:, trees_taken == taken] += so_far[:, None]
-                offsets = np.arange(0, sums.size + 1, len(sizes), dtype=np.int32)
-                yield batch.set_column(batch.num_columns - 1, "vote_sums", pa.ListArray.from_arrays(offsets, sums.ravel()))
-
-        return rows.mapInArrow(walk, rows.schema)
+        return sum(map(len, self._blocks))
+
+    def _broadcast(self, block: list[int]) -> Broadcast:
+        table = self.trees.where(F.col("tree_id").between(block[0], block[-1])).toArrow().sort_by("tree_id")
+        return self.trees.sparkSession.sparkContext.broadcast([_as_arrays(nodes.values) for nodes in table["nodes"]])
+
+    def with_probabilities(self, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        """The rows whose features are all finite, with the probability of class 1 from each number of first trees.
+
+        ``sizes`` maps the names of the new columns to those numbers. Each tree is walked once for all of them.
+        """
+        scored = require_columns(rows, self.features, "The feature table").where(all_finite(self.features))
+        walked = 0
+        for block in self._blocks:
+            votes = _vote_sums(self._broadcast(block), [size - walked for size in sizes.values()], self.features)
+            sums = {name: F.col("_votes")[place] + (F.col(name) if walked else 0) for place, name in enumerate(sizes)}
+            scored = (materialize(scored) if walked else scored).withColumn("_votes", votes).withColumns(sums)
+            walked += len(block)
+        means = {name: F.round(F.col(name) / size, PROBABILITY_DECIMALS) for name, size in sizes.items()}
+        return scored.withColumns(means).drop("_votes")
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows whose features are all finite, with the whole forest's probability of class 1."""
-        scored = self.with_vote_sums(rows, [self.n_trees])
-        return scored.withColumn(name, mean_vote(F.col("vote_sums")[0], F.lit(self.n_trees))).drop("vote_sums")
+        return self.with_probabilities(rows, {name: self.n_trees})
 
     def importances(self) -> DataFrame:
         """``(feature, importance)``: the mean, over the trees that remove any impurity, of the feature's share in it.
@@ -134,24 +135,15 @@ class ExportedForest:
         A split's decrease in weighted Gini impurity is taken in a factored form. Unlike the difference of three
         impurities, it is exactly zero for a split that changes nothing.
         """
-        splits = (
-            require_columns(self.trees, ["tree_id", "nodes"], "The saved forest")
-            .selectExpr(
-                "tree_id",
-                "inline(transform(filter(nodes, node -> node.feature IS NOT NULL), node ->"
-                " struct(node.feature AS place, nodes[node.left_child] AS a, nodes[node.right_child] AS b)))",
-            )
-            .selectExpr(
-                "tree_id",
-                "place",
-                "double(a.negatives) + a.positives AS size_a",
-                "double(b.negatives) + b.positives AS size_b",
-                "double(a.positives) * b.negatives - double(b.positives) * a.negatives AS contrast",
-            )
-            .selectExpr("tree_id", "place", "2 * contrast * contrast / (size_a * size_b * (size_a + size_b)) AS decrease")
-        )
-        shares = splits.withColumn("share", F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy("tree_id"))))
+        children = "struct(node.feature AS place, nodes[node.left_child] AS a, nodes[node.right_child] AS b)"
+        splits = f"transform(filter(nodes, node -> node.feature IS NOT NULL), node -> {children})"
+        size_a, size_b = (F.expr(f"double({child}.negatives) + {child}.positives") for child in "ab")
+        contrast = F.expr("double(a.positives) * b.negatives - double(b.positives) * a.negatives")
+        decrease = 2 * contrast * contrast / (size_a * size_b * (size_a + size_b))
+        share = F.try_divide(decrease, F.sum(decrease).over(Window.partitionBy("tree_id")))
+        shares = self.trees.selectExpr("tree_id", f"inline({splits})").select("place", share.alias("share"))
+
         names = constant_table(self.trees.sparkSession, enumerate(self.features), "place int, feature string")
         summed = names.join(shares.groupBy("place").agg(F.sum("share").alias("share")), "place", "left")
-        n_trees = F.rint(F.sum("share").over(Window.partitionBy()))
-        return summed.select("feature", ratio_or_zero("share", n_trees).alias("importance"))
+        trees_counted = F.rint(F.sum("share").over(Window.partitionBy()))
+        return summed.select("feature", ratio_or_zero("share", trees_counted).alias("importance"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from heartwood.errors import UntrainableError
 from heartwood.functions.columns import array_of, column
+from heartwood.functions.numeric import all_finite
 from heartwood.operators.tables import require_columns
 from heartwood.sources.storage import child, materialize, read_json, require_path, write_json
 from heartwood.sources.tables import constant_table
@@ -21,9 +22,9 @@ DEFAULT_DEPTH = 8
 MAX_LEAVES = 2000
 
 # Training rows per task: few while that is needed to keep a handful of cores busy, and many after that.
-_SMALL_PARTITION_ROWS, _SMALL_PARTITIONS, _PARTITION_ROWS = 5_000, 8, 250_000
+_SMALL_PARTITIONS, _SMALL_PARTITION_ROWS, _PARTITION_ROWS = 8, 5_000, 250_000
 _LARGEST_FLOAT = float(np.finfo(np.float32).max)
-_SAVED_PARTS = ("metadata", "treesMetadata", "data")
+_INPUTS, _SHARES = "_forest_inputs", "_forest_shares"
 
 
 def feature_array(names: Sequence[str]) -> Column:
@@ -47,70 +48,73 @@ def _partitions(n_rows: int) -> int:
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A fitted forest and the names of its features, in order."""
+class ForestLearner:
+    """How a forest is grown: by Gini impurity, on bootstrap samples, trying the root of the features at each split."""
 
-    model: RandomForestClassificationModel
-    features: tuple[str, ...]
+    trees: int = 100
+    seed: int = 42
+    depth: int = DEFAULT_DEPTH
 
-    @classmethod
     def fit(
-        cls,
+        self,
         rows: DataFrame,
         key: str,
         label: str,
         features: Sequence[str],
-        *,
-        trees: int = 100,
-        seed: int = 42,
-        depth: int = DEFAULT_DEPTH,
         n_classes: int = 2,
         inputs: Column | None = None,
     ) -> "Forest":
-        """Fit on all the rows, whose labels are codes from 0. ``inputs`` replaces the array of the feature columns.
+        """Fit on all the rows, whose labels are codes from 0.
 
-        Spark draws its bootstrap samples partition by partition. So that the same rows give the same forest on any
-        cluster and from any file layout, they are first laid out by their unique ``key`` and their number alone.
+        ``inputs`` takes the place of the feature columns. Spark draws its samples partition by partition, so the rows
+        are first laid out by their unique ``key`` and their number alone: the same rows then give the same forest on
+        any cluster and from any files.
         """
-        inputs = _inputs_of(rows, features, inputs)
+        if inputs is None:
+            rows, inputs = require_columns(rows, features, "The feature table"), feature_array(features)
         n_rows = rows.count()
         if not n_rows:
             raise UntrainableError("There are no usable training rows.")
         laid_out = rows.repartition(_partitions(n_rows), column(key)).sortWithinPartitions(column(key))
         # The learner plans its input anew several times, and would scan it for whatever the metadata doesn't say.
         examples = materialize(laid_out.select(inputs.alias("inputs"), column(label).alias("label"))).select(
-            array_to_vector(F.col("inputs")).alias("_inputs", metadata={"ml_attr": {"num_attrs": len(features)}}),
+            array_to_vector(F.col("inputs")).alias(_INPUTS, metadata={"ml_attr": {"num_attrs": len(features)}}),
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}}),
         )
         learner = RandomForestClassifier(
-            numTrees=trees,
-            seed=seed,
-            maxDepth=depth,
+            numTrees=self.trees,
+            seed=self.seed,
+            maxDepth=self.depth,
             minInstancesPerNode=smallest_leaf(n_rows),
             featureSubsetStrategy=str(math.isqrt(len(features))),
             cacheNodeIds=True,
-            featuresCol="_inputs",
-            probabilityCol="_probabilities",
+            featuresCol=_INPUTS,
+            probabilityCol=_SHARES,
         )
-        return cls(learner.fit(examples).setRawPredictionCol("").setPredictionCol(""), tuple(features))
+        return Forest(learner.fit(examples).setRawPredictionCol("").setPredictionCol(""), tuple(features))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A fitted forest and the names of its features, in order."""
+
+    model: RandomForestClassificationModel
+    features: tuple[str, ...]
 
-    def with_probabilities(self, rows: DataFrame, name: str, inputs: Column | None = None) -> DataFrame:
+    def with_probabilities(self, rows: DataFrame, name: str, inputs: Column) -> DataFrame:
         """Add an array with each class's mean probability over the trees. It needs no shuffle and works on streams."""
-        vectors = rows.withColumn("_inputs", array_to_vector(_inputs_of(rows, self.features, inputs)))
-        scored = self.model.transform(vectors).withColumn(name, vector_to_array(F.col("_probabilities")))
-        return scored.drop("_inputs", "_probabilities")
+        scored = self.model.transform(rows.withColumn(_INPUTS, array_to_vector(inputs)))
+        return scored.withColumn(name, vector_to_array(F.col(_SHARES))).drop(_INPUTS, _SHARES)
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of class 1."""
-        return self.with_probabilities(rows, name).withColumn(name, F.col(name)[1])
-
-    def importance_values(self) -> list[float]:
-        """Each feature's share of the impurity that the splits remove, in feature order."""
-        return self.model.featureImportances.toArray().tolist()
+        """The rows whose features are all finite, with the probability of class 1."""
+        complete = require_columns(rows, self.features, "The feature table").where(all_finite(self.features))
+        return self.with_probabilities(complete, name, feature_array(self.features)).withColumn(name, F.col(name)[1])
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """The importances as a table ``(feature, importance)``."""
-        return constant_table(spark, zip(self.features, self.importance_values()), "feature string, importance double")
+        """``(feature, importance)``: each feature's share of the impurity that the splits remove."""
+        shares = zip(self.features, self.model.featureImportances.toArray().tolist())
+        return constant_table(spark, shares, "feature string, importance double")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest into a folder, in place of an earlier one."""
@@ -121,13 +125,6 @@ class Forest:
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read a saved forest, failing clearly if any part of it is missing."""
         features = read_json(spark, child(path, "features.json"), "the saved forest's feature order")
-        for part in _SAVED_PARTS:
+        for part in ("metadata", "treesMetadata", "data"):
             require_path(spark, child(path, "trees", part), "the saved forest")
         return cls(RandomForestClassificationModel.load(child(path, "trees")), tuple(features))
-
-
-def _inputs_of(rows: DataFrame, features: Sequence[str], inputs: Column | None) -> Column:
-    if inputs is not None:
-        return inputs
-    require_columns(rows, features, "The feature table")
-    return feature_array(features)

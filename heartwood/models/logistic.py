@@ -56,7 +56,8 @@ def _measure(patterns: DataFrame, weights: np.ndarray) -> _Slope:
         yield pa.record_batch([np.arange(length), sums], names=["place", "value"])
 
     sums = np.zeros(length)
-    for place, value in patterns.mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value").collect():
+    partials = patterns.mapInArrow(partial_sums, "place long, value double")
+    for place, value in partials.groupBy("place").sum("value").collect():
         sums[place] = value
     return _Slope(sums[0], sums[1], sums[2 : 2 + width], sums[2 + width :].reshape(width, width))
 

@@ -11,6 +11,7 @@ from heartwood.concurrency import run_together
 from heartwood.functions.clinical import bmi_feature, predicted_class, risk_label
 from heartwood.functions.columns import look_up, quoted
 from heartwood.functions.numeric import round_half_even
+from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FOREST, SCALER
 from heartwood.models.forest import Forest, feature_array
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.scaling import Scaler
@@ -20,10 +21,7 @@ from heartwood.screening.columns import CATEGORY_WORDS, MODEL_FEATURES, RAW_FEAT
 from heartwood.screening.forms import FORM_ID, REPORT_COLUMNS, form_features, with_risk_report
 from heartwood.screening.patients import with_bmi
 from heartwood.screening.requests import REQUEST_ID
-from heartwood.sources.storage import child
-
-# The parts of a model folder.
-FILLS, ENCODINGS, SCALER, FOREST = "fills.json", "encodings", "scaler.json", "forest"
+from heartwood.sources.storage import child, read_json, write_json
 
 PROBABILITY_DECIMALS = 4
 
@@ -34,6 +32,7 @@ class FeatureMaker:
 
     encoder: LabelEncoder
     scaler: Scaler
+    order: tuple[str, ...] = MODEL_FEATURES
 
     @cached_property
     def _codes(self) -> dict[str, dict[str, int]]:
@@ -42,7 +41,8 @@ class FeatureMaker:
     def rules(self, values: Mapping[str, Column]) -> Rules:
         """What the model asks of the twelve features: words that training saw, and a body-mass index."""
         rules = {
-            name: F.when(values[name].isin(*codes), None).otherwise("unseen_value") for name, codes in self._codes.items()
+            name: F.when(values[name].isin(*codes), None).otherwise("unseen_value")
+            for name, codes in self._codes.items()
         }
         return rules | {"bmi": F.when(bmi_feature(values["height"], values["weight"]).isNull(), "undefined")}
 
@@ -59,13 +59,23 @@ class FeatureMaker:
 
     def prepare(self, records: DataFrame, key: str) -> DataFrame:
         """The records that meet the rules as model input in training order, followed by the unscaled ``plain_bmi``."""
-        features = [f"input_{name} AS {name}" for name in MODEL_FEATURES]
+        features = [f"input_{name} AS {name}" for name in self.order]
         return self.with_inputs(records).selectExpr(key, *features, "bmi AS plain_bmi")
 
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        """Write the encodings, the scaler and the feature order into a model folder."""
+        self.encoder.save(child(model_dir, ENCODINGS))
+        self.scaler.save(spark, child(model_dir, SCALER))
+        write_json(spark, child(model_dir, FEATURE_ORDER), self.order)
+
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "FeatureMaker":
-        """Read the encodings and the scaler of a model folder."""
-        return cls(LabelEncoder.load(spark, child(model_dir, ENCODINGS)), Scaler.load(spark, child(model_dir, SCALER)))
+        """Read them from a model folder, which needn't hold a forest yet."""
+        return cls(
+            LabelEncoder.load(spark, child(model_dir, ENCODINGS)),
+            Scaler.load(spark, child(model_dir, SCALER)),
+            tuple(read_json(spark, child(model_dir, FEATURE_ORDER), "the saved feature order")),
+        )
 
 
 @dataclass(frozen=True)
@@ -105,8 +115,7 @@ class PatientModel:
         """Write all parts into a folder that then needs nothing outside itself, in place of earlier ones."""
         run_together(
             spark,
-            lambda: self.features.encoder.save(child(model_dir, ENCODINGS)),
-            lambda: self.features.scaler.save(spark, child(model_dir, SCALER)),
+            lambda: self.features.save(spark, model_dir),
             lambda: self.forest.save(spark, child(model_dir, FOREST)),
         )
 

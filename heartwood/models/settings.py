@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from heartwood.errors import UntrainableError
+from heartwood.models.forest import DEFAULT_DEPTH
 
 # The range that each setting must lie in, limits included.
 SETTING_LIMITS = {"test_size": (0.1, 0.4), "trees": (50, 500), "random_state": (0, 9999)}
@@ -10,11 +11,12 @@ SETTING_LIMITS = {"test_size": (0.1, 0.4), "trees": (50, 500), "random_state": (
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The share of rows held out, the size of the forest, and the seed of both the split and the forest."""
+    """The share of rows held out, the number of trees, the seed of both split and forest, and the trees' depth."""
 
     test_size: float = 0.2
     trees: int = 200
     random_state: int = 42
+    depth: int = DEFAULT_DEPTH
 
     def __post_init__(self) -> None:
         for name, (lowest, highest) in SETTING_LIMITS.items():

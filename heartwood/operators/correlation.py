@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heartwood.functions.columns import column, literal_array
+from heartwood.functions.columns import literal_array, quoted
+from heartwood.functions.numeric import clamp, finite
 from heartwood.operators.tables import require_columns
 
 
@@ -79,41 +80,33 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield pa.record_batch(columns, names=["a", "b", "n", "mean_a", "mean_b", "aa", "bb", "ab"])
 
 
+def _merge_partials(partials: DataFrame) -> DataFrame:
+    """``(a, b, n, r)`` from one row of moments per pair and task."""
+    pair, n, sides = Window.partitionBy("a", "b"), F.col("n"), ("mean_a", "mean_b")
+    # The means are first measured from one of their own, so that those of a constant column become exact zeros.
+    offsets = {side: F.col(side) - F.min(side).over(pair) for side in sides}
+    overall = {side: F.try_divide(F.sum(n * F.col(side)).over(pair), F.sum(n).over(pair)) for side in sides}
+    centred = partials.withColumns(offsets).withColumns({side: F.col(side) - overall[side] for side in sides})
+    products = F.expr("sum(ab + n * mean_a * mean_b)")
+    spreads = F.expr("sqrt(sum(aa + n * mean_a * mean_a)) * sqrt(sum(bb + n * mean_b * mean_b))")
+    r = clamp(finite(F.try_divide(products, spreads)), -1.0, 1.0)
+    on_diagonal = F.col("a") == F.col("b")
+    return centred.groupBy("a", "b").agg(F.sum(n).alias("n"), F.when(on_diagonal, F.rint(r)).otherwise(r).alias("r"))
+
+
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_a, column_b, n, r)`` for every ordered pair of the columns, in one pass.
 
     NaN and infinities are gaps. ``r`` is null if either column is constant on the pair's ``n`` rows.
     """
-    numbers = require_columns(rows, columns).select(*(column(name).cast("double") for name in columns))
-    numbers = numbers.toDF(*(f"column_{position}" for position in range(len(columns))))
-    partials = numbers.mapInArrow(_partition_moments, _PARTIAL_SCHEMA).where("n > 0")
+    numbers = require_columns(rows, columns).selectExpr(
+        *(f"double({quoted(name)}) AS column_{place}" for place, name in enumerate(columns))
+    )
     every_pair = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "id AS a", f"explode(sequence(id, {len(columns) - 1})) AS b", "0L AS n"
     )
-
-    # A pair has one partial per task. Its means are again measured from one of their own, for exact zeros.
-    pair, n = Window.partitionBy("a", "b"), F.col("n")
-    offsets = {side: F.col(side) - F.min(side).over(pair) for side in ("mean_a", "mean_b")}
-    centred = {side: F.col(side) - F.try_divide(F.sum(n * F.col(side)).over(pair), F.sum(n).over(pair)) for side in offsets}
-    merged = (
-        partials.unionByName(every_pair, allowMissingColumns=True)
-        .withColumns(offsets)
-        .withColumns(centred)
-        .groupBy("a", "b")
-        .agg(
-            F.sum(n).alias("n"),
-            F.expr(
-                "try_divide(sum(ab + n * mean_a * mean_b),"
-                " sqrt(sum(aa + n * mean_a * mean_a)) * sqrt(sum(bb + n * mean_b * mean_b))) AS r"
-            ),
-        )
-    )
-    r = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0)))
-    names = literal_array(columns, "string")
-    mirrored = merged.select(
-        F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))).alias("sides"),
-        "n",
-        F.when(F.isnotnull("r") & ~F.isnan("r"), r).alias("r"),
-    )
-    name_a, name_b = (names[F.col("sides")[side]] for side in (0, 1))
+    partials = numbers.mapInArrow(_partition_moments, _PARTIAL_SCHEMA).where("n > 0")
+    upper_half = _merge_partials(partials.unionByName(every_pair, allowMissingColumns=True))
+    mirrored = upper_half.selectExpr("explode(array_distinct(array(array(a, b), array(b, a)))) AS sides", "n", "r")
+    name_a, name_b = (literal_array(columns, "string")[F.col("sides")[side]] for side in (0, 1))
     return mirrored.select(name_a.alias("column_a"), name_b.alias("column_b"), "n", "r")

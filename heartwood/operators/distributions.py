@@ -59,7 +59,8 @@ def histogram(values: DataFrame, ranges: Mapping[str, Extent], bins: int = 20, o
             frame += [(feature, -1, None, edges[0], 0), (feature, bins, edges[-1], None, 0)]
 
     schema = "feature string, bin_no int, lower_edge double, upper_edge double, n bigint"
-    binned = values.where(number.isNotNull() & F.col("feature").isin(*ranges)).select("feature", bin_no.alias("bin_no"), "n")
+    measured = values.where(number.isNotNull() & F.col("feature").isin(*ranges))
+    binned = measured.select("feature", bin_no.alias("bin_no"), "n")
     return (
         constant_table(values.sparkSession, frame, schema)
         .unionByName(binned, allowMissingColumns=True)
@@ -77,21 +78,26 @@ def scott_bandwidths(values: DataFrame, ranges: Mapping[str, Extent]) -> dict[st
     return {feature: math.sqrt(squares[feature] / (each.n - 1)) * each.n**-0.2 for feature, each in varied.items()}
 
 
-def density_curve(values: DataFrame, ranges: Mapping[str, Extent], points: int = 200, pooled: bool = False) -> DataFrame:
+def density_curve(
+    values: DataFrame, ranges: Mapping[str, Extent], points: int = 200, pooled: bool = False
+) -> DataFrame:
     """``(feature, point_no, x, density)`` at evenly spaced points over each feature's range. A constant has no curve.
 
     Each value is added to the points within the kernel's reach, and summed before the shuffle. With ``pooled``, values
     are first merged in narrow cells, which bounds that work however many distinct values there are.
     """
+    bandwidths = scott_bandwidths(values, ranges)
     grids = [
-        (feature, ranges[feature].n, ranges[feature].lowest, ranges[feature].highest - ranges[feature].lowest, bandwidth)
-        for feature, bandwidth in scott_bandwidths(values, ranges).items()
+        (feature, extent.n, extent.lowest, extent.highest - extent.lowest, bandwidths[feature])
+        for feature, extent in ranges.items()
+        if feature in bandwidths
     ]
-    grid = constant_table(values.sparkSession, grids, "feature string, total bigint, lowest double, span double, h double")
+    schema = "feature string, total bigint, lowest double, span double, h double"
+    grid = constant_table(values.sparkSession, grids, schema)
     placed = values.where(F.isnotnull("number")).join(F.broadcast(grid), "feature")
     if pooled:
-        cell = F.expr(f"floor(try_divide((number - lowest) * {CELLS_PER_BANDWIDTH}, h))")
-        placed = placed.groupBy(*grid.columns, cell).agg(F.expr("sum(n * number) / sum(n) AS number"), F.expr("sum(n) AS n"))
+        cells = placed.groupBy(*grid.columns, F.expr(f"floor(try_divide(number - lowest, h) * {CELLS_PER_BANDWIDTH})"))
+        placed = cells.agg(F.expr("sum(n * number) / sum(n) AS number"), F.expr("sum(n) AS n"))
 
     last = points - 1
     first_in_reach = f"greatest(0, try_cast((number - {KERNEL_REACH} * h - lowest) / span * {last} AS int))"

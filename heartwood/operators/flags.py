@@ -55,7 +55,8 @@ def distinct_names(names: Sequence[str]) -> list[str]:
 
 def _cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     values = array_of(columns, "string")
-    cells = require_columns(rows, columns).select(*map(quoted, kept), F.posexplode(values).alias("_place", "flag_value"))
+    require_columns(rows, columns)
+    cells = rows.select(*map(quoted, kept), F.posexplode(values).alias("_place", "flag_value"))
     return cells.where(F.isnotnull("flag_value")).withColumn("column_no", F.col("_place") + 1).drop("_place")
 
 
@@ -68,11 +69,12 @@ class FlagEncoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], titles: Mapping[str, str] | None = None) -> "FlagEncoder":
-        """Find the flags in one pass. A flag is named ``<column>_<value>``, or after the column's title if it has one."""
+        """Find the flags in one pass. Each is named ``<column>_<value>``, with the column's title if it has one."""
         values = _cells(rows, columns).groupBy("column_no", "flag_value").agg(F.count("*").alias("n_set"))
         prefixes = literal_array(((titles or {}).get(name, name) + "_" for name in columns), "string")
         flag_name = F.concat(F.element_at(prefixes, F.col("column_no")), "flag_value").alias("flag_name")
-        return cls(tuple(columns), number_flags(values).select("flag_no", flag_name, "column_no", "flag_value", "n_set"))
+        flags = number_flags(values).select("flag_no", flag_name, "column_no", "flag_value", "n_set")
+        return cls(tuple(columns), flags)
 
     def set_flags(self, rows: DataFrame, key: str) -> DataFrame:
         """The sparse form: ``(key, flag_no, flag_name)`` for each row and flag that is set."""

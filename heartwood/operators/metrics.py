@@ -92,7 +92,8 @@ def _report_rows(classes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     overall = overall_measures(classes, by).where("n > 0")
     closing = overall.selectExpr(*by, f"stack(3, {summaries}) AS (summary_no, {', '.join(REPORT_COLUMNS)})")
-    labelled = classes.selectExpr(*by, "class_value", "0 AS summary_no", "string(class_value) AS label", *MEASURES, "support")
+    figures = ["string(class_value) AS label", *MEASURES, "support"]
+    labelled = classes.selectExpr(*by, "class_value", "0 AS summary_no", *figures)
     return labelled.unionByName(closing, allowMissingColumns=True)
 
 

@@ -64,7 +64,13 @@ class StratifiedSplit:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, key: str, label: str, test_size: float = 0.2, seed: int = 42, sizes: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        key: str,
+        label: str,
+        test_size: float = 0.2,
+        seed: int = 42,
+        sizes: DataFrame | None = None,
     ) -> "StratifiedSplit":
         """Plan the split of the rows that have a label, refusing classes that can't be on both sides.
 

@@ -8,6 +8,7 @@ LINEAR_RISK_SCORE = """
                + CASE glucose WHEN 'High' THEN 0.55 WHEN 'Medium' THEN 0.25 ELSE 0 END
                + CASE blood_sugar WHEN 'High' THEN 0.65 WHEN 'Medium' THEN 0.30 ELSE 0 END
                + if(smoking = 'Yes', 0.45, 0) + if(drinking = 'Yes', 0.25, 0)
-               - if(yoga = 'Yes', 0.22, 0) - if(exercise = 'Yes', 0.30, 0) - if(gym = 'Yes', 0.20, 0), 6), NULL) AS score,
+               - if(yoga = 'Yes', 0.22, 0) - if(exercise = 'Yes', 0.30, 0) - if(gym = 'Yes', 0.20, 0),
+               6), NULL) AS score,
            1 / (1 + exp(1.2 - score)) AS probability
     FROM patients"""

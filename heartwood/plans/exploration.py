@@ -10,7 +10,7 @@ from heartwood.concurrency import run_together
 from heartwood.errors import MissingArtifactError
 from heartwood.functions.columns import look_up
 from heartwood.functions.numeric import finite
-from heartwood.models.patient_model import ENCODINGS
+from heartwood.models.folder import ENCODINGS, MODEL
 from heartwood.operators.correlation import correlations
 from heartwood.operators.distributions import Extent, density_curve, extents, histogram
 from heartwood.operators.encoding import LabelEncoder
@@ -18,7 +18,7 @@ from heartwood.operators.frequencies import medians, value_counts
 from heartwood.operators.imputation import Imputer
 from heartwood.operators.profiling import class_shares, gap_counts, level_counts
 from heartwood.operators.tables import numeric_columns, require_columns
-from heartwood.plans.preparation import MODEL, read_patients
+from heartwood.plans.preparation import read_patients
 from heartwood.screening.columns import CATEGORIES, LABEL, MARKER_LEVELS, MEASUREMENTS, RAW_FEATURES, ROW_ID
 from heartwood.screening.patients import PatientCleaner, labelled, with_bmi
 from heartwood.sources.storage import materialize
@@ -101,7 +101,8 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the gaps of the raw patient table, per column and in total."""
     gaps = gap_counts(read_patients(spark, data_dir), [*RAW_FEATURES, LABEL])
     totals = gaps.rollup("column_name").agg(*(F.sum(name).alias(name) for name in ("cells", "nulls", "non_finite")))
-    return totals.fillna({"column_name": "total"}).withColumn("gap_share", F.expr("try_divide(nulls + non_finite, cells)"))
+    gap_share = F.expr("try_divide(nulls + non_finite, cells)")
+    return totals.fillna({"column_name": "total"}).withColumn("gap_share", gap_share)
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

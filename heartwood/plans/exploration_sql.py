@@ -20,7 +20,8 @@ _COLUMN_GAPS = """
 MISSING_COUNTS = f"""
     WITH gaps AS ({union_for_each(_COLUMN_GAPS, [*RAW_FEATURES, "heart_disease"])})
     SELECT *, (nulls + non_finite) / nullif(cells, 0) AS gap_share
-    FROM (FROM gaps UNION ALL SELECT 'total', sum(cells)::BIGINT, sum(nulls)::BIGINT, sum(non_finite)::BIGINT FROM gaps)"""
+    FROM (FROM gaps
+          UNION ALL SELECT 'total', sum(cells)::BIGINT, sum(nulls)::BIGINT, sum(non_finite)::BIGINT FROM gaps)"""
 
 CLASS_DISTRIBUTION = """
     SELECT heart_disease, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
@@ -59,7 +60,8 @@ AGE_BMI_DENSITY = f"""
     ranges AS (
         SELECT feature, min(v) AS lo, max(v) AS hi, stddev_samp(v) * pow(count(*), -0.2) AS h
         FROM charted GROUP BY feature HAVING lo < hi),
-    points AS (SELECT *, lo + point_no * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200)) AS point_no FROM ranges)),
+    points AS (SELECT *, lo + point_no * (hi - lo) / 199 AS x
+               FROM (SELECT *, unnest(range(200)) AS point_no FROM ranges)),
     curves AS (
         SELECT feature, point_no, x, sum(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi())) * (hi - lo) / 20) AS y
         FROM points JOIN charted USING (feature) GROUP BY ALL)

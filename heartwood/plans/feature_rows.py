@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from heartwood.concurrency import run_together
 from heartwood.functions.numeric import all_finite
-from heartwood.models.patient_model import FOREST, SCALER
+from heartwood.models.folder import FOREST, MODEL, SCALER
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.joins import pair_labels
 from heartwood.operators.scaling import Scaler
 from heartwood.operators.splitting import TEST, TRAIN
 from heartwood.operators.tables import align_columns, require_columns
-from heartwood.plans.preparation import MODEL
 from heartwood.plans.training import Recipe, predict
 from heartwood.screening.columns import CATEGORIES, CATEGORY_WORDS, LABEL, MODEL_FEATURES, ROW_ID, SCALED_FEATURES
 from heartwood.sources.storage import materialize
@@ -43,7 +42,8 @@ def decode_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in CATEGORIES))
     coded = read_features(spark, data_dir).withColumn("codes", filled)
     decoded = LabelEncoder.of_words(spark, CATEGORY_WORDS).decode(coded)
-    return align_columns(decoded.withColumn("unknown_codes", F.col("codes") - filled), [ROW_ID, *MODEL_FEATURES, "unknown_codes"])
+    counted = decoded.withColumn("unknown_codes", F.col("codes") - filled)
+    return align_columns(counted, [ROW_ID, *MODEL_FEATURES, "unknown_codes"])
 
 
 def rescale_feature_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,14 +77,14 @@ def train_forest(
 ) -> DataFrame:
     """Train and save a forest on the usable rows of the training set, and score those of the test set."""
     out = OutputFolder.of(spark, out_dir, "train_forest")
-    complete = all_finite([F.col(name) for name in MODEL_FEATURES])
+    complete = all_finite(MODEL_FEATURES)
     use = (
         F.when(F.col("status") != "paired", F.col("status"))
         .when(~complete.eqNullSafe(True), "feature_gaps")
         .when(F.col(SOURCE_SET).isin(TRAIN, TEST), F.col(SOURCE_SET))
         .otherwise("unknown_set")
     )
-    rows = materialize(align_columns(_pairing(spark, data_dir).withColumn("use", use), [ROW_ID, *MODEL_FEATURES, LABEL, "use"]))
+    rows = materialize(_pairing(spark, data_dir).withColumn("use", use).drop(SOURCE_SET, "status", "n_label_rows"))
     counts = dict(sorted(rows.groupBy("use").count().collect()))
     out.report(training_rows=counts.pop(TRAIN, 0), test_rows=counts.pop(TEST, 0), set_aside=counts)
 

@@ -12,7 +12,8 @@ DECODE_FEATURE_ROWS = f"""
     FROM feature_rows"""
 
 _TRAINING = "FROM feature_rows WHERE source_set = 'train' AND isfinite($)"
-_SCALED = f"({finite('$')} - (SELECT avg($) {_TRAINING})) / (SELECT if(min($) = max($), 1, stddev_pop($)) {_TRAINING}) AS $"
+_MEAN, _SCALE = f"(SELECT avg($) {_TRAINING})", f"(SELECT if(min($) = max($), 1, stddev_pop($)) {_TRAINING})"
+_SCALED = f"({finite('$')} - {_MEAN}) / {_SCALE} AS $"
 
 RESCALE_FEATURE_ROWS = f"""
     SELECT row_id, source_set, {for_each(_SCALED, ["age", "height", "weight", "bmi"])} FROM feature_rows"""
@@ -20,7 +21,8 @@ RESCALE_FEATURE_ROWS = f"""
 PAIR_FEATURES_AND_LABELS = """
     SELECT row_id, any_value(source_set) AS source_set,
            CASE WHEN count(feature_rows.row_id) = 0 THEN 'no_features'
-                ELSE ['no_label', 'paired', 'conflict'][1 + count(DISTINCT heart_disease) FILTER (heart_disease IN (0, 1))]
+                ELSE ['no_label', 'paired', 'conflict'][
+                    1 + count(DISTINCT heart_disease) FILTER (heart_disease IN (0, 1))]
                 END AS status,
            if(status = 'paired', max(heart_disease) FILTER (heart_disease IN (0, 1)), NULL) AS heart_disease,
            count(label_rows.row_id) AS n_label_rows

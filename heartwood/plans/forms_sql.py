@@ -2,7 +2,13 @@
 
 from heartwood.plans.shared_sql import MARKERS, finite, for_each
 
-_LIMITS = {"age": (1, 120), "systolic_bp": (50, 250), "diastolic_bp": (30, 150), "height": (50, 250), "weight": (10, 300)}
+_LIMITS = {
+    "age": (1, 120),
+    "systolic_bp": (50, 250),
+    "diastolic_bp": (30, 150),
+    "height": (50, 250),
+    "weight": (10, 300),
+}
 _OPTIONS = {
     "gender": ("Male", "Female"),
     "smoking_drinking": ("No", "Yes"),
@@ -31,7 +37,8 @@ PRESSURE_COLUMNS = """
     CASE WHEN bp_status = 'Hypertensive Crisis' THEN 'error' WHEN bp_status LIKE 'High%' THEN 'warning'
          WHEN bp_status = 'Elevated' THEN 'info' WHEN bp_status = 'Normal' THEN 'success' END AS bp_severity,
     CASE bp_status WHEN 'Hypertensive Crisis' THEN 0.30e0 WHEN 'High Blood Pressure (Stage 2)' THEN 0.20e0
-         WHEN 'High Blood Pressure (Stage 1)' THEN 0.10e0 WHEN 'Elevated' THEN 0.05e0 WHEN 'Normal' THEN 0 END AS uplift"""
+         WHEN 'High Blood Pressure (Stage 1)' THEN 0.10e0 WHEN 'Elevated' THEN 0.05e0
+         WHEN 'Normal' THEN 0 END AS uplift"""
 
 _METRES = "greatest(height / 100, 0.01e0)"
 BODY_MASS_COLUMNS = f"""
@@ -41,7 +48,8 @@ BODY_MASS_COLUMNS = f"""
     if(bmi IS NULL, NULL, least(greatest(bmi / 40 * 100, 0), 100)) AS bmi_scaled"""
 
 VALID_FORMS = f"""
-    SELECT DISTINCT *, {PRESSURE_COLUMNS}, {BODY_MASS_COLUMNS} FROM risk_forms ANTI JOIN ({FORM_FAULTS}) USING (form_id)"""
+    SELECT DISTINCT *, {PRESSURE_COLUMNS}, {BODY_MASS_COLUMNS}
+    FROM risk_forms ANTI JOIN ({FORM_FAULTS}) USING (form_id)"""
 
 EXPAND_FORMS = f"""
     SELECT form_id, age, gender, height, weight, {for_each("replace($, 'Normal', 'Medium') AS $", MARKERS)},

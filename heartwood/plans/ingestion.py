@@ -15,13 +15,14 @@ def _files(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every file, even one without a header, with its ``n_columns`` and ``missing_columns``."""
     files = lines.select("file_id").distinct().join(headers, "file_id", "left")
     names = F.col("names")
-    return files.select("file_id", F.array_size(names).alias("n_columns"), missing_columns(names).alias("missing_columns"))
+    facts = {"n_columns": F.array_size(names), "missing_columns": missing_columns(names)}
+    return files.withColumns(facts).drop("names")
 
 
 def load_deliveries(lines: DataFrame, out: OutputFolder) -> DataFrame:
     """Write the typed table ``patients``, and beside it ``refused_files`` and ``rejected_lines`` with their reasons."""
     headers = file_headers(lines)
-    read = read_data_lines(spread(lines, *LINE_KEY), headers)
+    read = read_data_lines(spread(lines), headers)
     checked = materialize(read.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))).distinct())
     loaded = checked.where(F.isnull("reason")).drop("reason", "line_text")
     patients, _, _ = run_together(
@@ -43,9 +44,11 @@ def patient_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file which required columns it lacks, and how many of its lines load."""
     lines = read_table(spark, data_dir, "patient_lines")
     headers = file_headers(lines)
-    read = read_data_lines(spread(lines, *LINE_KEY), headers)
+    read = read_data_lines(spread(lines), headers)
     outcomes = read.select(*LINE_KEY, F.isnull("reason").alias("loads")).distinct()
-    counts = outcomes.groupBy("file_id").agg(F.count("*").alias("data_lines"), F.count_if("loads").alias("loaded_lines"))
+    counts = outcomes.groupBy("file_id").agg(
+        F.count("*").alias("data_lines"), F.count_if("loads").alias("loaded_lines")
+    )
     return (
         _files(lines, headers)
         .withColumn("accepted", F.col("missing_columns") == "")

@@ -9,15 +9,18 @@ _DELIVERIES = f"""
     lines AS (SELECT DISTINCT * FROM patient_lines),
     headers AS (SELECT file_id, {header_names("line_text")} AS names FROM lines WHERE line_no = 1),
     files AS (
-        SELECT file_id, names, list_filter({_REQUIRED}, lambda n: NOT coalesce(list_contains(names, n), false)) AS missing
+        SELECT file_id, names,
+               list_filter({_REQUIRED}, lambda n: NOT coalesce(list_contains(names, n), false)) AS missing
         FROM (SELECT DISTINCT file_id FROM lines) LEFT JOIN headers USING (file_id)),
-    records AS (SELECT file_id, line_no, {fields("line_text")} AS fields FROM lines WHERE line_no <> 1 AND line_text <> ''),
+    records AS (SELECT file_id, line_no, {fields("line_text")} AS fields
+                FROM lines WHERE line_no <> 1 AND line_text <> ''),
     texts AS (
         SELECT file_id, line_no, {for_each(without_gap("fields[list_position(names, '$')]") + " AS $", _REQUIRED)}
         FROM records JOIN files USING (file_id) WHERE len(missing) = 0 AND len(fields) <= len(names)),
     loaded AS (
         SELECT * REPLACE ({", ".join(f"{parse(name)} AS {name}" for name, parse in _TYPED.items())})
-        FROM texts WHERE {" AND ".join(f"({name} IS NULL OR {parse(name)} IS NOT NULL)" for name, parse in _TYPED.items())})"""
+        FROM texts
+        WHERE {" AND ".join(f"({name} IS NULL OR {parse(name)} IS NOT NULL)" for name, parse in _TYPED.items())})"""
 
 INGEST_PATIENT_FILES = f"""
     WITH {_DELIVERIES} SELECT row_number() OVER (ORDER BY file_id, line_no) - 1 AS row_id, * FROM loaded"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartwood.concurrency import run_together
-from heartwood.models.patient_model import ENCODINGS, FILLS, SCALER
+from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FILLS, MODEL, SCALER
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.frequencies import value_counts
 from heartwood.operators.imputation import Imputer, fill_values
@@ -20,11 +20,11 @@ from heartwood.screening.patients import (
     plan_split,
     scale_by_training_rows,
 )
-from heartwood.sources.storage import materialize
+from heartwood.sources.storage import materialize, write_json
 from heartwood.sources.tables import OutputFolder, read_table
 
 # What the stages write inside an output folder. Features and labels each hold one folder per side of the split.
-MODEL, PROCESSED, FEATURES, LABELS = "model", "processed", "features", "labels"
+PROCESSED, FEATURES, LABELS = "processed", "features", "labels"
 
 
 def read_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,11 @@ def write_processed(patients: DataFrame, out: OutputFolder) -> DataFrame:
 
 
 def write_split(processed: DataFrame, split: StratifiedSplit, out: OutputFolder) -> DataFrame:
-    """Write the features and labels of both sides and the scaler, and return both sides as one table."""
+    """Write the features and labels of both sides, the scaler and the feature order, and return all rows."""
     scaled, scaler = scale_by_training_rows(processed, split)
-    scaler.save(out.spark, out.subfolder(MODEL).path(SCALER))
+    model = out.subfolder(MODEL)
+    scaler.save(out.spark, model.path(SCALER))
+    write_json(out.spark, model.path(FEATURE_ORDER), MODEL_FEATURES)
     run_together(
         out.spark,
         lambda: out.write(FEATURES, scaled.drop(LABEL), partition_by=[SPLIT]),
@@ -100,7 +102,8 @@ def split_shapes(spark: SparkSession, data_dir: str, test_size: float = 0.2, see
 
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact median or mode that fills each feature's gaps, and count those gaps."""
-    return fill_values(materialize(value_counts(read_patients(spark, data_dir), MEASUREMENTS, CATEGORIES)), RAW_FEATURES)
+    counts = materialize(value_counts(read_patients(spark, data_dir), MEASUREMENTS, CATEGORIES))
+    return fill_values(counts, RAW_FEATURES)
 
 
 def label_vocabularies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

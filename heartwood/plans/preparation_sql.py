@@ -50,7 +50,8 @@ SPLIT_SHAPES = """
     WITH classes AS (
         SELECT heart_disease, count(*) AS size, sum(count(*)) OVER () AS n FROM patients
         WHERE heart_disease IN (0, 1) GROUP BY heart_disease),
-    shares AS (SELECT *, n * 4 // 5 AS training, training * size // n AS whole, training * size % n AS rest FROM classes),
+    shares AS (SELECT *, n * 4 // 5 AS training, training * size // n AS whole, training * size % n AS rest
+               FROM classes),
     quotas AS (
         SELECT *, whole + (row_number() OVER (ORDER BY rest DESC, heart_disease) <= training - sum(whole) OVER ())::INT
                   AS quota

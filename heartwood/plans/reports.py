@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heartwood.concurrency import run_together
 from heartwood.operators import metrics, roc
 from heartwood.sources.csv_files import write_csv
-from heartwood.sources.storage import materialize
+from heartwood.sources.storage import materialize, replaceable
 from heartwood.sources.tables import OutputFolder
 
 
@@ -26,7 +26,7 @@ def write_class_reports(out: OutputFolder, counts: DataFrame, by: Sequence[str]
     table = ordered.where(F.isnotnull("figures")).select(*by, "figures.*")
     run_together(
         out.spark,
-        lambda: text.text(out.path("class_report.txt")),
+        lambda: text.text(replaceable(out.spark, out.path("class_report.txt"))),
         lambda: write_csv(table, out.path("class_report.csv")),
     )
     return lines

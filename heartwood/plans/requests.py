@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heartwood.functions.columns import literal_array
+from heartwood.functions.columns import array_of, literal_array
 from heartwood.functions.text import strip
 from heartwood.operators.distributions import histogram
 from heartwood.operators.frequencies import value_counts
@@ -14,19 +14,19 @@ from heartwood.plans.preparation import read_patients
 from heartwood.screening.columns import RAW_FEATURES
 from heartwood.screening.patients import with_bmi
 from heartwood.screening.requests import REQUEST_ID, CheckedRequests, canonical_fields
-from heartwood.sources.tables import read_table, spread
+from heartwood.sources.tables import read_table
 
 TOP_SPELLINGS = 5
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests, spread over all cores for the pattern matching that follows."""
-    return spread(read_table(spark, data_dir, "scoring_requests"), REQUEST_ID)
+    """The requests as they were sent, copies included."""
+    return read_table(spark, data_dir, "scoring_requests")
 
 
 def _faulty_fields(requests: CheckedRequests) -> DataFrame:
     """The invalid requests, once per fault, with ``field_name``, ``fault`` and the field's ``raw_text``."""
-    sent = F.map_from_arrays(literal_array(RAW_FEATURES, "string"), F.array(*(F.col(f).cast("string") for f in RAW_FEATURES)))
+    sent = F.map_from_arrays(literal_array(RAW_FEATURES, "string"), array_of(RAW_FEATURES, "string"))
     return requests.invalid().select("*", F.inline("faults")).withColumn("raw_text", sent[F.col("field_name")])
 
 

@@ -56,7 +56,8 @@ REQUEST_DRIFT = f"""
                count(*) FILTER (v >= lower_edge AND (v < upper_edge OR bin_no = 19 AND v = upper_edge)) AS n_requests
         FROM placed GROUP BY ALL
         UNION ALL SELECT feature, -1, 0, count(*) FILTER (v < lower_edge) FROM placed WHERE bin_no = 0 GROUP BY feature
-        UNION ALL SELECT feature, 20, 0, count(*) FILTER (v > upper_edge) FROM placed WHERE bin_no = 19 GROUP BY feature)
+        UNION ALL SELECT feature, 20, 0, count(*) FILTER (v > upper_edge)
+        FROM placed WHERE bin_no = 19 GROUP BY feature)
     SELECT *, n_patients / nullif(sum(n_patients) OVER (PARTITION BY feature), 0) AS patient_share,
            n_requests / nullif(sum(n_requests) OVER (PARTITION BY feature), 0) AS request_share
     FROM counts"""

@@ -7,7 +7,13 @@ from heartwood.functions.clinical import RISK_LEVELS, risk_level
 from heartwood.functions.columns import look_up
 from heartwood.functions.text import fixed_point, percent_text
 from heartwood.operators.tables import require_columns, top_per_group
-from heartwood.screening.forms import FORM_ID, REPORT_COLUMNS, has_model_probability, latest_per_person, with_risk_report
+from heartwood.screening.forms import (
+    FORM_ID,
+    REPORT_COLUMNS,
+    has_model_probability,
+    latest_per_person,
+    with_risk_report,
+)
 from heartwood.sources.tables import read_table
 
 PEOPLE_PER_CLINIC = 15

@@ -8,7 +8,8 @@ _ASSESSED = f"""
            {for_each("if($ = 'Low', 1, 0)", MARKERS, " + ")} AS low_markers,
            if(isfinite(model_probability) AND model_probability BETWEEN 0 AND 1,
               least(1, model_probability + least(0.04e0, 0.02e0 * low_markers)), NULL) AS probability,
-           CASE WHEN model_class = 1 THEN probability WHEN model_class IS NOT NULL THEN 1 - probability END AS confidence,
+           CASE WHEN model_class = 1 THEN probability
+                WHEN model_class IS NOT NULL THEN 1 - probability END AS confidence,
            if(probability IS NULL, NULL, least(1, probability + coalesce(uplift, 0))) AS combined_probability,
            {risk_level("combined_probability")} AS risk_level
     FROM archived_forms"""

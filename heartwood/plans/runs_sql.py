@@ -9,9 +9,11 @@ _SCORED = "cases AS (FROM holdout_scores WHERE actual IN (0, 1) AND isfinite(sco
 
 RUN_ACCURACY = f"""
     WITH {_CLASSIFIED},
-    largest AS (SELECT run_id, max(size) AS size FROM (SELECT run_id, count(*) AS size FROM cases GROUP BY run_id, actual)
+    largest AS (SELECT run_id, max(size) AS size
+                FROM (SELECT run_id, count(*) AS size FROM cases GROUP BY run_id, actual)
                 GROUP BY run_id)
-    SELECT run_id, count(actual = predicted) AS n, count(*) - n AS skipped, count(*) FILTER (actual = predicted) AS correct,
+    SELECT run_id, count(actual = predicted) AS n, count(*) - n AS skipped,
+           count(*) FILTER (actual = predicted) AS correct,
            correct / nullif(n, 0) AS accuracy, max(size) / nullif(n, 0) AS baseline
     FROM holdout_scores LEFT JOIN largest USING (run_id) GROUP BY run_id"""
 
@@ -24,7 +26,8 @@ CONFUSION_MATRICES = f"""
 CLASS_MEASURES = f"""
     WITH {_CLASSIFIED}, {_CLASSES}
     SELECT run_id, class, count(*) FILTER (actual = class) AS support, count(*) FILTER (predicted = class) AS guessed,
-           count(*) FILTER (actual = class AND predicted = class) AS correct, {ratio("correct", "guessed")} AS precision,
+           count(*) FILTER (actual = class AND predicted = class) AS correct,
+           {ratio("correct", "guessed")} AS precision,
            {ratio("correct", "support")} AS recall, {ratio("2 * correct", "guessed + support")} AS f1_score
     FROM classes JOIN cases USING (run_id) GROUP BY run_id, class"""
 
@@ -35,7 +38,8 @@ CLASSIFICATION_REPORTS = f"""
     FROM measures GROUP BY run_id
     UNION ALL SELECT run_id, 'macro avg', {for_each("avg($)", _MEASURES)}, sum(support)::BIGINT
     FROM measures GROUP BY run_id
-    UNION ALL SELECT run_id, 'weighted avg', {for_each("sum($ * support) / sum(support)", _MEASURES)}, sum(support)::BIGINT
+    UNION ALL SELECT run_id, 'weighted avg', {for_each("sum($ * support) / sum(support)", _MEASURES)},
+           sum(support)::BIGINT
     FROM measures GROUP BY run_id"""
 
 CLASSIFICATION_REPORT_TEXT = f"""

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartwood.functions.clinical import predicted_class, risk_label
-from heartwood.functions.columns import literal_array
-from heartwood.functions.numeric import all_finite, ratio_or_zero, sum_or_zero
-from heartwood.models.exported_forest import ExportedForest, mean_vote
+from heartwood.functions.columns import array_of, literal_array
+from heartwood.functions.numeric import ratio_or_zero, sum_or_zero
+from heartwood.models.exported_forest import ExportedForest
+from heartwood.models.folder import FOREST
 from heartwood.models.forest import Forest
-from heartwood.models.patient_model import FOREST
 from heartwood.operators import metrics, roc
 from heartwood.operators.joins import attach_labels
 from heartwood.operators.splitting import TEST
@@ -29,7 +29,7 @@ def _forest(spark: SparkSession, data_dir: str) -> ExportedForest:
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the test set with their one ``actual`` label."""
-    features = spread(read_features(spark, data_dir).where(F.col(SOURCE_SET) == TEST), ROW_ID)
+    features = read_features(spark, data_dir).where(F.col(SOURCE_SET) == TEST)
     paired = attach_labels(features, read_labels(spark, data_dir), ROW_ID, LABEL)
     return paired.selectExpr(f"{LABEL} AS actual", *MODEL_FEATURES)
 
@@ -47,10 +47,11 @@ def _accuracy() -> Column:
 
 def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model-ready row that has no gap."""
-    features = align_columns(spread(read_features(spark, data_dir), ROW_ID), [ROW_ID, *MODEL_FEATURES])
+    features = align_columns(spread(read_features(spark, data_dir)), [ROW_ID, *MODEL_FEATURES])
     scored = _forest(spark, data_dir).with_probability(features, "probability")
     prediction = predicted_class(F.col("probability"))
-    return scored.select(ROW_ID, "probability", prediction.alias("prediction"), risk_label(prediction).alias("risk_label"))
+    answer = {"prediction": prediction, "risk_label": risk_label(prediction)}
+    return scored.select(ROW_ID, "probability").withColumns(answer)
 
 
 def evaluate_saved_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,12 +63,8 @@ def evaluate_saved_forest(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def saved_model_accuracy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give the test accuracy of the exported forest, or of the one in ``model_dir``, beside the majority baseline."""
-    rows = _test_rows(spark, data_dir)
-    if model_dir is None:
-        scored = _forest(spark, data_dir).with_probability(rows, "score")
-    else:
-        usable = rows.where(all_finite([F.col(name) for name in MODEL_FEATURES]))
-        scored = Forest.load(spark, child(model_dir, FOREST)).with_probability(usable, "score")
+    forest = Forest.load(spark, child(model_dir, FOREST)) if model_dir else _forest(spark, data_dir)
+    scored = forest.with_probability(_test_rows(spark, data_dir), "score")
     return metrics.accuracy(scored.withColumn("predicted", predicted_class(F.col("score")))).drop("skipped")
 
 
@@ -93,20 +90,16 @@ def saved_forest_subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFra
 def saved_forest_size_curve(spark: SparkSession, data_dir: str, step: int = SIZE_STEP) -> DataFrame:
     """Measure test quality as trees are added, to see how many are worth scoring with. Each tree is walked once."""
     forest = _forest(spark, data_dir)
-    sizes = list(range(step, forest.n_trees + 1, step))
-    whole_forest = predicted_class(mean_vote(F.element_at("vote_sums", -1), F.lit(forest.n_trees)))
-    by_size = F.map_from_arrays(literal_array(sizes, "int"), F.slice("vote_sums", 1, len(sizes)))
-    cases = (
-        forest.with_vote_sums(_test_rows(spark, data_dir), [*sizes, forest.n_trees])
-        .withColumn("final", whole_forest)
-        .select("actual", "final", F.explode(by_size).alias("n_trees", "votes"))
-        .withColumn("score", mean_vote(F.col("votes"), F.col("n_trees")))
-    )
+    sizes = {f"first_{size}": size for size in range(step, forest.n_trees + 1, step)}
+    scored = forest.with_probabilities(_test_rows(spark, data_dir), {**sizes, "final": forest.n_trees})
+    by_size = F.map_from_arrays(literal_array(sizes.values(), "int"), array_of(sizes, "double"))
+    cases = scored.select("actual", "final", F.explode(by_size).alias("n_trees", "score"))
     # A row without a case for each size keeps the sizes in the result even if the test set is empty.
-    cases = cases.unionByName(constant_table(spark, zip(sizes), "n_trees int"), allowMissingColumns=True)
-    changed = F.count_if(predicted_class(F.col("score")) != F.col("final")).alias("changed")
-    counts = materialize(roc.score_counts(cases, ["n_trees"], also=[changed]))
-    areas = roc.area_under_curve(counts, ["n_trees"], also=[_accuracy().alias("accuracy"), F.expr("sum(changed) AS changed")])
+    cases = cases.unionByName(constant_table(spark, zip(sizes.values()), "n_trees int"), allowMissingColumns=True)
+    changed = F.count_if(predicted_class(F.col("score")) != predicted_class(F.col("final")))
+    counts = materialize(roc.score_counts(cases, ["n_trees"], also=[changed.alias("changed")]))
+    measures = [_accuracy().alias("accuracy"), F.sum("changed").alias("changed")]
+    areas = roc.area_under_curve(counts, ["n_trees"], also=measures)
     return areas.selectExpr("n_trees", "positives + negatives AS n", "accuracy", "changed", "auc")
 
 

@@ -43,7 +43,8 @@ EVALUATE_SAVED_FOREST = f"""
     WITH {_TEST_CASES},
     counts AS (
         SELECT count(*) AS n, count(*) FILTER (actual = 0 AND predicted = 0) AS tn,
-               count(*) FILTER (actual = 0 AND predicted = 1) AS fp, count(*) FILTER (actual = 1 AND predicted = 0) AS fn,
+               count(*) FILTER (actual = 0 AND predicted = 1) AS fp,
+               count(*) FILTER (actual = 1 AND predicted = 0) AS fn,
                count(*) FILTER (actual = 1 AND predicted = 1) AS tp,
                {ratio("2 * tn", "2 * tn + fp + fn")} AS f0, {ratio("2 * tp", "2 * tp + fp + fn")} AS f1
         FROM cases)
@@ -70,7 +71,8 @@ SAVED_FOREST_IMPORTANCES = f"""
         JOIN impure high ON (high.tree_no, high.place) = (parent.tree_no, parent.right_child)),
     totals AS (SELECT tree_no, sum(decrease) AS total FROM splits GROUP BY tree_no HAVING total > 1e-12),
     means AS (
-        SELECT {list(MODEL_FEATURES)}[feature + 1] AS name, sum(decrease / total) / (SELECT count(*) FROM totals) AS mean
+        SELECT {list(MODEL_FEATURES)}[feature + 1] AS name,
+               sum(decrease / total) / (SELECT count(*) FROM totals) AS mean
         FROM splits JOIN totals USING (tree_no) GROUP BY feature)
     SELECT name AS feature, coalesce(mean, 0) AS importance,
            (row_number() OVER (ORDER BY importance DESC, name))::INT AS importance_rank
@@ -89,7 +91,8 @@ SAVED_FOREST_SIZE_CURVE = f"""
     sizes AS (SELECT unnest(range(10, (SELECT count(*) + 1 FROM saved_trees), 10))::INT AS n_trees),
     smaller AS (
         SELECT n_trees, row_id, actual, predicted AS final, round(avg(vote), 9) AS score
-        FROM votes JOIN sizes ON tree_no <= n_trees JOIN (SELECT * EXCLUDE (score) FROM cases) USING (row_id) GROUP BY ALL)
+        FROM votes JOIN sizes ON tree_no <= n_trees
+        JOIN (SELECT * EXCLUDE (score) FROM cases) USING (row_id) GROUP BY ALL)
     SELECT n_trees, count(row_id) AS n, coalesce(avg(((score > 0.5)::INT = actual)::INT), 0) AS accuracy,
            count(*) FILTER ((score > 0.5)::INT <> final) AS changed, max(auc) AS auc
     FROM sizes LEFT JOIN smaller USING (n_trees) LEFT JOIN ({area_by_ranks("smaller", "n_trees")}) USING (n_trees)

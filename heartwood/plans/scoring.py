@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from heartwood.concurrency import run_together
 from heartwood.errors import HeartwoodError
 from heartwood.functions.clinical import predicted_class
+from heartwood.models.folder import MODEL
 from heartwood.models.patient_model import FeatureMaker, PatientModel
-from heartwood.plans.preparation import MODEL, read_patients
+from heartwood.plans.preparation import read_patients
 from heartwood.plans.reports import write_feature_ranking
 from heartwood.plans.requests import read_requests
 from heartwood.plans.training import fit_features, fit_patient_model
 from heartwood.screening.forms import FORM_ID, LIMITS, OPTIONS, form_features, invalid_forms, valid_forms
 from heartwood.screening.requests import REQUEST_ID, CheckedRequests
 from heartwood.sources.storage import same_place
-from heartwood.sources.tables import OutputFolder, read_table, spread
+from heartwood.sources.tables import OutputFolder, read_table
 
 SAME_PROBABILITY_WITHIN = 1e-12
 
@@ -91,7 +92,7 @@ def risk_calculator(
     model_rules = model.features.rules(form_features())
     reports, _ = run_together(
         spark,
-        lambda: out.write("reports", model.assess_forms(spread(valid, FORM_ID).distinct())),
+        lambda: out.write("reports", model.assess_forms(valid.distinct())),
         lambda: out.write("quarantine", invalid_forms(forms, model_rules)),
     )
     return reports

@@ -43,7 +43,8 @@ def ratio(numerator: str, denominator: str) -> str:
 
 def risk_level(value: str) -> str:
     """The band of a probability."""
-    return f"CASE WHEN {value} < 0.30e0 THEN 'Low' WHEN {value} < 0.50e0 THEN 'Moderate' WHEN {value} >= 0 THEN 'High' END"
+    return f"""CASE WHEN {value} < 0.30e0 THEN 'Low' WHEN {value} < 0.50e0 THEN 'Moderate'
+                    WHEN {value} >= 0.50e0 THEN 'High' END"""
 
 
 def with_decimals(scaled: str, decimals: int) -> str:

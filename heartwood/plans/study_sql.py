@@ -4,6 +4,7 @@ from heartwood.plans.shared_sql import finite, for_each, pairwise_correlations,
 
 _TEXT_FEATURES = ["sex", "pain_type", "ecg", "ward", "protocol"]
 _NUMBERS = ["age", "resting_bp", "serum_cholesterol", "peak_pulse", "st_drop", "lead_count"]
+_BOOLEANS = ["fasting_sugar_high", "effort_angina"]
 _FINITE_DOUBLES = for_each(finite("$") + " AS $", ["serum_cholesterol", "st_drop"])
 
 STUDY_PREVIEW = "FROM study_records ORDER BY row_id LIMIT 5"
@@ -21,11 +22,12 @@ _DISTINCT_OF_COLUMN = """
 
 STUDY_DISTINCT_COUNTS = f"""
     WITH records AS (SELECT * REPLACE ({_FINITE_DOUBLES}) FROM study_records)
-    {union_for_each(_DISTINCT_OF_COLUMN, [*_TEXT_FEATURES, *_NUMBERS, "disease", "fasting_sugar_high", "effort_angina"])}"""
+    {union_for_each(_DISTINCT_OF_COLUMN, [*_TEXT_FEATURES, *_NUMBERS, *_BOOLEANS, "disease"])}"""
 
 _CELLS_OF_COLUMN = "SELECT row_id, '$' AS name, $ AS value FROM study_records WHERE $ IS NOT NULL"
 
 ONE_HOT_STUDY = f"""
     SELECT row_id, dense_rank() OVER (ORDER BY list_position({_TEXT_FEATURES}, name), value) AS flag_no,
            name || '_' || value AS flag_name
-    FROM (FROM ({union_for_each(_CELLS_OF_COLUMN, _TEXT_FEATURES)}) QUALIFY value > min(value) OVER (PARTITION BY name))"""
+    FROM (FROM ({union_for_each(_CELLS_OF_COLUMN, _TEXT_FEATURES)})
+          QUALIFY value > min(value) OVER (PARTITION BY name))"""

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,11 @@ from pyspark.sql import functions as F
 from heartwood.concurrency import run_together
 from heartwood.errors import MissingArtifactError, UntrainableError
 from heartwood.functions.clinical import predicted_class
-from heartwood.models.forest import DEFAULT_DEPTH, Forest
-from heartwood.models.patient_model import FOREST, FeatureMaker, PatientModel
+from heartwood.models.folder import FOREST, MODEL
+from heartwood.models.forest import DEFAULT_DEPTH, Forest, ForestLearner
+from heartwood.models.patient_model import FeatureMaker, PatientModel
 from heartwood.operators.splitting import SPLIT, TEST, TRAIN
-from heartwood.plans.preparation import FEATURES, LABELS, MODEL, PROCESSED, read_patients, write_processed, write_split
+from heartwood.plans.preparation import FEATURES, LABELS, PROCESSED, read_patients, write_processed, write_split
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
 from heartwood.screening.columns import LABEL, MODEL_FEATURES, ROW_ID
 from heartwood.screening.patients import complete, fit_cleaner_and_split, plan_split, scale_by_training_rows
@@ -37,8 +37,7 @@ class Recipe:
 
     def fit_forest(self, rows: DataFrame) -> Forest:
         """Fit the forest on those of the labelled, model-ready rows that have every feature."""
-        usable = complete(rows)
-        return Forest.fit(usable, ROW_ID, LABEL, MODEL_FEATURES, trees=self.trees, seed=self.seed, depth=self.depth)
+        return ForestLearner(self.trees, self.seed, self.depth).fit(complete(rows), ROW_ID, LABEL, MODEL_FEATURES)
 
 
 def fit_features(patients: DataFrame, recipe: Recipe = Recipe()) -> tuple[DataFrame, FeatureMaker]:
@@ -63,6 +62,7 @@ class TrainingRun:
     def __init__(self, data_dir: str, out: OutputFolder, recipe: Recipe = Recipe()):
         self.data_dir, self.out, self.recipe = data_dir, out, recipe
         self._forest_dir = out.subfolder(MODEL).path(FOREST)
+        self._forest: Forest | None = None
 
     def run(self) -> list[str]:
         """Run the stages that are still open, and return their names."""
@@ -94,11 +94,6 @@ class TrainingRun:
     def _record(self, basis: dict, finished: list[str]) -> None:
         write_json(self.out.spark, self.out.path(PROGRESS), {"basis": basis, "finished": finished})
 
-    @cached_property
-    def forest(self) -> Forest:
-        """The forest of this run."""
-        return Forest.load(self.out.spark, self._forest_dir)
-
     def _side(self, side: str) -> DataFrame:
         features, labels = (self.out.read(name).where(F.col(SPLIT) == side).drop(SPLIT) for name in (FEATURES, LABELS))
         return features.join(labels, ROW_ID)
@@ -114,17 +109,18 @@ class TrainingRun:
         write_split(processed, split, self.out)
 
     def _train(self) -> None:
-        self.forest = self.recipe.fit_forest(self._side(TRAIN))
-        self.forest.save(self.out.spark, self._forest_dir)
+        self._forest = self.recipe.fit_forest(self._side(TRAIN))
+        self._forest.save(self.out.spark, self._forest_dir)
 
     def _evaluate(self) -> None:
         spark, reports = self.out.spark, self.out.subfolder(EVALUATION)
-        predictions = self.out.write(PREDICTIONS, predict(self.forest, complete(self._side(TEST))))
+        forest = self._forest or Forest.load(spark, self._forest_dir)
+        predictions = self.out.write(PREDICTIONS, predict(forest, self._side(TEST)))
         cases = predictions.selectExpr("actual", "prediction AS predicted", "probability AS score")
         run_together(
             spark,
             lambda: write_binary_evaluation(reports, cases),
-            lambda: write_feature_ranking(reports, self.forest.importances(spark), len(MODEL_FEATURES)),
+            lambda: write_feature_ranking(reports, forest.importances(spark), len(MODEL_FEATURES)),
         )
 
     def outcomes(self) -> DataFrame:
@@ -134,7 +130,7 @@ class TrainingRun:
 
 
 def predict(forest: Forest, rows: DataFrame) -> DataFrame:
-    """``(row_id, actual, probability, prediction)`` for labelled, model-ready rows."""
+    """``(row_id, actual, probability, prediction)`` for the labelled, model-ready rows that have every feature."""
     scored = forest.with_probability(rows, "probability").selectExpr(ROW_ID, f"{LABEL} AS actual", "probability")
     return scored.withColumn("prediction", predicted_class(F.col("probability")))
 

@@ -13,7 +13,8 @@ _UPLOADS = f"""
                bad IS NULL AS readable, if(readable, len(names)::INT, NULL) AS n_columns,
                if(readable, count(line_no), NULL) AS n_rows
         FROM headers LEFT JOIN records USING (upload_id) GROUP BY upload_id, names),
-    named AS (SELECT upload_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM headers),
+    named AS (SELECT upload_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name
+              FROM headers),
     cells AS (
         SELECT upload_id, line_no, column_no, column_name, {without_gap("fields[column_no]")} AS field_text
         FROM named SEMI JOIN (FROM shapes WHERE readable) USING (upload_id) LEFT JOIN records USING (upload_id)),
@@ -63,9 +64,15 @@ UPLOAD_PREVIEWS = f"""
 
 UPLOAD_COLUMN_TYPES = f"WITH {_UPLOADS} FROM types"
 
+EXACT_DISTINCT_COUNTS = f"""
+    WITH {_UPLOADS}
+    SELECT upload_id, column_no, count(field_text) AS n_values, count(DISTINCT field_text) AS n_distinct
+    FROM cells GROUP BY upload_id, column_no"""
+
 UPLOAD_TARGETS = f"""
     WITH {_UPLOADS}
-    SELECT upload_id, target_no, names[target_no] AS target_name, chosen_by FROM choices JOIN headers USING (upload_id)"""
+    SELECT upload_id, target_no, names[target_no] AS target_name, chosen_by
+    FROM choices JOIN headers USING (upload_id)"""
 
 UPLOAD_TRAINABILITY = f"""
     WITH {_UPLOADS}

@@ -66,7 +66,7 @@ class PatientCleaner:
 
 
 def plan_split(patients: DataFrame, test_size: float, seed: int) -> StratifiedSplit:
-    """The split of the labelled patients. It depends only on ids, labels and the seed, so cleaning doesn't change it."""
+    """The split of the labelled patients. It depends only on ids, labels and the seed, which cleaning keeps."""
     return StratifiedSplit.fit(labelled(patients), ROW_ID, LABEL, test_size, seed)
 
 

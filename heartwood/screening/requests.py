@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heartwood.functions.text import canonical_word, parse_number
 from heartwood.operators.tables import require_columns, with_computed
 from heartwood.operators.validation import Rules, is_valid, quarantine
-from heartwood.screening.columns import HABITS, MARKERS, MEASUREMENTS, RAW_FEATURES
+from heartwood.screening.columns import CATEGORIES, HABITS, MARKERS, MEASUREMENTS, RAW_FEATURES
 
 REQUEST_ID = "request_id"
 REQUEST_SCHEMA = "request_id bigint, clinic_id bigint, sent_at timestamp, " + ", ".join(
@@ -38,7 +38,10 @@ class CheckedRequests:
 
     def __init__(self, requests: DataFrame):
         require_columns(requests, [REQUEST_ID, *RAW_FEATURES], "The request table")
-        self.rows = with_computed(requests, {f"canonical_{name}": value for name, value in canonical_fields().items()})
+        self.rows, fields = requests, canonical_fields()
+        # In two steps, because the code for all twelve fields in one method would be too long for the JIT compiler.
+        for names in (MEASUREMENTS, CATEGORIES):
+            self.rows = with_computed(self.rows, {f"canonical_{name}": fields[name] for name in names})
         self.values = {name: F.col(f"canonical_{name}") for name in RAW_FEATURES}
         self.rules: Rules = {name: self._rule(name) for name in RAW_FEATURES}
 

@@ -13,7 +13,7 @@ from heartwood.functions.numeric import is_finite
 from heartwood.operators.joins import lookup_join
 from heartwood.operators.ordered import with_rank
 from heartwood.operators.tables import align_columns, text_columns
-from heartwood.sources.storage import materialize, require_path
+from heartwood.sources.storage import materialize, replaceable, require_path
 
 # Spark would escape quotes with a backslash and trim what it writes.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -25,7 +25,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of an earlier one. Nulls, NaN and infinities become empty fields."""
     floating = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
     blanked = rows.withColumns({name: F.when(is_finite(column(name)), column(name)) for name in floating})
-    blanked.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path, mode="overwrite")
+    writer = blanked.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.csv(replaceable(rows.sparkSession, path), mode="overwrite")
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -81,7 +82,7 @@ def with_row_ids(scan: DataFrame, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as a table ``(file_id, file_name, line_no, line_text)``. Files count from 1 by name, and so do lines."""
+    """Text files as a table ``(file_id, file_name, line_no, line_text)``. Files, by name, and lines count from 1."""
     lines, order = _in_file_order(spark.read.text(require_path(spark, path, "the text files")))
     files = with_rank(lines.select("_file").distinct(), [], ["_file"], "file_id", start=1)
     numbered = lookup_join(with_rank(lines, ["_file"], order[1:], "line_no", start=1), files, ["_file"])

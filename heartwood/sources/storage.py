@@ -7,6 +7,8 @@ import hashlib
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heartwood.errors import HeartwoodError, MissingArtifactError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ENTRIES_LOOKED_AT = 100
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,12 +74,19 @@ def require_path(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, after a look at its first entries has shown it to be free or to hold a table that Spark wrote."""
+    for name in islice(list_names(spark, path), _ENTRIES_LOOKED_AT):
+        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+            raise HeartwoodError(f"{path} holds {name}, which is no part of an earlier output, so it is left alone.")
+    return path
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

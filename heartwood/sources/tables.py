@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from heartwood.operators.tables import require_columns
-from heartwood.sources.storage import child, new_folder, require_path, write_json
+from heartwood.sources.storage import child, new_folder, replaceable, require_path, write_json
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of an earlier one, and return it as read from there."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    rows.write.parquet(replaceable(rows.sparkSession, path), mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -40,13 +39,13 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work on each row.
 
     A large table has enough splits and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return require_columns(scan, keys).repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 @dataclass(frozen=True)

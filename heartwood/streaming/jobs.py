@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from heartwood.concurrency import run_together
 from heartwood.functions.numeric import finite
+from heartwood.models.folder import MODEL
 from heartwood.operators import metrics
 from heartwood.operators.scaling import mean_and_scale
-from heartwood.plans.preparation import MODEL
 from heartwood.plans.runs import BY_RUN
 from heartwood.plans.scoring import ensure_model
 from heartwood.screening import forms

@@ -42,7 +42,8 @@ class AppendTable:
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending. A batch starts only after the one before is complete."""
         prefix = f"{_BATCH}="
-        found = [int(name.removeprefix(prefix)) for name in list_names(self.spark, self.path) if name.startswith(prefix)]
+        names = list_names(self.spark, self.path)
+        found = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
         newest_first = sorted(found, reverse=True)
         return sorted(dropwhile(lambda n: not exists(self.spark, child(self._folder(n), _COMPLETE)), newest_first))
 

@@ -8,7 +8,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from heartwood.screening.columns import CATEGORY_WORDS, HABITS, MARKERS, RAW_FEATURES, SCALED_FEATURES
+from heartwood.screening.columns import (
+    CATEGORIES,
+    CATEGORY_WORDS,
+    HABITS,
+    MARKERS,
+    MEASUREMENTS,
+    RAW_FEATURES,
+    SCALED_FEATURES,
+)
 
 GAPS = [None, math.nan, math.inf, -math.inf]
 STRAY_WORDS = [None, "", " ", "nan", "high", "Yes ", "É", "É", "Ｙｅｓ", "🌿", "a\nb", 'say "no"', "`", "x" * 3000]
@@ -92,7 +100,7 @@ def _feature_rows(dice: _Dice) -> list[dict]:
         {
             "row_id": number,
             "source_set": dice.mostly(dice.choice(["train", "test"]), [None, "Test", "train "]),
-            **{name: dice.mostly(dice.randrange(len(each)), [None, -1, 3], 0.02) for name, each in CATEGORY_WORDS.items()},
+            **{name: dice.mostly(dice.randrange(2 + (name in MARKERS)), [None, -1, 3], 0.02) for name in CATEGORIES},
             **{name: dice.mostly(dice.randint(-4, 4) / 2, GAPS, 0.03) for name in SCALED_FEATURES},
             "height": 0.1,
         }
@@ -102,7 +110,8 @@ def _feature_rows(dice: _Dice) -> list[dict]:
 
 def _label_rows(dice: _Dice) -> list[dict]:
     ids = [*range(10, 220), *range(10, 220, 9)]
-    return dice.redelivered([{"row_id": each, "heart_disease": dice.mostly(dice.randint(0, 1), [None, 9])} for each in ids])
+    labels = [dice.mostly(dice.randint(0, 1), [None, 9]) for _ in ids]
+    return dice.redelivered([{"row_id": each, "heart_disease": label} for each, label in zip(ids, labels)])
 
 
 def _tree(dice: _Dice, depth: int) -> list[dict]:
@@ -123,7 +132,8 @@ def _tree(dice: _Dice, depth: int) -> list[dict]:
 
 
 def _requests(dice: _Dice) -> list[dict]:
-    numbers = [None, "", "abc", "NaN", "Infinity", "1e999", "30d", "1f", "0x1p3", "1,72", "-0", "-3", "1e-200", "+5.", ".5e2"]
+    unreadable = [None, "", "abc", "NaN", "Infinity", "1e999", "30d", "1f", "0x1p3", "1,72"]
+    numbers = [*unreadable, "-0", "-3", "1e-200", "+5.", ".5e2"]
     spellings = {
         "gender": ["Male", "Female", "m", "F", "FEMALE"],
         **dict.fromkeys(MARKERS, ["Low", "Medium", "High", "normal", "MED", "hIgH"]),
@@ -139,7 +149,7 @@ def _requests(dice: _Dice) -> list[dict]:
             "request_id": number,
             "clinic_id": dice.clinic(),
             "sent_at": dice.instant(),
-            **{name: dice.mostly(padded(str(dice.randint(20, 190))), numbers, 0.1) for name in ("age", "height", "weight")},
+            **{name: dice.mostly(padded(str(dice.randint(20, 190))), numbers, 0.1) for name in MEASUREMENTS},
             **{name: dice.mostly(padded(dice.choice(words)), wrong, 0.06) for name, words in spellings.items()},
         }
         for number in range(300)
@@ -148,6 +158,8 @@ def _requests(dice: _Dice) -> list[dict]:
 
 
 def _forms(dice: _Dice) -> list[dict]:
+    systolic, levels = [50, 119, 120, 129, 130, 139, 140, 180, 181], ["Normal", "Low", "High"]
+    probabilities = [0.0, 0.29, 0.3, 0.41, 0.49, 0.98, 1.0, 0.07125]
     rows = [
         {
             "form_id": number,
@@ -155,15 +167,15 @@ def _forms(dice: _Dice) -> list[dict]:
             "person_id": dice.mostly(dice.randrange(120), [None, 5], 0.4),
             "submitted_at": dice.instant(),
             "age": dice.mostly(dice.choice([1, 20, 20, 120]), [None, 0, 121], 0.05),
-            "systolic_bp": dice.mostly(dice.choice([50, 119, 120, 129, 130, 139, 140, 180, 181]), [None, 49, 251], 0.05),
+            "systolic_bp": dice.mostly(dice.choice(systolic), [None, 49, 251], 0.05),
             "diastolic_bp": dice.mostly(dice.choice([30, 70, 79, 79, 80, 89, 90, 120, 121]), [None, 29, 151], 0.05),
             "height": dice.mostly(dice.choice([170.0, 200.0, 200.0, 50.0]), [*GAPS, 0.0, -1.0, 1.7, 250.1], 0.1),
             "weight": dice.mostly(dice.choice([60.0, 73.9, 74.0, 89.0, 100.0, 120.0]), [*GAPS, -0.01, -9.0, 7e4], 0.1),
             "gender": dice.mostly(dice.choice(["Male", "Female"]), STRAY_WORDS, 0.05),
             "smoking_drinking": dice.mostly(dice.choice(["No", "Yes"]), STRAY_WORDS, 0.05),
-            **{name: dice.mostly(dice.choice(["Normal", "Low", "High"]), [None, "Medium", "low"], 0.04) for name in MARKERS},
+            **{name: dice.mostly(dice.choice(levels), [None, "Medium", "low"], 0.04) for name in MARKERS},
             "model_class": dice.mostly(dice.randint(0, 1), [None, 2]),
-            "model_probability": dice.mostly(dice.choice([0.0, 0.29, 0.3, 0.41, 0.49, 0.98, 1.0, 0.07125]), [*GAPS, -0.1, 1.5]),
+            "model_probability": dice.mostly(dice.choice(probabilities), [*GAPS, -0.1, 1.5]),
         }
         for number in range(400)
     ]
@@ -183,7 +195,8 @@ def _holdout_scores(dice: _Dice) -> list[dict]:
         7: lambda: (dice.randint(0, 1), None, dice.mostly(0.5 + dice.random() * 1e-12, GAPS)),
     }
     cases = [(run, *draw()) for run, draw in runs.items() for _ in range(301 if run == 1 else 61)]
-    return [dict(zip(("case_id", "run_id", "actual", "predicted", "score"), (n, *case))) for n, case in enumerate(cases)]
+    names = ("case_id", "run_id", "actual", "predicted", "score")
+    return [dict(zip(names, (number, *case))) for number, case in enumerate(cases)]
 
 
 def _study_records(dice: _Dice) -> list[dict]:
@@ -211,15 +224,18 @@ def _study_records(dice: _Dice) -> list[dict]:
 
 def _uploads(dice: _Dice) -> tuple[list[dict], list[dict]]:
     two_classes = [f"{n},{n % 2}" for n in range(20)]
+    words, classes = ["a", "A", '"a,b"', "NA"], ["1", "1.0", "-0.0", "0", "1e1"]
     mixed = [
-        f'{dice.choice([n, f" {n}", ""])},{dice.choice(["a", "A", '"a,b"', "NA"])},{["1", "1.0", "-0.0", "0", "1e1"][n % 5]},'
+        f"{dice.choice([n, f' {n}', ''])},{dice.choice(words)},{classes[n % 5]},"
         f"{dice.choice(['TRUE', 'false'])},{'9' * 20 if n == 7 else n},,same,{'x' if n == 3 else n % 4}"
         for n in range(43)
     ]
+    boolean_classes = [f"{n},{dice.choice(['True', 'true', 'FALSE'])}" for n in range(30)]
+    one_text_feature = [f"{dice.choice(['b', 'B', 'é', '', '1'])},same" for _ in range(70)]
     files = [
         ('﻿n,"n",\xa0LABEL ,flag,big,,one,odd', {"trees": 50}, [*mixed, "", "5"]),
-        ("x,y", {"target_column": "y", "test_size": 0.4, "trees": 50}, [f"{n},{dice.choice(['True', 'true', 'FALSE'])}" for n in range(30)]),
-        ("kind,x", {"test_size": 0.1, "trees": 50}, [f"{dice.choice(['b', 'B', 'é', '', '1'])},same" for _ in range(70)]),
+        ("x,y", {"target_column": "y", "test_size": 0.4, "trees": 50}, boolean_classes),
+        ("kind,x", {"test_size": 0.1, "trees": 50}, one_text_feature),
         ("output,x", {"trees": 50}, [f"{2**53 + n % 2},{n % 2}" for n in range(20)]),
         ("x,target", {}, [*two_classes, '1,"', "1,2,3"]),
         ("x,target", {}, [*two_classes, "1,2"]),

@@ -32,6 +32,6 @@ def test_a_generated_cohort_becomes_the_input_of_other_jobs(spark, tiny_dir, tmp
 
 def test_any_csv_file_can_be_trained_on(spark, tmp_path):
     # A made-up table whose class follows from its size.
-    (tmp_path / "pets.csv").write_text("size,kind\n" + "".join(f"{n},{'dog' if n > 50 else 'cat'}\n" for n in (1, 99) * 20))
+    (tmp_path / "pets.csv").write_text("size,kind\n" + "1,cat\n99,dog\n" * 20)
     outcomes = JOBS["auto_train_csv"](spark, str(tmp_path / "pets.csv"), target="kind", trees=50)
     assert [row.actual == row.predicted for row in outcomes.where("split = 'test'").collect()] == [True] * 8

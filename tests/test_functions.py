@@ -65,7 +65,8 @@ def test_words_ignore_ascii_case_and_padding(check):
 
 
 def test_fixed_point_rounds_half_to_even_without_exponent_or_signed_zero(check):
-    cases = {22.25: "22.2", 22.75: "22.8", -0.04: "0.0", -3.0: "-3.0", 7e8: "700000000.0", 1e20: f"{10**20}.0", None: None}
+    cases = {22.25: "22.2", 22.75: "22.8", -0.04: "0.0", -3.0: "-3.0", None: None}
+    cases |= {7e8: "700000000.0", 1e20: f"{10**20}.0"}
     check(lambda value: fixed_point(value, 1), "double", cases)
     check(percent_text, "double", {0.075: "7.50%", 0.0: "0.00%", 1.0: "100.00%", 1e-9: "0.00%", None: None})
 
@@ -130,6 +131,5 @@ def test_risk_rules(spark, model, low_markers, systolic, expected):
     schema = """model_class bigint, model_probability double, systolic_bp bigint, diastolic_bp bigint,
         height double, weight double, cholesterol string, glucose string, blood_sugar string"""
     report = with_risk_report(constant_table(spark, [(*model, systolic, 70, 170.0, 60.0, *markers)], schema))
-    assert tuple(report.select("probability", "confidence", "combined_probability", "risk_level").first()) == pytest.approx(
-        expected
-    )
+    found = report.select("probability", "confidence", "combined_probability", "risk_level").first()
+    assert tuple(found) == pytest.approx(expected)

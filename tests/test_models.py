@@ -1,4 +1,4 @@
-"""The exported forest and the logistic fit."""
+"""The trained forest, the exported forest and the logistic fit."""
 
 import math
 
@@ -10,6 +10,7 @@ from heartwood.errors import MissingArtifactError
 from heartwood.functions.formula import INDICATOR_WEIGHTS
 from heartwood.models import exported_forest
 from heartwood.models.exported_forest import ExportedForest
+from heartwood.models.forest import ForestLearner
 from heartwood.models.logistic import fit_logistic
 from heartwood.plans import saved_forest, saved_forest_sql
 from heartwood.plans.cohort import risk_formula_fit
@@ -19,6 +20,17 @@ from tests.awkward import write_folder
 from tests.helpers import assert_same_table, frame, input_frame, run_sql, summary_of
 
 
+class TestTrainedForest:
+    def test_the_same_rows_give_the_same_forest_from_any_partitions(self, spark):
+        rows = spark.range(12_000).selectExpr("id", "id % 2 AS label", "id % 2 + 2 * sin(id) AS a", "1e300 * id AS b")
+        first, second = (
+            ForestLearner(trees=5, depth=4).fit(layout, "id", "label", ["a", "b"]).with_probability(rows, "p")
+            for layout in (rows, rows.orderBy("a").repartition(3))
+        )
+        assert first.collect() == second.collect()
+        assert first.corr("p", "label") > 0.3
+
+
 class TestExportedForest:
     def test_a_forest_too_large_for_one_broadcast_scores_the_same(self, spark, awkward_dir, monkeypatch):
         monkeypatch.setattr(exported_forest, "NODES_PER_BROADCAST", 50)

@@ -35,7 +35,8 @@ class TestTables:
         rows = constant_table(spark, [(1, "a", 2.0, True)], "id bigint, `a.b` string, x double, flag boolean")
         assert tables.numeric_columns(rows, without=["id"]) == ["x"]
         assert tuples(tables.align_columns(rows, ["x", "a.b"])) == [(2.0, "a")]
-        assert [part.columns for part in tables.features_and_target(rows, "id", "x")] == [["id", "a.b", "flag"], ["id", "x"]]
+        features, target = tables.features_and_target(rows, "id", "x")
+        assert (features.columns, target.columns) == (["id", "a.b", "flag"], ["id", "x"])
         assert tuples(table_shape(rows)) == [(1, 4)]
         with pytest.raises(MissingColumnsError, match="y, z"):
             tables.align_columns(rows, ["y", "x", "z"])
@@ -69,7 +70,7 @@ class TestRunningTotals:
     def test_slices_give_the_totals_of_one_window(self, spark, as_if_large):
         dice = random.Random(1)
         words = [None, *dict.fromkeys("".join(dice.choices('aB é🌿"\\\n', k=4)) for _ in range(900))]
-        entries = [(dice.choice([None, 1, 1, 2, 100 + place]), word, dice.randrange(5)) for place, word in enumerate(words)]
+        entries = [(dice.choice([None, 1, 1, 2, 100 + n]), word, dice.randrange(5)) for n, word in enumerate(words)]
         rows = constant_table(spark, entries, "group bigint, word string, n bigint")
         sliced = ordered.running_totals(rows, ["group"], ["word"], ["n"], with_next=True)
         plain = ordered.running_totals(rows, ["group"], ["word"], ["n"], with_next=True, at_most=0)
@@ -95,7 +96,8 @@ class TestImputer:
 
 class TestScaler:
     def test_population_deviation_constants_and_gaps(self, spark):
-        rows = constant_table(spark, [(x, 0.1, None) for x in (1.0, 2.0, 3.0, 4.0, math.nan)], "x double, c double, e double")
+        values = [(x, 0.1, None) for x in (1.0, 2.0, 3.0, 4.0, math.nan)]
+        rows = constant_table(spark, values, "x double, c double, e double")
         scaler = Scaler.fit(rows, rows.columns)
         assert scaler.means == {"x": 2.5, "c": 0.1, "e": None}
         assert scaler.scales == {"x": pytest.approx(np.std([1, 2, 3, 4])), "c": 1.0, "e": None}
@@ -128,7 +130,7 @@ class TestLabelEncoder:
 
 class TestFlags:
     TABLE = pd.DataFrame(
-        {"id": [0, 1, 2, 3], "c.d": ["Low", "High", None, "`Medium"], "x": [1.5, 2, 3, 4], "one": "a", "e": list("yxxy")}
+        {"id": range(4), "c.d": ["Low", "High", None, "`Medium"], "x": [1.5, 2, 3, 4], "one": "a", "e": list("yxxy")}
     )
 
     def test_wide_table_equals_pandas_dummies(self, spark):
@@ -235,14 +237,17 @@ class TestRoc:
         counts = roc.score_counts(constant_table(spark, cases, "actual int, score double"))
         full, thinned = (frame(roc.roc_curve(counts, drop_intermediate=drop), "point_no") for drop in (False, True))
         assert len(thinned) < len(full) == len({score for _, score in cases}) + 1
-        areas = [roc.area_under_curve(counts).first().auc, *(np.trapezoid(each.tpr, each.fpr) for each in (full, thinned))]
+        trapezoids = [np.trapezoid(curve.tpr, curve.fpr) for curve in (full, thinned)]
+        areas = [roc.area_under_curve(counts).first().auc, *trapezoids]
         assert areas == pytest.approx([pairwise_area(*zip(*cases))] * 3)
 
     def test_the_estimate_holds_its_bound_for_every_kind_of_run(self, spark):
-        scores = ["u + actual / 3", "0.5 + (u + actual / 9) * 1e-13", "0.25", "rint(u * 3 - actual)", "pow(u, 99 - 90 * actual)"]
+        crowded, inverted = "0.5 + (u + actual / 9) * 1e-13", "rint(u * 3 - actual)"
+        scores = ["u + actual / 3", crowded, "0.25", inverted, "pow(u, 99 - 90 * actual)"]
         cases = (
             spark.range(400_000, numPartitions=16)
-            .selectExpr("if(id < 300, 5 + id div 7, id % 5) AS run", "int(xxhash64(id) % 3 = 0) AS actual", "rand(1) AS u")
+            .selectExpr("if(id < 300, 5 + id div 7, id % 5) AS run", "int(xxhash64(id) % 3 = 0) AS actual")
+            .withColumn("u", F.rand(1))
             .selectExpr("run", "actual", f"array({', '.join(scores)})[run % 5] AS score")
         )
         exact = frame(roc.area_under_curve(roc.score_counts(cases, ["run"]), ["run"]), "run").dropna()

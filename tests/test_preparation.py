@@ -62,7 +62,8 @@ def test_features_and_labels_pair_up_to_the_processed_table(spark, awkward_dir,
 def test_charts_are_written_even_without_encodings(spark, awkward_dir, tmp_path):
     processed = preparation.preprocess_patients(spark, awkward_dir, str(tmp_path))
     assert summary_of(tmp_path)["remaining_gaps"].keys() == {"heart_disease", "bmi"}
-    charts = exploration.write_charts(processed, str(tmp_path / "nowhere"), OutputFolder(spark, str(tmp_path / "charts")))
+    out = OutputFolder(spark, str(tmp_path / "charts"))
+    charts = exploration.write_charts(processed, str(tmp_path / "nowhere"), out)
     assert {row.amount for row in charts.where("chart = 'levels'").collect()} == {0.0}
     assert {each.name for each in (tmp_path / "charts").iterdir()} == {row.chart for row in charts.collect()}
 
@@ -104,7 +105,8 @@ def test_estimated_medians_are_within_one_percent_in_rank(spark, request, folder
     data_dir = request.getfixturevalue(folder)
     estimates = forms.approx_clinic_medians(spark, data_dir).toArrow().to_pandas()
     values = input_frame(data_dir, "risk_forms").drop_duplicates("form_id").melt("clinic_id", list(LIMITS), "feature")
-    groups = values[np.isfinite(values.value)].merge(estimates, how="outer").groupby(["clinic_id", "feature"], dropna=False)
+    matched = values[np.isfinite(values.value)].merge(estimates, how="outer")
+    groups = matched.groupby(["clinic_id", "feature"], dropna=False)
     for _, group in groups:
         assert set(group.n) == {group.value.count()}
         assert max((group.value < group.median_estimate).mean(), (group.value > group.median_estimate).mean()) <= 0.51

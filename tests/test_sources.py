@@ -11,21 +11,21 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from heartwood.errors import InvalidRecordsError, MissingArtifactError
+from heartwood.errors import HeartwoodError, InvalidRecordsError, MissingArtifactError
 from heartwood.functions.formula import formula_terms
 from heartwood.models.logistic import fit_logistic
 from heartwood.plans.cohort import generate_cohort
 from heartwood.sources import storage
 from heartwood.sources.csv_files import csv_header, read_csv, read_lines, with_row_ids, write_csv
 from heartwood.sources.synthetic import CATEGORY_SHARES, synthetic_patients
-from heartwood.sources.tables import constant_table, read_table
+from heartwood.sources.tables import constant_table, read_table, write_table
 from tests.helpers import csv_records, frame, physical_plan, summary_of, tuples
 
 
 class TestCsv:
     def test_every_short_text_survives_a_round_trip_and_other_readers(self, spark, tmp_path):
         texts = ["".join(each) for size in (1, 2, 3) for each in itertools.product('a ,"\\\r\n#\t﻿', repeat=size)]
-        rows = constant_table(spark, [(text, n, text) for n, text in enumerate(texts)], "a string, id bigint, `b, c` string")
+        rows = constant_table(spark, zip(texts, range(len(texts)), texts), "a string, id bigint, `b, c` string")
         write_csv(rows, str(tmp_path / "out"))
         assert sorted(read_csv(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
         assert sorted(record["b, c"] for record in csv_records(tmp_path / "out")) == sorted(texts)
@@ -61,6 +61,13 @@ class TestStorage:
         assert storage.new_folder(spark, "job") != storage.new_folder(spark, "job")
         assert storage.same_place(spark, str(tmp_path), f"file:{tmp_path}/inner/..")
 
+    def test_only_an_earlier_table_is_ever_replaced(self, spark, tmp_path):
+        write_csv(spark.range(3), str(tmp_path / "table"))
+        assert tuples(write_table(spark.range(1), str(tmp_path / "table"))) == [(0,)]
+        with pytest.raises(HeartwoodError, match="left alone"):
+            write_table(spark.range(1), str(tmp_path))
+        assert (tmp_path / "table").exists()
+
     def test_missing_and_cut_off_files_are_named(self, spark, tmp_path):
         (tmp_path / "cut.json").write_text('{"a": ')
         with pytest.raises(MissingArtifactError, match="incomplete"):
@@ -85,7 +92,8 @@ class TestSyntheticPatients:
 
     def test_the_label_follows_the_formula_blurred_by_its_noise(self, spark):
         fit = fit_logistic(synthetic_patients(spark.range(100_000), "id"), formula_terms(), "heart_disease")
-        blurred = {term: weight * 0.93 for term, weight in {"intercept": -1.2, "cholesterol_High": 0.7, "gym_Yes": -0.2}.items()}
+        weights = {"intercept": -1.2, "cholesterol_High": 0.7, "gym_Yes": -0.2}
+        blurred = {term: weight * 0.93 for term, weight in weights.items()}
         assert {term: fit.coefficients[term] for term in blurred} == pytest.approx(blurred, abs=0.08)
 
     def test_a_row_depends_only_on_its_id_and_the_seed(self, spark):

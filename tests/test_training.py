@@ -66,7 +66,8 @@ class TestTrainAndEvaluate:
         assert summary["auc"] == pytest.approx(np.trapezoid(curve.tpr, curve.fpr))
         cells = [int(cell["n"]) for cell in csv_records(reports / "confusion_matrix.csv")]
         assert cells == pd.crosstab(scored.actual, scored.prediction).to_numpy().ravel().tolist()
-        ranking = {each["feature"]: float(each["importance"]) for each in csv_records(reports / "feature_importances.csv")}
+        written = csv_records(reports / "feature_importances.csv")
+        ranking = {each["feature"]: float(each["importance"]) for each in written}
         assert list(ranking) == sorted(MODEL_FEATURES, key=ranking.get, reverse=True)
         assert (next(iter(ranking)), sum(ranking.values())) == ("age", pytest.approx(1))
 
@@ -99,7 +100,8 @@ class TestScoring:
     def test_requests_are_prepared_like_the_training_rows(self, spark, awkward_dir, awkward_model_dir):
         scaler = PatientModel.load(spark, awkward_model_dir).features.scaler
         codes = run_sql(LABEL_VOCABULARIES, awkward_dir).to_pandas().set_index(["feature", "category_value"]).code
-        expected = run_sql(CANONICAL_REQUESTS, awkward_dir).to_pandas().set_index("request_id").query("height > 0").copy()
+        canonical = run_sql(CANONICAL_REQUESTS, awkward_dir).to_pandas()
+        expected = canonical.query("height > 0").set_index("request_id")
         expected["bmi"] = expected["plain_bmi"] = (expected.weight / (expected.height / 100) ** 2).round(2)
         for name in CATEGORIES:
             expected[name] = expected[name].map(codes["yoga" if name == "gym" else name])
@@ -113,7 +115,8 @@ class TestScoring:
     def test_each_request_is_scored_or_quarantined(self, spark, awkward_dir, awkward_model_dir, tmp_path):
         scores = frame(scoring.score_requests(spark, awkward_dir, str(tmp_path), awkward_model_dir), "request_id")
         set_aside = pd.read_parquet(tmp_path / "quarantine")
-        assert sorted([*scores.index, *set_aside.request_id]) == sorted(set(input_frame(awkward_dir, "scoring_requests").request_id))
+        sent = input_frame(awkward_dir, "scoring_requests").request_id
+        assert sorted([*scores.index, *set_aside.request_id]) == sorted(set(sent))
         reasons = {each["fault"] for faults in set_aside.faults for each in faults}
         assert reasons == {"missing", "not_a_number", "not_positive", "unknown_value", "unseen_value", "undefined"}
         assert set_aside.faults.map(len).min() == 1
@@ -125,9 +128,10 @@ class TestScoring:
         compared = scores.join(requests.select("request_id", linear_score().alias("score")), "request_id")
         assert compared.corr("probability_heart_disease", "score") >= 0.8
 
-    def test_forms_get_the_answer_of_their_features_and_then_the_rules(self, spark, awkward_dir, trained, model, tmp_path):
+    def test_forms_get_their_features_answer_and_then_the_rules(self, spark, awkward_dir, trained, model, tmp_path):
         reports = scoring.risk_calculator(spark, awkward_dir, str(tmp_path / "out"), trained.model_dir)
-        as_requests = spark.createDataFrame(run_sql(EXPAND_FORMS, awkward_dir)).withColumnRenamed("form_id", "request_id")
+        expanded = spark.createDataFrame(run_sql(EXPAND_FORMS, awkward_dir))
+        as_requests = expanded.withColumnRenamed("form_id", "request_id")
         answers = model.score_requests(as_requests).drop("risk_label").toDF(*reports.columns[:3])
         assert_same_table(reports.select(answers.columns), answers)
 
@@ -137,7 +141,8 @@ class TestScoring:
         assert reports.count() + len(pd.read_parquet(tmp_path / "out" / "quarantine")) == forms.distinct().count()
 
     def test_an_exported_copy_stands_alone_and_scores_the_same(self, spark, awkward_dir, awkward_model_dir, tmp_path):
-        both = frame(scoring.export_and_reload_model(spark, awkward_dir, str(tmp_path), awkward_model_dir), "request_id")
+        compared = scoring.export_and_reload_model(spark, awkward_dir, str(tmp_path), awkward_model_dir)
+        both = frame(compared, "request_id")
         assert both.same_answer.all()
         assert both.copy_probability.nunique() > 5
         copy = PatientModel.load(spark, str(tmp_path / "export"))
@@ -150,7 +155,8 @@ class TestScoring:
             PatientModel.load(spark, str(tmp_path / "model"))
 
     def test_importances_of_the_saved_model(self, spark, small_dir, trained):
-        ranking = frame(scoring.trained_forest_importances(spark, small_dir, model_dir=trained.model_dir), "importance_rank")
+        importances = scoring.trained_forest_importances(spark, small_dir, model_dir=trained.model_dir)
+        ranking = frame(importances, "importance_rank")
         written = csv_records(trained.folder / "evaluation" / "feature_importances.csv")
         assert list(ranking.feature) == [each["feature"] for each in written]
 
