@@ -8,39 +8,45 @@ from pyspark.sql import functions as F
 from heartwood.functions.columns import quoted
 from heartwood.sources.storage import materialize
 
-BROADCAST_ROWS = 100_000
-BROADCAST_BYTES = 32 * 1024 * 1024
-HOT_KEYS = 10_000
+# The largest table that is broadcast whole, measured as text with an allowance for each row's place in a hash table.
+BROADCAST_BYTES = 32 * 1024**2
+BYTES_PER_ROW = 64
+# A key is hot if it holds more than one in this many rows, so fewer keys than this can be.
+HOT_SHARE = 10_000
 
 
 class Lookup:
     """A table with one row per key, computed and measured once, to be left-joined to rows with very uneven keys.
 
-    A small table is broadcast, so the rows stay where they are. Of a large one only the entries of the commonest keys
-    are broadcast, and the other rows meet theirs in a shuffle.
+    A small table is broadcast, so the rows stay where they are. Of a large one only the entries of the hot keys are
+    broadcast, and the other rows meet theirs in a shuffle.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        self._keys = list(keys)
-        self._is_small = head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES
-        self._table = table.sparkSession.createDataFrame(head, table.schema) if self._is_small else materialize(table)
+        self._table, self._keys = materialize(table), list(keys)
+        size = self._table.selectExpr(f"sum(octet_length(string(struct(*))) + {BYTES_PER_ROW})").first()[0]
+        self._is_small = (size or 0) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's other columns, which are null where the key has no entry."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, "left")
+        return self._join_around_hot_keys(rows)
 
+    def _join_around_hot_keys(self, rows: DataFrame) -> DataFrame:
         keys, values = self._keys, [name for name in self._table.columns if name not in self._keys]
-        entries = self._table.select(*keys, F.struct(*values).alias("_entry"))
-        commonest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(min(HOT_KEYS, BROADCAST_ROWS))
-        hot = materialize(commonest.join(entries, keys, "left").select(*keys, F.struct("_entry").alias("_hot")))
+        typed_keys = [F.col(name).cast(rows.schema[name].dataType) for name in keys]
+        entries = self._table.select(*typed_keys, F.struct(*values).alias("_entry")).hint("merge")
+        counts = rows.groupBy(*keys).count()
+        hot_keys = counts.where(F.col("count") > counts.agg(F.sum("count")).scalar() / HOT_SHARE)
+        hot = materialize(hot_keys.join(entries, keys, "left").select(*keys, F.struct("_entry").alias("_hot")))
+
         # Rows of a hot key are served already, so they cross the shuffle under a salt that scatters them.
-        salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(*map(quoted, rows.columns)))
+        salt = F.when(F.isnull("_hot"), F.xxhash64(*keys)).otherwise(F.xxhash64(*map(quoted, rows.columns)))
         joined = (
             rows.join(F.broadcast(hot), keys, "left")
             .withColumn("_salt", salt)
-            .join(entries.withColumn("_salt", F.lit(0).cast("bigint")).hint("merge"), [*keys, "_salt"], "left")
+            .join(entries.withColumn("_salt", F.xxhash64(*keys)), [*keys, "_salt"], "left")
         )
         entry = F.coalesce("_hot._entry", "_entry")
         return joined.withColumns({name: entry[name] for name in values}).drop("_hot", "_salt", "_entry")

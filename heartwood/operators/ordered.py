@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import literal_array
+from heartwood.session import shuffle_partitions
 
 # One row in this many becomes a fence, and a group is cut only if it draws several of them.
 ROWS_PER_FENCE = 8192
@@ -32,11 +33,10 @@ def _slicing(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
     parts = (F.col(part) if isinstance(part, str) else part for part in order)
     key = F.struct(group_hash.alias("g"), *(part.alias(f"k{number}") for number, part in enumerate(parts)))
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select(key.alias("key"), F.xxhash64(key).alias("draw"))
     sample = keys.where(F.col("draw") % ROWS_PER_FENCE == 0).orderBy("draw")
     large_groups = sorted(
-        sample.limit(min(MAX_FENCES, FENCES_PER_PARTITION * partitions))
+        sample.limit(min(MAX_FENCES, FENCES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
         .groupBy("key.g")
         .agg(F.count("*").alias("n"), F.to_json(F.sort_array(F.collect_list("key"))).alias("fences"))
         .where(F.col("n") >= MIN_FENCES)

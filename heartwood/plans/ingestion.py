@@ -8,7 +8,7 @@ from heartwood.operators.ordered import with_rank
 from heartwood.screening.columns import ROW_ID
 from heartwood.screening.deliveries import LINE_KEY, REQUIRED_COLUMNS, file_headers, missing_columns, read_data_lines
 from heartwood.sources.storage import materialize
-from heartwood.sources.tables import OutputFolder, read_table, spread
+from heartwood.sources.tables import OutputFolder, read_table
 
 
 def _files(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def _files(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def load_deliveries(lines: DataFrame, out: OutputFolder) -> DataFrame:
     """Write the typed table ``patients``, and beside it ``refused_files`` and ``rejected_lines`` with their reasons."""
     headers = file_headers(lines)
-    read = read_data_lines(spread(lines), headers)
-    checked = materialize(read.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))).distinct())
+    read = read_data_lines(lines, headers)
+    checked = materialize(read.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
     loaded = checked.where(F.isnull("reason")).drop("reason", "line_text")
     patients, _, _ = run_together(
         out.spark,
@@ -44,10 +44,8 @@ def patient_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file which required columns it lacks, and how many of its lines load."""
     lines = read_table(spark, data_dir, "patient_lines")
     headers = file_headers(lines)
-    read = read_data_lines(spread(lines), headers)
-    outcomes = read.select(*LINE_KEY, F.isnull("reason").alias("loads")).distinct()
-    counts = outcomes.groupBy("file_id").agg(
-        F.count("*").alias("data_lines"), F.count_if("loads").alias("loaded_lines")
+    counts = read_data_lines(lines, headers).groupBy("file_id").agg(
+        F.count("*").alias("data_lines"), F.count_if(F.isnull("reason")).alias("loaded_lines")
     )
     return (
         _files(lines, headers)

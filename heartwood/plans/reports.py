@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heartwood.concurrency import run_together
 from heartwood.operators import metrics, roc
+from heartwood.session import shuffle_partitions
 from heartwood.sources.csv_files import write_csv
 from heartwood.sources.storage import materialize, replaceable
 from heartwood.sources.tables import OutputFolder
@@ -14,7 +15,7 @@ from heartwood.sources.tables import OutputFolder
 
 def _one_file_per_report(rows: DataFrame, by: Sequence[str], *order: str) -> DataFrame:
     """The rows of each report together and in order. Writing many small files is spread over all tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if by else 1
+    tasks = shuffle_partitions(rows.sparkSession) if by else 1
     return rows.repartition(tasks, *by).sortWithinPartitions(*by, *order)
 
 

@@ -31,17 +31,17 @@ def missing_columns(names: Column) -> Column:
 
 
 def read_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every non-empty data line with its typed fields, and the ``reason`` why it can't be loaded, if there is one.
+    """Every non-empty data line once, with its typed fields and the ``reason`` why it can't be loaded, if any.
 
-    The reasons are ``refused_file``, ``malformed``, ``too_many_fields`` and ``bad_<column>``. Copies stay.
+    The reasons are ``refused_file``, ``malformed``, ``too_many_fields`` and ``bad_<column>``.
     """
     names = F.col("names")
     places = F.transform(literal_array(REQUIRED_COLUMNS, "string"), lambda name: F.array_position(names, name) - 1)
     layouts = headers.where(missing_columns(names) == "").select(
         "file_id", F.size(names).alias("n_columns"), places.cast("array<int>").alias("places")
     )
-    data_lines = lookup_join(_line_columns(lines).where("line_no != 1 AND line_text != ''"), layouts, ["file_id"])
-    split = with_computed(data_lines, {"fields": split_fields(F.col("line_text"))})
+    data_lines = _line_columns(lines).where("line_no != 1 AND line_text != ''").distinct()
+    split = with_computed(lookup_join(data_lines, layouts, ["file_id"]), {"fields": split_fields(F.col("line_text"))})
     texts = split.withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(REQUIRED_COLUMNS)})
     texts = texts.withColumns({name: field_text(F.col(name)) for name in REQUIRED_COLUMNS})
     typed = with_computed(texts, {f"typed_{name}": parse_as(F.col(name), kind) for name, kind in NUMERIC_TYPES.items()})

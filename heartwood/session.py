@@ -20,3 +20,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. The master and all sizes are left to ``spark-submit``."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle, which is the best hint at the size of the work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from heartwood.screening.columns import MEASUREMENTS, RAW_FEATURES, SCALED_FEATU
 from heartwood.screening.patients import with_bmi
 from heartwood.screening.requests import REQUEST_ID, REQUEST_SCHEMA, CheckedRequests
 from heartwood.sources.tables import OutputFolder
-from heartwood.streaming.runner import arriving_rows, has_started, reads_batch_repeatedly, run_stream
+from heartwood.streaming.runner import arriving_rows, first_arrivals, has_started, reads_batch_repeatedly, run_stream
 from heartwood.streaming.tables import AppendTable, KeyedTable
 
 SECONDS_PER_DAY = 86_400
@@ -63,7 +63,7 @@ def stream_request_intake(
         )
 
     requests = arriving_rows(spark, data_dir, "scoring_requests", REQUEST_SCHEMA)
-    run_stream(requests.dropDuplicates([REQUEST_ID]), "append", out, route, every)
+    run_stream(first_arrivals(requests, REQUEST_ID), "append", out, route, every)
 
     origin = [REQUEST_ID, "clinic_id", "sent_at"]
     accepted = clean.read().selectExpr(*origin, "true AS accepted", "'' AS faulty_fields")
@@ -96,7 +96,7 @@ def risk_calculator_stream(
             lambda: quarantine.append(forms.invalid_forms(batch, model_rules), batch_no),
         )
 
-    run_stream(arriving.dropDuplicates([forms.FORM_ID]), "append", out, assess, every)
+    run_stream(first_arrivals(arriving, forms.FORM_ID), "append", out, assess, every)
     return reports.read()
 
 
@@ -112,7 +112,7 @@ def stream_daily_pressure_counts(
         forms.valid_forms(arriving_rows(spark, data_dir, "risk_forms", forms.FORM_SCHEMA))
         .where(F.isnotnull("submitted_at"))
         .select(forms.FORM_ID, utc_day.alias("form_day"), "clinic_id", "systolic_bp", "diastolic_bp")
-        .dropDuplicates([forms.FORM_ID])
+        .transform(first_arrivals, forms.FORM_ID)
         .withColumn("bp_status", forms.form_pressure_status())
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), F.max("systolic_bp").alias("max_systolic"))

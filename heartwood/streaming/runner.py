@@ -3,8 +3,11 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from heartwood.session import shuffle_partitions
 from heartwood.sources.storage import child, exists
 from heartwood.sources.tables import OutputFolder, table_path
 
@@ -12,8 +15,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 CHECKPOINT = "checkpoint"
 
-# Bounds the work of a micro-batch, and with it what even the most often repeated key can send to one task.
-BYTES_PER_BATCH = 8 * 1024**3
+# A backlog is worked off in micro-batches of this much input for each shuffle partition.
+BATCH_BYTES_PER_PARTITION = 128 * 1024**2
 
 # Records count however late they come, so no watermark can retire state. It is kept on disk and not on the heap.
 STATE_SETTINGS = {
@@ -30,7 +33,22 @@ def arriving_rows(spark: SparkSession, data_dir: str, table: str, schema: str) -
     table_path(spark, data_dir, table)
     # As a pattern, the path may name a single file as well as a folder.
     pattern = child(data_dir, f"{{{table}}}.parquet")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    batch_bytes = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """The stream without redeliveries: each key once, however late its copies come.
+
+    Unlike its batch form, Spark's streaming deduplication shuffles every copy. So each task first drops the copies
+    that lie close together, and a flood of them never reaches the one task that holds their key.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
 
 
 def has_started(out: OutputFolder) -> bool:

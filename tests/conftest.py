@@ -12,9 +12,15 @@ from tests.awkward import awkward_tables, write_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain nothing from large memory pages or from the optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -34,7 +40,8 @@ def as_if_large(monkeypatch):
     """Lower the size limits, so that small tables take the paths that are meant for very large ones."""
     monkeypatch.setattr(ordered, "ROWS_PER_FENCE", 2)
     monkeypatch.setattr(ordered, "MIN_FENCES", 2)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_SHARE", 10)
     monkeypatch.setattr(encoding, "INLINE_VALUES", 4)
 
 

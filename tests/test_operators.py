@@ -59,10 +59,12 @@ class TestJoins:
         assert tuples(concat_columns(left, right, "id")) == [(0, "a", None), (1, "b", 5), (2, None, 6)]
 
     def test_a_large_lookup_scatters_its_hot_key_and_equals_a_plain_join(self, spark, as_if_large):
-        rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 > 0 THEN 7 WHEN id % 50 > 0 THEN id END AS key")
-        table = spark.range(1, 2000, 2).selectExpr("id AS key", "if(id = 9, NULL, -id) AS entry")
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        rows = session.range(3000).selectExpr("id", "CASE WHEN id % 3 > 0 THEN 7 WHEN id % 50 > 0 THEN id END AS key")
+        table = session.range(1, 2000, 2).selectExpr("int(id) AS key", "if(id = 9, NULL, -id) AS entry")
         joined = lookup_join(rows, table, ["key"])
-        assert "_salt" in physical_plan(joined)
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
         assert_same_table(joined, rows.join(table, "key", "left"))
 
 
