@@ -1,8 +1,18 @@
-"""The names of the parts of a saved model."""
+"""The parts of a saved model, and the mark that says they belong together.
+
+Parts are replaced one after another. Without the mark, new encodings could be loaded with an old forest, and would give
+wrong scores without any error.
+"""
+
+from pyspark.sql import SparkSession
+
+from heartwood.errors import MissingArtifactError
+from heartwood.sources.storage import child, read_json, write_json
 
 # Where a job that trains puts the model, inside its output folder.
 MODEL = "model"
 
+STATUS = "status.json"
 FOREST = "forest"
 ENCODINGS = "encodings"
 
@@ -14,3 +24,14 @@ FEATURE_ORDER = "feature_order.json"
 # The model of any other table.
 LAYOUT = "layout.json"
 FOREST_FLAGS = "forest_flags.json"
+
+
+def mark_model(spark: SparkSession, model_dir: str, complete: bool) -> None:
+    """Mark a model as incomplete before any part is written, and as complete after the last."""
+    write_json(spark, child(model_dir, STATUS), {"complete": complete})
+
+
+def require_complete_model(spark: SparkSession, model_dir: str) -> None:
+    """Fail unless the folder holds a model whose training was finished."""
+    if not read_json(spark, child(model_dir, STATUS), "the saved model")["complete"]:
+        raise MissingArtifactError(f"The saved model at {model_dir} is incomplete: its training hasn't finished.")

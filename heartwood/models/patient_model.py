@@ -11,7 +11,7 @@ from heartwood.concurrency import run_together
 from heartwood.functions.clinical import bmi_feature, predicted_class, risk_label
 from heartwood.functions.columns import look_up, quoted
 from heartwood.functions.numeric import round_half_even
-from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FOREST, SCALER
+from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FOREST, SCALER, mark_model, require_complete_model
 from heartwood.models.forest import Forest, feature_array
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.scaling import Scaler
@@ -113,13 +113,16 @@ class PatientModel:
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Write all parts into a folder that then needs nothing outside itself, in place of earlier ones."""
+        mark_model(spark, model_dir, complete=False)
         run_together(
             spark,
             lambda: self.features.save(spark, model_dir),
             lambda: self.forest.save(spark, child(model_dir, FOREST)),
         )
+        mark_model(spark, model_dir, complete=True)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "PatientModel":
         """Read a saved model, naming the part that is missing if it is incomplete."""
+        require_complete_model(spark, model_dir)
         return cls(FeatureMaker.load(spark, model_dir), Forest.load(spark, child(model_dir, FOREST)))

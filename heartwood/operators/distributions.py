@@ -7,7 +7,7 @@ import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import look_up
@@ -35,10 +35,14 @@ class Extent(NamedTuple):
         return [step * ((highest - lowest) / bins) + lowest for step in range(bins)] + [highest]
 
 
+def _weighted_mean() -> Column:
+    return F.expr("sum(n * number) / sum(n)")
+
+
 def extents(values: DataFrame) -> dict[str, Extent]:
     """The extent of each feature that has values."""
     measured = values.where(F.isnotnull("number")).groupBy("feature").agg(
-        F.sum("n"), F.min("number"), F.max("number"), F.expr("sum(n * number) / sum(n)")
+        F.sum("n"), F.min("number"), F.max("number"), _weighted_mean()
     )
     return {feature: Extent(*figures) for feature, *figures in measured.collect()}
 
@@ -87,31 +91,33 @@ def density_curve(
     are first merged in narrow cells, which bounds that work however many distinct values there are.
     """
     bandwidths = scott_bandwidths(values, ranges)
-    grids = [
-        (feature, extent.n, extent.lowest, extent.highest - extent.lowest, bandwidths[feature])
-        for feature, extent in ranges.items()
-        if feature in bandwidths
-    ]
-    schema = "feature string, total bigint, lowest double, span double, h double"
-    grid = constant_table(values.sparkSession, grids, schema)
-    placed = values.where(F.isnotnull("number")).join(F.broadcast(grid), "feature")
+    constants = {
+        "total": {feature: ranges[feature].n for feature in bandwidths},
+        "lowest": {feature: ranges[feature].lowest for feature in bandwidths},
+        "span": {feature: ranges[feature].highest - ranges[feature].lowest for feature in bandwidths},
+        "h": bandwidths,
+    }
+    grid = {name: look_up(F.col("feature"), by_feature, "string", "double") for name, by_feature in constants.items()}
+    placed = values.where(F.isnotnull("number") & F.col("feature").isin(*bandwidths))
     if pooled:
-        cells = placed.groupBy(*grid.columns, F.expr(f"floor(try_divide(number - lowest, h) * {CELLS_PER_BANDWIDTH})"))
-        placed = cells.agg(F.expr("sum(n * number) / sum(n) AS number"), F.expr("sum(n) AS n"))
+        cell = F.floor(F.try_divide(F.col("number") - grid["lowest"], grid["h"]) * CELLS_PER_BANDWIDTH)
+        placed = placed.groupBy("feature", cell).agg(_weighted_mean().alias("number"), F.sum("n").alias("n"))
 
     last = points - 1
     first_in_reach = f"greatest(0, try_cast((number - {KERNEL_REACH} * h - lowest) / span * {last} AS int))"
     last_in_reach = f"least({last}, try_cast((number + {KERNEL_REACH} * h - lowest) / span * {last} + 1 AS int))"
     x = f"lowest + point_no * span / {last}"
     terms = (
-        placed.selectExpr("*", f"explode(sequence({first_in_reach}, {last_in_reach})) AS point_no")
+        placed.withColumns(grid)
+        .selectExpr("*", f"explode(sequence({first_in_reach}, {last_in_reach})) AS point_no")
         .selectExpr("*", f"try_divide({x} - number, h) AS z")
         .selectExpr("feature", "point_no", "try_divide(n * exp(-z * z / 2), total * h * sqrt(2 * pi())) AS density")
     )
-    frame = grid.selectExpr("*", f"explode(sequence(0, {last})) AS point_no")
-    return (
-        frame.selectExpr("feature", "point_no", f"{x} AS x", "0D AS density")
-        .unionByName(terms, allowMissingColumns=True)
-        .groupBy("feature", "point_no")
-        .agg(F.max("x").alias("x"), F.sum("density").alias("density"))
+    every_point = (
+        constant_table(values.sparkSession, zip(bandwidths), "feature string")
+        .withColumns(grid)
+        .selectExpr("*", f"explode(sequence(0, {last})) AS point_no")
+        .selectExpr("feature", "point_no", f"{x} AS x", "0D AS density")
     )
+    summed = every_point.unionByName(terms, allowMissingColumns=True).groupBy("feature", "point_no")
+    return summed.agg(F.max("x").alias("x"), F.sum("density").alias("density"))

@@ -3,15 +3,20 @@
 A window over a group sends the whole group through one task. Here a bounded sample of sort keys, the fences, cuts each
 large group into consecutive slices. Windows run inside the slices, and what the other slices contribute is added from
 a small table with one row per slice. Small groups get no fences and take a plain window.
+
+The order must be unique within a group, so count ties first. The rows are read more than once; materialize them if
+they are costly.
 """
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import literal_array
+from heartwood.operators.tables import with_computed
 from heartwood.session import shuffle_partitions
 
 # One row in this many becomes a fence, and a group is cut only if it draws several of them.
@@ -21,113 +26,122 @@ MIN_FENCES = 8
 FENCES_PER_PARTITION = 32
 MAX_FENCES = 65_535
 
-_SLICE = "_slice"
-
-
-def _slicing(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> tuple[Column, Column] | None:
-    """Whether a row's group is cut, and the number of the row's slice in that case; None if all groups are small.
-
-    Groups are told apart by a hash. Two that share it also share their fences, which does no harm.
-    """
-    group_hash = F.xxhash64(F.lit(0), *group)
-    parts = (F.col(part) if isinstance(part, str) else part for part in order)
-    key = F.struct(group_hash.alias("g"), *(part.alias(f"k{number}") for number, part in enumerate(parts)))
-
-    keys = rows.select(key.alias("key"), F.xxhash64(key).alias("draw"))
-    sample = keys.where(F.col("draw") % ROWS_PER_FENCE == 0).orderBy("draw")
-    large_groups = sorted(
-        sample.limit(min(MAX_FENCES, FENCES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-        .groupBy("key.g")
-        .agg(F.count("*").alias("n"), F.to_json(F.sort_array(F.collect_list("key"))).alias("fences"))
-        .where(F.col("n") >= MIN_FENCES)
-        .collect()
-    )
-    if not large_groups:
-        return None
-
-    sampled = [fence for each in large_groups for fence in json.loads(each.fences)]
-    fences = literal_array(sampled, keys.schema["key"].dataType.simpleString())
-    strides = literal_array((2**power for power in reversed(range(len(sampled).bit_length()))), "int")
-    fences_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(fences, passed + stride - 1) <= key, passed + stride).otherwise(passed),
-    )
-    return group_hash.isin(*(each.g for each in large_groups)), fences_passed
+Order = Sequence[Column | str]
+
+
+@dataclass(frozen=True)
+class _Slices:
+    """Rows with their ``_slice`` number, and the condition that a row's group has more than one slice."""
+
+    rows: DataFrame
+    group: Sequence[str]
+    is_cut: Column
+
+    @classmethod
+    def cut(cls, rows: DataFrame, group: Sequence[str], order: Order) -> "_Slices | None":
+        """Sample the fences and place each row among them; None if no group is large.
+
+        Groups are told apart by a hash. Two that share it also share their fences, which does no harm.
+        """
+        group_hash = F.xxhash64(F.lit(0), *group)
+        parts = (F.col(part) if isinstance(part, str) else part for part in order)
+        key = F.struct(group_hash.alias("g"), *(part.alias(f"k{number}") for number, part in enumerate(parts)))
+        keyed, draw = rows.withColumn("_key", key), F.xxhash64("_key")
+        large_groups = sorted(
+            keyed.where(draw % ROWS_PER_FENCE == 0)
+            .select("_key")
+            .orderBy(draw)
+            .limit(min(MAX_FENCES, FENCES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+            .groupBy("_key.g")
+            .agg(F.count("*").alias("n"), F.to_json(F.sort_array(F.collect_list("_key"))).alias("fences"))
+            .where(F.col("n") >= MIN_FENCES)
+            .collect()
+        )
+        if not large_groups:
+            return None
+        fences = [fence for each in large_groups for fence in json.loads(each.fences)]
+        return cls(_bisect(keyed, fences), group, group_hash.isin(*(each.g for each in large_groups)))
+
+    def summarise(self, *aggregates: Column) -> DataFrame:
+        """One row of aggregates for each slice of the groups that are cut."""
+        return self.rows.where(self.is_cut).groupBy(*self.group, "_slice").agg(*aggregates)
+
+    def attach(self, rows: DataFrame, summaries: DataFrame, values: dict[str, Column]) -> DataFrame:
+        """The rows with the given values of their slice's summary, which are null in groups that aren't cut."""
+        key = F.struct(*self.group, "_slice")
+        others = summaries.withColumns(values).select(key.alias("_slice_key"), *values)
+        joined = rows.withColumn("_slice_key", key).join(F.broadcast(others), "_slice_key", "left")
+        return joined.drop("_slice", "_slice_key")
+
+
+def _bisect(keyed: DataFrame, fences: list) -> DataFrame:
+    """Replace ``_key`` by ``_slice``, the number of sorted fences that it reaches, found one binary digit at a time."""
+    key_type, so_far = keyed.schema["_key"].dataType.simpleString(), F.col("_slice")
+    rows = keyed.withColumn("_slice", F.lit(0))
+    for digit in reversed(range(len(fences).bit_length())):
+        deciding = literal_array(fences[2**digit - 1 :: 2 ** (digit + 1)], key_type)
+        rows = rows.withColumn("_slice", 2 * so_far + F.when(F.get(deciding, so_far) <= F.col("_key"), 1).otherwise(0))
+    # Each step names the one before twice, so the optimizer must not write the chain out as one expression.
+    return with_computed(rows.drop("_key"), {"_slice": so_far})
+
+
+def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str, start: int = 0) -> DataFrame:
+    """Number the rows of each group consecutively from ``start``, in ascending order."""
+
+    def place_within(*partition: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("bigint") + (start - 1)
+
+    slices = _Slices.cut(rows, group, order)
+    if slices is None:
+        return rows.withColumn(name, place_within(*group))
+    in_earlier_slices = F.sum("_size").over(_rows_before(Window.partitionBy(*group).orderBy("_slice")))
+    numbered = slices.rows.withColumn(name, place_within(*group, "_slice"))
+    joined = slices.attach(numbered, slices.summarise(F.count("*").alias("_size")), {"_before": in_earlier_slices})
+    return joined.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop("_before")
 
 
 def running_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    counts: Sequence[str],
-    with_next: bool = False,
-    at_most: int | None = None,
+    rows: DataFrame, group: Sequence[str], order: Order, counts: Sequence[str], at_most: int | None = None
 ) -> DataFrame:
     """Add, for each non-null count column ``c``, its totals within the group in ascending order.
 
-    ``c_through`` is the sum up to and including the row, and ``c_total`` the sum over the group. With ``with_next``,
-    ``c_next`` is the value in the following row, and null in the last. The order must be unique within a group; count
-    ties first. The rows are read more than once, so materialize them if they are costly, and pass ``at_most`` if
-    their number is known: few rows need no fences.
+    ``c_through`` is the sum up to and including the row, ``c_total`` the sum over the group, and ``c_next`` the value
+    in the following row, or null. Spark computes only those that are used. Pass ``at_most`` if the number of rows is
+    known, since few rows need no sample.
     """
     known_small = at_most is not None and at_most < ROWS_PER_FENCE * MIN_FENCES
-    slicing = None if known_small else _slicing(rows, group, order)
-    if slicing is None:
-        return _window_totals(rows, group, order, counts, with_next)
-
-    is_cut, slice_no = slicing
-    sliced, slice_key = rows.withColumn(_SLICE, F.when(is_cut, slice_no)), F.struct(*group, _SLICE)
-    others = _other_slices(sliced.where(is_cut), group, order, counts, with_next)
-    others = others.select(slice_key.alias("_slice_key"), "_others")
-    local = _window_totals(sliced, [*group, _SLICE], order, counts, with_next).withColumn("_slice_key", slice_key)
-    corrected = {}
+    slices = None if known_small else _Slices.cut(rows, group, order)
+    if slices is None:
+        return _window_totals(rows, group, order, counts)
+
+    across = Window.partitionBy(*group).orderBy("_slice")
+    aggregates, elsewhere, corrected = [], {}, {}
     for name in counts:
+        aggregates += [F.sum(name).alias(name), F.min_by(name, F.struct(*order)).alias(f"_{name}_first")]
+        elsewhere[f"_{name}_through"] = F.sum(name).over(_rows_before(across))
+        elsewhere[f"_{name}_total"] = F.sum(name).over(_all_rows(across)) - F.col(name)
+        elsewhere[f"_{name}_next"] = F.lead(f"_{name}_first").over(across)
         for total in (f"{name}_through", f"{name}_total"):
-            corrected[total] = F.col(total) + F.coalesce(f"_others.{total}", F.lit(0))
-        if with_next:
-            corrected[f"{name}_next"] = F.coalesce(f"{name}_next", f"_others.{name}_next")
-    joined = local.join(F.broadcast(others), "_slice_key", "left")
-    return joined.withColumns(corrected).drop(_SLICE, "_slice_key", "_others")
+            corrected[total] = F.col(total) + F.coalesce(f"_{total}", F.lit(0))
+        corrected[f"{name}_next"] = F.coalesce(f"{name}_next", f"_{name}_next")
+    within = _window_totals(slices.rows, [*group, "_slice"], order, counts)
+    joined = slices.attach(within, slices.summarise(*aggregates), elsewhere)
+    return joined.withColumns(corrected).drop(*elsewhere)
 
 
-def _window_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], counts: Sequence[str], with_next: bool
-) -> DataFrame:
-    window = Window.partitionBy(*group).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _window_totals(rows: DataFrame, partition: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+    window = Window.partitionBy(*partition).orderBy(*order)
     totals = {}
     for name in counts:
-        totals[f"{name}_through"] = F.sum(name).over(so_far)
-        totals[f"{name}_total"] = F.sum(name).over(whole)
-        if with_next:
-            totals[f"{name}_next"] = F.lead(name).over(window)
+        totals[f"{name}_through"] = F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        totals[f"{name}_total"] = F.sum(name).over(_all_rows(window))
+        totals[f"{name}_next"] = F.lead(name).over(window)
     return rows.withColumns(totals)
 
 
-def _other_slices(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], counts: Sequence[str], with_next: bool
-) -> DataFrame:
-    """One row per slice, holding in ``_others`` what the rest of its group adds to each of its totals."""
-    window = Window.partitionBy(*group).orderBy(_SLICE)
-    before = window.rowsBetween(Window.unboundedPreceding, -1)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_slice, additions = [], []
-    for name in counts:
-        per_slice.append(F.sum(name).alias(name))
-        additions.append(F.sum(name).over(before).alias(f"{name}_through"))
-        additions.append((F.sum(name).over(whole) - F.col(name)).alias(f"{name}_total"))
-        if with_next:
-            per_slice.append(F.min_by(name, F.struct(*order)).alias(f"{name}_first"))
-            additions.append(F.lead(f"{name}_first").over(window).alias(f"{name}_next"))
-    slices = sliced.groupBy(*group, _SLICE).agg(*per_slice)
-    return slices.withColumn("_others", F.struct(*additions))
-
-
-def with_rank(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, start: int = 0
-) -> DataFrame:
-    """Number the rows of each group consecutively from ``start``, in an ascending order that has no ties."""
-    ranked = running_totals(rows.withColumn("_one", F.lit(1)), group, order, ["_one"])
-    return ranked.withColumn(name, F.col("_one_through") + (start - 1)).drop("_one", "_one_through", "_one_total")
+def _rows_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _all_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,21 +1,18 @@
 """Counts that describe a table: its shape, gaps, classes, levels and distinct values."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from heartwood.functions.columns import column, quoted
-from heartwood.functions.numeric import finite, is_finite, sum_or_zero
-from heartwood.operators.tables import require_columns
+from heartwood.functions.columns import array_of, column, literal_array, quoted
+from heartwood.functions.numeric import finite, is_finite
+from heartwood.operators.tables import floating_columns, require_columns
 from heartwood.sources.tables import constant_table
 
 
-def _is_floating(rows: DataFrame, name: str) -> bool:
-    return isinstance(rows.schema[name].dataType, (DoubleType, FloatType))
-
-
 def table_shape(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` and ``n_columns`` of the table, or of each of its parts."""
     return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns) - len(by)).alias("n_columns"))
@@ -26,7 +23,7 @@ def gap_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     require_columns(rows, columns)
 
     def non_finite(name: str) -> Column:
-        return F.count_if(~is_finite(column(name))) if _is_floating(rows, name) else F.lit(0).cast("bigint")
+        return F.count_if(~is_finite(column(name))) if name in floating_columns(rows) else F.lit(0).cast("bigint")
 
     tallies = [
         F.struct(F.lit(name).alias("name"), F.count(quoted(name)).alias("filled"), non_finite(name).alias("non_finite"))
@@ -61,17 +58,19 @@ def level_counts(rows: DataFrame, columns: Sequence[str], levels: Sequence[str])
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For columns of any type, the exact ``n_values``, ``n_distinct`` and the ``top_count`` of the commonest value."""
-
-    def as_text(name: str) -> Column:
-        # Adding zero turns -0.0 into 0.0, so that equal numbers have equal texts.
-        value = finite(column(name)) + 0.0 if _is_floating(rows, name) else column(name)
-        return value.cast("string").alias(name)
-
-    cells = require_columns(rows, columns).select(*map(as_text, columns)).unpivot([], None, "column_name", "value")
-    counts = cells.where(F.isnotnull("value")).groupBy("column_name", "value").count()
-    names = constant_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
-    return counts.unionByName(names, allowMissingColumns=True).groupBy("column_name").agg(
-        sum_or_zero("count").alias("n_values"),
-        F.count("count").alias("n_distinct"),
-        F.coalesce(F.max("count"), F.lit(0)).alias("top_count"),
+    require_columns(rows, columns)
+    by_type: dict[str, list[str]] = {}
+    for name in columns:
+        by_type.setdefault(rows.schema[name].dataType.simpleString(), []).append(name)
+
+    def counts(data_type: str, names: list[str]) -> DataFrame:
+        value = finite(F.col("col")) if names[0] in floating_columns(rows) else F.col("col")
+        cells = rows.select(F.posexplode(array_of(names, data_type))).where(value.isNotNull())
+        name = literal_array(names, "string")[F.col("pos")].alias("column_name")
+        return cells.groupBy("pos", "col").count().select(name, "count")
+
+    every_column = constant_table(rows.sparkSession, [(name, 0) for name in columns], "column_name string, n bigint")
+    all_counts = reduce(DataFrame.union, starmap(counts, by_type.items()), every_column)
+    return all_counts.groupBy("column_name").agg(
+        F.sum("n").alias("n_values"), F.count_if(F.col("n") > 0).alias("n_distinct"), F.max("n").alias("top_count")
     )

@@ -56,7 +56,7 @@ def roc_curve(counts: DataFrame, by: Sequence[str] = (), drop_intermediate: bool
     Point 0 is the origin. ``drop_intermediate`` leaves out the points that are reached and left by equal steps.
     """
     falling = [F.negative("score")]
-    points = running_totals(counts.where(F.isnotnull("score")), by, falling, ["positives", "negatives"], with_next=True)
+    points = running_totals(counts.where(F.isnotnull("score")), by, falling, ["positives", "negatives"])
     points = points.where("positives_total > 0 AND negatives_total > 0").selectExpr(
         *by,
         "score",

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from heartwood.errors import MissingColumnsError
 from heartwood.functions.columns import quoted
@@ -32,6 +32,11 @@ def numeric_columns(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:
     return [f.name for f in rows.schema if isinstance(f.dataType, NumericType) and f.name not in without]
 
 
+def floating_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that can hold NaN and infinities."""
+    return [f.name for f in rows.schema if isinstance(f.dataType, (DoubleType, FloatType))]
+
+
 def text_columns(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:
     """The names of the string columns, in table order."""
     return [f.name for f in rows.schema if isinstance(f.dataType, StringType) and f.name not in without]

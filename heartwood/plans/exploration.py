@@ -10,7 +10,7 @@ from heartwood.concurrency import run_together
 from heartwood.errors import MissingArtifactError
 from heartwood.functions.columns import look_up
 from heartwood.functions.numeric import finite
-from heartwood.models.folder import ENCODINGS, MODEL
+from heartwood.models.folder import ENCODINGS
 from heartwood.operators.correlation import correlations
 from heartwood.operators.distributions import Extent, density_curve, extents, histogram
 from heartwood.operators.encoding import LabelEncoder
@@ -91,7 +91,7 @@ def write_charts(processed: DataFrame, encodings_dir: str, out: OutputFolder) ->
 def explore_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the numbers behind all exploration charts of the cleaned patients."""
     out = OutputFolder.of(spark, out_dir, "explore_cohort")
-    patients, encodings_dir = read_patients(spark, data_dir), out.subfolder(MODEL).path(ENCODINGS)
+    patients, encodings_dir = read_patients(spark, data_dir), out.path(ENCODINGS)
     fitted = PatientCleaner.fit(patients)
     cleaner = PatientCleaner(fitted.imputer, fitted.encoder.save(encodings_dir))
     return write_charts(cleaner.transform(patients), encodings_dir, out)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heartwood.concurrency import run_together
 from heartwood.functions.numeric import all_finite
-from heartwood.models.folder import FOREST, MODEL, SCALER
+from heartwood.models.folder import FOREST, SCALER
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.joins import pair_labels
 from heartwood.operators.scaling import Scaler
@@ -51,7 +51,7 @@ def rescale_feature_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     out = OutputFolder.of(spark, out_dir, "rescale_feature_rows")
     features = read_features(spark, data_dir)
     scaler = Scaler.fit(features.where(F.col(SOURCE_SET) == TRAIN), SCALED_FEATURES)
-    scaler.save(spark, out.subfolder(MODEL).path(SCALER))
+    scaler.save(spark, out.path(SCALER))
     return align_columns(out.write("rescaled", scaler.transform(features)), [ROW_ID, SOURCE_SET, *SCALED_FEATURES])
 
 
@@ -89,7 +89,7 @@ def train_forest(
     out.report(training_rows=counts.pop(TRAIN, 0), test_rows=counts.pop(TEST, 0), set_aside=counts)
 
     forest = Recipe(trees=trees, depth=depth, seed=seed).fit_forest(rows.where(F.col("use") == TRAIN))
-    forest.save(spark, out.subfolder(MODEL).path(FOREST))
+    forest.save(spark, out.path(FOREST))
     return predict(forest, rows.where(F.col("use") == TEST))
 
 

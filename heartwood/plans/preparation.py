@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartwood.concurrency import run_together
-from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FILLS, MODEL, SCALER
+from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FILLS, MODEL, SCALER, mark_model
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.frequencies import value_counts
 from heartwood.operators.imputation import Imputer, fill_values
@@ -35,6 +35,7 @@ def read_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_processed(patients: DataFrame, out: OutputFolder) -> DataFrame:
     """Write the cleaned table and the fills and encodings that made it, and return that table."""
     cleaner, model = PatientCleaner.fit(patients), out.subfolder(MODEL)
+    mark_model(out.spark, model.folder, complete=False)
     cleaner.imputer.save(out.spark, model.path(FILLS))
     processed, _ = run_together(
         out.spark,
@@ -48,6 +49,7 @@ def write_split(processed: DataFrame, split: StratifiedSplit, out: OutputFolder)
     """Write the features and labels of both sides, the scaler and the feature order, and return all rows."""
     scaled, scaler = scale_by_training_rows(processed, split)
     model = out.subfolder(MODEL)
+    mark_model(out.spark, model.folder, complete=False)
     scaler.save(out.spark, model.path(SCALER))
     write_json(out.spark, model.path(FEATURE_ORDER), MODEL_FEATURES)
     run_together(
@@ -110,8 +112,8 @@ def label_vocabularies(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fit and save the code of every value of the nine categories, with gaps counted as the commonest value."""
     counts = materialize(value_counts(read_patients(spark, data_dir), texts=CATEGORIES))
     filled = Imputer.from_counts(counts, [], CATEGORIES).fill_text_counts(counts)
-    model = OutputFolder.of(spark, out_dir, "label_vocabularies").subfolder(MODEL)
-    return LabelEncoder.from_counts(filled, CATEGORIES).save(model.path(ENCODINGS)).vocabulary
+    out = OutputFolder.of(spark, out_dir, "label_vocabularies")
+    return LabelEncoder.from_counts(filled, CATEGORIES).save(out.path(ENCODINGS)).vocabulary
 
 
 def preprocess_without_leakage(
@@ -121,7 +123,7 @@ def preprocess_without_leakage(
     patients = labelled(read_patients(spark, data_dir))
     split = plan_split(patients, test_size, seed).transform(patients)
     imputer = Imputer.fit(split.where(F.col(SPLIT) == TRAIN), MEASUREMENTS, CATEGORIES)
-    imputer.save(spark, OutputFolder.of(spark, out_dir, "preprocess_without_leakage").subfolder(MODEL).path(FILLS))
+    imputer.save(spark, OutputFolder.of(spark, out_dir, "preprocess_without_leakage").path(FILLS))
     return align_columns(imputer.transform(split), [ROW_ID, SPLIT, *RAW_FEATURES, LABEL])
 
 

@@ -33,7 +33,7 @@ def _faulty_fields(requests: CheckedRequests) -> DataFrame:
 def canonical_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the fields of each request into numbers and proper words, with null for what can't be read."""
     requests = align_columns(read_requests(spark, data_dir), [REQUEST_ID, *RAW_FEATURES], "The request table")
-    return requests.withColumns(canonical_fields()).distinct()
+    return requests.distinct().withColumns(canonical_fields())
 
 
 def request_faults(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -62,7 +62,10 @@ def evaluate_saved_forest(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def saved_model_accuracy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Give the test accuracy of the exported forest, or of the one in ``model_dir``, beside the majority baseline."""
+    """Give a saved forest's accuracy on the test set, beside that of always guessing the larger class.
+
+    This is the exported forest, or else the one in ``model_dir``, such as the output folder of ``train_forest``.
+    """
     forest = Forest.load(spark, child(model_dir, FOREST)) if model_dir else _forest(spark, data_dir)
     scored = forest.with_probability(_test_rows(spark, data_dir), "score")
     return metrics.accuracy(scored.withColumn("predicted", predicted_class(F.col("score")))).drop("skipped")

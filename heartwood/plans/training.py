@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heartwood.concurrency import run_together
 from heartwood.errors import MissingArtifactError, UntrainableError
 from heartwood.functions.clinical import predicted_class
-from heartwood.models.folder import FOREST, MODEL
+from heartwood.models.folder import FOREST, MODEL, mark_model
 from heartwood.models.forest import DEFAULT_DEPTH, Forest, ForestLearner
 from heartwood.models.patient_model import FeatureMaker, PatientModel
 from heartwood.operators.splitting import SPLIT, TEST, TRAIN
@@ -111,6 +111,7 @@ class TrainingRun:
     def _train(self) -> None:
         self._forest = self.recipe.fit_forest(self._side(TRAIN))
         self._forest.save(self.out.spark, self._forest_dir)
+        mark_model(self.out.spark, self.out.path(MODEL), complete=True)
 
     def _evaluate(self) -> None:
         spark, reports = self.out.spark, self.out.subfolder(EVALUATION)

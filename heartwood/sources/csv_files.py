@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import StructType
 
 from heartwood.errors import InvalidRecordsError
 from heartwood.functions.columns import array_of, column
@@ -12,7 +12,7 @@ from heartwood.functions.csv_fields import field_kind, narrowest_type, parse_as,
 from heartwood.functions.numeric import is_finite
 from heartwood.operators.joins import lookup_join
 from heartwood.operators.ordered import with_rank
-from heartwood.operators.tables import align_columns, text_columns
+from heartwood.operators.tables import align_columns, floating_columns, text_columns
 from heartwood.sources.storage import materialize, replaceable, require_path
 
 # Spark would escape quotes with a backslash and trim what it writes.
@@ -23,8 +23,7 @@ RECORDS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of an earlier one. Nulls, NaN and infinities become empty fields."""
-    floating = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    blanked = rows.withColumns({name: F.when(is_finite(column(name)), column(name)) for name in floating})
+    blanked = rows.withColumns({name: F.when(is_finite(column(name)), column(name)) for name in floating_columns(rows)})
     writer = blanked.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(replaceable(rows.sparkSession, path), mode="overwrite")
 

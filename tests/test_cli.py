@@ -19,7 +19,7 @@ def test_options_reach_the_job(spark, tiny_dir, tmp_path, capsys):
 
 def test_a_problem_with_the_input_is_one_line(spark, tiny_dir, tmp_path, capsys):
     assert main(["score_requests", tiny_dir, "--model-dir", str(tmp_path)]) == 1
-    assert capsys.readouterr().err.startswith("heartwood: Cannot find the saved encodings")
+    assert capsys.readouterr().err.startswith("heartwood: Cannot find the saved model")
 
 
 def test_a_generated_cohort_becomes_the_input_of_other_jobs(spark, tiny_dir, tmp_path):

@@ -1,9 +1,11 @@
 """Every job whose result SQL can state is compared with DuckDB, on ordinary, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from heartwood.catalog import JOBS
-from tests.helpers import assert_same_table, run_sql, stated_sql
+from tests.helpers import assert_same_table, physical_plan, run_sql, stated_sql
 
 SQL = stated_sql()
 
@@ -29,7 +31,9 @@ SIZE_DEPENDENT = [
 @pytest.mark.parametrize("job", SQL)
 def test_job_equals_its_sql(spark, request, job, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_table(JOBS[job](spark, data_dir), run_sql(SQL[job], data_dir))
+    result = JOBS[job](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_table(result, run_sql(SQL[job], data_dir))
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)

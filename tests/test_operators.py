@@ -74,8 +74,8 @@ class TestRunningTotals:
         words = [None, *dict.fromkeys("".join(dice.choices('aB é🌿"\\\n', k=4)) for _ in range(900))]
         entries = [(dice.choice([None, 1, 1, 2, 100 + n]), word, dice.randrange(5)) for n, word in enumerate(words)]
         rows = constant_table(spark, entries, "group bigint, word string, n bigint")
-        sliced = ordered.running_totals(rows, ["group"], ["word"], ["n"], with_next=True)
-        plain = ordered.running_totals(rows, ["group"], ["word"], ["n"], with_next=True, at_most=0)
+        sliced = ordered.running_totals(rows, ["group"], ["word"], ["n"])
+        plain = ordered.running_totals(rows, ["group"], ["word"], ["n"], at_most=0)
         assert "_slice" in physical_plan(sliced)
         assert "_slice" not in physical_plan(plain)
         assert_same_table(sliced, plain)

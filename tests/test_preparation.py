@@ -49,7 +49,7 @@ def test_fills_without_leakage_come_from_the_same_training_rows(spark, split, aw
     training = expected[expected.split == "train"]
     fills = {**training[list(MEASUREMENTS)].median(), **training[list(CATEGORIES)].mode().iloc[0].dropna()}
     pd.testing.assert_frame_equal(found, expected.fillna(fills)[found.columns], check_dtype=False)
-    assert (tmp_path / "model" / "fills.json").exists()
+    assert (tmp_path / "fills.json").exists()
 
 
 def test_features_and_labels_pair_up_to_the_processed_table(spark, awkward_dir, tmp_path):

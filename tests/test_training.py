@@ -10,7 +10,7 @@ from heartwood.errors import MissingArtifactError, UntrainableError
 from heartwood.functions.formula import linear_score
 from heartwood.models.forest import Forest
 from heartwood.models.patient_model import PatientModel
-from heartwood.plans import feature_rows, scoring, training
+from heartwood.plans import feature_rows, saved_forest, scoring, training
 from heartwood.plans.forms_sql import EXPAND_FORMS
 from heartwood.plans.preparation import read_patients
 from heartwood.plans.preparation_sql import LABEL_VOCABULARIES
@@ -87,9 +87,12 @@ class TestTrainAndEvaluate:
         requests = CheckedRequests(read_table(spark, tiny_dir, "scoring_requests")).valid().distinct()
         assert tuples(resumed.with_probability(requests, "p")) == tuples(direct.with_probability(requests, "p"))
 
-        monkeypatch.setattr(training, "write_processed", lose_power)
+        # Another recipe starts afresh, and until it is done its encodings can't be used with the earlier forest.
+        monkeypatch.setattr(training, "plan_split", lose_power)
         with pytest.raises(InterruptedError):
             training.TrainingRun(tiny_dir, out, training.Recipe(seed=1)).run()
+        with pytest.raises(MissingArtifactError, match="incomplete"):
+            PatientModel.load(spark, out.path("model"))
 
     def test_a_table_without_labels_is_refused(self, spark, empty_dir):
         with pytest.raises(UntrainableError):
@@ -172,7 +175,9 @@ class TestTrainForest:
         agreed = labels.query("heart_disease in (0, 1)").drop_duplicates().drop_duplicates("row_id", keep=False)
         usable = features[np.isfinite(features[list(MODEL_FEATURES)]).all(axis=1)].merge(agreed.astype("int64"))
         test_rows = spark.createDataFrame(usable[usable.source_set == "test"])
-        assert_same_table(scored, training.predict(Forest.load(spark, str(tmp_path / "model" / "forest")), test_rows))
+        assert_same_table(scored, training.predict(Forest.load(spark, str(tmp_path / "forest")), test_rows))
+        accuracy = saved_forest.saved_model_accuracy(spark, awkward_dir, str(tmp_path)).first()
+        assert (accuracy.n, accuracy.correct) == (scored.count(), scored.where("actual = prediction").count())
         summary = summary_of(tmp_path)
         assert summary["training_rows"] == (usable.source_set == "train").sum()
         accounted = summary["training_rows"] + summary["test_rows"] + sum(summary["set_aside"].values())
