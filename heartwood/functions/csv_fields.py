@@ -25,6 +25,7 @@ _FIELD_CONTENT = f'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 _INTEGER_BIT, _NUMBER_BIT, _BOOLEAN_BIT, _TEXT_BIT = 1, 2, 4, 8
 
 _PARSERS = {"bigint": parse_integer, "double": parse_number, "boolean": parse_boolean}
+COLUMN_TYPES = (*_PARSERS, "string")
 
 
 def split_fields(line: Column) -> Column:
@@ -83,5 +84,5 @@ def narrowest_type(kinds: Column) -> Column:
 
 
 def parse_as(field: Column, column_type: str) -> Column:
-    """The field as a value of one of the types that ``narrowest_type`` names."""
+    """The field as a value of one of the ``COLUMN_TYPES``, or null if it is none."""
     return field if column_type == "string" else _PARSERS[column_type](field)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from heartwood.errors import UntrainableError
 from heartwood.functions.columns import array_of, column
 from heartwood.functions.numeric import all_finite
-from heartwood.operators.tables import require_columns
+from heartwood.operators.tables import require_columns, with_computed
 from heartwood.sources.storage import child, materialize, read_json, require_path, write_json
 from heartwood.sources.tables import constant_table
 
@@ -104,7 +104,7 @@ class Forest:
     def with_probabilities(self, rows: DataFrame, name: str, inputs: Column) -> DataFrame:
         """Add an array with each class's mean probability over the trees. It needs no shuffle and works on streams."""
         scored = self.model.transform(rows.withColumn(_INPUTS, array_to_vector(inputs)))
-        return scored.withColumn(name, vector_to_array(F.col(_SHARES))).drop(_INPUTS, _SHARES)
+        return with_computed(scored, {name: vector_to_array(F.col(_SHARES))}).drop(_INPUTS, _SHARES)
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows whose features are all finite, with the probability of class 1."""

@@ -14,7 +14,7 @@ from heartwood.operators.tables import align_columns, require_columns
 from heartwood.plans.training import Recipe, predict
 from heartwood.screening.columns import CATEGORIES, CATEGORY_WORDS, LABEL, MODEL_FEATURES, ROW_ID, SCALED_FEATURES
 from heartwood.sources.storage import materialize
-from heartwood.sources.tables import OutputFolder, read_table
+from heartwood.sources.tables import OutputFolder, read_table, spread
 
 SOURCE_SET = "source_set"
 
@@ -90,7 +90,7 @@ def train_forest(
 
     forest = Recipe(trees=trees, depth=depth, seed=seed).fit_forest(rows.where(F.col("use") == TRAIN))
     forest.save(spark, out.path(FOREST))
-    return predict(forest, rows.where(F.col("use") == TEST))
+    return predict(forest, spread(rows.where(F.col("use") == TEST)))
 
 
 JOBS = (decode_feature_rows, rescale_feature_rows, pair_features_and_labels, train_forest)

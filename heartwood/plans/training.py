@@ -19,7 +19,7 @@ from heartwood.plans.reports import write_binary_evaluation, write_feature_ranki
 from heartwood.screening.columns import LABEL, MODEL_FEATURES, ROW_ID
 from heartwood.screening.patients import complete, fit_cleaner_and_split, plan_split, scale_by_training_rows
 from heartwood.sources.storage import fingerprint, read_json, write_json
-from heartwood.sources.tables import OutputFolder, table_path
+from heartwood.sources.tables import OutputFolder, spread, table_path
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ class TrainingRun:
 
     def _side(self, side: str) -> DataFrame:
         features, labels = (self.out.read(name).where(F.col(SPLIT) == side).drop(SPLIT) for name in (FEATURES, LABELS))
-        return features.join(labels, ROW_ID)
+        return spread(features).join(labels, ROW_ID)
 
     def _clean(self) -> None:
         write_processed(read_patients(self.out.spark, self.data_dir), self.out)

@@ -17,6 +17,7 @@ CHECKPOINT = "checkpoint"
 
 # A backlog is worked off in micro-batches of this much input for each shuffle partition.
 BATCH_BYTES_PER_PARTITION = 128 * 1024**2
+MIN_ROWS_PER_TASK = 10_000
 
 # Records count however late they come, so no watermark can retire state. It is kept on disk and not on the heap.
 STATE_SETTINGS = {
@@ -70,12 +71,15 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def reads_batch_repeatedly(write: BatchWriter) -> BatchWriter:
-    """Cache the micro-batch for a writer with several outputs. Each would otherwise update the state again."""
+    """Cache the micro-batch for a writer with several outputs, each of which would otherwise update the state again.
+
+    A small batch is handed on in few partitions, so that it doesn't become one tiny file per state partition.
+    """
 
     def write_cached(batch: DataFrame, batch_no: int) -> None:
         try:
-            batch.persist().count()
-            write(batch, batch_no)
+            n_rows = batch.persist().count()
+            write(batch.coalesce(1 + n_rows // MIN_ROWS_PER_TASK), batch_no)
         finally:
             batch.unpersist()
 

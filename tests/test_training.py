@@ -127,7 +127,9 @@ class TestScoring:
     def test_scores_follow_the_formula_and_need_no_shuffle(self, spark, small_dir, model):
         requests = CheckedRequests(read_table(spark, small_dir, "scoring_requests")).valid()
         scores = model.score_requests(requests)
-        assert "Exchange" not in physical_plan(scores)
+        plan = physical_plan(scores.where("prediction = 1"))
+        assert "Exchange" not in plan
+        assert plan.count("UDF(") == 3, "into a vector, through the forest and out again, once each"
         compared = scores.join(requests.select("request_id", linear_score().alias("score")), "request_id")
         assert compared.corr("probability_heart_disease", "score") >= 0.8
 
