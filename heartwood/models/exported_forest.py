@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from heartwood.errors import MissingArtifactError
 from heartwood.functions.numeric import all_finite, ratio_or_zero
-from heartwood.operators.tables import require_columns
-from heartwood.sources.storage import materialize
-from heartwood.sources.tables import constant_table
+from heartwood.operators.tables import constant_table, require_columns
+from heartwood.storage import materialize
 
 # The most nodes in one broadcast, about 40 MB. A larger forest is applied in several passes.
 NODES_PER_BROADCAST = 1_000_000

@@ -7,7 +7,7 @@ wrong scores without any error.
 from pyspark.sql import SparkSession
 
 from heartwood.errors import MissingArtifactError
-from heartwood.sources.storage import child, read_json, write_json
+from heartwood.storage import child, read_json, write_json
 
 # Where a job that trains puts the model, inside its output folder.
 MODEL = "model"

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from heartwood.errors import UntrainableError
 from heartwood.functions.columns import array_of, column
 from heartwood.functions.numeric import all_finite
-from heartwood.operators.tables import require_columns, with_computed
-from heartwood.sources.storage import child, materialize, read_json, require_path, write_json
-from heartwood.sources.tables import constant_table
+from heartwood.operators.tables import constant_table, require_columns, with_computed
+from heartwood.storage import child, materialize, read_json, require_path, write_json
 
 DEFAULT_DEPTH = 8
 # A leaf holds at least one in this many training rows.

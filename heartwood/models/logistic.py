@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import all_of
-from heartwood.sources.storage import materialize
+from heartwood.storage import materialize
 
 MAX_ITERATIONS = 100
 STEP_TOLERANCE = 1e-7

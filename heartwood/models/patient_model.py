@@ -21,7 +21,7 @@ from heartwood.screening.columns import CATEGORY_WORDS, MODEL_FEATURES, RAW_FEAT
 from heartwood.screening.forms import FORM_ID, REPORT_COLUMNS, form_features, with_risk_report
 from heartwood.screening.patients import with_bmi
 from heartwood.screening.requests import REQUEST_ID
-from heartwood.sources.storage import child, read_json, write_json
+from heartwood.storage import child, read_json, write_json
 
 PROBABILITY_DECIMALS = 4
 

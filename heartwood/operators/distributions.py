@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heartwood.functions.columns import look_up
 from heartwood.functions.numeric import edges_passed
-from heartwood.sources.tables import constant_table
+from heartwood.operators.tables import constant_table
 
 # Beyond this many bandwidths the Gaussian kernel is zero in doubles, so leaving those terms out changes nothing.
 KERNEL_REACH = 39.0

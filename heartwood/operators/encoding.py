@@ -15,9 +15,8 @@ from heartwood.functions.columns import column, look_up
 from heartwood.operators.frequencies import value_counts
 from heartwood.operators.joins import lookup_join
 from heartwood.operators.ordered import with_rank
-from heartwood.operators.tables import align_columns, require_columns
-from heartwood.sources.storage import child, materialize, read_json, require_path, write_json
-from heartwood.sources.tables import constant_table, write_table
+from heartwood.operators.tables import align_columns, constant_table, require_columns
+from heartwood.storage import child, materialize, read_json, require_path, write_json, write_table
 
 # A gap that is still there at encoding time becomes a value of its own, with this text.
 GAP_TEXT = "nan"

@@ -16,8 +16,7 @@ from heartwood.functions.columns import array_of, column, literal_array, quoted
 from heartwood.operators.joins import Lookup, lookup_join
 from heartwood.operators.ordered import with_rank
 from heartwood.operators.tables import require_columns
-from heartwood.sources.storage import child, materialize, read_json, require_path, write_json
-from heartwood.sources.tables import write_table
+from heartwood.storage import child, materialize, read_json, require_path, write_json, write_table
 
 # Beyond this many flags, a table lists the numbers of each row's set flags in one array instead.
 MAX_FLAG_COLUMNS = 1000

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from heartwood.functions.columns import column, look_up
 from heartwood.functions.numeric import finite, sum_or_zero
 from heartwood.operators.frequencies import commonest_text, medians, value_counts
-from heartwood.operators.tables import require_columns
-from heartwood.sources.storage import materialize, read_json, write_json
-from heartwood.sources.tables import constant_table
+from heartwood.operators.tables import constant_table, require_columns
+from heartwood.storage import materialize, read_json, write_json
 
 
 def fill_values(counts: DataFrame, features: Sequence[str]) -> DataFrame:

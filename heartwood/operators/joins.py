@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import quoted
-from heartwood.sources.storage import materialize
+from heartwood.storage import materialize
 
 # The largest table that is broadcast whole, measured as text with an allowance for each row's place in a hash table.
 BROADCAST_BYTES = 32 * 1024**2

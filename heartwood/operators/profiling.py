@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from heartwood.functions.columns import array_of, column, literal_array, quoted
 from heartwood.functions.numeric import finite, is_finite
-from heartwood.operators.tables import floating_columns, require_columns
-from heartwood.sources.tables import constant_table
+from heartwood.operators.tables import constant_table, floating_columns, require_columns
 
 
 def table_shape(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

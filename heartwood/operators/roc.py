@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from heartwood.functions.columns import literal_array
 from heartwood.functions.numeric import edges_passed, is_finite, ratio_or_zero, sum_or_zero
 from heartwood.operators.ordered import running_totals, with_rank
-from heartwood.sources.storage import materialize
+from heartwood.storage import materialize
 
 # An area estimated from Q quantiles per class, each off by at most 1/ACCURACY in rank, is within 1/Q + 2/ACCURACY
 # of the true one: 0.003 here.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heartwood.functions.columns import column
 from heartwood.functions.numeric import finite
 from heartwood.operators.tables import require_columns
-from heartwood.sources.storage import read_json, write_json
+from heartwood.storage import read_json, write_json
 
 
 def mean_and_scale(value: Column) -> tuple[Column, Column]:

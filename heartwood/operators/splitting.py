@@ -18,7 +18,7 @@ from heartwood.functions.numeric import sum_or_zero
 from heartwood.operators.joins import Lookup, lookup_join
 from heartwood.operators.ordered import running_totals
 from heartwood.operators.tables import align_columns, require_columns
-from heartwood.sources.storage import materialize
+from heartwood.storage import materialize
 
 SPLIT = "split"
 TRAIN, TEST = "train", "test"

@@ -1,10 +1,12 @@
-"""Choosing, checking and ordering the columns and rows of a table."""
+"""Choosing, checking and ordering the columns and rows of a table, and small helpers for building plans."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
 
 from heartwood.errors import MissingColumnsError
 from heartwood.functions.columns import quoted
@@ -75,3 +77,19 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     computed = F.struct(*(value.alias(name) for name, value in columns.items()))
     kept = [quoted(name) for name in rows.columns if name not in columns]
     return rows.select(*kept, F.inline(F.array(computed)))
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few given rows as a table that lives in the plan itself and needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work on each row.
+
+    A large table has enough splits and is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from heartwood.concurrency import run_together
 from heartwood.functions.formula import formula_terms, illness_probability, linear_score
 from heartwood.models.logistic import fit_logistic
-from heartwood.operators.tables import align_columns
+from heartwood.operators.tables import align_columns, constant_table
 from heartwood.screening.columns import LABEL, ROW_ID
 from heartwood.screening.patients import patient_columns
+from heartwood.screening.synthetic import synthetic_patients
 from heartwood.sources.csv_files import write_csv
-from heartwood.sources.synthetic import synthetic_patients
-from heartwood.sources.tables import OutputFolder, constant_table, read_table
+from heartwood.sources.tables import OutputFolder, read_table
 
 
 def generate_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:

@@ -21,8 +21,8 @@ from heartwood.operators.tables import numeric_columns, require_columns
 from heartwood.plans.preparation import read_patients
 from heartwood.screening.columns import CATEGORIES, LABEL, MARKER_LEVELS, MEASUREMENTS, RAW_FEATURES, ROW_ID
 from heartwood.screening.patients import PatientCleaner, labelled, with_bmi
-from heartwood.sources.storage import materialize
 from heartwood.sources.tables import OutputFolder, read_table
+from heartwood.storage import materialize
 
 log = logging.getLogger(__name__)
 

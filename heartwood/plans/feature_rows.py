@@ -10,11 +10,11 @@ from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.joins import pair_labels
 from heartwood.operators.scaling import Scaler
 from heartwood.operators.splitting import TEST, TRAIN
-from heartwood.operators.tables import align_columns, require_columns
+from heartwood.operators.tables import align_columns, require_columns, spread
 from heartwood.plans.training import Recipe, predict
 from heartwood.screening.columns import CATEGORIES, CATEGORY_WORDS, LABEL, MODEL_FEATURES, ROW_ID, SCALED_FEATURES
-from heartwood.sources.storage import materialize
-from heartwood.sources.tables import OutputFolder, read_table, spread
+from heartwood.sources.tables import OutputFolder, read_table
+from heartwood.storage import materialize
 
 SOURCE_SET = "source_set"
 

@@ -26,8 +26,8 @@ from heartwood.screening.forms import (
     valid_forms,
     with_body_mass,
 )
-from heartwood.sources.storage import materialize
 from heartwood.sources.tables import read_table
+from heartwood.storage import materialize
 
 # A quantile sketch of this accuracy is off by at most 0.1 percent in rank.
 MEDIAN_ACCURACY = 1000

@@ -7,8 +7,8 @@ from heartwood.concurrency import run_together
 from heartwood.operators.ordered import with_rank
 from heartwood.screening.columns import ROW_ID
 from heartwood.screening.deliveries import LINE_KEY, REQUIRED_COLUMNS, file_headers, missing_columns, read_data_lines
-from heartwood.sources.storage import materialize
 from heartwood.sources.tables import OutputFolder, read_table
+from heartwood.storage import materialize
 
 
 def _files(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from heartwood.screening.patients import (
     plan_split,
     scale_by_training_rows,
 )
-from heartwood.sources.storage import materialize, write_json
 from heartwood.sources.tables import OutputFolder, read_table
+from heartwood.storage import materialize, write_json
 
 # What the stages write inside an output folder. Features and labels each hold one folder per side of the split.
 PROCESSED, FEATURES, LABELS = "processed", "features", "labels"

@@ -9,8 +9,8 @@ from heartwood.concurrency import run_together
 from heartwood.operators import metrics, roc
 from heartwood.session import shuffle_partitions
 from heartwood.sources.csv_files import write_csv
-from heartwood.sources.storage import materialize, replaceable
 from heartwood.sources.tables import OutputFolder
+from heartwood.storage import materialize, replaceable
 
 
 def _one_file_per_report(rows: DataFrame, by: Sequence[str], *order: str) -> DataFrame:

@@ -12,12 +12,12 @@ from heartwood.models.forest import Forest
 from heartwood.operators import metrics, roc
 from heartwood.operators.joins import attach_labels
 from heartwood.operators.splitting import TEST
-from heartwood.operators.tables import align_columns
+from heartwood.operators.tables import align_columns, constant_table, spread
 from heartwood.plans.feature_rows import SOURCE_SET, read_features, read_labels
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
 from heartwood.screening.columns import CATEGORIES, LABEL, MODEL_FEATURES, ROW_ID
-from heartwood.sources.storage import child, materialize
-from heartwood.sources.tables import OutputFolder, constant_table, read_table, spread
+from heartwood.sources.tables import OutputFolder, read_table
+from heartwood.storage import child, materialize
 
 TOP_FEATURES = 5
 SIZE_STEP = 10

@@ -1,7 +1,7 @@
 """Using the heart-risk model.
 
 Each job takes the ``model_dir`` that training wrote. Without one it first trains a model on the patient table of its
-input folder, and saves that with its own output.
+input folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,8 @@ from heartwood.plans.requests import read_requests
 from heartwood.plans.training import fit_features, fit_patient_model
 from heartwood.screening.forms import FORM_ID, LIMITS, OPTIONS, form_features, invalid_forms, valid_forms
 from heartwood.screening.requests import REQUEST_ID, CheckedRequests
-from heartwood.sources.storage import same_place
 from heartwood.sources.tables import OutputFolder, read_table
+from heartwood.storage import same_place
 
 SAME_PROBABILITY_WITHIN = 1e-12
 
@@ -103,8 +103,8 @@ def trained_forest_importances(
 ) -> DataFrame:
     """Rank the thirteen features by the impurity that the heart-risk model's splits remove with them."""
     out = OutputFolder.of(spark, out_dir, "trained_forest_importances")
-    forest = ensure_model(data_dir, out, model_dir).forest
-    return write_feature_ranking(out, forest.importances(spark), len(forest.features))
+    model = PatientModel.load(spark, model_dir) if model_dir else fit_patient_model(read_patients(spark, data_dir))
+    return write_feature_ranking(out, model.forest.importances(spark), len(model.forest.features))
 
 
 JOBS = (prepare_requests, score_requests, export_and_reload_model, risk_calculator, trained_forest_importances)

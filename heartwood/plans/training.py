@@ -14,12 +14,13 @@ from heartwood.models.folder import FOREST, MODEL, mark_model
 from heartwood.models.forest import DEFAULT_DEPTH, Forest, ForestLearner
 from heartwood.models.patient_model import FeatureMaker, PatientModel
 from heartwood.operators.splitting import SPLIT, TEST, TRAIN
+from heartwood.operators.tables import spread
 from heartwood.plans.preparation import FEATURES, LABELS, PROCESSED, read_patients, write_processed, write_split
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
 from heartwood.screening.columns import LABEL, MODEL_FEATURES, ROW_ID
 from heartwood.screening.patients import complete, fit_cleaner_and_split, plan_split, scale_by_training_rows
-from heartwood.sources.storage import fingerprint, read_json, write_json
-from heartwood.sources.tables import OutputFolder, spread, table_path
+from heartwood.sources.tables import OutputFolder, table_path
+from heartwood.storage import fingerprint, read_json, write_json
 
 log = logging.getLogger(__name__)
 

@@ -23,7 +23,7 @@ from heartwood.screening.columns import (
     ROW_ID,
     SCALED_FEATURES,
 )
-from heartwood.sources.storage import materialize
+from heartwood.storage import materialize
 
 
 def patient_columns(patients: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV files, synthetic tables and shared storage."""
+"""Reading and writing Parquet tables and CSV files."""

@@ -13,7 +13,7 @@ from heartwood.functions.numeric import is_finite
 from heartwood.operators.joins import lookup_join
 from heartwood.operators.ordered import with_rank
 from heartwood.operators.tables import align_columns, floating_columns, text_columns
-from heartwood.sources.storage import materialize, replaceable, require_path
+from heartwood.storage import materialize, replaceable, require_path
 
 # Spark would escape quotes with a backslash and trim what it writes.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

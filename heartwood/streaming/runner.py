@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from heartwood.session import shuffle_partitions
-from heartwood.sources.storage import child, exists
 from heartwood.sources.tables import OutputFolder, table_path
+from heartwood.storage import child, exists
 
 BatchWriter = Callable[[DataFrame, int], None]
 

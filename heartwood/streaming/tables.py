@@ -11,9 +11,8 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heartwood.operators.tables import top_per_group
-from heartwood.sources.storage import child, exists, list_names, write_json
-from heartwood.sources.tables import constant_table
+from heartwood.operators.tables import constant_table, top_per_group
+from heartwood.storage import child, exists, list_names, write_json
 
 _BATCH, _COMPLETE = "batch_no", "_complete"
 

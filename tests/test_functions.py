@@ -12,9 +12,9 @@ from heartwood.functions import clinical
 from heartwood.functions.csv_fields import header_names
 from heartwood.functions.numeric import edges_passed, finite
 from heartwood.functions.text import canonical_word, fixed_point, parse_integer, parse_number, percent_text, strip
+from heartwood.operators.tables import constant_table
 from heartwood.screening.forms import with_risk_report
 from heartwood.screening.requests import LEVEL_SYNONYMS
-from heartwood.sources.tables import constant_table
 
 
 @pytest.fixture

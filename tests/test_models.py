@@ -12,10 +12,11 @@ from heartwood.models import exported_forest
 from heartwood.models.exported_forest import ExportedForest
 from heartwood.models.forest import ForestLearner
 from heartwood.models.logistic import fit_logistic
+from heartwood.operators.tables import constant_table
 from heartwood.plans import saved_forest, saved_forest_sql
 from heartwood.plans.cohort import risk_formula_fit
 from heartwood.screening.columns import MODEL_FEATURES
-from heartwood.sources.tables import constant_table, read_table
+from heartwood.sources.tables import read_table
 from tests.awkward import write_folder
 from tests.helpers import assert_same_table, frame, input_frame, run_sql, summary_of
 

@@ -22,7 +22,7 @@ from heartwood.operators.joins import concat_columns, lookup_join
 from heartwood.operators.profiling import table_shape
 from heartwood.operators.scaling import Scaler
 from heartwood.operators.splitting import StratifiedSplit, class_quotas, class_sizes
-from heartwood.sources.tables import constant_table
+from heartwood.operators.tables import constant_table
 from tests.helpers import assert_same_table, frame, pairwise_area, physical_plan, tuples
 
 

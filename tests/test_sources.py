@@ -3,6 +3,7 @@
 import itertools
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,14 +12,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from heartwood import storage
 from heartwood.errors import HeartwoodError, InvalidRecordsError, MissingArtifactError
 from heartwood.functions.formula import formula_terms
 from heartwood.models.logistic import fit_logistic
+from heartwood.operators.tables import constant_table
 from heartwood.plans.cohort import generate_cohort
-from heartwood.sources import storage
+from heartwood.screening.synthetic import CATEGORY_SHARES, synthetic_patients
 from heartwood.sources.csv_files import csv_header, read_csv, read_lines, with_row_ids, write_csv
-from heartwood.sources.synthetic import CATEGORY_SHARES, synthetic_patients
-from heartwood.sources.tables import constant_table, read_table, write_table
+from heartwood.sources.tables import read_table
+from heartwood.storage import write_table
 from tests.helpers import csv_records, frame, physical_plan, summary_of, tuples
 
 
@@ -61,6 +64,11 @@ class TestStorage:
         assert storage.new_folder(spark, "job") != storage.new_folder(spark, "job")
         assert storage.same_place(spark, str(tmp_path), f"file:{tmp_path}/inner/..")
 
+    def test_a_cluster_without_a_shared_folder_is_refused(self):
+        cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        with pytest.raises(HeartwoodError, match="spark.checkpoint.dir"):
+            storage.shared_folder(cluster)
+
     def test_only_an_earlier_table_is_ever_replaced(self, spark, tmp_path):
         write_csv(spark.range(3), str(tmp_path / "table"))
         assert tuples(write_table(spark.range(1), str(tmp_path / "table"))) == [(0,)]

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from heartwood.catalog import JOBS
+from heartwood.operators.tables import constant_table
 from heartwood.plans.scoring import risk_calculator
-from heartwood.sources.tables import constant_table
 from heartwood.streaming import tables
 from heartwood.streaming.jobs import stream_daily_pressure_counts
 from heartwood.streaming.tables import AppendTable, KeyedTable
