@@ -4,6 +4,8 @@ Every rule gives null for a missing number, so that a gap is never mistaken for
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import ge, gt, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -14,24 +16,29 @@ from heartwood.functions.numeric import band, clamp, finite, is_finite, round_ha
 
 
 class PressureCategory(NamedTuple):
-    """A blood-pressure category. It applies from either of its two readings upwards, in whole mmHg."""
+    """A blood-pressure category, with how loudly it is shown and what it adds to the risk."""
 
     status: str
-    systolic_from: int | None
-    diastolic_from: int | None
     severity: str
     uplift: float
     note: str
 
 
-# The blood-pressure categories, worst first, with what each adds to the risk.
-PRESSURE_CATEGORIES = (
-    PressureCategory("Hypertensive Crisis", 181, 121, "error", 0.30, "A reading this high needs a doctor right away."),
-    PressureCategory("High Blood Pressure (Stage 2)", 140, 90, "warning", 0.20, "Book a visit to discuss treatment."),
-    PressureCategory("High Blood Pressure (Stage 1)", 130, 80, "warning", 0.10, "Measure again and tell your doctor."),
-    PressureCategory("Elevated", 120, None, "info", 0.05, "More movement and less salt can bring this down."),
-    PressureCategory("Normal", None, None, "success", 0.0, "This reading calls for no action."),
-)
+# The blood-pressure categories, worst first.
+CRISIS = PressureCategory("Hypertensive Crisis", "error", 0.30, "A reading this high needs a doctor right away.")
+STAGE_2 = PressureCategory("High Blood Pressure (Stage 2)", "warning", 0.20, "Book a visit to discuss treatment.")
+STAGE_1 = PressureCategory("High Blood Pressure (Stage 1)", "warning", 0.10, "Measure again and tell your doctor.")
+ELEVATED = PressureCategory("Elevated", "info", 0.05, "More movement and less salt can bring this down.")
+NORMAL = PressureCategory("Normal", "success", 0.0, "This reading calls for no action.")
+PRESSURE_CATEGORIES = (CRISIS, STAGE_2, STAGE_1, ELEVATED, NORMAL)
+
+# Where each raised category begins, in mmHg: the comparison, then the systolic and any diastolic limit.
+PRESSURE_LIMITS = {
+    CRISIS: (gt, 180, 120),
+    STAGE_2: (ge, 140, 90),
+    STAGE_1: (ge, 130, 80),
+    ELEVATED: (ge, 120),
+}
 
 # Bands by the value that each stays below. What exceeds them all is High, or Obese.
 RISK_LIMITS = {"Low": 0.30, "Moderate": 0.50}
@@ -72,16 +79,12 @@ def percent_of_scale(value: Column, full_scale: float) -> Column:
 
 
 def pressure_status(systolic: Column, diastolic: Column) -> Column:
-    """The worst category that either reading reaches, fractions cut off; null unless both readings are present."""
+    """The worst category that either reading reaches, in whole mmHg; null unless both readings are present."""
     systolic, diastolic = systolic.try_cast("bigint"), diastolic.try_cast("bigint")
-    *raised, normal = PRESSURE_CATEGORIES
     status = F.when(systolic.isNull() | diastolic.isNull(), None)
-    for category in raised:
-        reached = systolic >= category.systolic_from
-        if category.diastolic_from is not None:
-            reached |= diastolic >= category.diastolic_from
-        status = status.when(reached, category.status)
-    return status.otherwise(normal.status)
+    for category, (reaches, *limits) in PRESSURE_LIMITS.items():
+        status = status.when(reduce(or_, map(reaches, (systolic, diastolic), limits)), category.status)
+    return status.otherwise(NORMAL.status)
 
 
 def pressure_severity(status: Column) -> Column:

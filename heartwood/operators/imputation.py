@@ -13,10 +13,11 @@ from heartwood.operators.tables import constant_table, require_columns
 from heartwood.storage import materialize, read_json, write_json
 
 
-def fill_values(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+def fill_values(counts: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
     """From value counts, one row per feature: ``(feature, gaps, fill_number, fill_text)``."""
-    names = constant_table(counts.sparkSession, [(name,) for name in features], "feature string")
-    facts = counts.unionByName(medians(counts), allowMissingColumns=True).unionByName(names, allowMissingColumns=True)
+    every_feature = [(name, None) for name in (*numbers, *texts)]
+    middles = constant_table(counts.sparkSession, every_feature, "feature string, median double")
+    facts = counts.unionByName(middles.union(medians(counts)) if numbers else middles, allowMissingColumns=True)
     return facts.groupBy("feature").agg(
         sum_or_zero(F.when(F.isnull("number") & F.isnull("text"), F.col("n"))).alias("gaps"),
         F.max("median").alias("fill_number"),
@@ -40,7 +41,7 @@ class Imputer:
     @classmethod
     def from_counts(cls, counts: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> "Imputer":
         """Learn the fills from value counts that are at hand already."""
-        fills = {row.feature: row for row in fill_values(counts, [*numbers, *texts]).collect()}
+        fills = {row.feature: row for row in fill_values(counts, numbers, texts).collect()}
         return cls(
             medians={name: fills[name].fill_number for name in numbers},
             modes={name: fills[name].fill_text for name in texts},

@@ -1,7 +1,8 @@
 """Batch jobs.
 
 A job is a function of a session and a folder of input tables that returns its result as a DataFrame. Jobs that write
-also take ``out_dir``; without it they write into a new folder under ``spark.checkpoint.dir``. Each module lists its
-jobs in ``JOBS``. A module ending in ``_sql`` states the same results in DuckDB's SQL,
-which the tests compare them with.
+also take ``out_dir``; without it they write into a new folder under ``spark.checkpoint.dir``.
+
+Each module lists its jobs in ``JOBS``. The ``_sql`` module beside it states the same results in DuckDB's SQL, in a
+constant named after the job, and the tests compare the two.
 """

@@ -105,7 +105,7 @@ def split_shapes(spark: SparkSession, data_dir: str, test_size: float = 0.2, see
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact median or mode that fills each feature's gaps, and count those gaps."""
     counts = materialize(value_counts(read_patients(spark, data_dir), MEASUREMENTS, CATEGORIES))
-    return fill_values(counts, RAW_FEATURES)
+    return fill_values(counts, MEASUREMENTS, CATEGORIES)
 
 
 def label_vocabularies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ONE_START_AT_A_TIME = Lock()
 
 
 def arriving_rows(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
@@ -44,12 +47,13 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     Unlike its batch form, Spark's streaming deduplication shuffles every copy. So each task first drops the copies
     that lie close together, and a flood of them never reaches the one task that holds their key.
     """
+    return rows.mapInArrow(partial(drop_nearby_copies, key), rows.schema).dropDuplicates([key])
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
+def drop_nearby_copies(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each Arrow batch with only the first row of every key in it."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
 
 def has_started(out: OutputFolder) -> bool:
@@ -94,7 +98,7 @@ def run_stream(rows: DataFrame, mode: str, out: OutputFolder, write: BatchWriter
     """
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", out.path(CHECKPOINT))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(out.spark):
+    with _ONE_START_AT_A_TIME, _state_defaults(out.spark):
         query = writer.foreachBatch(write).start()
     try:
         query.awaitTermination()

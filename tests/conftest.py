@@ -16,9 +16,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain nothing from large memory pages or from the optimising compiler.
+        # Thousands of tiny jobs gain nothing from large memory pages.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,7 +1,9 @@
 """Every job whose result SQL can state is compared with DuckDB, on ordinary, awkward and empty tables."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from heartwood.catalog import JOBS
@@ -27,13 +29,28 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request) -> dict[tuple[str, str], Future]:
+    """The plan and rows of each selected job and folder. Such small jobs leave most cores idle, so they run at once."""
+
+    def run(job: str, data_dir: str) -> tuple[str, pa.Table]:
+        result = JOBS[job](spark, data_dir)
+        return physical_plan(result), result.toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if "outcomes" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
+            for case in selected
+        }
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", SQL)
-def test_job_equals_its_sql(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = JOBS[job](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_same_table(result, run_sql(SQL[job], data_dir))
+def test_job_equals_its_sql(outcomes, request, job, folder):
+    plan, rows = outcomes[job, folder].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert_same_table(rows, run_sql(SQL[job], request.getfixturevalue(folder)))
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,6 +13,7 @@ from heartwood.operators.tables import constant_table
 from heartwood.plans.scoring import risk_calculator
 from heartwood.streaming import tables
 from heartwood.streaming.jobs import stream_daily_pressure_counts
+from heartwood.streaming.runner import drop_nearby_copies
 from heartwood.streaming.tables import AppendTable, KeyedTable
 from tests.awkward import awkward_tables, write_rows
 from tests.helpers import assert_same_table, run_sql, stated_sql, tuples
@@ -63,6 +65,12 @@ def test_the_streaming_calculator_equals_the_batch_one(spark, run_in_pieces, awk
     assert set_aside == expected
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle():
+    ids = [7, 7, 1, None, 7, 2, 1, None]
+    (thinned,) = drop_nearby_copies("id", iter([pa.record_batch({"id": ids, "place": range(len(ids))})]))
+    assert thinned.to_pydict() == {"id": [7, 1, None, 2], "place": [0, 2, 3, 5]}
+
+
 def test_days_are_utc_in_any_session(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -9,14 +9,16 @@ import pytest
 from heartwood.errors import MissingArtifactError, UntrainableError
 from heartwood.functions.formula import linear_score
 from heartwood.models.forest import Forest
-from heartwood.models.patient_model import PatientModel
+from heartwood.models.patient_model import FeatureMaker, PatientModel
+from heartwood.operators.encoding import LabelEncoder
+from heartwood.operators.scaling import Scaler
 from heartwood.plans import feature_rows, saved_forest, scoring, training
 from heartwood.plans.forms_sql import EXPAND_FORMS
 from heartwood.plans.preparation import read_patients
 from heartwood.plans.preparation_sql import LABEL_VOCABULARIES
 from heartwood.plans.requests_sql import CANONICAL_REQUESTS
 from heartwood.plans.risk_sql import RISK_REPORT
-from heartwood.screening.columns import CATEGORIES, MODEL_FEATURES, SCALED_FEATURES
+from heartwood.screening.columns import CATEGORIES, CATEGORY_WORDS, MODEL_FEATURES, RAW_FEATURES, SCALED_FEATURES
 from heartwood.screening.requests import CheckedRequests
 from heartwood.sources.tables import OutputFolder, read_table
 from tests.helpers import (
@@ -100,6 +102,15 @@ class TestTrainAndEvaluate:
 
 
 class TestScoring:
+    def test_a_loosely_typed_record_becomes_the_thirteen_features(self, spark):
+        # A made-up person, with numbers and booleans where text would be usual.
+        record = (1, 54, " m", 170, 82.0, "HIGH", "normal", "High", True, 0, "n", "No", False)
+        requests = CheckedRequests(spark.createDataFrame([record], ["request_id", *RAW_FEATURES]))
+        unscaled = Scaler(dict.fromkeys(SCALED_FEATURES, 0.0), dict.fromkeys(SCALED_FEATURES, 1.0))
+        maker = FeatureMaker(LabelEncoder.of_words(spark, CATEGORY_WORDS), unscaled)
+        prepared = maker.prepare(requests.valid(), "request_id")
+        assert tuples(prepared) == [(1, 54, 1, 170, 82, 0, 2, 0, 1, 0, 0, 0, 0, 28.37, 28.37)]
+
     def test_requests_are_prepared_like_the_training_rows(self, spark, awkward_dir, awkward_model_dir):
         scaler = PatientModel.load(spark, awkward_model_dir).features.scaler
         codes = run_sql(LABEL_VOCABULARIES, awkward_dir).to_pandas().set_index(["feature", "category_value"]).code
