@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heartwood.functions.columns import array_of, literal_array
 from heartwood.functions.numeric import finite
-from heartwood.operators.ordered import running_totals
+from heartwood.operators.ordered import middle_rows
 
 
 def value_counts(
@@ -41,8 +41,7 @@ def value_counts(
 def medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``median`` of each numeric feature that has values; for an even count, the mean of the middle two."""
     group = [*by, "feature"]
-    ranked = running_totals(counts.where(F.isnotnull("number")).drop("text"), group, ["number"], ["n"])
-    middle = ranked.where("2 * n_through >= n_total AND 2 * (n_through - n) <= n_total")
+    middle = middle_rows(counts.where(F.isnotnull("number")).drop("text"), group, ["number"], "n")
     return middle.groupBy(*group).agg((F.min("number") / 2 + F.max("number") / 2).alias("median"))
 
 

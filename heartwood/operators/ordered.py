@@ -129,6 +129,33 @@ def running_totals(
     return joined.withColumns(corrected).drop(*elsewhere)
 
 
+def middle_rows(rows: DataFrame, group: Sequence[str], order: Order, count: str) -> DataFrame:
+    """The one or two rows of each group in which the running total of a count column reaches half of its sum.
+
+    Slices that lie wholly on one side are dropped first, so nearly all of a large group is never shuffled or sorted.
+    """
+
+    def holds_middle(before: Column, size: Column, total: Column) -> Column:
+        return (2 * before <= total) & (2 * (before + size) >= total)
+
+    size, through, total = F.col(count), F.col(f"{count}_through"), F.col(f"{count}_total")
+    slices = _Slices.cut(rows, group, order)
+    if slices is None:
+        ranked = _window_totals(rows, group, order, [count])
+    else:
+        across = Window.partitionBy(*group).orderBy("_slice")
+        position = {
+            "_before": F.coalesce(F.sum("_size").over(_rows_before(across)), F.lit(0)),
+            "_size": F.col("_size"),
+            "_total": F.sum("_size").over(_all_rows(across)),
+        }
+        placed = slices.attach(slices.rows, slices.summarise(F.sum(count).alias("_size")), position)
+        near = placed.where(F.isnull("_total") | holds_middle(*map(F.col, position)))
+        ranked = _window_totals(near, [*group, "_before"], order, [count])
+        through, total = through + F.coalesce("_before", F.lit(0)), F.coalesce("_total", total)
+    return ranked.where(holds_middle(through - size, size, total)).select(rows.columns)
+
+
 def _window_totals(rows: DataFrame, partition: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
     window = Window.partitionBy(*partition).orderBy(*order)
     totals = {}

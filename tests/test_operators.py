@@ -80,6 +80,11 @@ class TestRunningTotals:
         assert "_slice" not in physical_plan(plain)
         assert_same_table(sliced, plain)
 
+    def test_the_middle_is_found_even_between_two_slices(self, spark, as_if_large):
+        rows = spark.range(1, 31).selectExpr("id AS size", "explode(sequence(1, id)) AS place", "1L AS n")
+        expected = {(size, place, 1) for size in range(1, 31) for place in ((size + 1) // 2, size // 2 + 1)}
+        assert sorted(tuples(ordered.middle_rows(rows, ["size"], ["place"], "n"))) == sorted(expected)
+
     def test_a_large_group_is_cut_with_the_usual_limits(self, spark):
         ranked = ordered.with_rank(spark.range(300_000), [], [F.negative("id")], "place")
         assert "SinglePartition" not in physical_plan(ranked).split("BroadcastExchange")[0]
