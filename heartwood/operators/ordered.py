@@ -77,7 +77,8 @@ class _Slices:
 def _bisect(keyed: DataFrame, fences: list) -> DataFrame:
     """Replace ``_key`` by ``_slice``, the number of sorted fences that it reaches, found one binary digit at a time."""
     key_type, so_far = keyed.schema["_key"].dataType.simpleString(), F.col("_slice")
-    rows = keyed.withColumn("_slice", F.lit(0))
+    # The key gets the fences' exact type once, or else it would be cast again for every comparison.
+    rows = keyed.withColumns({"_key": F.col("_key").cast(key_type), "_slice": F.lit(0)})
     for digit in reversed(range(len(fences).bit_length())):
         deciding = literal_array(fences[2**digit - 1 :: 2 ** (digit + 1)], key_type)
         rows = rows.withColumn("_slice", 2 * so_far + F.when(F.get(deciding, so_far) <= F.col("_key"), 1).otherwise(0))
