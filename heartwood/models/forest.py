@@ -14,7 +14,7 @@ from heartwood.errors import UntrainableError
 from heartwood.functions.columns import array_of, column
 from heartwood.functions.numeric import all_finite
 from heartwood.operators.tables import constant_table, require_columns, with_computed
-from heartwood.storage import child, materialize, read_json, require_path, write_json
+from heartwood.storage import child, materialize, read_json, replaceable, require_path, write_json
 
 DEFAULT_DEPTH = 8
 # A leaf holds at least one in this many training rows.
@@ -24,6 +24,7 @@ MAX_LEAVES = 2000
 _SMALL_PARTITIONS, _SMALL_PARTITION_ROWS, _PARTITION_ROWS = 8, 5_000, 250_000
 _LARGEST_FLOAT = float(np.finfo(np.float32).max)
 _INPUTS, _SHARES = "_forest_inputs", "_forest_shares"
+_SAVED_PARTS = ("metadata", "treesMetadata", "data")
 
 
 def feature_array(names: Sequence[str]) -> Column:
@@ -48,7 +49,7 @@ def _partitions(n_rows: int) -> int:
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """How a forest is grown: by Gini impurity, on bootstrap samples, trying the root of the features at each split."""
+    """How a forest is grown: by Gini impurity, on bootstrap samples, trying ``sqrt(p)`` features per split."""
 
     trees: int = 100
     seed: int = 42
@@ -117,13 +118,13 @@ class Forest:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest into a folder, in place of an earlier one."""
-        self.model.write().overwrite().save(child(path, "trees"))
+        self.model.write().overwrite().save(replaceable(spark, child(path, "trees"), _SAVED_PARTS))
         write_json(spark, child(path, "features.json"), self.features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read a saved forest, failing clearly if any part of it is missing."""
         features = read_json(spark, child(path, "features.json"), "the saved forest's feature order")
-        for part in ("metadata", "treesMetadata", "data"):
+        for part in _SAVED_PARTS:
             require_path(spark, child(path, "trees", part), "the saved forest")
         return cls(RandomForestClassificationModel.load(child(path, "trees")), tuple(features))

@@ -5,17 +5,22 @@ Everything goes through Hadoop's file system layer, so a path may be local or on
 
 import hashlib
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from heartwood.errors import HeartwoodError, MissingArtifactError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+# What the folder of a table holds: data files, partitions, checksums, and the marks of a finished or stopped write.
+_TABLE_ENTRY = re.compile(r"part-.*|.+=.*|\..*\.crc|\.spark-staging.*|_(SUCCESS|temporary|started|committed|_magic).*")
 _ENTRIES_LOOKED_AT = 100
 
 
@@ -49,7 +54,8 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as Hadoop sees it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -81,10 +87,10 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def replaceable(spark: SparkSession, path: str) -> str:
-    """The path, after a look at its first entries has shown it to be free or to hold a table that Spark wrote."""
+def replaceable(spark: SparkSession, path: str, own_parts: Sequence[str] = ()) -> str:
+    """The path, after a look at its first entries has shown it to be free or to hold an earlier output."""
     for name in islice(list_names(spark, path), _ENTRIES_LOOKED_AT):
-        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+        if not (_TABLE_ENTRY.fullmatch(name) or name in own_parts):
             raise HeartwoodError(f"{path} holds {name}, which is no part of an earlier output, so it is left alone.")
     return path
 

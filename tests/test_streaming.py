@@ -1,6 +1,8 @@
 """Streams give the result of all their input, however it is cut into batches and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pandas as pd
@@ -12,7 +14,7 @@ from heartwood.catalog import JOBS
 from heartwood.operators.tables import constant_table
 from heartwood.plans.scoring import risk_calculator
 from heartwood.streaming import tables
-from heartwood.streaming.jobs import stream_daily_pressure_counts
+from heartwood.streaming.jobs import stream_daily_pressure_counts, stream_scaler_statistics
 from heartwood.streaming.runner import drop_nearby_copies
 from heartwood.streaming.tables import AppendTable, KeyedTable
 from tests.awkward import awkward_tables, write_rows
@@ -65,6 +67,22 @@ def test_the_streaming_calculator_equals_the_batch_one(spark, run_in_pieces, awk
     assert set_aside == expected
 
 
+def test_a_running_stream_takes_up_files_that_arrive_in_an_empty_folder(spark, tiny_dir, tmp_path):
+    inbox, out_dir = tmp_path / "patients.parquet", tmp_path / "out"
+    inbox.mkdir()
+    assert stream_scaler_statistics(spark, str(tmp_path), str(out_dir)).isEmpty()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_scaler_statistics, spark, str(tmp_path), str(out_dir), every="1 second")
+        write_rows(tmp_path / "arriving", [{"row_id": 1, "age": 40}, {"row_id": 2, "age": 50}], "patients", tiny_dir)
+        (tmp_path / "arriving").rename(inbox / "first.parquet")
+        deadline = time.monotonic() + 120
+        while not list(out_dir.glob("statistics/*/_complete")) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+    assert tuples(running.result())[0] == ("age", 2, 0, 45.0, 5.0)
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle():
     ids = [7, 7, 1, None, 7, 2, 1, None]
     (thinned,) = drop_nearby_copies("id", iter([pa.record_batch({"id": ids, "place": range(len(ids))})]))

@@ -156,7 +156,10 @@ class TestScoring:
         assert_same_table(reports.drop(*answers.columns[1:]), run_sql(RISK_REPORT, tmp_path))
         assert reports.count() + len(pd.read_parquet(tmp_path / "out" / "quarantine")) == forms.distinct().count()
 
-    def test_an_exported_copy_stands_alone_and_scores_the_same(self, spark, awkward_dir, awkward_model_dir, tmp_path):
+    def test_an_export_replaces_an_earlier_one_stands_alone_and_scores_the_same(
+        self, spark, awkward_dir, awkward_model_dir, trained, tmp_path
+    ):
+        shutil.copytree(trained.model_dir, tmp_path / "export")
         compared = scoring.export_and_reload_model(spark, awkward_dir, str(tmp_path), awkward_model_dir)
         both = frame(compared, "request_id")
         assert both.same_answer.all()
