@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from heartwood.catalog import JOBS
 from heartwood.errors import HeartwoodError
@@ -26,20 +26,20 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="heartwood", description="Tabular classification and heart-risk scoring.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and print the start of its result. A problem with the input is one line and exit status 1."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path, rows_to_show = JOBS[options.pop("job")], options.pop("save_result"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_path, rows_to_show = jobs[options.pop("job")], options.pop("save_result"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("heartwood").setLevel(logging.INFO)
     try:

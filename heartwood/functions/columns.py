@@ -1,7 +1,7 @@
 """Naming and combining columns safely, and constants that hold a whole list or mapping."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -19,6 +19,19 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def free_name(wanted: str, taken: Iterable[str]) -> str:
+    """The wanted name, with underscores appended until it differs from all taken ones in more than case."""
+    folded = {name.lower() for name in taken}
+    while wanted.lower() in folded:
+        wanted += "_"
+    return wanted
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where the body uses it inside a function over an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def array_of(names: Iterable[str], element_type: str) -> Column:
     """The columns, each cast to the type, as one array."""
     elements = ", ".join(f"CAST({quoted(name)} AS {element_type})" for name in names)

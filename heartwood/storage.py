@@ -9,7 +9,6 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import islice
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -21,7 +20,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # What the folder of a table holds: data files, partitions, checksums, and the marks of a finished or stopped write.
 _TABLE_ENTRY = re.compile(r"part-.*|.+=.*|\..*\.crc|\.spark-staging.*|_(SUCCESS|temporary|started|committed|_magic).*")
-_ENTRIES_LOOKED_AT = 100
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise HeartwoodError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="heartwood-"))
     return spark.sparkContext.getCheckpointDir()
@@ -88,8 +86,8 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def replaceable(spark: SparkSession, path: str, own_parts: Sequence[str] = ()) -> str:
-    """The path, after a look at its first entries has shown it to be free or to hold an earlier output."""
-    for name in islice(list_names(spark, path), _ENTRIES_LOOKED_AT):
+    """The path, after a look at all its entries has shown it to be free or to hold an earlier output."""
+    for name in list_names(spark, path):
         if not (_TABLE_ENTRY.fullmatch(name) or name in own_parts):
             raise HeartwoodError(f"{path} holds {name}, which is no part of an earlier output, so it is left alone.")
     return path
@@ -109,16 +107,26 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON document."""
+def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, as Parquet: far smaller for many narrow rows, and later reads skip unused columns."""
+    return write_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON document."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str, what: str) -> Any:
     """Read a small JSON document, failing clearly if it is missing or was cut short."""
     file_system, location = _locate(spark, require_path(spark, path, what))
