@@ -88,7 +88,7 @@ class Page:
     def __init__(self, html: str):
         self.elements, self.blocks, self.tokens = [Element("html", 0, False, 0)], [], []
         self._open, self._open_tags = self.elements[:], Counter()
-        self._pieces, self._linked, self._in_link, self._muted = [], 0, False, []
+        self._pieces, self._unlinked, self._in_link, self._muted = [], 0, False, []
         at = 0
         while found := _MARKUP.search(html, at):
             self._add_text(html[at : found.start()])
@@ -108,14 +108,14 @@ class Page:
     def _add_text(self, raw: str) -> None:
         if raw and not self._muted:
             self._pieces.append(unescape(raw))
-            self._linked += len(raw) if self._in_link else 0
+            self._unlinked += 0 if self._in_link else len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             owner = self._open[-1]
-            self.blocks.append(Block(text, _token(owner.role + 1, text), owner, max(len(text) - self._linked, 0)))
+            self.blocks.append(Block(text, _token(owner.role + 1, text), owner, min(len(text), self._unlinked)))
             self.tokens.append(self.blocks[-1].token)
-        self._pieces, self._linked, self._muted = [], 0, []
+        self._pieces, self._unlinked, self._muted = [], 0, []
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
