@@ -119,7 +119,7 @@ class PermutationIndex:
         count: int,
         key: str = "vec_id",
         vector: str = "embedding",
-        rerank_share: float = 0.05,
+        rerank_share: float = 0.1,
         min_rerank: int = 256,
         skip_own_key: bool = True,
     ) -> DataFrame:
