@@ -73,8 +73,11 @@ class ToxicityModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "ToxicityModel":
-        """The model in a table of ``coordinate`` and ``weight``, which has at most ``BIAS + 1`` rows."""
-        rows = table.select("coordinate", "weight").toArrow()
+        """The model in a table of ``coordinate`` and ``weight``, which has at most ``BIAS + 1`` rows.
+
+        An empty table gives a model that calls nothing toxic.
+        """
+        rows = table.select("coordinate", "weight").toArrow() or pa.table({"coordinate": [BIAS], "weight": [-1.0]})
         return cls(rows["coordinate"].to_numpy(), rows["weight"].to_numpy())
 
     def score(self, docs: DataFrame, text: str = "text", output: str = "score") -> DataFrame:
@@ -168,7 +171,7 @@ class ToxicityLearner:
         """The model as a table that can be saved. It doesn't depend on the order or partitioning of the rows.
 
         Null keys, other labels and keys with conflicting labels are left out. A key counts once, with the last of its
-        texts in sort order. Without examples there are no weights but a prior that calls nothing toxic.
+        texts in sort order. Without examples there are no weights.
         """
         marked = require_columns(labels, [key, label], "The labels").select(
             column(key).alias("key"), column(label).try_cast("int").alias("label")
