@@ -32,8 +32,8 @@ URL_RULES = (
 )
 
 
-def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *others))
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -104,7 +104,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the signs of junk in every document, and keep it or not under the limits of its language and source."""
-    judged = judge_quality(_texts(spark, data_dir, "lang", "source"), keep_text=False)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    judged = judge_quality(docs, keep_text=False)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_signals", ",").alias("failed"))
 

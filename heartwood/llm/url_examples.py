@@ -4,8 +4,9 @@ import random
 from itertools import cycle, product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heartwood.operators.tables import constant_table
+from heartwood.functions.columns import literal_array
 
 # Words in the addresses of gambling, adult, drug, advertising, link-farm, fraud and piracy sites.
 UNWANTED_WORDS = """
@@ -43,4 +44,5 @@ def starter_urls(spark: SparkSession) -> DataFrame:
             for name in (word, f"{word}-{next(others)}", f"{next(others)}{word}"):
                 rows.append((f"https://{next(hosts).format(name)}{next(paths)}", blocked))
             rows.append((f"https://{next(hosts).format(next(others))}/{word}{next(paths)}", blocked))
-    return constant_table(spark, rows, "url string, blocked int")
+    entries = ({"url": url, "blocked": blocked} for url, blocked in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(entries, "struct<url: string, blocked: int>")))
