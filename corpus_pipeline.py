@@ -16,7 +16,6 @@ from heartwood.llm.packing import place_pieces
 from heartwood.llm.quality import judge_quality
 from heartwood.llm.simhash import drop_near_duplicates
 from heartwood.llm.substrings import remove_repeats
-from heartwood.operators.tables import spread
 from heartwood.sources.tables import OutputFolder, read_table
 
 
@@ -69,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the folder's documents, write each result under its stage's name, and return the last."""
     output, docs = OutputFolder.of(spark, out_dir, "corpus_pipeline"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.write(name, stage(spark, spread(docs), sf_dir))
+        docs = output.write(name, stage(spark, docs, sf_dir))
     return docs
 
 
