@@ -12,7 +12,6 @@ to the shards that need them, so neither the vocabulary nor the pairs are ever c
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
