@@ -4,13 +4,13 @@ Counting comes first because every task can do it before the shuffle: a value th
 each task as a single row.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heartwood.functions.columns import array_of, literal_array
+from heartwood.functions.columns import column, literal_array
 from heartwood.functions.numeric import finite
 from heartwood.operators.ordered import middle_rows
 
@@ -18,24 +18,27 @@ from heartwood.operators.ordered import middle_rows
 def value_counts(
     rows: DataFrame, numbers: Sequence[str] = (), texts: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """How often each value occurs in each of the columns, as ``(*by, feature, number, text, n)``.
+    """How often each value occurs in each of the columns, as ``(*by, feature, number, text, n)``, from one scan.
 
     The value is in ``number`` or in ``text``, by the kind of column. Both are null in the row that counts the gaps,
     which for numbers include NaN and infinities.
     """
-
-    def counts(names: Sequence[str], data_type: str, value: Column, absent: str) -> DataFrame:
-        # Numbers and texts are counted apart: a key that is always null would keep Spark from its fastest hash map.
-        cells = rows.select(*by, F.posexplode(array_of(names, data_type)))
-        counted = cells.groupBy(*by, "pos", value).agg(F.count("*").alias("n"))
-        return counted.withColumn("feature", literal_array(names, "string")[F.col("pos")]).selectExpr("*", absent)
-
-    parts = []
-    if numbers:
-        parts.append(counts(numbers, "double", finite(F.col("col")).alias("number"), "string(NULL) AS text"))
-    if texts:
-        parts.append(counts(texts, "string", F.col("col").alias("text"), "double(NULL) AS number"))
-    return reduce(DataFrame.unionByName, parts).selectExpr(*by, "feature", "number", "text", "n")
+    blanks = [F.lit(None).cast("string")] * len(numbers)
+    cell = F.posexplode(F.array(*blanks, *(column(name).cast("string") for name in texts))).alias("_place", "_text")
+    number = F.lit(math.nan)
+    for place, name in enumerate(numbers):
+        number = F.when(F.col("_place") == place, finite(column(name))).otherwise(number)
+    # A null in a key would keep Spark from its fastest hash map, so NaN and a flag stand in for nulls while counting.
+    keys = {"_number": F.coalesce(number, F.lit(math.nan)), "_filled": F.coalesce("_text", F.lit(""))}
+    cells = rows.select("*", cell).withColumns({**keys, "_has_text": F.isnotnull("_text")})
+    counted = cells.groupBy(*by, "_place", *keys, "_has_text").agg(F.count("*").alias("n"))
+    return counted.select(
+        *by,
+        literal_array([*numbers, *texts], "string")[F.col("_place")].alias("feature"),
+        F.nanvl("_number", F.lit(None)).alias("number"),
+        F.when(F.col("_has_text"), F.col("_filled")).alias("text"),
+        "n",
+    )
 
 
 def medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import quoted
+from heartwood.session import shuffle_partitions
 from heartwood.storage import materialize
 
 # The largest table that is broadcast whole, measured as text with an allowance for each row's place in a hash table.
@@ -13,13 +14,15 @@ BROADCAST_BYTES = 32 * 1024**2
 BYTES_PER_ROW = 64
 # A key is hot if it holds more than one in this many rows, so fewer keys than this can be.
 HOT_SHARE = 10_000
+# A hot key is cut into parts so small that a task has room for this many.
+SALTS_PER_TASK = 64
 
 
 class Lookup:
     """A table with one row per key, computed and measured once, to be left-joined to rows with very uneven keys.
 
-    A small table is broadcast, so the rows stay where they are. Of a large one only the entries of the hot keys are
-    broadcast, and the other rows meet theirs in a shuffle.
+    A small table is broadcast, so the rows stay where they are. A large one meets the rows in a shuffle, in which the
+    rows of a hot key are scattered and its entry is copied. Only two numbers per hot key are broadcast for that.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -34,22 +37,20 @@ class Lookup:
         return self._join_around_hot_keys(rows)
 
     def _join_around_hot_keys(self, rows: DataFrame) -> DataFrame:
-        keys, values = self._keys, [name for name in self._table.columns if name not in self._keys]
-        typed_keys = [F.col(name).cast(rows.schema[name].dataType) for name in keys]
-        entries = self._table.select(*typed_keys, F.struct(*values).alias("_entry")).hint("merge")
-        counts = rows.groupBy(*keys).count()
-        hot_keys = counts.where(F.col("count") > counts.agg(F.sum("count")).scalar() / HOT_SHARE)
-        hot = materialize(hot_keys.join(entries, keys, "left").select(*keys, F.struct("_entry").alias("_hot")))
-
-        # Rows of a hot key are served already, so they cross the shuffle under a salt that scatters them.
-        salt = F.when(F.isnull("_hot"), F.xxhash64(*keys)).otherwise(F.xxhash64(*map(quoted, rows.columns)))
-        joined = (
-            rows.join(F.broadcast(hot), keys, "left")
-            .withColumn("_salt", salt)
-            .join(entries.withColumn("_salt", F.xxhash64(*keys)), [*keys, "_salt"], "left")
-        )
-        entry = F.coalesce("_hot._entry", "_entry")
-        return joined.withColumns({name: entry[name] for name in values}).drop("_hot", "_salt", "_entry")
+        keys, key_hash, salts = self._keys, F.xxhash64(*self._keys), F.coalesce("_salts", F.lit(1))
+        counts = rows.groupBy(key_hash.alias("_key_hash")).count()
+        shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
+        wanted = F.ceil(F.col("share") * SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).alias("_salts")
+        hot = materialize(shares.where(F.col("share") > 1 / HOT_SHARE).select("_key_hash", wanted))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+            return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+        entries = self._table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        copies = salted(entries, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+        return salted(rows, F.pmod(F.xxhash64(*hashable), salts)).join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ large group into consecutive slices. Windows run inside the slices, and what the
 a small table with one row per slice. Small groups get no fences and take a plain window.
 
 The order must be unique within a group, so count ties first. The rows are read more than once; materialize them if
-they are costly.
+they are costly, and pass ``at_most`` if their number is known.
 """
 
 import json
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from heartwood.functions.columns import literal_array
 from heartwood.operators.tables import with_computed
@@ -25,6 +26,8 @@ MIN_FENCES = 8
 # The number of all fences is bounded, and with it the broadcast table of slices. With more data the slices grow.
 FENCES_PER_PARTITION = 32
 MAX_FENCES = 65_535
+# Any value can be a fence, so texts in fences are cut to this length, which bounds the fences in bytes too.
+FENCE_CHARACTERS = 200
 
 Order = Sequence[Column | str]
 
@@ -38,20 +41,26 @@ class _Slices:
     is_cut: Column
 
     @classmethod
-    def cut(cls, rows: DataFrame, group: Sequence[str], order: Order) -> "_Slices | None":
+    def cut(cls, rows: DataFrame, group: Sequence[str], order: Order, at_most: int | None) -> "_Slices | None":
         """Sample the fences and place each row among them; None if no group is large.
 
-        Groups are told apart by a hash. Two that share it also share their fences, which does no harm.
+        The rows are counted unless ``at_most`` bounds their number. The sampling rate falls as it grows, so the task
+        that gathers the sample gets about as many keys as there may be fences. Groups are told apart by a hash. Two
+        that share it also share their fences, which does no harm.
         """
+        n_rows = rows.count() if at_most is None else at_most
+        if n_rows < ROWS_PER_FENCE * MIN_FENCES:
+            return None
+        most_fences = min(MAX_FENCES, FENCES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         group_hash = F.xxhash64(F.lit(0), *group)
         parts = (F.col(part) if isinstance(part, str) else part for part in order)
         key = F.struct(group_hash.alias("g"), *(part.alias(f"k{number}") for number, part in enumerate(parts)))
         keyed, draw = rows.withColumn("_key", key), F.xxhash64("_key")
         large_groups = sorted(
-            keyed.where(draw % ROWS_PER_FENCE == 0)
-            .select("_key")
-            .orderBy(draw)
-            .limit(min(MAX_FENCES, FENCES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+            keyed.where(draw % max(ROWS_PER_FENCE, n_rows // most_fences) == 0)
+            .select(_shortened(F.col("_key"), keyed.schema["_key"].dataType).alias("_key"), draw.alias("_draw"))
+            .orderBy("_draw")
+            .limit(most_fences)
             .groupBy("_key.g")
             .agg(F.count("*").alias("n"), F.to_json(F.sort_array(F.collect_list("_key"))).alias("fences"))
             .where(F.col("n") >= MIN_FENCES)
@@ -74,6 +83,12 @@ class _Slices:
         return joined.drop("_slice", "_slice_key")
 
 
+def _shortened(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return F.struct(*(_shortened(value[each.name], each.dataType).alias(each.name) for each in data_type))
+    return F.substring(value, 1, FENCE_CHARACTERS) if isinstance(data_type, StringType) else value
+
+
 def _bisect(keyed: DataFrame, fences: list) -> DataFrame:
     """Replace ``_key`` by ``_slice``, the number of sorted fences that it reaches, found one binary digit at a time."""
     key_type, so_far = keyed.schema["_key"].dataType.simpleString(), F.col("_slice")
@@ -86,13 +101,15 @@ def _bisect(keyed: DataFrame, fences: list) -> DataFrame:
     return with_computed(rows.drop("_key"), {"_slice": so_far})
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str, start: int = 0) -> DataFrame:
+def with_rank(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, start: int = 0, at_most: int | None = None
+) -> DataFrame:
     """Number the rows of each group consecutively from ``start``, in ascending order."""
 
     def place_within(*partition: str) -> Column:
         return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("bigint") + (start - 1)
 
-    slices = _Slices.cut(rows, group, order)
+    slices = _Slices.cut(rows, group, order, at_most)
     if slices is None:
         return rows.withColumn(name, place_within(*group))
     in_earlier_slices = F.sum("_size").over(_rows_before(Window.partitionBy(*group).orderBy("_slice")))
@@ -107,11 +124,9 @@ def running_totals(
     """Add, for each non-null count column ``c``, its totals within the group in ascending order.
 
     ``c_through`` is the sum up to and including the row, ``c_total`` the sum over the group, and ``c_next`` the value
-    in the following row, or null. Spark computes only those that are used. Pass ``at_most`` if the number of rows is
-    known, since few rows need no sample.
+    in the following row, or null. Spark computes only those that are used.
     """
-    known_small = at_most is not None and at_most < ROWS_PER_FENCE * MIN_FENCES
-    slices = None if known_small else _Slices.cut(rows, group, order)
+    slices = _Slices.cut(rows, group, order, at_most)
     if slices is None:
         return _window_totals(rows, group, order, counts)
 
@@ -140,7 +155,7 @@ def middle_rows(rows: DataFrame, group: Sequence[str], order: Order, count: str)
         return (2 * before <= total) & (2 * (before + size) >= total)
 
     size, through, total = F.col(count), F.col(f"{count}_through"), F.col(f"{count}_total")
-    slices = _Slices.cut(rows, group, order)
+    slices = _Slices.cut(rows, group, order, None)
     if slices is None:
         ranked = _window_totals(rows, group, order, [count])
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import array_of, column, literal_array, quoted
-from heartwood.functions.numeric import finite, is_finite
+from heartwood.functions.numeric import finite, is_finite, sum_or_zero
 from heartwood.operators.tables import constant_table, floating_columns, require_columns
 
 
@@ -34,20 +34,28 @@ def gap_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def class_shares(rows: DataFrame, label: str) -> DataFrame:
+def _count_where(condition: Column, weight: str | None) -> Column:
+    """An aggregate: the rows that meet the condition, each standing for as many as its ``weight`` column says."""
+    return sum_or_zero(F.when(condition, column(weight))) if weight else F.count_if(condition)
+
+
+def class_shares(rows: DataFrame, label: str, weight: str | None = None) -> DataFrame:
     """Each non-null value of the label with its count ``n`` and its ``share`` of the labelled rows."""
-    counts = rows.where(column(label).isNotNull()).groupBy(column(label)).agg(F.count("*").alias("n"))
+    is_labelled = column(label).isNotNull()
+    counts = rows.where(is_labelled).groupBy(column(label)).agg(_count_where(is_labelled, weight).alias("n"))
     return counts.withColumn("share", F.col("n") / counts.agg(F.sum("n")).scalar())
 
 
-def level_counts(rows: DataFrame, columns: Sequence[str], levels: Sequence[str]) -> DataFrame:
+def level_counts(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """How often each column holds each listed level, as ``(column_name, level, level_no, n)``, absent levels too."""
     counts = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(level).alias("level"),
             F.lit(number).alias("level_no"),
-            F.count_if(column(name).cast("string") == level).alias("n"),
+            _count_where(column(name).cast("string") == level, weight).alias("n"),
         )
         for name in columns
         for number, level in enumerate(levels, start=1)

@@ -1,6 +1,7 @@
 """Describing the patient table: gaps, class balance, levels, correlations and distributions."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,32 +52,49 @@ def _curves_over_histograms(values: DataFrame, ranges: dict[str, Extent]) -> Dat
     return density_curve(values, ranges).select("feature", "point_no", "x", visible.alias("curve"))
 
 
-def _marker_levels(rows: DataFrame) -> DataFrame:
-    return level_counts(rows, CHARTED_MARKERS, MARKER_LEVELS).toDF("marker", "marker_level", "level_no", "n")
+def _marker_levels(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    return level_counts(rows, CHARTED_MARKERS, MARKER_LEVELS, weight).toDF("marker", "marker_level", "level_no", "n")
 
 
 def _all_correlations(processed: DataFrame) -> DataFrame:
     return correlations(processed, numeric_columns(processed, without=[ROW_ID]))
 
 
-def _decoded_markers(processed: DataFrame, encodings_dir: str) -> DataFrame:
-    markers = processed.select(*CHARTED_MARKERS)
+def _counted_columns(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """From the value counts of integers that were counted as text: those columns, with each row's weight ``n``."""
+    columns = (F.when(F.col("feature") == name, F.col("text")).cast("bigint").alias(name) for name in names)
+    return counts.where(F.col("feature").isin(*names)).select(*columns, "n")
+
+
+def _decoded_markers(markers: DataFrame, encodings_dir: str) -> DataFrame:
     try:
-        return LabelEncoder.load(processed.sparkSession, encodings_dir).decode(markers)
+        return LabelEncoder.load(markers.sparkSession, encodings_dir).decode(markers)
     except MissingArtifactError:
         log.warning("No encodings at %s, so the markers are counted as they are.", encodings_dir)
         return markers
 
 
 def write_charts(processed: DataFrame, encodings_dir: str, out: OutputFolder) -> DataFrame:
-    """Write one table per chart of a cleaned table, and return them together as ``(chart, series, item, amount)``."""
-    values, ranges = charted_values(processed)
+    """Write one table per chart of a cleaned table, and return them together as ``(chart, series, item, amount)``.
+
+    The table is read twice: for the correlations, and for value counts from which all other charts follow.
+    """
+
+    def count_values() -> tuple[DataFrame, dict[str, Extent]]:
+        counts = materialize(value_counts(processed, CHARTED_NUMBERS, [LABEL, *CHARTED_MARKERS]))
+        return counts, extents(counts)
+
+    (values, ranges), pairs = run_together(out.spark, count_values, lambda: materialize(_all_correlations(processed)))
+
+    def levels() -> DataFrame:
+        return _marker_levels(_decoded_markers(_counted_columns(values, CHARTED_MARKERS), encodings_dir), weight="n")
+
     charts = {
-        "classes": (lambda: class_shares(processed, LABEL), f"'{LABEL}'", LABEL, "n"),
-        "correlation": (lambda: _all_correlations(processed), "column_a", "column_b", "r"),
+        "classes": (lambda: class_shares(_counted_columns(values, [LABEL]), LABEL, "n"), f"'{LABEL}'", LABEL, "n"),
+        "correlation": (lambda: pairs, "column_a", "column_b", "r"),
         "histogram": (lambda: histogram(values, ranges, BINS), "feature", "bin_no", "n"),
         "density": (lambda: _curves_over_histograms(values, ranges), "feature", "point_no", "curve"),
-        "levels": (lambda: _marker_levels(_decoded_markers(processed, encodings_dir)), "marker", "marker_level", "n"),
+        "levels": (levels, "marker", "marker_level", "n"),
     }
 
     def write(chart: str) -> DataFrame:

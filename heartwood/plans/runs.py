@@ -8,6 +8,7 @@ from heartwood.operators import metrics, roc
 from heartwood.operators.tables import require_columns
 from heartwood.plans.reports import write_class_reports
 from heartwood.sources.tables import OutputFolder, read_table
+from heartwood.storage import materialize
 
 BY_RUN = ("run_id",)
 THRESHOLDS = tuple(step / 20 for step in range(1, 20))
@@ -27,6 +28,11 @@ def _confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_counts(_logged_cases(spark, data_dir), BY_RUN)
 
 
+def _score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts are stored, as ranking reads them several times and nearly distinct scores hardly shrink."""
+    return materialize(roc.score_counts(_logged_cases(spark, data_dir), BY_RUN))
+
+
 def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each run's accuracy beside that of always guessing its largest class."""
     return metrics.accuracy(_logged_cases(spark, data_dir), BY_RUN)
@@ -50,12 +56,12 @@ def classification_report_text(spark: SparkSession, data_dir: str, out_dir: str
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact ROC curve of each run that has both classes, without points that add nothing."""
-    return roc.roc_curve(roc.score_counts(_logged_cases(spark, data_dir), BY_RUN), BY_RUN)
+    return roc.roc_curve(_score_counts(spark, data_dir), BY_RUN)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under each run's ROC curve."""
-    return roc.area_under_curve(roc.score_counts(_logged_cases(spark, data_dir), BY_RUN), BY_RUN)
+    return roc.area_under_curve(_score_counts(spark, data_dir), BY_RUN)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
