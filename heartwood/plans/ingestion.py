@@ -1,12 +1,20 @@
 """Loading delivered patient files, and accounting for every line of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heartwood.concurrency import run_together
-from heartwood.operators.ordered import with_rank
+from heartwood.operators.joins import lookup_join
+from heartwood.operators.ordered import running_totals
 from heartwood.screening.columns import ROW_ID
-from heartwood.screening.deliveries import LINE_KEY, REQUIRED_COLUMNS, file_headers, missing_columns, read_data_lines
+from heartwood.screening.deliveries import (
+    LINE_KEY,
+    LINE_RANGE,
+    REQUIRED_COLUMNS,
+    file_headers,
+    missing_columns,
+    read_data_lines,
+)
 from heartwood.sources.tables import OutputFolder, read_table
 from heartwood.storage import materialize
 
@@ -19,18 +27,38 @@ def _files(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return files.withColumns(facts).drop("names")
 
 
+def _with_row_ids(checked: DataFrame) -> DataFrame:
+    """The good lines, each numbered by its ``place`` in its range plus the good lines of all ranges before."""
+    loaded = checked.where(F.isnull("reason"))
+    sizes = materialize(loaded.groupBy(*LINE_RANGE).agg(F.count("*").alias("n")))
+    offsets = running_totals(sizes, [], LINE_RANGE, ["n"]).selectExpr(*LINE_RANGE, "n_through - n AS before")
+    placed = lookup_join(loaded, offsets, LINE_RANGE)
+    return placed.selectExpr(f"before + place - 1 AS {ROW_ID}", *LINE_KEY, *REQUIRED_COLUMNS)
+
+
+def check_deliveries(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data lines with their ``place`` among the good lines of their range. Only bad lines keep their text."""
+    so_far = Window.partitionBy(*LINE_RANGE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    is_good = F.isnull("reason")
+    added = {"place": F.count_if(is_good).over(so_far), "line_text": F.when(~is_good, F.col("line_text"))}
+    return read_data_lines(lines, headers).withColumns(added)
+
+
 def load_deliveries(lines: DataFrame, out: OutputFolder) -> DataFrame:
     """Write the typed table ``patients``, and beside it ``refused_files`` and ``rejected_lines`` with their reasons."""
     headers = file_headers(lines)
-    read = read_data_lines(lines, headers)
-    checked = materialize(read.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
-    loaded = checked.where(F.isnull("reason")).drop("reason", "line_text")
-    patients, _, _ = run_together(
-        out.spark,
-        lambda: out.write("patients.parquet", with_rank(loaded, [], LINE_KEY, ROW_ID).select(ROW_ID, *loaded.columns)),
-        lambda: out.write("refused_files", _files(lines, headers).where("missing_columns != ''")),
-        lambda: out.write("rejected_lines", checked.where(F.isnotnull("reason")).drop(*REQUIRED_COLUMNS)),
-    )
+
+    def write_lines() -> list[DataFrame]:
+        checked = materialize(check_deliveries(lines, headers))
+        rejected = checked.where(F.isnotnull("reason")).select(*LINE_KEY, "reason", "line_text")
+        return run_together(
+            out.spark,
+            lambda: out.write("patients.parquet", _with_row_ids(checked)),
+            lambda: out.write("rejected_lines", rejected),
+        )
+
+    refused = _files(lines, headers).where("missing_columns != ''")
+    (patients, _), _ = run_together(out.spark, write_lines, lambda: out.write("refused_files", refused))
     return patients
 
 

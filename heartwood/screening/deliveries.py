@@ -10,6 +10,8 @@ from heartwood.operators.tables import align_columns, with_computed
 from heartwood.screening.columns import LABEL, RAW_FEATURES
 
 LINE_KEY = ("file_id", "line_no")
+# A range is 4,096 consecutive lines of a file, so even the largest file is spread over all tasks.
+LINE_RANGE, _RANGE_BITS = ("file_id", "line_range"), 12
 REQUIRED_COLUMNS = (*RAW_FEATURES, LABEL)
 NUMERIC_TYPES = {"age": "bigint", "height": "double", "weight": "double", LABEL: "bigint"}
 
@@ -33,15 +35,23 @@ def missing_columns(names: Column) -> Column:
 def read_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every non-empty data line once, with its typed fields and the ``reason`` why it can't be loaded, if any.
 
-    The reasons are ``refused_file``, ``malformed``, ``too_many_fields`` and ``bad_<column>``.
+    The reasons are ``refused_file``, ``malformed``, ``too_many_fields`` and ``bad_<column>``. The lines are
+    shuffled once, by ``LINE_RANGE``, and stay partitioned that way.
     """
     names = F.col("names")
     places = F.transform(literal_array(REQUIRED_COLUMNS, "string"), lambda name: F.array_position(names, name) - 1)
     layouts = headers.where(missing_columns(names) == "").select(
         "file_id", F.size(names).alias("n_columns"), places.cast("array<int>").alias("places")
     )
-    data_lines = _line_columns(lines).where("line_no != 1 AND line_text != ''").distinct()
-    split = with_computed(lookup_join(data_lines, layouts, ["file_id"]), {"fields": split_fields(F.col("line_text"))})
+    data_lines = lookup_join(_line_columns(lines).where("line_no != 1 AND line_text != ''"), layouts, ["file_id"])
+    # Gathering a range as a set drops copies before the shuffle too, so a flood of them reaches no single task.
+    ranges = data_lines.withColumn("line_range", F.shiftright("line_no", _RANGE_BITS)).groupBy(*LINE_RANGE)
+    gathered = ranges.agg(
+        F.collect_set(F.struct("line_no", "line_text")).alias("lines"),
+        *(F.first(name).alias(name) for name in ("n_columns", "places")),
+    )
+    distinct = gathered.select("*", F.inline("lines")).drop("lines")
+    split = with_computed(distinct, {"fields": split_fields(F.col("line_text"))})
     texts = split.withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(REQUIRED_COLUMNS)})
     texts = texts.withColumns({name: field_text(F.col(name)) for name in REQUIRED_COLUMNS})
     typed = with_computed(texts, {f"typed_{name}": parse_as(F.col(name), kind) for name, kind in NUMERIC_TYPES.items()})
@@ -54,4 +64,4 @@ def read_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     for name in NUMERIC_TYPES:
         reason = reason.when(F.isnotnull(name) & F.isnull(f"typed_{name}"), f"bad_{name}")
     values = [F.col(f"typed_{name}").alias(name) if name in NUMERIC_TYPES else name for name in REQUIRED_COLUMNS]
-    return typed.select(*LINE_KEY, *values, reason.alias("reason"), "line_text")
+    return typed.select(*LINE_KEY, *values, reason.alias("reason"), "line_text", "line_range")
