@@ -12,11 +12,12 @@ from heartwood.session import build_session
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    _, source, *options = inspect.signature(job).parameters.values()
-    parser.add_argument(source.name)
+    _, *options = inspect.signature(job).parameters.values()
     for option in options:
         flag = "--" + option.name.replace("_", "-")
-        if option.default is False:
+        if option.default is option.empty:
+            parser.add_argument(option.name)
+        elif option.default is False:
             parser.add_argument(flag, action="store_true")
         elif option.default is None:
             parser.add_argument(flag)

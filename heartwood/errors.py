@@ -17,5 +17,17 @@ class UntrainableError(HeartwoodError, ValueError):
     """No classifier can be trained on the table with the given settings."""
 
 
+class NoFeaturesError(UntrainableError):
+    """Encoding leaves no feature: every column but the target holds a single text."""
+
+
 class InvalidRecordsError(HeartwoodError, ValueError):
     """A strict job met a record that breaks its rules."""
+
+
+class UnequalLengthsError(InvalidRecordsError):
+    """Features and labels that have no ids can't be paired, because they differ in number."""
+
+    def __init__(self, n_features: int, n_labels: int):
+        super().__init__(f"There are {n_features} feature records but {n_labels} label records.")
+        self.n_features, self.n_labels = n_features, n_labels

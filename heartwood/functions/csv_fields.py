@@ -5,6 +5,9 @@ many widths, and a broken line has to be reported, so they are split by pattern:
 double quote, or is wholly enclosed in double quotes with inner ones doubled.
 """
 
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ GAP_MARKERS = (
 _QUOTED_TEXT, _PLAIN_TEXT = r'[^"]*+(?:""[^"]*+)*+', r'[^,"]*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# One line of a record whose quoted fields hold line breaks: it may start and end inside such a field.
+_LINE_OF_RECORD = rf'\A(?:{_QUOTED_TEXT}"?+|(?:{_QUOTED_TEXT}",)?(?:{_FIELD},)*+(?:{_FIELD}|"{_QUOTED_TEXT}))\z'
 _FIELD_CONTENT = f'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 # What a field can be read as. The bits of all fields of a column, or-ed together, decide the column's type.
@@ -38,6 +43,11 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_FORMED_LINE), contents)
 
 
+def is_line_of_record(line: Column) -> Column:
+    """Whether a line could be part of a well-formed record that spans several lines."""
+    return line.rlike(_LINE_OF_RECORD)
+
+
 def _single_quotes(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
@@ -58,6 +68,21 @@ def header_names(line: Column) -> Column:
     return F.when(content != "", F.transform(split_fields(content), _single_quotes))
 
 
+def column_names(header: Sequence[str | None]) -> list[str]:
+    """Distinct names for the fields of a header, in the manner of pandas, except that case makes no difference.
+
+    A blank name becomes ``Unnamed: <position>``, and a repeated one gets the first free suffix of ``.1``, ``.2``, ...
+    """
+    names = [name or f"Unnamed: {place}" for place, name in enumerate(header)]
+    taken, earlier = {name.lower() for name in names}, set()
+    for place, name in enumerate(names):
+        if name.lower() in earlier:
+            names[place] = next(f"{name}.{n}" for n in count(1) if f"{name}.{n}".lower() not in taken)
+            taken.add(names[place].lower())
+        earlier.add(name.lower())
+    return names
+
+
 def field_kind(text: Column) -> Column:
     """The bit that says what a text can be read as; 0 for null. Aggregate it with ``bit_or``.
 

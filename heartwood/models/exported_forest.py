@@ -6,7 +6,7 @@ nested ``CASE`` branches are too much code to generate. So the trees are broadca
 rows down them batch by batch. The rows are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,15 +48,42 @@ def _as_arrays(nodes: pa.StructArray) -> dict:
     }
 
 
-def _votes(tree: dict, values: np.ndarray) -> np.ndarray:
-    """The share of class 1 in each row's leaf. No position is out of range, and wrapping is faster than checking."""
+def _leaves(tree: dict, values: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches. No position is out of range, and wrapping is faster than checking."""
     cells, row_starts = values.ravel(), np.arange(0, values.size, values.shape[1])
     node = np.zeros(len(values), np.intp)
     for _ in range(tree["depth"]):
         tested = cells.take(row_starts + tree["feature"].take(node, mode="wrap"), mode="wrap")
         goes_right = tested > tree["threshold"].take(node, mode="wrap")
         node = tree["children"].take(node + node + goes_right, mode="wrap")
-    return tree["vote"].take(node, mode="wrap")
+    return node
+
+
+def _credits(tree: dict, n_features: int) -> np.ndarray:
+    """For each node and feature, by how much the splits on that feature changed the vote on the way to the node."""
+    credits, parents = np.zeros((len(tree["vote"]), n_features)), np.zeros(1, np.intp)
+    while (parents := np.repeat(parents[tree["children"][2 * parents] != parents], 2)).size:
+        children = tree["children"][2 * parents + np.arange(len(parents)) % 2]
+        credits[children] = credits[parents]
+        credits[children, tree["feature"][parents]] += tree["vote"][children] - tree["vote"][parents]
+        parents = children
+    return credits
+
+
+def _credit_sums(block: Broadcast, features: Sequence[str]) -> Column:
+    """An array of sums over the trees of the block: the votes, the roots' votes, and each feature's credits."""
+
+    @F.arrow_udf("array<double>")
+    def explain(*columns: pa.Array) -> pa.Array:
+        values = np.column_stack([each.to_numpy() for each in columns]).astype(np.float64)
+        sums = np.zeros((len(values), 2 + len(features)))
+        for tree in block.value:
+            votes = tree["vote"]
+            by_node = np.column_stack([votes, np.full(len(votes), votes[0]), _credits(tree, len(features))])
+            sums += by_node[_leaves(tree, values)]
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), sums.ravel())
+
+    return explain.asNondeterministic()(*features)
 
 
 def _vote_sums(block: Broadcast, sizes: Sequence[int], features: Sequence[str]) -> Column:
@@ -68,7 +95,7 @@ def _vote_sums(block: Broadcast, sizes: Sequence[int], features: Sequence[str])
         stops = np.minimum(sizes, len(block.value))
         so_far, sums = np.zeros(len(values)), np.zeros((len(values), len(sizes)))
         for walked, tree in enumerate(block.value, start=1):
-            so_far += _votes(tree, values)
+            so_far += tree["vote"].take(_leaves(tree, values), mode="wrap")
             sums[:, stops == walked] = so_far[:, None]
         return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(sizes), dtype=np.int32), sums.ravel())
 
@@ -109,20 +136,42 @@ class ExportedForest:
         table = self.trees.where(F.col("tree_id").between(block[0], block[-1])).toArrow().sort_by("tree_id")
         return self.trees.sparkSession.sparkContext.broadcast([_as_arrays(nodes.values) for nodes in table["nodes"]])
 
+    def _with_sums(self, rows: DataFrame, block_sums: Callable[[Broadcast, int], Column]) -> DataFrame:
+        """The rows whose features are all finite, with ``_sums``: an array that is added up over all blocks.
+
+        ``block_sums`` is given a block and the number of trees before it.
+        """
+        scored, walked = require_columns(rows, self.features, "The feature table").where(all_finite(self.features)), 0
+        for block in self._blocks:
+            sums = block_sums(self._broadcast(block), walked)
+            scored = (materialize(scored) if walked else scored).withColumn("_block", sums)
+            total = F.zip_with("_sums", "_block", lambda before, own: before + own) if walked else F.col("_block")
+            scored, walked = scored.withColumn("_sums", total).drop("_block"), walked + len(block)
+        return scored
+
     def with_probabilities(self, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
         """The rows whose features are all finite, with the probability of class 1 from each number of first trees.
 
         ``sizes`` maps the names of the new columns to those numbers. Each tree is walked once for all of them.
         """
-        scored = require_columns(rows, self.features, "The feature table").where(all_finite(self.features))
-        walked = 0
-        for block in self._blocks:
-            votes = _vote_sums(self._broadcast(block), [size - walked for size in sizes.values()], self.features)
-            sums = {name: F.col("_votes")[place] + (F.col(name) if walked else 0) for place, name in enumerate(sizes)}
-            scored = (materialize(scored) if walked else scored).withColumn("_votes", votes).withColumns(sums)
-            walked += len(block)
-        means = {name: F.round(F.col(name) / size, PROBABILITY_DECIMALS) for name, size in sizes.items()}
-        return scored.withColumns(means).drop("_votes")
+
+        def votes(block: Broadcast, walked: int) -> Column:
+            return _vote_sums(block, [size - walked for size in sizes.values()], self.features)
+
+        means = {name: F.col("_sums")[place] / size for place, (name, size) in enumerate(sizes.items())}
+        rounded = {name: F.round(mean, PROBABILITY_DECIMALS) for name, mean in means.items()}
+        return self._with_sums(rows, votes).withColumns(rounded).drop("_sums")
+
+    def with_effects(self, rows: DataFrame) -> DataFrame:
+        """The rows whose features are all finite, with ``probability`` split into ``base`` and ``<feature>_effect``.
+
+        The base is the mean vote of the roots. Each step down a tree credits the change of vote to the feature tested.
+        """
+        names = ["probability", "base", *(f"{name}_effect" for name in self.features)]
+        means = {name: F.col("_sums")[place] / self.n_trees for place, name in enumerate(names)}
+        means["probability"] = F.round(means["probability"], PROBABILITY_DECIMALS)
+        summed = self._with_sums(rows, lambda block, _: _credit_sums(block, self.features))
+        return summed.withColumns(means).drop("_sums")
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows whose features are all finite, with the whole forest's probability of class 1."""

@@ -11,6 +11,8 @@ from heartwood.storage import child, read_json, write_json
 
 # Where a job that trains puts the model, inside its output folder.
 MODEL = "model"
+# Where a job that only uses a model keeps one that it had to train itself, so that it never replaces the one above.
+OWN_MODEL = "own_model"
 
 STATUS = "status.json"
 FOREST = "forest"
@@ -23,7 +25,6 @@ FEATURE_ORDER = "feature_order.json"
 
 # The model of any other table.
 LAYOUT = "layout.json"
-FOREST_FLAGS = "forest_flags.json"
 
 
 def mark_model(spark: SparkSession, model_dir: str, complete: bool) -> None:
@@ -35,3 +36,12 @@ def require_complete_model(spark: SparkSession, model_dir: str) -> None:
     """Fail unless the folder holds a model whose training was finished."""
     if not read_json(spark, child(model_dir, STATUS), "the saved model")["complete"]:
         raise MissingArtifactError(f"The saved model at {model_dir} is incomplete: its training hasn't finished.")
+
+
+def if_complete(spark: SparkSession, model_dir: str) -> str | None:
+    """The folder if it holds a model whose training was finished, else None."""
+    try:
+        require_complete_model(spark, model_dir)
+    except MissingArtifactError:
+        return None
+    return model_dir

@@ -17,8 +17,8 @@ from heartwood.operators.tables import constant_table, require_columns, with_com
 from heartwood.storage import child, materialize, read_json, replaceable, require_path, write_json
 
 DEFAULT_DEPTH = 8
-# A leaf holds at least one in this many training rows.
-MAX_LEAVES = 2000
+# Spark ML numbers the nodes of a tree with 32-bit integers.
+DEEPEST_POSSIBLE = 30
 
 # Training rows per task: few while that is needed to keep a handful of cores busy, and many after that.
 _SMALL_PARTITIONS, _SMALL_PARTITION_ROWS, _PARTITION_ROWS = 8, 5_000, 250_000
@@ -27,33 +27,37 @@ _INPUTS, _SHARES = "_forest_inputs", "_forest_shares"
 _SAVED_PARTS = ("metadata", "treesMetadata", "data")
 
 
-def feature_array(names: Sequence[str]) -> Column:
+def feature_vector(names: Sequence[str]) -> Column:
     """The columns as the forest's input, in which a null is lower than any value.
 
     Single precision hides differences in the last bits, such as those of a mean summed in another order. They would
     otherwise decide the path of values that lie right on a threshold.
     """
     lowest, highest = F.lit(-_LARGEST_FLOAT), F.lit(_LARGEST_FLOAT)
-    return F.transform(array_of(names, "double"), lambda each: F.least(F.greatest(each, lowest), highest).cast("float"))
-
-
-def smallest_leaf(n_rows: int) -> int:
-    """The fewest rows that a leaf may hold in a forest trained on ``n_rows``."""
-    return math.ceil(n_rows / MAX_LEAVES)
+    values = F.transform(array_of(names, "double"), lambda x: F.least(F.greatest(x, lowest), highest).cast("float"))
+    return array_to_vector(values)
 
 
 def _partitions(n_rows: int) -> int:
     small = min(_SMALL_PARTITIONS, math.ceil(n_rows / _SMALL_PARTITION_ROWS))
-    return max(small, math.ceil(n_rows / _PARTITION_ROWS))
+    return max(1, small, math.ceil(n_rows / _PARTITION_ROWS))
 
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """How a forest is grown: by Gini impurity, on bootstrap samples, trying ``sqrt(p)`` features per split."""
+    """How a forest is grown: by Gini impurity, on bootstrap samples, trying ``sqrt(p)`` features per split.
+
+    Trees grow to ``depth`` levels, and a leaf holds at least ``leaf_rows`` rows. Neither depends on the data.
+    """
 
     trees: int = 100
     seed: int = 42
     depth: int = DEFAULT_DEPTH
+    leaf_rows: int = 1
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.depth <= DEEPEST_POSSIBLE or min(self.trees, self.leaf_rows) < 1:
+            raise UntrainableError(f"trees and leaf_rows must be positive, and depth within 0..{DEEPEST_POSSIBLE}.")
 
     def fit(
         self,
@@ -63,29 +67,35 @@ class ForestLearner:
         features: Sequence[str],
         n_classes: int = 2,
         inputs: Column | None = None,
+        n_flags: int = 0,
+        n_rows: int | None = None,
     ) -> "Forest":
         """Fit on all the rows, whose labels are codes from 0.
 
-        ``inputs`` takes the place of the feature columns. Spark draws its samples partition by partition, so the rows
-        are first laid out by their unique ``key`` and their number alone: the same rows then give the same forest on
-        any cluster and from any files.
+        ``inputs``, a dense or sparse vector, takes the place of the feature columns. Its last ``n_flags`` entries are
+        declared binary, so that each can be split on however rare it is. Spark draws its samples partition by
+        partition, so the rows are first laid out by their unique ``key`` and ``n_rows`` alone, which is counted unless
+        it is given: the same rows then give the same forest on any cluster and from any files.
         """
         if inputs is None:
-            rows, inputs = require_columns(rows, features, "The feature table"), feature_array(features)
-        n_rows = rows.count()
-        if not n_rows:
+            rows, inputs = require_columns(rows, features, "The feature table"), feature_vector(features)
+        partitions = _partitions(rows.count() if n_rows is None else n_rows)
+        laid_out = rows.repartition(partitions, column(key)).sortWithinPartitions(column(key))
+        stored = materialize(laid_out.select(inputs.alias("inputs"), column(label).alias("label")))
+        if stored.isEmpty():
             raise UntrainableError("There are no usable training rows.")
-        laid_out = rows.repartition(_partitions(n_rows), column(key)).sortWithinPartitions(column(key))
         # The learner plans its input anew several times, and would scan it for whatever the metadata doesn't say.
-        examples = materialize(laid_out.select(inputs.alias("inputs"), column(label).alias("label"))).select(
-            array_to_vector(F.col("inputs")).alias(_INPUTS, metadata={"ml_attr": {"num_attrs": len(features)}}),
+        binary = [{"idx": place} for place in range(len(features) - n_flags, len(features))]
+        described = {"num_attrs": len(features), **({"attrs": {"binary": binary}} if binary else {})}
+        examples = stored.select(
+            F.col("inputs").alias(_INPUTS, metadata={"ml_attr": described}),
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}}),
         )
         learner = RandomForestClassifier(
             numTrees=self.trees,
             seed=self.seed,
             maxDepth=self.depth,
-            minInstancesPerNode=smallest_leaf(n_rows),
+            minInstancesPerNode=self.leaf_rows,
             featureSubsetStrategy=str(math.isqrt(len(features))),
             cacheNodeIds=True,
             featuresCol=_INPUTS,
@@ -103,13 +113,13 @@ class Forest:
 
     def with_probabilities(self, rows: DataFrame, name: str, inputs: Column) -> DataFrame:
         """Add an array with each class's mean probability over the trees. It needs no shuffle and works on streams."""
-        scored = self.model.transform(rows.withColumn(_INPUTS, array_to_vector(inputs)))
+        scored = self.model.transform(rows.withColumn(_INPUTS, inputs))
         return with_computed(scored, {name: vector_to_array(F.col(_SHARES))}).drop(_INPUTS, _SHARES)
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows whose features are all finite, with the probability of class 1."""
         complete = require_columns(rows, self.features, "The feature table").where(all_finite(self.features))
-        return self.with_probabilities(complete, name, feature_array(self.features)).withColumn(name, F.col(name)[1])
+        return self.with_probabilities(complete, name, feature_vector(self.features)).withColumn(name, F.col(name)[1])
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """``(feature, importance)``: each feature's share of the impurity that the splits remove."""

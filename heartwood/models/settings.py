@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from heartwood.errors import UntrainableError
-from heartwood.models.forest import DEFAULT_DEPTH
+from heartwood.models.forest import DEFAULT_DEPTH, ForestLearner
 
 # The range that each setting must lie in, limits included.
 SETTING_LIMITS = {"test_size": (0.1, 0.4), "trees": (50, 500), "random_state": (0, 9999)}
@@ -11,14 +11,19 @@ SETTING_LIMITS = {"test_size": (0.1, 0.4), "trees": (50, 500), "random_state": (
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The share of rows held out, the number of trees, the seed of both split and forest, and the trees' depth."""
+    """The share of rows held out, the number of trees, the seed of both split and forest, and how trees grow."""
 
     test_size: float = 0.2
     trees: int = 200
     random_state: int = 42
     depth: int = DEFAULT_DEPTH
+    leaf_rows: int = 1
 
     def __post_init__(self) -> None:
         for name, (lowest, highest) in SETTING_LIMITS.items():
             if not lowest <= getattr(self, name) <= highest:
                 raise UntrainableError(f"{name} must lie within {lowest}..{highest}, not at {getattr(self, name)}.")
+
+    def learner(self) -> ForestLearner:
+        """The learner with these settings."""
+        return ForestLearner(self.trees, self.random_state, self.depth, self.leaf_rows)

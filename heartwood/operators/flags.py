@@ -1,7 +1,7 @@
 """One-hot encoding: a named flag for each value of a text column but the first in code point order.
 
 A gap, the dropped first value and an unseen value set no flag. An id-like column has as many flags as rows, so the
-flags are a table, and they become columns only while there are few enough.
+flags are a table, and beside the wide form there are two sparse ones that never gather it.
 """
 
 from collections import Counter
@@ -18,10 +18,7 @@ from heartwood.operators.ordered import with_rank
 from heartwood.operators.tables import require_columns
 from heartwood.storage import child, materialize, read_json, require_path, write_json, write_table
 
-# Beyond this many flags, a table lists the numbers of each row's set flags in one array instead.
-MAX_FLAG_COLUMNS = 1000
 SET_FLAGS = "set_flags"
-
 FLAG_SCHEMA = "flag_no bigint, flag_name string, column_no int, flag_value string, n_set bigint"
 
 
@@ -81,17 +78,18 @@ class FlagEncoder:
         matched = lookup_join(_cells(rows, self.columns, key), flags, ["column_no", "flag_value"])
         return matched.where(F.isnotnull("flag_no")).select(quoted(key), "flag_no", "flag_name")
 
-    def transform(self, rows: DataFrame, key: str, titles: Mapping[str, str] | None = None) -> DataFrame:
-        """The other columns unchanged, then a boolean column per flag or, if they are too many, ``set_flags``."""
+    def transform(
+        self, rows: DataFrame, key: str, titles: Mapping[str, str] | None = None, as_array: bool = False
+    ) -> DataFrame:
+        """The other columns unchanged, then a boolean column per flag or, ``as_array``, the numbers of the set ones."""
         others = [name for name in require_columns(rows, self.columns).columns if name not in self.columns]
         names = [(titles or {}).get(name, name) for name in others]
-        flags = sorted(self.flags.where(F.col("flag_no") <= MAX_FLAG_COLUMNS + 1).collect())
-        if len(flags) > MAX_FLAG_COLUMNS:
+        if as_array:
             numbers = F.sort_array(F.collect_list("flag_no")).alias("_set")
             listed = rows.join(self.set_flags(rows, key).groupBy(quoted(key)).agg(numbers), key, "left")
             encoded = listed.select(*map(quoted, others), F.coalesce("_set", F.array()))
             return encoded.toDF(*distinct_names([*names, SET_FLAGS]))
-        sources = [column(name) for name in self.columns]
+        flags, sources = sorted(self.flags.collect()), [column(name) for name in self.columns]
         tests = [sources[flag.column_no - 1].eqNullSafe(flag.flag_value) for flag in flags]
         return rows.select(*map(quoted, others), *tests).toDF(*distinct_names(names + [f.flag_name for f in flags]))
 

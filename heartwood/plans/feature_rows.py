@@ -74,6 +74,7 @@ def train_forest(
     trees: int = Recipe.trees,
     depth: int = Recipe.depth,
     seed: int = Recipe.seed,
+    leaf_rows: int = Recipe.leaf_rows,
 ) -> DataFrame:
     """Train and save a forest on the usable rows of the training set, and score those of the test set."""
     out = OutputFolder.of(spark, out_dir, "train_forest")
@@ -88,7 +89,8 @@ def train_forest(
     counts = dict(sorted(rows.groupBy("use").count().collect()))
     out.report(training_rows=counts.pop(TRAIN, 0), test_rows=counts.pop(TEST, 0), set_aside=counts)
 
-    forest = Recipe(trees=trees, depth=depth, seed=seed).fit_forest(rows.where(F.col("use") == TRAIN))
+    recipe = Recipe(trees=trees, depth=depth, seed=seed, leaf_rows=leaf_rows)
+    forest = recipe.fit_forest(rows.where(F.col("use") == TRAIN))
     forest.save(spark, out.path(FOREST))
     return predict(forest, spread(rows.where(F.col("use") == TEST)))
 

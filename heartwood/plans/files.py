@@ -1,29 +1,33 @@
 """Jobs that start from CSV files and not from a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from heartwood.concurrency import run_together
+from heartwood.errors import UnequalLengthsError
+from heartwood.functions.columns import column
+from heartwood.functions.csv_fields import column_names
 from heartwood.models.settings import TrainingSettings
+from heartwood.operators.tables import align_columns
 from heartwood.plans.auto_training import auto_train
 from heartwood.plans.ingestion import load_deliveries
-from heartwood.screening.columns import ROW_ID
-from heartwood.sources.csv_files import read_csv, read_lines, with_row_ids
+from heartwood.screening.columns import LABEL, ROW_ID
+from heartwood.sources.csv_files import RECORD_NO, read_csv, read_lines, with_row_ids
 from heartwood.sources.tables import OutputFolder
 
 
-def _keyed_table(spark: SparkSession, path: str, single_line: bool) -> DataFrame:
-    rows = read_csv(spark, path, line_breaks=not single_line)
-    return rows if ROW_ID in rows.columns else with_row_ids(rows, ROW_ID)
+def _keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table with its own ``row_id`` if that holds distinct integers, or else with a new one beside it."""
+    rows = read_csv(spark, path)
+    if (ROW_ID, "bigint") in rows.dtypes and rows.agg(F.count_distinct(ROW_ID) == F.count("*")).first()[0]:
+        return rows
+    return with_row_ids(rows, ROW_ID)
 
 
-def import_csv(
-    spark: SparkSession, path: str, out_dir: str | None = None, table: str = "patients", single_line: bool = False
-) -> DataFrame:
-    """Turn a CSV table into an input table of the other jobs, with inferred types and row ids in file order.
-
-    Pass ``single_line`` if no field holds a line break, so that a large file is read by many tasks.
-    """
+def import_csv(spark: SparkSession, path: str, out_dir: str | None = None, table: str = "patients") -> DataFrame:
+    """Turn a CSV table into an input table of the other jobs, with inferred types and row ids in file order."""
     out = OutputFolder.of(spark, out_dir, "import_csv")
-    return out.write(f"{table}.parquet", _keyed_table(spark, path, single_line))
+    return out.write(f"{table}.parquet", _keyed_table(spark, path))
 
 
 def ingest_csv_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
@@ -32,6 +36,25 @@ def ingest_csv_files(spark: SparkSession, path: str, out_dir: str | None = None)
     return load_deliveries(out.write("patient_lines.parquet", read_lines(spark, path)), out)
 
 
+def pair_csv_files(spark: SparkSession, features: str, labels: str, out_dir: str | None = None) -> DataFrame:
+    """Pair the records of a feature file and a label file that have no ids, by their order.
+
+    The label is ``heart_disease``, or else the label file's first column. Files of unequal length are refused.
+    """
+
+    def numbered(path: str) -> tuple[DataFrame, int]:
+        rows = with_row_ids(read_csv(spark, path), RECORD_NO, start=1)
+        return rows, rows.count()
+
+    (left, n_features), (right, n_labels) = run_together(spark, lambda: numbered(features), lambda: numbered(labels))
+    if n_features != n_labels:
+        raise UnequalLengthsError(n_features, n_labels)
+    label = LABEL if LABEL in right.columns else right.columns[1]
+    names = column_names([*left.columns, label])
+    paired = left.join(right.select(RECORD_NO, column(label).alias(names[-1])), RECORD_NO)
+    return OutputFolder.of(spark, out_dir, "pair_csv_files").write("paired", align_columns(paired, names))
+
+
 def auto_train_csv(
     spark: SparkSession,
     path: str,
@@ -40,11 +63,12 @@ def auto_train_csv(
     test_size: float = TrainingSettings.test_size,
     trees: int = TrainingSettings.trees,
     seed: int = TrainingSettings.random_state,
-    single_line: bool = False,
+    depth: int = TrainingSettings.depth,
+    leaf_rows: int = TrainingSettings.leaf_rows,
 ) -> DataFrame:
     """Train, evaluate and save a forest on any CSV table."""
-    settings = TrainingSettings(test_size, trees, seed)
-    return auto_train(_keyed_table(spark, path, single_line), ROW_ID, out_dir, target, settings).outcomes
+    settings = TrainingSettings(test_size, trees, seed, depth, leaf_rows)
+    return auto_train(_keyed_table(spark, path), ROW_ID, out_dir, target, settings).outcomes
 
 
-JOBS = (import_csv, ingest_csv_files, auto_train_csv)
+JOBS = (import_csv, ingest_csv_files, pair_csv_files, auto_train_csv)

@@ -23,8 +23,8 @@ from heartwood.screening.patients import (
 from heartwood.sources.tables import OutputFolder, read_table
 from heartwood.storage import materialize, write_json
 
-# What the stages write inside an output folder. Features and labels each hold one folder per side of the split.
-PROCESSED, FEATURES, LABELS = "processed", "features", "labels"
+# What the stages write inside an output folder. A table that is split holds one folder per side.
+PROCESSED, MODEL_READY, FEATURES, LABELS = "processed", "model_ready", "features", "labels"
 
 
 def read_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +46,13 @@ def write_processed(patients: DataFrame, out: OutputFolder) -> DataFrame:
 
 
 def write_split(processed: DataFrame, split: StratifiedSplit, out: OutputFolder) -> DataFrame:
-    """Write the features and labels of both sides, the scaler and the feature order, and return all rows."""
+    """Write the scaled rows of both sides with their labels, the scaler and the feature order, and return the rows."""
     scaled, scaler = scale_by_training_rows(processed, split)
     model = out.subfolder(MODEL)
     mark_model(out.spark, model.folder, complete=False)
     scaler.save(out.spark, model.path(SCALER))
     write_json(out.spark, model.path(FEATURE_ORDER), MODEL_FEATURES)
-    run_together(
-        out.spark,
-        lambda: out.write(FEATURES, scaled.drop(LABEL), partition_by=[SPLIT]),
-        lambda: out.write(LABELS, scaled.select(ROW_ID, LABEL, SPLIT), partition_by=[SPLIT]),
-    )
-    return scaled
+    return out.write(MODEL_READY, scaled, partition_by=[SPLIT]).select(scaled.columns)
 
 
 def preprocess_patients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,6 +87,11 @@ def split_and_scale(
     patients = read_patients(spark, data_dir)
     cleaner, split = fit_cleaner_and_split(patients, test_size, seed)
     scaled = write_split(cleaner.transform(patients), split, out)
+    run_together(
+        spark,
+        lambda: out.write(FEATURES, scaled.drop(LABEL), partition_by=[SPLIT]),
+        lambda: out.write(LABELS, scaled.select(ROW_ID, LABEL, SPLIT), partition_by=[SPLIT]),
+    )
     out.report(training_rows=split.n_train, test_rows=split.n_test, features=len(MODEL_FEATURES))
     return scaled
 

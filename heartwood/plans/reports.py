@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heartwood.concurrency import run_together
 from heartwood.operators import metrics, roc
 from heartwood.session import shuffle_partitions
-from heartwood.sources.csv_files import write_csv
+from heartwood.sources.csv_files import RECORDS_PER_FILE, write_csv
 from heartwood.sources.tables import OutputFolder
 from heartwood.storage import materialize, replaceable
 
@@ -33,9 +33,13 @@ def write_class_reports(out: OutputFolder, counts: DataFrame, by: Sequence[str]
     return lines
 
 
-def write_confusion_reports(out: OutputFolder, counts: DataFrame) -> None:
-    """From the confusion counts of one model, write its class report and its confusion matrix."""
-    matrix = _one_file_per_report(metrics.confusion_matrix(counts), [], "actual", "predicted")
+def write_confusion_reports(out: OutputFolder, counts: DataFrame, n_classes: int = 2) -> None:
+    """From the confusion counts of one model, write its class report and its confusion matrix.
+
+    The matrix has a cell per pair of classes. A large one is written by many tasks, in order across their files.
+    """
+    order, files = ("actual", "predicted"), 1 + n_classes**2 // RECORDS_PER_FILE
+    matrix = metrics.confusion_matrix(counts).repartitionByRange(files, *order).sortWithinPartitions(*order)
     run_together(
         out.spark,
         lambda: write_class_reports(out, counts),

@@ -1,7 +1,7 @@
 """Using the heart-risk model.
 
-Each job takes the ``model_dir`` that training wrote. Without one it first trains a model on the patient table of its
-input folder.
+Each job takes the ``model_dir`` that training wrote. Without one it takes the model that training left in its own
+output folder, and failing that trains one on the patient table of its input folder. None changes a model that it finds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heartwood.concurrency import run_together
 from heartwood.errors import HeartwoodError
 from heartwood.functions.clinical import predicted_class
-from heartwood.models.folder import MODEL
+from heartwood.models.folder import MODEL, OWN_MODEL, if_complete
 from heartwood.models.patient_model import FeatureMaker, PatientModel
 from heartwood.plans.preparation import read_patients
 from heartwood.plans.reports import write_feature_ranking
@@ -25,9 +25,10 @@ SAME_PROBABILITY_WITHIN = 1e-12
 
 
 def ensure_model(data_dir: str, out: OutputFolder, model_dir: str | None) -> PatientModel:
-    """The model as loaded from ``model_dir``, or else from where a newly trained one was saved."""
+    """The model as loaded from ``model_dir``, from the output folder, or from where a newly trained one was saved."""
+    model_dir = model_dir or if_complete(out.spark, out.path(MODEL))
     if model_dir is None:
-        model_dir = out.path(MODEL)
+        model_dir = out.path(OWN_MODEL)
         fit_patient_model(read_patients(out.spark, data_dir)).save(out.spark, model_dir)
     return PatientModel.load(out.spark, model_dir)
 
@@ -64,10 +65,11 @@ def export_and_reload_model(
     """Export a self-contained copy of the model to ``<out_dir>/export``, and score the requests with both."""
     out = OutputFolder.of(spark, out_dir, "export_and_reload_model")
     requests, export_dir = CheckedRequests(read_requests(spark, data_dir)).valid().distinct(), out.path("export")
+    model_dir = model_dir or if_complete(spark, out.path(MODEL))
     if model_dir is None:
         original = fit_patient_model(read_patients(spark, data_dir))
-        original.save(spark, out.path(MODEL))
-        saved = PatientModel.load(spark, out.path(MODEL))
+        original.save(spark, out.path(OWN_MODEL))
+        saved = PatientModel.load(spark, out.path(OWN_MODEL))
     elif same_place(spark, model_dir, export_dir):
         raise HeartwoodError(f"The model at {model_dir} can't be exported onto itself.")
     else:
@@ -103,6 +105,7 @@ def trained_forest_importances(
 ) -> DataFrame:
     """Rank the thirteen features by the impurity that the heart-risk model's splits remove with them."""
     out = OutputFolder.of(spark, out_dir, "trained_forest_importances")
+    model_dir = model_dir or if_complete(spark, out.path(MODEL))
     model = PatientModel.load(spark, model_dir) if model_dir else fit_patient_model(read_patients(spark, data_dir))
     return write_feature_ranking(out, model.forest.importances(spark), len(model.forest.features))
 

@@ -1,8 +1,9 @@
 """Training the heart-risk model: from the raw patient table to a saved model with its evaluation."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +11,29 @@ from pyspark.sql import functions as F
 from heartwood.concurrency import run_together
 from heartwood.errors import MissingArtifactError, UntrainableError
 from heartwood.functions.clinical import predicted_class
-from heartwood.models.folder import FOREST, MODEL, mark_model
+from heartwood.functions.numeric import all_finite
+from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FILLS, FOREST, MODEL, SCALER, STATUS, mark_model
 from heartwood.models.forest import DEFAULT_DEPTH, Forest, ForestLearner
 from heartwood.models.patient_model import FeatureMaker, PatientModel
 from heartwood.operators.splitting import SPLIT, TEST, TRAIN
 from heartwood.operators.tables import spread
-from heartwood.plans.preparation import FEATURES, LABELS, PROCESSED, read_patients, write_processed, write_split
+from heartwood.plans.preparation import MODEL_READY, PROCESSED, read_patients, write_processed, write_split
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
 from heartwood.screening.columns import LABEL, MODEL_FEATURES, ROW_ID
 from heartwood.screening.patients import complete, fit_cleaner_and_split, plan_split, scale_by_training_rows
 from heartwood.sources.tables import OutputFolder, table_path
-from heartwood.storage import fingerprint, read_json, write_json
+from heartwood.storage import child, exists, fingerprint, read_json, write_json
 
 log = logging.getLogger(__name__)
 
 PREDICTIONS, EVALUATION, PROGRESS = "test_predictions", "evaluation", "progress.json"
+# What each stage leaves in the output folder.
+_OUTPUTS = {
+    "clean": (PROCESSED, child(MODEL, FILLS), child(MODEL, ENCODINGS)),
+    "split": (MODEL_READY, child(MODEL, SCALER), child(MODEL, FEATURE_ORDER)),
+    "train": (child(MODEL, FOREST), child(MODEL, STATUS)),
+    "evaluate": (PREDICTIONS, EVALUATION),
+}
 
 
 @dataclass(frozen=True)
@@ -35,10 +44,12 @@ class Recipe:
     trees: int = 100
     depth: int = DEFAULT_DEPTH
     seed: int = 42
+    leaf_rows: int = 1
 
     def fit_forest(self, rows: DataFrame) -> Forest:
         """Fit the forest on those of the labelled, model-ready rows that have every feature."""
-        return ForestLearner(self.trees, self.seed, self.depth).fit(complete(rows), ROW_ID, LABEL, MODEL_FEATURES)
+        learner = ForestLearner(self.trees, self.seed, self.depth, self.leaf_rows)
+        return learner.fit(complete(rows), ROW_ID, LABEL, MODEL_FEATURES, n_rows=rows.count())
 
 
 def fit_features(patients: DataFrame, recipe: Recipe = Recipe()) -> tuple[DataFrame, FeatureMaker]:
@@ -57,7 +68,8 @@ def fit_patient_model(patients: DataFrame, recipe: Recipe = Recipe()) -> Patient
 class TrainingRun:
     """The stages of training. Each reads what the one before wrote, so a stopped run resumes where it was.
 
-    ``progress.json`` lists the finished stages. They are reused only for the same input files and the same recipe.
+    ``progress.json`` lists the finished stages. They are reused only for the same input files and the same recipe,
+    and only up to the first whose outputs have been changed or removed since.
     """
 
     def __init__(self, data_dir: str, out: OutputFolder, recipe: Recipe = Recipe()):
@@ -67,12 +79,7 @@ class TrainingRun:
 
     def run(self) -> list[str]:
         """Run the stages that are still open, and return their names."""
-        stages: dict[str, Callable[[], object]] = {
-            "clean": self._clean,
-            "split": self._split,
-            "train": self._train,
-            "evaluate": self._evaluate,
-        }
+        stages = {"clean": self._clean, "split": self._split, "train": self._train, "evaluate": self._evaluate}
         spark = self.out.spark
         basis = {"input": fingerprint(spark, table_path(spark, self.data_dir, "patients")), **asdict(self.recipe)}
         finished = self._finished_stages(basis)
@@ -81,23 +88,32 @@ class TrainingRun:
         for name in open_stages:
             log.info("Stage %s", name)
             stages[name]()
-            finished.append(name)
+            finished[name] = self._fingerprints(name)
             self._record(basis, finished)
         return open_stages
 
-    def _finished_stages(self, basis: dict) -> list[str]:
+    def _fingerprints(self, stage: str) -> list[str | None]:
+        spark, paths = self.out.spark, map(self.out.path, _OUTPUTS[stage])
+        return [fingerprint(spark, path) if exists(spark, path) else None for path in paths]
+
+    def _finished_stages(self, basis: dict) -> dict[str, list]:
         try:
             progress = read_json(self.out.spark, self.out.path(PROGRESS), "the progress of training")
         except MissingArtifactError:
-            return []
-        return progress["finished"] if progress["basis"] == basis else []
+            return {}
+        recorded = progress.get("outputs", {}) if progress["basis"] == basis else {}
+        intact = takewhile(lambda name: recorded.get(name) == self._fingerprints(name), _OUTPUTS)
+        return {name: recorded[name] for name in intact}
+
+    def _record(self, basis: dict, finished: dict[str, list]) -> None:
+        write_json(self.out.spark, self.out.path(PROGRESS), {"basis": basis, "outputs": finished})
 
-    def _record(self, basis: dict, finished: list[str]) -> None:
-        write_json(self.out.spark, self.out.path(PROGRESS), {"basis": basis, "finished": finished})
+    @cached_property
+    def _model_ready(self) -> DataFrame:
+        return self.out.read(MODEL_READY)
 
     def _side(self, side: str) -> DataFrame:
-        features, labels = (self.out.read(name).where(F.col(SPLIT) == side).drop(SPLIT) for name in (FEATURES, LABELS))
-        return spread(features).join(labels, ROW_ID)
+        return self._model_ready.where(F.col(SPLIT) == side)
 
     def _clean(self) -> None:
         write_processed(read_patients(self.out.spark, self.data_dir), self.out)
@@ -117,7 +133,7 @@ class TrainingRun:
     def _evaluate(self) -> None:
         spark, reports = self.out.spark, self.out.subfolder(EVALUATION)
         forest = self._forest or Forest.load(spark, self._forest_dir)
-        predictions = self.out.write(PREDICTIONS, predict(forest, self._side(TEST)))
+        predictions = self.out.write(PREDICTIONS, predict(forest, spread(self._side(TEST))))
         cases = predictions.selectExpr("actual", "prediction AS predicted", "probability AS score")
         run_together(
             spark,
@@ -127,8 +143,9 @@ class TrainingRun:
 
     def outcomes(self) -> DataFrame:
         """Every labelled patient's side of the split and, for complete test rows, the forest's answer."""
-        labels = self.out.read(LABELS).selectExpr(ROW_ID, f"{LABEL} AS actual", SPLIT)
-        return labels.join(self.out.read(PREDICTIONS).drop("actual"), ROW_ID, "left")
+        is_scored = (F.col(SPLIT) == TEST) & all_finite(MODEL_FEATURES).eqNullSafe(True)
+        unscored = self._model_ready.where(~is_scored).selectExpr(ROW_ID, f"{LABEL} AS actual", SPLIT)
+        return unscored.unionByName(self.out.read(PREDICTIONS).withColumn(SPLIT, F.lit(TEST)), allowMissingColumns=True)
 
 
 def predict(forest: Forest, rows: DataFrame) -> DataFrame:
@@ -145,10 +162,11 @@ def train_and_evaluate(
     trees: int = Recipe.trees,
     depth: int = Recipe.depth,
     seed: int = Recipe.seed,
+    leaf_rows: int = Recipe.leaf_rows,
 ) -> DataFrame:
     """Clean, split, train and evaluate, leaving the model for the scoring jobs in ``<out_dir>/model``."""
     out = OutputFolder.of(spark, out_dir, "train_and_evaluate")
-    training = TrainingRun(data_dir, out, Recipe(test_size, trees, depth, seed))
+    training = TrainingRun(data_dir, out, Recipe(test_size, trees, depth, seed, leaf_rows))
     training.run()
     return training.outcomes()
 

@@ -7,47 +7,128 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heartwood.errors import InvalidRecordsError
-from heartwood.functions.columns import array_of, column
-from heartwood.functions.csv_fields import field_kind, narrowest_type, parse_as, without_gap
+from heartwood.functions.columns import array_of, column, literal_array
+from heartwood.functions.csv_fields import (
+    column_names,
+    field_kind,
+    is_line_of_record,
+    narrowest_type,
+    parse_as,
+    split_fields,
+    without_gap,
+)
 from heartwood.functions.numeric import is_finite
 from heartwood.operators.joins import lookup_join
 from heartwood.operators.ordered import with_rank
-from heartwood.operators.tables import align_columns, floating_columns, text_columns
+from heartwood.operators.tables import align_columns, floating_columns, text_columns, with_computed
 from heartwood.storage import materialize, replaceable, require_path
 
+RECORD_NO = "record_no"
+
 # Spark would escape quotes with a backslash and trim what it writes.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A file whose fields may hold line breaks can't be split when it is read, so none is allowed to grow large.
 RECORDS_PER_FILE = 1_000_000
+# An error shows this much of a bad record.
+_QUOTED_CHARACTERS = 200
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files in place of an earlier one. Nulls, NaN and infinities become empty fields."""
+    """Write a folder of CSV files in place of an earlier one. Nulls, NaN and infinities become empty fields.
+
+    An empty field that is alone on its line is quoted, since readers skip empty lines. Sorted rows stay in order
+    across the files' names.
+    """
     blanked = rows.withColumns({name: F.when(is_finite(column(name)), column(name)) for name in floating_columns(rows)})
+    if len(rows.columns) == 1:
+        blanked = blanked.withColumn(rows.columns[0], F.coalesce(blanked[0].cast("string"), F.lit("")))
     writer = blanked.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(replaceable(rows.sparkSession, path), mode="overwrite")
 
 
+def _header_fields(spark: SparkSession, path: str) -> list[str]:
+    reader = spark.read.options(**_DIALECT, multiLine=True).option("header", False)
+    first = reader.csv(require_path(spark, path, "the CSV table")).first()
+    if not first:
+        raise InvalidRecordsError(f"{path} has no header.")
+    return [name or "" for name in first]
+
+
 def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file or folder. Only the first record is read."""
-    return spark.read.options(**_DIALECT, multiLine=True).csv(require_path(spark, path, "the CSV table")).columns
+    """The column names of a CSV file or folder, made distinct. Only the first record is read."""
+    return column_names(_header_fields(spark, path))
+
+
+def _wrong_width(fields: Column, width: int, pad: bool) -> Column:
+    is_wrong = F.size(fields) > width if pad else F.size(fields) != width
+    return F.when(fields.isNotNull() & is_wrong, F.format_string(f"%d fields instead of {width}", F.size(fields)))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True) -> DataFrame:
+def _complaint(problem: Column, record: Column) -> Column:
+    return F.concat(F.lit("has a record with "), problem, F.lit(": "), F.substring(record, 1, _QUOTED_CHARACTERS))
+
+
+def _check_lines(spark: SparkSession, path: str, header: list[str], pad: bool) -> bool:
+    """Refuse files with another header or a bad record, and tell whether any record spans several lines.
+
+    The files are read as plain lines, so by many tasks.
+    """
+    line, fields = F.col("value"), F.col("fields")
+    lines = spark.read.text(path).where(F.trim(line) != "").withColumn("file", F.input_file_name())
+    stray_quote = F.when(fields.isNull() & ~is_line_of_record(line), "a misplaced quote")
+    files = with_computed(lines, {"fields": split_fields(line)}).groupBy("file").agg(
+        F.bool_or(fields.isNull()).alias("has_line_breaks"),
+        F.bool_or(fields == literal_array((name.replace('"', '""') for name in header), "string")).alias("has_header"),
+        F.sum(F.when(fields.isNull(), F.regexp_count(line, F.lit('"')))).alias("quotes"),
+        F.min(_complaint(stray_quote, line)).alias("malformed"),
+        F.min(_complaint(_wrong_width(fields, len(header), pad), line)).alias("wrong_width"),
+    )
+    header_is_one_line = not {"\r", "\n"} & set("".join(header))
+    problem = F.coalesce(
+        "malformed",
+        F.when(F.col("quotes") % 2 == 1, "has a quote that is never closed"),
+        F.when(~F.col("has_header") & header_is_one_line, f"doesn't have the header {header}"),
+        F.when(~F.col("has_line_breaks"), F.col("wrong_width")),
+    )
+    named = F.concat("file", F.lit(" "), problem)
+    complaint, has_line_breaks = files.agg(F.min(named), F.max("has_line_breaks")).first()
+    if complaint:
+        raise InvalidRecordsError(complaint)
+    return bool(has_line_breaks)
+
+
+def _scan_fields(spark: SparkSession, path: str, header: list[str], pad: bool) -> DataFrame:
+    """The records as text columns, by position. Only files with line breaks inside fields need one task each."""
+    places = [f"field_{place}" for place in range(len(header))]
+    schema, reader = ", ".join(f"{name} string" for name in places), spark.read.options(**_DIALECT)
+    if not _check_lines(spark, path, header, pad):
+        return reader.csv(path, schema)
+    reader = reader.option("multiLine", True)
+    record = F.regexp_replace("_corrupt_record", r"\A[\r\n]+|\r?\n?\z", "")
+    suspects = reader.csv(path, f"{schema}, _corrupt_record string")
+    wrong = suspects.withColumn("complaint", _complaint(_wrong_width(split_fields(record), len(header), pad), record))
+    if found := wrong.where(F.isnotnull("complaint")).first():
+        raise InvalidRecordsError(f"{path} {found.complaint}")
+    return reader.csv(path, schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A CSV file or folder, with gap markers such as ``NA`` as null.
 
-    Without a schema, each column gets the narrowest type that holds all its values. A header that differs from the
-    schema, or an unreadable record, fails the job. Pass ``line_breaks=False`` if no field holds one: a large file can
-    then be read by many tasks.
+    Without a schema, blank and repeated names are made distinct, short records are padded with nulls, and each column
+    gets the narrowest type that holds all its values. With one, the header, every record's length and every field must
+    fit it. An overlong or malformed record is always an error. Where records end in CR LF, Spark reads that pair as LF
+    inside a field.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
-    rows = reader.csv(require_path(spark, path, "the CSV table"))
-    if schema is not None and rows.columns != schema.names:
-        raise InvalidRecordsError(f"The header of {path} is {rows.columns}, but {schema.names} was expected.")
-    fields = rows.withColumns({name: without_gap(column(name)) for name in rows.columns})
+    header = _header_fields(spark, path)
+    if schema is not None and header != schema.names:
+        raise InvalidRecordsError(f"The header of {path} is {header}, but {schema.names} was expected.")
+    scan = _scan_fields(spark, path, header, pad=schema is None)
+    fields = scan.select(*(without_gap(F.col(name)) for name in scan.columns)).toDF(*column_names(header))
     if schema is None:
         return fields.withColumns({name: parse_as(column(name), kind) for name, kind in infer_types(fields).items()})
-    return fields.withColumns({each.name: _cast_or_fail(each.name, each.dataType.simpleString()) for each in schema})
+    types = (each.dataType.simpleString() for each in schema)
+    return fields.withColumns({name: _cast_or_fail(name, kind) for name, kind in zip(fields.columns, types)})
 
 
 def _cast_or_fail(name: str, data_type: str) -> Column:
@@ -74,10 +155,14 @@ def _in_file_order(scan: DataFrame) -> tuple[DataFrame, Sequence[str]]:
     return materialize(scan.withColumns(place)), list(place)
 
 
-def with_row_ids(scan: DataFrame, name: str) -> DataFrame:
-    """Give the rows of a keyless file scan a leading id that counts from 0, by file name and then by line."""
-    rows, order = _in_file_order(scan)
-    return align_columns(with_rank(rows, [], order, name), [name, *scan.columns])
+def with_row_ids(scan: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Give the rows of a file scan a leading id that counts from ``start``, by file name and then by line.
+
+    A column that has the id's name already gets a suffix.
+    """
+    names = column_names([name, *scan.columns])
+    rows, order = _in_file_order(scan.toDF(*names[1:]))
+    return align_columns(with_rank(rows, [], order, name, start), names)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

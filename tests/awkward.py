@@ -295,3 +295,17 @@ def write_folder(folder: Path, tables: dict[str, list[dict]], like_dir: str) ->
     for table, rows in tables.items():
         write_rows(folder / f"{table}.parquet", rows, table, like_dir)
     return str(folder)
+
+
+def write_uploads(folder: Path, files: list[tuple[str | None, dict, list[str]]], like_dir: str) -> str:
+    """Write an input folder of uploads, numbered from 0, from the header, settings and lines of each."""
+    uploads = [
+        {"upload_id": number, "file_name": f"{number}.csv", "header_line": header, **settings}
+        for number, (header, settings, _) in enumerate(files)
+    ]
+    lines = [
+        {"upload_id": number, "line_no": line_no, "line_text": text}
+        for number, (*_, texts) in enumerate(files)
+        for line_no, text in enumerate(texts, start=2)
+    ]
+    return write_folder(folder, {"uploads": uploads, "upload_lines": lines}, like_dir)

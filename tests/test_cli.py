@@ -25,7 +25,7 @@ def test_a_problem_with_the_input_is_one_line(spark, tiny_dir, tmp_path, capsys)
 def test_a_generated_cohort_becomes_the_input_of_other_jobs(spark, tiny_dir, tmp_path):
     cohort, tables = str(tmp_path / "cohort.csv"), str(tmp_path / "tables")
     assert main(["generate_cohort", tiny_dir, "--out-dir", str(tmp_path), "--show", "0"]) == 0
-    assert main(["import_csv", cohort, "--out-dir", tables, "--single-line", "--show", "0"]) == 0
+    assert main(["import_csv", cohort, "--out-dir", tables, "--show", "0"]) == 0
     assert JOBS["missing_counts"](spark, tables).where("column_name = 'total'").first()[1:3] == (150 * 13, 0)
     assert JOBS["ingest_csv_files"](spark, cohort).count() == 150
 
@@ -35,3 +35,19 @@ def test_any_csv_file_can_be_trained_on(spark, tmp_path):
     (tmp_path / "pets.csv").write_text("size,kind\n" + "1,cat\n99,dog\n" * 20)
     outcomes = JOBS["auto_train_csv"](spark, str(tmp_path / "pets.csv"), target="kind", trees=50)
     assert [row.actual == row.predicted for row in outcomes.where("split = 'test'").collect()] == [True] * 8
+
+
+def test_a_row_id_that_is_no_key_is_kept_beside_a_new_one(spark, tmp_path):
+    (tmp_path / "visits.csv").write_text("row_id,n\nP0,5\nP0,6\n")
+    imported = JOBS["import_csv"](spark, str(tmp_path / "visits.csv"))
+    assert (imported.columns, sorted(imported.collect())) == (["row_id", "row_id.1", "n"], [(0, "P0", 5), (1, "P0", 6)])
+
+
+def test_keyless_files_are_paired_by_line_unless_their_lengths_differ(spark, tmp_path, capsys):
+    for name, content in {"x": "a\n7\n7\nNA\n", "y": 'a,b\n1,0\n"",0\n0,0\n', "short": "heart_disease\n1\n"}.items():
+        (tmp_path / name).write_text(content)
+    paired = JOBS["pair_csv_files"](spark, str(tmp_path / "x"), str(tmp_path / "y"))
+    assert paired.columns == ["record_no", "a", "a.1"]
+    assert sorted(paired.collect()) == [(1, 7, 1), (2, 7, None), (3, None, 0)]
+    assert main(["pair_csv_files", str(tmp_path / "x"), str(tmp_path / "short")]) == 1
+    assert "3 feature records but 1 label" in capsys.readouterr().err

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from heartwood.errors import MissingArtifactError, MissingColumnsError, UntrainableError
-from heartwood.operators import flags, metrics, ordered, roc, tables
+from heartwood.operators import metrics, ordered, roc, tables
 from heartwood.operators.correlation import correlations
 from heartwood.operators.distributions import density_curve, extents, histogram
 from heartwood.operators.encoding import LabelEncoder, with_class_codes
@@ -85,6 +85,12 @@ class TestRunningTotals:
         expected = {(size, place, 1) for size in range(1, 31) for place in ((size + 1) // 2, size // 2 + 1)}
         assert sorted(tuples(ordered.middle_rows(rows, ["size"], ["place"], "n"))) == sorted(expected)
 
+    def test_long_texts_are_ranked_without_becoming_part_of_the_plan(self, spark, as_if_large):
+        rows = spark.range(50).selectExpr("id", "concat(id + 100, repeat(chr(120 + id % 1), 1000)) AS text")
+        ranked = ordered.with_rank(rows, [], ["text"], "place")
+        assert "x" * 100 in physical_plan(ranked) and "x" * 300 not in physical_plan(ranked)
+        assert ranked.where("place != id").isEmpty()
+
     def test_a_large_group_is_cut_with_the_usual_limits(self, spark):
         ranked = ordered.with_rank(spark.range(300_000), [], [F.negative("id")], "place")
         assert "SinglePartition" not in physical_plan(ranked).split("BroadcastExchange")[0]
@@ -145,10 +151,15 @@ class TestFlags:
         encoded = FlagEncoder.fit(rows, tables.text_columns(rows)).transform(rows, "id")
         pd.testing.assert_frame_equal(frame(encoded, "id"), pd.get_dummies(self.TABLE, drop_first=True).set_index("id"))
 
-    def test_too_many_flags_are_listed_by_number(self, spark, monkeypatch):
-        monkeypatch.setattr(flags, "MAX_FLAG_COLUMNS", 2)
+    def test_every_flag_is_a_column_however_many_there_are(self, spark):
+        rows = spark.range(1002, numPartitions=1).selectExpr("id", "format_string('%04d', id) AS ward")
+        encoded = frame(FlagEncoder.fit(rows, ["ward"]).transform(rows, "id"), "id")
+        assert list(encoded.columns) == [f"ward_{number:04d}" for number in range(1, 1002)]
+        assert np.array_equal(encoded, np.eye(1002, 1001, -1))
+
+    def test_flags_are_listed_by_number_on_request(self, spark):
         rows = spark.createDataFrame(self.TABLE)
-        encoded = FlagEncoder.fit(rows, tables.text_columns(rows)).transform(rows, "id")
+        encoded = FlagEncoder.fit(rows, tables.text_columns(rows)).transform(rows, "id", as_array=True)
         assert tuples(encoded) == [(0, 1.5, [1, 3]), (1, 2.0, []), (2, 3.0, []), (3, 4.0, [2, 3])]
 
     def test_names_that_differ_only_in_case_are_told_apart(self):

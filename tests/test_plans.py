@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import SparkSession
 
 from heartwood.catalog import JOBS
+from heartwood.plans.ingestion import check_deliveries
 from heartwood.plans.preparation import read_patients
 from heartwood.plans.training import fit_features
+from heartwood.screening.deliveries import file_headers
+from heartwood.sources.tables import read_table
 from tests.helpers import physical_plan
 
 
@@ -21,7 +25,6 @@ def shuffles(plan: str) -> int:
         ("blood_pressure_categories", {"form_id", "systolic_bp", "diastolic_bp"}),
         ("class_distribution", {"heart_disease"}),
         ("marker_level_counts", {"cholesterol", "glucose"}),
-        ("roc_auc", {"run_id", "actual", "score"}),
         ("classification_reports", {"run_id", "actual", "predicted"}),
     ],
 )
@@ -54,3 +57,50 @@ def test_filters_reach_the_scan(spark, tiny_dir):
 def test_cleaning_splitting_and_scaling_leave_the_patients_where_they_are(spark, tiny_dir):
     model_ready, _ = fit_features(read_patients(spark, tiny_dir))
     assert shuffles(physical_plan(model_ready)) == 0
+
+
+def executed_plans(spark: SparkSession, job: str, data_dir: str, **options) -> list[str]:
+    """The plan of every action that a job takes, as Spark's status store has it."""
+
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return {each.executionId(): each for each in map(recent.apply, range(recent.size()))}
+
+    last = max(executions(), default=-1)
+    JOBS[job](spark, data_dir, **options).toArrow()
+    return [each.physicalPlanDescription() for number, each in executions().items() if number > last]
+
+
+def scans(plans: list[str], table: str) -> list[str]:
+    """The columns of each scan of a table that ran. An adaptive plan also shows its initial form, which didn't."""
+    found = []
+    for plan in plans:
+        ran = re.sub(r"== Initial Plan ==\n(.+\n)*", "", plan)
+        described = rf"\((\d+)\) Scan parquet.*\n(?:.+\n)*?.*/{table}\.parquet\]\n(?:.+\n)*?ReadSchema: (.*)"
+        found += [columns for node, columns in re.findall(described, plan) if f"Scan parquet  ({node})" in ran]
+    return found
+
+
+@pytest.mark.parametrize(("job", "at_most"), [("split_and_scale", 5), ("explore_cohort", 3), ("imputation_values", 1)])
+def test_the_patients_are_scanned_only_a_few_times(spark, tiny_dir, job, at_most):
+    assert 1 <= len(scans(executed_plans(spark, job, tiny_dir), "patients")) <= at_most
+
+
+@pytest.mark.parametrize("job", ["roc_auc", "roc_curves"])
+def test_scores_are_read_and_counted_once(spark, tiny_dir, as_if_large, job):
+    read = scans(executed_plans(spark, job, tiny_dir), "holdout_scores")
+    assert read == ["struct<run_id:bigint,actual:bigint,score:double>"]
+
+
+def test_training_never_joins_on_the_row_id(spark, tiny_dir):
+    plans = "".join(executed_plans(spark, "train_and_evaluate", tiny_dir, trees=2, depth=2))
+    keys = re.findall("Left keys.*", plans)
+    assert keys and not any("row_id" in each for each in keys)
+
+
+def test_delivered_lines_are_shuffled_once_and_after_dropping_copies(spark, tiny_dir):
+    lines = read_table(spark, tiny_dir, "patient_lines")
+    plan = physical_plan(check_deliveries(lines, file_headers(lines)))
+    assert shuffles(plan) == len(re.findall(r"Exchange .*\n.*partial_collect_set", plan)) == 1

@@ -41,18 +41,53 @@ class TestCsv:
         assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "boolean", "string", "double"]
         assert tuples(rows) == [(1, 2.0, True, "a,b", None), (2, 2.5, False, None, None), (3, None, True, "7", None)]
 
-    @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,2,3\n", "a,b\n1,x\n"])
+    @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,2,3\n", "a,b\n1\n", "a,b\n1,x\n"])
     def test_a_wrong_header_or_record_fails(self, spark, tmp_path, content):
         (tmp_path / "table.csv").write_text(content)
-        with pytest.raises((InvalidRecordsError, PySparkException, Py4JJavaError), match="header|MALFORMED|no bigint"):
+        with pytest.raises((InvalidRecordsError, PySparkException, Py4JJavaError), match="header|fields|no bigint"):
             read_csv(spark, str(tmp_path / "table.csv"), StructType.fromDDL("a bigint, b bigint")).collect()
 
+    @pytest.mark.parametrize(
+        "content", ["a,b,c\n1,2\n\n3\n4,5,x\n", "a,a,a.1\n1,2,3\n", ",a,\n0,1,2\n", 'a,b\r\n"x\ny,z,w",1\r\nv\r\n']
+    )
+    def test_short_rows_and_blank_or_repeated_names_are_read_as_pandas_does(self, spark, tmp_path, content):
+        (tmp_path / "table.csv").write_bytes(content.encode())
+        found = read_csv(spark, str(tmp_path / "table.csv")).toArrow().to_pandas()
+        pd.testing.assert_frame_equal(found.fillna(-1), pd.read_csv(tmp_path / "table.csv").fillna(-1))
+
+    def test_names_that_differ_only_in_case_are_told_apart(self, spark, tmp_path):
+        (tmp_path / "table.csv").write_text("a,A,a.1\n1,2,3\n")
+        assert read_csv(spark, str(tmp_path / "table.csv")).first().asDict() == {"a": 1, "A.2": 2, "a.1": 3}
+
+    @pytest.mark.parametrize(
+        ("content", "problem"),
+        [
+            ("a,b\n1,2,\n", "3 fields instead of 2: 1,2,"),
+            ('a,b\n"1\n",2,3\n', "3 fields instead of 2"),
+            ('a,b\n1,x"y"z\n', "misplaced quote"),
+            ('a,b\n1,"2\n3,4\n', "never closed"),
+            ("b,a\n1,2\n", "header"),
+        ],
+    )
+    def test_a_bad_file_is_refused_with_its_fault(self, spark, tmp_path, content, problem):
+        (tmp_path / "bad.csv").write_text(content)
+        (tmp_path / "good.csv").write_text("a,b\n1,2\n")
+        with pytest.raises(InvalidRecordsError, match=problem):
+            read_csv(spark, str(tmp_path))
+
+    def test_one_large_file_is_read_by_many_tasks(self, spark, tmp_path):
+        (tmp_path / "table.csv").write_text("a,b\n" + '1,"x,y"\n' * 500)
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        rows = read_csv(session, str(tmp_path / "table.csv"))
+        assert rows.count() == 500 and rows.rdd.getNumPartitions() > 3
+
     def test_rows_and_lines_are_numbered_in_file_order(self, spark, tmp_path):
         (tmp_path / "a.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(30)))
         (tmp_path / "b.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(30, 900)))
         session = spark.newSession()
         session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-        numbered = with_row_ids(read_csv(session, str(tmp_path), line_breaks=False), "row_id")
+        numbered = with_row_ids(read_csv(session, str(tmp_path)), "row_id")
         assert tuples(numbered) == [(n, n) for n in range(900)]
         lines = frame(read_lines(session, str(tmp_path)), ["file_id", "line_no"]).line_text
         assert (lines[1, 1], lines[1, 31], lines[2, 2], lines[2, 871]) == ("n", "29", "30", "899")
@@ -76,6 +111,12 @@ class TestStorage:
             write_table(spark.range(1), str(tmp_path))
         assert (tmp_path / "table").exists()
 
+    def test_one_foreign_file_among_many_parts_stops_an_overwrite(self, spark, tmp_path):
+        for name in [*(f"part-{number:05d}" for number in range(200)), "thesis.txt"]:
+            (tmp_path / name).touch()
+        with pytest.raises(HeartwoodError, match="thesis.txt"):
+            write_table(spark.range(1), str(tmp_path))
+
     def test_missing_and_cut_off_files_are_named(self, spark, tmp_path):
         (tmp_path / "cut.json").write_text('{"a": ')
         with pytest.raises(MissingArtifactError, match="incomplete"):
