@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heartwood.concurrency import run_together
 from heartwood.functions.numeric import finite
-from heartwood.models.folder import MODEL
+from heartwood.models.folder import OWN_MODEL, if_complete
 from heartwood.operators import metrics
 from heartwood.operators.scaling import mean_and_scale
 from heartwood.plans.runs import BY_RUN
@@ -20,7 +20,14 @@ from heartwood.screening.columns import MEASUREMENTS, RAW_FEATURES, SCALED_FEATU
 from heartwood.screening.patients import with_bmi
 from heartwood.screening.requests import REQUEST_ID, REQUEST_SCHEMA, CheckedRequests
 from heartwood.sources.tables import OutputFolder
-from heartwood.streaming.runner import arriving_rows, first_arrivals, has_started, reads_batch_repeatedly, run_stream
+from heartwood.streaming.runner import (
+    arriving_rows,
+    first_arrivals,
+    has_started,
+    reads_batch_repeatedly,
+    run_stream,
+    updated_arrivals,
+)
 from heartwood.streaming.tables import AppendTable, KeyedTable
 
 SECONDS_PER_DAY = 86_400
@@ -79,11 +86,13 @@ def risk_calculator_stream(
 ) -> DataFrame:
     """Append a risk report for each valid form as it arrives, and set the others aside with their reasons.
 
-    Without ``model_dir``, the first run trains a model on the patient table, and later runs keep to that one.
+    Without ``model_dir`` or a model in the output folder, the first run trains one on the patient table, and later runs
+    keep to that one.
     """
     out = OutputFolder.of(spark, out_dir, "risk_calculator_stream")
     arriving = arriving_rows(spark, data_dir, "risk_forms", forms.FORM_SCHEMA)
-    model = ensure_model(data_dir, out, model_dir or (out.path(MODEL) if has_started(out) else None))
+    of_earlier_runs = if_complete(spark, out.path(OWN_MODEL)) if has_started(out) else None
+    model = ensure_model(data_dir, out, model_dir or of_earlier_runs)
     reports = AppendTable(spark, out.path("reports"), RISK_REPORTS)
     quarantine = AppendTable(spark, out.path("quarantine"), f"{forms.FORM_SCHEMA}, {FAULTS}")
     model_rules = model.features.rules(forms.form_features())
@@ -106,18 +115,20 @@ def stream_daily_pressure_counts(
     """Keep each clinic's count of valid forms per UTC day and blood-pressure category. Late forms correct their day."""
     out = OutputFolder.of(spark, out_dir, "stream_daily_pressure_counts")
     keys = ["form_day", "clinic_id", "bp_status"]
-    table = KeyedTable(spark, out.path("daily_counts"), DAILY_COUNTS, keys)
+    table = KeyedTable(spark, out.path("daily_counts"), DAILY_COUNTS, keys, merge={"n": F.sum, "max_systolic": F.max})
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / SECONDS_PER_DAY).cast("int"))
-    counts = (
+    readings = (
         forms.valid_forms(arriving_rows(spark, data_dir, "risk_forms", forms.FORM_SCHEMA))
         .where(F.isnotnull("submitted_at"))
-        .select(forms.FORM_ID, utc_day.alias("form_day"), "clinic_id", "systolic_bp", "diastolic_bp")
-        .transform(first_arrivals, forms.FORM_ID)
-        .withColumn("bp_status", forms.form_pressure_status())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.max("systolic_bp").alias("max_systolic"))
+        .withColumns({"form_day": utc_day, "bp_status": forms.form_pressure_status()})
+        .select(forms.FORM_ID, *keys, "systolic_bp")
     )
-    run_stream(counts, "update", out, table.upsert, every)
+
+    def add(new_forms: DataFrame, batch_no: int) -> None:
+        counts = new_forms.groupBy(*keys).agg(F.count("*").alias("n"), F.max("systolic_bp").alias("max_systolic"))
+        table.upsert(counts, batch_no)
+
+    run_stream(updated_arrivals(readings), "update", out, add, every)
     return table.read()
 
 
@@ -138,13 +149,14 @@ def stream_run_accuracy(
 ) -> DataFrame:
     """Keep each run's accuracy and macro F1 current. The state is one count per pair of classes, not the cases."""
     out = OutputFolder.of(spark, out_dir, "stream_run_accuracy")
-    cells = KeyedTable(spark, out.path("confusion_counts"), f"{TEST_CASES}, n bigint", [*BY_RUN, "actual", "predicted"])
+    cell_keys = [*BY_RUN, "actual", "predicted"]
+    cells = KeyedTable(spark, out.path("confusion_counts"), f"{TEST_CASES}, n bigint", cell_keys, bucket_by=BY_RUN)
     table = KeyedTable(spark, out.path("run_metrics"), RUN_METRICS, BY_RUN)
 
     @reads_batch_repeatedly
     def update(changed_cells: DataFrame, batch_no: int) -> None:
-        cells.upsert(changed_cells, batch_no)
-        of_changed_runs = cells.read().join(changed_cells.select(*BY_RUN).distinct(), list(BY_RUN), "semi")
+        touched = cells.upsert(changed_cells.repartition(*BY_RUN), batch_no)
+        of_changed_runs = cells.read(touched).join(changed_cells.select(*BY_RUN).distinct(), list(BY_RUN), "semi")
         overall = metrics.overall_measures(metrics.class_measures(of_changed_runs, BY_RUN), BY_RUN)
         figures = ["n", "correct", "accuracy", "n_classes", "macro_f1_score AS macro_f1"]
         table.upsert(overall.selectExpr(*BY_RUN, *figures), batch_no)

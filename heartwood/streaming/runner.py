@@ -2,12 +2,10 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 from threading import Lock
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heartwood.session import shuffle_partitions
 from heartwood.sources.tables import OutputFolder, table_path
@@ -42,18 +40,23 @@ def arriving_rows(spark: SparkSession, data_dir: str, table: str, schema: str) -
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
-    """The stream without redeliveries: each key once, however late its copies come.
+    """The stream without redeliveries: each key once, however late its copies come. The state holds only keys.
 
-    Unlike its batch form, Spark's streaming deduplication shuffles every copy. So each task first drops the copies
-    that lie close together, and a flood of them never reaches the one task that holds their key.
+    Unlike its batch form, Spark's streaming deduplication shuffles every copy. So the copies that one task has read
+    meet first, each task's in another place, and a flood of them never reaches the one task that holds their key.
     """
-    return rows.mapInArrow(partial(drop_nearby_copies, key), rows.schema).dropDuplicates([key])
+    thinned = rows.withColumn("_reader", F.spark_partition_id()).dropDuplicates([key, "_reader"])
+    return thinned.drop("_reader").dropDuplicates([key])
 
 
-def drop_nearby_copies(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each Arrow batch with only the first row of every key in it."""
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+def updated_arrivals(rows: DataFrame) -> DataFrame:
+    """Like ``first_arrivals``, for narrow rows in update mode. The state holds the rows, but there is one shuffle.
+
+    An aggregation drops copies before its shuffle. A row is new if all its copies so far came in one micro-batch.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(rows.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 def has_started(out: OutputFolder) -> bool:

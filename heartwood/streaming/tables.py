@@ -4,20 +4,47 @@ Each micro-batch writes a folder of its own and marks it when it is complete. A
 replaces that folder, and readers skip unmarked ones, so nothing is lost or repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import dropwhile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heartwood.operators.tables import constant_table, top_per_group
-from heartwood.storage import child, exists, list_names, write_json
+from heartwood.errors import MissingArtifactError
+from heartwood.operators.tables import constant_table
+from heartwood.session import shuffle_partitions
+from heartwood.storage import child, list_names, read_json, write_json
 
-_BATCH, _COMPLETE = "batch_no", "_complete"
+_BATCH, _BUCKET, _COMPLETE = "batch_no", "bucket", "_complete"
 
-# Every so many batches, a keyed table is written whole, so that a reader never merges more batches than this.
-SNAPSHOT_EVERY = 16
+# A bucket of a keyed table is rewritten once it has this many parts, so that a reader never merges more.
+PARTS_PER_BUCKET = 16
+
+
+def _numbered_folders(spark: SparkSession, path: str, kind: str) -> list[int]:
+    prefix = f"{kind}="
+    return [int(name.removeprefix(prefix)) for name in list_names(spark, path) if name.startswith(prefix)]
+
+
+def _mark(spark: SparkSession, path: str, batch_no: int) -> Any:
+    """What a batch wrote last, or None if it was stopped before or while doing so."""
+    try:
+        return read_json(spark, child(path, f"{_BATCH}={batch_no}", _COMPLETE), "the mark of a batch")
+    except MissingArtifactError:
+        return None
+
+
+def _complete_batches(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the complete batches, ascending. A batch starts only after the one before is complete."""
+    newest_first = sorted(_numbered_folders(spark, path, _BATCH), reverse=True)
+    return sorted(dropwhile(lambda number: _mark(spark, path, number) is None, newest_first))
+
+
+def _read_folders(spark: SparkSession, path: str, schema: str, folders: Iterable[str]) -> DataFrame:
+    paths = [child(path, folder) for folder in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else constant_table(spark, [], schema)
 
 
 @dataclass(frozen=True)
@@ -30,60 +57,67 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add the rows of one batch."""
-        folder = self._folder(batch_no)
+        folder = child(self.path, f"{_BATCH}={batch_no}")
         rows.write.parquet(folder, mode="overwrite")
         write_json(self.spark, child(folder, _COMPLETE), batch_no)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.read_batches(self.batches()).drop(_BATCH)
-
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending. A batch starts only after the one before is complete."""
-        prefix = f"{_BATCH}="
-        names = list_names(self.spark, self.path)
-        found = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-        newest_first = sorted(found, reverse=True)
-        return sorted(dropwhile(lambda n: not exists(self.spark, child(self._folder(n), _COMPLETE)), newest_first))
-
-    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its ``batch_no``."""
-        schema = f"{self.schema}, {_BATCH} bigint"
-        if not numbers:
-            return constant_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, numbers))
-
-    def _folder(self, batch_no: int) -> str:
-        return child(self.path, f"{_BATCH}={batch_no}")
+        folders = (f"{_BATCH}={number}" for number in _complete_batches(self.spark, self.path))
+        return _read_folders(self.spark, self.path, self.schema, folders)
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, in which a batch replaces the rows of the keys that it holds.
+    """A table with one row per key, hashed into buckets by ``bucket_by``, which is some or by default all ``keys``.
 
-    A batch writes only its changes, and reading takes each key's newest row. Folders older than the last snapshot are
-    no longer read, and may be removed.
+    A batch adds a part with its changes to each bucket that it touches, and its mark lists the current parts of all
+    buckets. Reading merges a key's rows: a column takes its newest value, unless ``merge`` gives it an aggregate such
+    as a sum. Parts that the last two marks don't list are no longer read, and may be removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._log, self._keys = AppendTable(spark, path, schema), keys
-
-    def upsert(self, changes: DataFrame, batch_no: int) -> None:
-        """Store the new rows of one batch, at most one per key."""
-        if batch_no and batch_no % SNAPSHOT_EVERY == 0:
-            earlier = self._log.read_batches(_since_snapshot([n for n in self._log.batches() if n < batch_no]))
-            changes = self._newest(changes.withColumn(_BATCH, F.lit(batch_no)).unionByName(earlier))
-        self._log.append(changes, batch_no)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        batches = _since_snapshot(self._log.batches())
-        rows = self._log.read_batches(batches)
-        return self._newest(rows) if len(batches) > 1 else rows.drop(_BATCH)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, self._keys, [F.desc(_BATCH)], 1, "_age").drop("_age", _BATCH)
-
-
-def _since_snapshot(batches: Sequence[int]) -> list[int]:
-    snapshot = max((number for number in batches if number % SNAPSHOT_EVERY == 0), default=0)
-    return [number for number in batches if number >= snapshot]
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    bucket_by: Sequence[str] = ()
+    merge: dict[str, Callable[[str], Column]] | None = None
+
+    def upsert(self, changes: DataFrame, batch_no: int) -> list[int]:
+        """Store the rows of one batch, at most one per key, and return the buckets that they touch."""
+        parts, folder = self._parts(before=batch_no), f"{_BATCH}={batch_no}"
+        added = self._write(changes.withColumn(_BATCH, F.lit(batch_no).cast("bigint")), f"{folder}/changes", len(parts))
+        for bucket, part in added.items():
+            parts[bucket].append(part)
+        if crowded := [parts[bucket] for bucket in added if len(parts[bucket]) >= PARTS_PER_BUCKET]:
+            for bucket, part in self._write(self._merged(crowded), f"{folder}/merged", len(parts)).items():
+                parts[bucket] = [part]
+        write_json(self.spark, child(self.path, folder, _COMPLETE), parts)
+        return sorted(added)
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current row of every key, or of the keys in some buckets."""
+        parts = self._parts()
+        return self._merged(parts if buckets is None else [parts[bucket] for bucket in buckets]).drop(_BATCH)
+
+    def _parts(self, before: float = float("inf")) -> list[list[str]]:
+        """The parts of each bucket after the last complete batch. The first batch fixes the number of buckets."""
+        batches = [number for number in _complete_batches(self.spark, self.path) if number < before]
+        if not batches:
+            return [[] for _ in range(shuffle_partitions(self.spark))]
+        return _mark(self.spark, self.path, batches[-1])
+
+    def _write(self, rows: DataFrame, folder: str, n_buckets: int) -> dict[int, str]:
+        bucketed = rows.withColumn(_BUCKET, F.pmod(F.hash(*(self.bucket_by or self.keys)), F.lit(n_buckets)))
+        bucketed.write.parquet(child(self.path, folder), mode="overwrite", partitionBy=_BUCKET)
+        written = _numbered_folders(self.spark, child(self.path, folder), _BUCKET)
+        return {bucket: child(folder, f"{_BUCKET}={bucket}") for bucket in written}
+
+    def _merged(self, buckets: list[list[str]]) -> DataFrame:
+        folders = (part for parts in buckets for part in parts)
+        rows = _read_folders(self.spark, self.path, f"{self.schema}, {_BATCH} bigint", folders)
+        if all(len(parts) < 2 for parts in buckets):
+            return rows
+        merge = {name: lambda name: F.max_by(name, _BATCH) for name in rows.columns if name not in self.keys}
+        values = (aggregate(name).alias(name) for name, aggregate in (merge | (self.merge or {})).items())
+        return rows.groupBy(*self.keys).agg(*values).select(rows.columns)

@@ -1,21 +1,23 @@
 """Streams give the result of all their input, however it is cut into batches and wherever they are stopped."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from heartwood.catalog import JOBS
 from heartwood.operators.tables import constant_table
 from heartwood.plans.scoring import risk_calculator
 from heartwood.streaming import tables
 from heartwood.streaming.jobs import stream_daily_pressure_counts, stream_scaler_statistics
-from heartwood.streaming.runner import drop_nearby_copies
+from heartwood.streaming.runner import first_arrivals, updated_arrivals
 from heartwood.streaming.tables import AppendTable, KeyedTable
 from tests.awkward import awkward_tables, write_rows
 from tests.helpers import assert_same_table, run_sql, stated_sql, tuples
@@ -83,10 +85,19 @@ def test_a_running_stream_takes_up_files_that_arrive_in_an_empty_folder(spark, t
     assert tuples(running.result())[0] == ("age", 2, 0, 45.0, 5.0)
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle():
-    ids = [7, 7, 1, None, 7, 2, 1, None]
-    (thinned,) = drop_nearby_copies("id", iter([pa.record_batch({"id": ids, "place": range(len(ids))})]))
-    assert thinned.to_pydict() == {"id": [7, 1, None, 2], "place": [0, 2, 3, 5]}
+@pytest.mark.parametrize(
+    ("deduplicate", "mode"), [(partial(first_arrivals, key="id"), "append"), (updated_arrivals, "update")]
+)
+def test_a_flood_of_copies_is_thinned_in_the_jvm_before_it_meets_in_one_task(spark, tmp_path, deduplicate, mode):
+    spark.range(9000, numPartitions=3).selectExpr("least(id, 2) AS id").write.parquet(str(tmp_path / "in"))
+    stream = deduplicate(spark.readStream.schema("id bigint").parquet(str(tmp_path / "in")))
+    writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+    query = writer.start(format="memory", queryName=f"flood_{mode}", outputMode=mode)
+    query.awaitTermination()
+    assert tuples(spark.table(f"flood_{mode}")) == [(0,), (1,), (2,)]
+    before_the_last_shuffle = query._jsq.explainInternal(False).split("Exchange", 1)[1]
+    assert re.search(r"partial_min|StreamingDeduplicate \[id#\w+, _reader", before_the_last_shuffle)
+    assert not re.search("Arrow|Python", before_the_last_shuffle)
 
 
 def test_days_are_utc_in_any_session(spark, awkward_dir):
@@ -96,16 +107,25 @@ def test_days_are_utc_in_any_session(spark, awkward_dir):
     assert_same_table(stream_daily_pressure_counts(session, awkward_dir), expected)
 
 
-def test_a_keyed_table_reads_from_its_last_snapshot_and_bears_replays(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
-    schema = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+def test_a_keyed_table_merges_its_parts_and_bears_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_BUCKET", 3)
+    schema = "key string, newest int, total bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], merge={"total": F.sum})
     assert tuples(table.read()) == []
-    changes = [{"a": 0, None: 0, "b": 0}, {"a": 1}, {None: 2, "c": 2}, {"c": None}]
-    for batch_no in (0, 1, 2, 2, 3, 3):
-        table.upsert(constant_table(spark, changes[batch_no].items(), schema), batch_no)
-    assert tuples(table.read()) == [(None, 2), ("a", 1), ("b", 0), ("c", None)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_no=2", "batch_no=3"}
+    changes = [{"a": 0, None: 0, "b": 0}, {"a": 1}, {None: 2, "a": 2, "c": 2}, {"c": None}, {}]
+    for batch_no in (0, 1, 2, 2, 3, 3, 4):
+        table.upsert(constant_table(spark, ((*pair, 1) for pair in changes[batch_no].items()), schema), batch_no)
+    assert tuples(table.read()) == [(None, 2, 2), ("a", 2, 3), ("b", 0, 1), ("c", None, 2)]
+
+
+def test_an_upsert_touches_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_BUCKET", 2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    assert len(table.upsert(spark.range(100).withColumn("value", F.lit(0)), 0)) == 8
+    (bucket,) = table.upsert(spark.range(1).withColumn("value", F.lit(1)), 1)
+    assert {file.parent.name for file in tmp_path.glob("batch_no=1/*/*/part-*")} == {f"bucket={bucket}"}
+    assert all("merged" in file for file in table.read([bucket]).inputFiles())
+    assert tuples(table.read()) == [(key, int(key == 0)) for key in range(100)]
 
 
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
