@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from heartwood.plans import (
     cohort,
+    cross_validation,
     exploration,
+    export,
     feature_rows,
     files,
     forms,
@@ -19,6 +21,7 @@ from heartwood.plans import (
     scoring,
     study,
     training,
+    upload_models,
     uploads,
 )
 from heartwood.streaming import jobs as streams
@@ -27,8 +30,10 @@ AREAS = (
     cohort,
     ingestion,
     preparation,
+    export,
     exploration,
     training,
+    cross_validation,
     requests,
     forms,
     scoring,
@@ -38,6 +43,7 @@ AREAS = (
     runs,
     study,
     uploads,
+    upload_models,
     streams,
     files,
 )

@@ -16,11 +16,11 @@ from heartwood.errors import UntrainableError
 from heartwood.functions.columns import column
 from heartwood.functions.numeric import sum_or_zero
 from heartwood.operators.joins import Lookup, lookup_join
-from heartwood.operators.ordered import running_totals
+from heartwood.operators.ordered import running_totals, with_rank
 from heartwood.operators.tables import align_columns, require_columns
 from heartwood.storage import materialize
 
-SPLIT = "split"
+SPLIT, FOLD = "split", "fold"
 TRAIN, TEST = "train", "test"
 
 # Among n uniform draws, the one of rank q lies within this many 1/sqrt(n) of q/n, except with a probability below
@@ -100,6 +100,14 @@ class StratifiedSplit:
         return align_columns(placed, [*rows.columns, name])
 
 
+def with_folds(rows: DataFrame, key: str, label: str, folds: int, seed: int = 42) -> DataFrame:
+    """Add a ``fold`` from 1. Rows are dealt out in the order of class and draw, so folds are even in every class."""
+    if folds < 2:
+        raise UntrainableError(f"There must be at least two folds, not {folds}.")
+    ranked = with_rank(_with_draws(rows, key, label, seed), [], ["_class", "_draw"], FOLD)
+    return align_columns(ranked.withColumn(FOLD, (F.col(FOLD) % folds + 1).cast("int")), [*rows.columns, FOLD])
+
+
 def _with_draws(rows: DataFrame, key: str, label: str, seed: int) -> DataFrame:
     """For a fixed seed this hash maps 64-bit keys one to one, so no two rows share a draw."""
     draw = F.xxhash64(F.lit(seed).cast("bigint"), column(key).cast("bigint"))

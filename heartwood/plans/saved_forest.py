@@ -1,20 +1,26 @@
-"""Scoring with, evaluating and explaining a forest that was trained elsewhere and exported as a table."""
+"""Scoring with, evaluating and explaining a saved forest.
+
+That is the forest that was trained elsewhere and exported as the table ``saved_trees``. Jobs that take a ``model_dir``
+use the forest in it instead, such as the output folder of ``train_forest``, and neither refit nor change it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heartwood.concurrency import run_together
 from heartwood.functions.clinical import predicted_class, risk_label
-from heartwood.functions.columns import array_of, literal_array
+from heartwood.functions.columns import array_of, let, literal_array
 from heartwood.functions.numeric import ratio_or_zero, sum_or_zero
-from heartwood.models.exported_forest import ExportedForest
+from heartwood.models.exported_forest import PROBABILITY_DECIMALS, ExportedForest
 from heartwood.models.folder import FOREST
 from heartwood.models.forest import Forest
 from heartwood.operators import metrics, roc
 from heartwood.operators.joins import attach_labels
 from heartwood.operators.splitting import TEST
 from heartwood.operators.tables import align_columns, constant_table, spread
-from heartwood.plans.feature_rows import SOURCE_SET, read_features, read_labels
+from heartwood.plans.feature_rows import SOURCE_SET, read_features, read_labels, train_forest
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
+from heartwood.plans.training import Recipe
 from heartwood.screening.columns import CATEGORIES, LABEL, MODEL_FEATURES, ROW_ID
 from heartwood.sources.tables import OutputFolder, read_table
 from heartwood.storage import child, materialize
@@ -27,6 +33,10 @@ def _forest(spark: SparkSession, data_dir: str) -> ExportedForest:
     return ExportedForest(read_table(spark, data_dir, "saved_trees"), MODEL_FEATURES)
 
 
+def _chosen_forest(spark: SparkSession, data_dir: str, model_dir: str | None) -> Forest | ExportedForest:
+    return Forest.load(spark, child(model_dir, FOREST)) if model_dir else _forest(spark, data_dir)
+
+
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the test set with their one ``actual`` label."""
     features = read_features(spark, data_dir).where(F.col(SOURCE_SET) == TEST)
@@ -54,30 +64,70 @@ def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(ROW_ID, "probability").withColumns(answer)
 
 
-def evaluate_saved_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def explain_saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every score by how much each feature raised or lowered it, and name the feature that moved it most."""
+    features = align_columns(spread(read_features(spark, data_dir)), [ROW_ID, *MODEL_FEATURES])
+    sizes = F.array(*(F.round(F.abs(f"{name}_effect"), PROBABILITY_DECIMALS) for name in MODEL_FEATURES))
+    largest = let(sizes, lambda each: F.array_position(each, F.array_max(each)) - 1)
+    explained = _forest(spark, data_dir).with_effects(features).drop(*MODEL_FEATURES)
+    return explained.withColumn("top_feature", literal_array(MODEL_FEATURES, "string")[largest])
+
+
+def _write_evaluation(forest: Forest | ExportedForest, data_dir: str, out: OutputFolder) -> DataFrame:
+    scored = forest.with_probability(_test_rows(out.spark, data_dir), "score")
+    return write_binary_evaluation(out, scored.withColumn("predicted", predicted_class(F.col("score"))))
+
+
+def _write_importances(forest: Forest | ExportedForest, out: OutputFolder) -> DataFrame:
+    importances = forest.importances(out.spark) if isinstance(forest, Forest) else forest.importances()
+    ranking = write_feature_ranking(out, importances, len(forest.features))
+    top = ranking.orderBy("importance_rank").take(TOP_FEATURES)
+    out.report(top_features={row.feature: row.importance for row in top})
+    return ranking
+
+
+def evaluate_saved_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Evaluate the forest on the test set, writing its class report, confusion matrix and ROC curve."""
-    scored = _forest(spark, data_dir).with_probability(_test_rows(spark, data_dir), "score")
     out = OutputFolder.of(spark, out_dir, "evaluate_saved_forest")
-    return write_binary_evaluation(out, scored.withColumn("predicted", predicted_class(F.col("score"))))
+    return _write_evaluation(_chosen_forest(spark, data_dir, model_dir), data_dir, out)
 
 
 def saved_model_accuracy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Give a saved forest's accuracy on the test set, beside that of always guessing the larger class.
-
-    This is the exported forest, or else the one in ``model_dir``, such as the output folder of ``train_forest``.
-    """
-    forest = Forest.load(spark, child(model_dir, FOREST)) if model_dir else _forest(spark, data_dir)
-    scored = forest.with_probability(_test_rows(spark, data_dir), "score")
+    """Give the forest's accuracy on the test set, beside that of always guessing the larger class."""
+    scored = _chosen_forest(spark, data_dir, model_dir).with_probability(_test_rows(spark, data_dir), "score")
     return metrics.accuracy(scored.withColumn("predicted", predicted_class(F.col("score")))).drop("skipped")
 
 
-def saved_forest_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def saved_forest_importances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Rank the features by how much impurity the forest's splits remove with them."""
     out = OutputFolder.of(spark, out_dir, "saved_forest_importances")
-    ranking = write_feature_ranking(out, _forest(spark, data_dir).importances(), len(MODEL_FEATURES))
-    top = ranking.orderBy("importance_rank").take(TOP_FEATURES)
-    out.report(top_features={row.feature: row.importance for row in top})
-    return ranking
+    return _write_importances(_chosen_forest(spark, data_dir, model_dir), out)
+
+
+def evaluate_trained_forest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trees: int = Recipe.trees,
+    depth: int = Recipe.depth,
+    seed: int = Recipe.seed,
+    leaf_rows: int = Recipe.leaf_rows,
+) -> DataFrame:
+    """Train and save a forest on the delivered features and labels, then evaluate and explain the saved copy."""
+    out = OutputFolder.of(spark, out_dir, "evaluate_trained_forest")
+    train_forest(spark, data_dir, out.folder, trees, depth, seed, leaf_rows)
+    forest = Forest.load(spark, out.path(FOREST))
+    summary, ranking = run_together(
+        spark,
+        lambda: _write_evaluation(forest, data_dir, out.subfolder("evaluation")),
+        lambda: _write_importances(forest, out.subfolder("importances")),
+    )
+    measures = summary.unpivot([], None, "item", "amount").selectExpr("'metric' AS section", "item", "amount")
+    return measures.union(ranking.selectExpr("'importance'", "feature", "importance"))
 
 
 def saved_forest_subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +158,11 @@ def saved_forest_size_curve(spark: SparkSession, data_dir: str, step: int = SIZE
 
 JOBS = (
     saved_forest_scores,
+    explain_saved_forest_scores,
     evaluate_saved_forest,
     saved_model_accuracy,
     saved_forest_importances,
     saved_forest_subgroup_metrics,
     saved_forest_size_curve,
+    evaluate_trained_forest,
 )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from heartwood.errors import MissingArtifactError
+from heartwood.errors import MissingArtifactError, UntrainableError
 from heartwood.functions.formula import INDICATOR_WEIGHTS
 from heartwood.models import exported_forest
 from heartwood.models.exported_forest import ExportedForest
@@ -31,8 +31,43 @@ class TestTrainedForest:
         assert first.collect() == second.collect()
         assert first.corr("p", "label") > 0.3
 
+    def test_a_rare_class_is_found_among_many_rows(self, spark):
+        rows = spark.range(200_000).selectExpr("id", "int(id % 5000 = 0) AS label", "int(id % 5000 = 0) AS sign")
+        scored = ForestLearner(trees=5, depth=2).fit(rows, "id", "label", ["sign"]).with_probability(rows, "p")
+        assert scored.where("p > 0.5").groupBy("label").count().collect() == [(1, 40)]
+
+    def test_depth_and_leaf_size_are_plain_settings(self, spark):
+        rows = spark.range(300).selectExpr("id", "int(hash(id) > 0) AS label", "sin(id) AS a", "id % 29 AS b")
+        deep, coarse = (ForestLearner(1, 42, 20, size).fit(rows, "id", "label", ["a", "b"]).model for size in (1, 100))
+        assert deep.trees[0].depth > 8 and coarse.totalNumNodes <= 3
+        with pytest.raises(UntrainableError, match="depth"):
+            ForestLearner(depth=31)
+
 
 class TestExportedForest:
+    @pytest.mark.parametrize("nodes_per_broadcast", [100, 10**6])
+    def test_effects_are_the_changes_along_each_path(self, spark, awkward_dir, monkeypatch, nodes_per_broadcast):
+        def vote(node: dict) -> float:
+            return node["positives"] / (node["positives"] + node["negatives"])
+
+        monkeypatch.setattr(exported_forest, "NODES_PER_BROADCAST", nodes_per_broadcast)
+        trees, rows = input_frame(awkward_dir, "saved_trees").nodes, input_frame(awkward_dir, "feature_rows")
+        rows = rows.set_index("row_id")[list(MODEL_FEATURES)]
+        explained = saved_forest.explain_saved_forest_scores(spark, awkward_dir).collect()
+        assert len(explained) == np.isfinite(rows).all(axis=1).sum()
+        for row_id, probability, base, *effects, top_feature in explained:
+            values, credits = rows.loc[row_id].to_numpy(), np.zeros(len(MODEL_FEATURES))
+            for nodes in trees:
+                node = nodes[0]
+                while node["feature"] is not None:
+                    tested = int(node["feature"])
+                    child = nodes[int(node["left_child" if values[tested] <= node["threshold"] else "right_child"])]
+                    credits[tested] += (vote(child) - vote(node)) / len(trees)
+                    node = child
+            assert effects == pytest.approx(credits, abs=1e-12)
+            assert base + sum(effects) == pytest.approx(probability, abs=1e-8)
+            assert top_feature == MODEL_FEATURES[np.abs(credits).round(9).argmax()]
+
     def test_a_forest_too_large_for_one_broadcast_scores_the_same(self, spark, awkward_dir, monkeypatch):
         monkeypatch.setattr(exported_forest, "NODES_PER_BROADCAST", 50)
         curve = saved_forest.saved_forest_size_curve(spark, awkward_dir)

@@ -140,3 +140,20 @@ def test_an_absent_column_is_named_before_any_work(spark, tiny_dir, tmp_path, jo
     input_frame(tiny_dir, table).drop(columns=column).to_parquet(tmp_path / f"{table}.parquet")
     with pytest.raises(MissingColumnsError, match=column):
         JOBS[job](spark, str(tmp_path))
+
+
+def test_exported_csv_tables_match_line_by_line(spark, awkward_dir, split, tmp_path):
+    def exported(name: str) -> pd.DataFrame:
+        parts = sorted((tmp_path / f"{name}.csv").glob("part-*"))
+        return pd.concat((pd.read_csv(part, float_precision="round_trip") for part in parts), ignore_index=True)
+
+    read_back = frame(JOBS["export_prepared_csv"](spark, awkward_dir, str(tmp_path)), ["table_name", "record_no"])
+    processed = run_sql(PREPROCESS_PATIENTS, awkward_dir).to_pandas().set_index("row_id").sort_index()
+    test_side = frame(split[0], "row_id").query("split == 'test'")
+    for features, labels, expected in [("X_features", "y_target", processed), ("X_test", "y_test", test_side)]:
+        side_by_side = exported(features).join(exported(labels))
+        assert list(side_by_side.columns[-2:]) == ["BMI", "heart_disease"]
+        np.testing.assert_allclose(side_by_side, expected[read_back.columns], rtol=1e-12, atol=1e-12)
+    np.testing.assert_array_equal(read_back.loc["processed"], processed[read_back.columns])
+    np.testing.assert_array_equal(read_back.heart_disease["y_target"], processed.heart_disease)
+    assert summary_of(tmp_path)["X_test"] == [len(test_side), 13]

@@ -13,14 +13,16 @@ from heartwood.models.patient_model import FeatureMaker, PatientModel
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.scaling import Scaler
 from heartwood.plans import feature_rows, saved_forest, scoring, training
+from heartwood.plans.cross_validation import cross_validate_forest
 from heartwood.plans.forms_sql import EXPAND_FORMS
-from heartwood.plans.preparation import read_patients
+from heartwood.plans.preparation import preprocess_patients, read_patients
 from heartwood.plans.preparation_sql import LABEL_VOCABULARIES
 from heartwood.plans.requests_sql import CANONICAL_REQUESTS
 from heartwood.plans.risk_sql import RISK_REPORT
 from heartwood.screening.columns import CATEGORIES, CATEGORY_WORDS, MODEL_FEATURES, RAW_FEATURES, SCALED_FEATURES
 from heartwood.screening.requests import CheckedRequests
 from heartwood.sources.tables import OutputFolder, read_table
+from heartwood.storage import fingerprint
 from tests.helpers import (
     assert_same_table,
     csv_records,
@@ -96,6 +98,15 @@ class TestTrainAndEvaluate:
         with pytest.raises(MissingArtifactError, match="incomplete"):
             PatientModel.load(spark, out.path("model"))
 
+    def test_a_stage_whose_outputs_were_changed_is_run_again(self, spark, tiny_dir, tmp_path):
+        out = OutputFolder(spark, str(tmp_path))
+        training.TrainingRun(tiny_dir, out, QUICK).run()
+        (tmp_path / "evaluation" / "summary.json").write_text("")
+        assert training.TrainingRun(tiny_dir, out, QUICK).run() == ["evaluate"]
+        preprocess_patients(spark, tiny_dir, out.folder)
+        assert training.TrainingRun(tiny_dir, out, QUICK).run() == ["clean", "split", "train", "evaluate"]
+        PatientModel.load(spark, out.path("model"))
+
     def test_a_table_without_labels_is_refused(self, spark, empty_dir):
         with pytest.raises(UntrainableError):
             training.train_and_evaluate(spark, empty_dir)
@@ -135,6 +146,19 @@ class TestScoring:
         assert reasons == {"missing", "not_a_number", "not_positive", "unknown_value", "unseen_value", "undefined"}
         assert set_aside.faults.map(len).min() == 1
 
+    @pytest.mark.parametrize("job", [scoring.score_requests, scoring.export_and_reload_model])
+    def test_a_model_in_the_output_folder_is_left_alone(self, spark, tiny_dir, awkward_model_dir, tmp_path, job):
+        model_dir = str(shutil.copytree(awkward_model_dir, tmp_path / "model"))
+        before = fingerprint(spark, model_dir)
+        job(spark, tiny_dir, str(tmp_path))
+        assert fingerprint(spark, model_dir) == before and not (tmp_path / "own_model").exists()
+
+    def test_the_calculator_follows_the_formula(self, spark, small_dir, trained):
+        expanded = spark.createDataFrame(run_sql(EXPAND_FORMS, small_dir))
+        formula = expanded.select("form_id", linear_score().alias("score"))
+        reports = scoring.risk_calculator(spark, small_dir, model_dir=trained.model_dir)
+        assert reports.join(formula, "form_id").corr("model_probability", "score") >= 0.8
+
     def test_scores_follow_the_formula_and_need_no_shuffle(self, spark, small_dir, model):
         requests = CheckedRequests(read_table(spark, small_dir, "scoring_requests")).valid()
         scores = model.score_requests(requests)
@@ -181,9 +205,17 @@ class TestScoring:
 
 
 class TestTrainForest:
-    def test_held_out_rows_are_ranked_well(self, spark, small_dir):
+    def test_held_out_rows_are_ranked_well_and_the_saved_copy_is_evaluated_on_them(self, spark, small_dir, tmp_path):
         scored = frame(feature_rows.train_forest(spark, small_dir), "row_id")
-        assert pairwise_area(scored.actual, scored.probability) >= 0.72
+        found = frame(saved_forest.evaluate_trained_forest(spark, small_dir, str(tmp_path)), ["section", "item"]).amount
+        (tn, fp), (fn, tp) = pd.crosstab(scored.actual, scored.prediction).to_numpy()
+        expected = {"tn": tn, "fp": fp, "fn": fn, "tp": tp, "n": len(scored), "accuracy": (tp + tn) / len(scored)}
+        expected |= {"precision": tp / (tp + fp), "recall": tp / (tp + fn), "f1_score": 2 * tp / (2 * tp + fp + fn)}
+        assert len(found) == 25 and found["metric"][list(expected)].to_dict() == pytest.approx(expected)
+        assert 0.72 <= found["metric", "auc"] == pytest.approx(pairwise_area(scored.actual, scored.probability))
+        ranking = found["importance"].sort_values(ascending=False)
+        assert ranking.sum() == pytest.approx(1) and "age" in ranking.index[:3] and ranking.cholesterol > ranking.gym
+        assert summary_of(tmp_path / "importances")["top_features"] == ranking.iloc[:5].to_dict()
 
     def test_unusable_rows_are_counted_and_the_saved_forest_gives_the_scores(self, spark, awkward_dir, tmp_path):
         scored = feature_rows.train_forest(spark, awkward_dir, str(tmp_path), trees=QUICK.trees, depth=QUICK.depth)
@@ -198,3 +230,13 @@ class TestTrainForest:
         assert summary["training_rows"] == (usable.source_set == "train").sum()
         accounted = summary["training_rows"] + summary["test_rows"] + sum(summary["set_aside"].values())
         assert accounted == len({*features.row_id, *labels.row_id})
+
+
+def test_cross_validation_deals_even_folds_and_reports_their_spread(spark, small_dir, tmp_path):
+    scored = frame(cross_validate_forest(spark, small_dir, str(tmp_path), trees=10, depth=6), "row_id")
+    sizes = pd.crosstab(scored.fold, scored.actual, margins=True).drop("All")
+    assert list(sizes.index) == [1, 2, 3, 4, 5] and (sizes.max() - sizes.min()).max() <= 1
+    areas = pd.Series([pairwise_area(fold.actual, fold.probability) for _, fold in scored.groupby("fold")])
+    assert areas.between(0.72, 0.88).all()
+    summary = summary_of(tmp_path)
+    assert (summary["auc_mean"], summary["auc_std"]) == pytest.approx((areas.mean(), areas.std()))
