@@ -46,14 +46,14 @@ class LabelEncoder:
         return cls.from_counts(materialize(value_counts(require_columns(rows, columns), texts=columns)), columns)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "LabelEncoder":
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str], at_most: int | None = None) -> "LabelEncoder":
         """Learn the codes from value counts that are at hand already."""
         values = (
             counts.where(F.col("feature").isin(*columns))
             .groupBy("feature", F.coalesce("text", F.lit(GAP_TEXT)).alias("category_value"))
             .agg(F.sum("n").alias("n"))
         )
-        coded = with_rank(values, ["feature"], ["category_value"], "code")
+        coded = with_rank(values, ["feature"], ["category_value"], "code", at_most=at_most)
         return cls(tuple(columns), coded.select("feature", "category_value", "code", "n"))
 
     @classmethod

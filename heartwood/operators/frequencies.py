@@ -41,10 +41,10 @@ def value_counts(
     )
 
 
-def medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def medians(counts: DataFrame, by: Sequence[str] = (), at_most: int | None = None) -> DataFrame:
     """The exact ``median`` of each numeric feature that has values; for an even count, the mean of the middle two."""
     group = [*by, "feature"]
-    middle = middle_rows(counts.where(F.isnotnull("number")).drop("text"), group, ["number"], "n")
+    middle = middle_rows(counts.where(F.isnotnull("number")).drop("text"), group, ["number"], "n", at_most)
     return middle.groupBy(*group).agg((F.min("number") / 2 + F.max("number") / 2).alias("median"))
 
 

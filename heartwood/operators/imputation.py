@@ -13,11 +13,14 @@ from heartwood.operators.tables import constant_table, require_columns
 from heartwood.storage import materialize, read_json, write_json
 
 
-def fill_values(counts: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
-    """From value counts, one row per feature: ``(feature, gaps, fill_number, fill_text)``."""
+def fill_values(
+    counts: DataFrame, numbers: Sequence[str], texts: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """From ``at_most`` so many value counts, one row per feature: ``(feature, gaps, fill_number, fill_text)``."""
     every_feature = [(name, None) for name in (*numbers, *texts)]
     middles = constant_table(counts.sparkSession, every_feature, "feature string, median double")
-    facts = counts.unionByName(middles.union(medians(counts)) if numbers else middles, allowMissingColumns=True)
+    middles = middles.union(medians(counts, at_most=at_most)) if numbers else middles
+    facts = counts.unionByName(middles, allowMissingColumns=True)
     return facts.groupBy("feature").agg(
         sum_or_zero(F.when(F.isnull("number") & F.isnull("text"), F.col("n"))).alias("gaps"),
         F.max("median").alias("fill_number"),
@@ -39,9 +42,11 @@ class Imputer:
         return cls.from_counts(materialize(value_counts(rows, numbers, texts)), numbers, texts)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> "Imputer":
+    def from_counts(
+        cls, counts: DataFrame, numbers: Sequence[str], texts: Sequence[str], at_most: int | None = None
+    ) -> "Imputer":
         """Learn the fills from value counts that are at hand already."""
-        fills = {row.feature: row for row in fill_values(counts, numbers, texts).collect()}
+        fills = {row.feature: row for row in fill_values(counts, numbers, texts, at_most).collect()}
         return cls(
             medians={name: fills[name].fill_number for name in numbers},
             modes={name: fills[name].fill_text for name in texts},

@@ -145,7 +145,9 @@ def running_totals(
     return joined.withColumns(corrected).drop(*elsewhere)
 
 
-def middle_rows(rows: DataFrame, group: Sequence[str], order: Order, count: str) -> DataFrame:
+def middle_rows(
+    rows: DataFrame, group: Sequence[str], order: Order, count: str, at_most: int | None = None
+) -> DataFrame:
     """The one or two rows of each group in which the running total of a count column reaches half of its sum.
 
     Slices that lie wholly on one side are dropped first, so nearly all of a large group is never shuffled or sorted.
@@ -155,7 +157,7 @@ def middle_rows(rows: DataFrame, group: Sequence[str], order: Order, count: str)
         return (2 * before <= total) & (2 * (before + size) >= total)
 
     size, through, total = F.col(count), F.col(f"{count}_through"), F.col(f"{count}_total")
-    slices = _Slices.cut(rows, group, order, None)
+    slices = _Slices.cut(rows, group, order, at_most)
     if slices is None:
         ranked = _window_totals(rows, group, order, [count])
     else:

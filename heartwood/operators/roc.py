@@ -55,8 +55,8 @@ def roc_curve(counts: DataFrame, by: Sequence[str] = (), drop_intermediate: bool
 
     Point 0 is the origin. ``drop_intermediate`` leaves out the points that are reached and left by equal steps.
     """
-    falling = [F.negative("score")]
-    points = running_totals(counts.where(F.isnotnull("score")), by, falling, ["positives", "negatives"])
+    falling, n_scores = [F.negative("score")], counts.count()
+    points = running_totals(counts.where(F.isnotnull("score")), by, falling, ["positives", "negatives"], n_scores)
     points = points.where("positives_total > 0 AND negatives_total > 0").selectExpr(
         *by,
         "score",
@@ -68,7 +68,7 @@ def roc_curve(counts: DataFrame, by: Sequence[str] = (), drop_intermediate: bool
     kept = points.where("is_first OR NOT is_intermediate") if drop_intermediate else points
     kept = materialize(kept.drop("is_intermediate"))
     origins = kept.where("is_first").selectExpr(*by, "0L AS point_no", "double(NULL) AS threshold", "0D", "0D")
-    numbered = with_rank(kept, by, falling, "point_no", start=1)
+    numbered = with_rank(kept, by, falling, "point_no", start=1, at_most=n_scores)
     return numbered.selectExpr(*by, "point_no", "score AS threshold", "fpr", "tpr").union(origins)
 
 

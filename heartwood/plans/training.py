@@ -15,7 +15,7 @@ from heartwood.functions.numeric import all_finite
 from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FILLS, FOREST, MODEL, SCALER, STATUS, mark_model
 from heartwood.models.forest import DEFAULT_DEPTH, Forest, ForestLearner
 from heartwood.models.patient_model import FeatureMaker, PatientModel
-from heartwood.operators.splitting import SPLIT, TEST, TRAIN
+from heartwood.operators.splitting import SPLIT, TEST, TRAIN, StratifiedSplit
 from heartwood.operators.tables import spread
 from heartwood.plans.preparation import MODEL_READY, PROCESSED, read_patients, write_processed, write_split
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
@@ -31,8 +31,8 @@ PREDICTIONS, EVALUATION, PROGRESS = "test_predictions", "evaluation", "progress.
 _OUTPUTS = {
     "clean": (PROCESSED, child(MODEL, FILLS), child(MODEL, ENCODINGS)),
     "split": (MODEL_READY, child(MODEL, SCALER), child(MODEL, FEATURE_ORDER)),
-    "train": (child(MODEL, FOREST), child(MODEL, STATUS)),
-    "evaluate": (PREDICTIONS, EVALUATION),
+    "train": (child(MODEL, FOREST), child(MODEL, STATUS), PREDICTIONS),
+    "evaluate": (EVALUATION,),
 }
 
 
@@ -75,6 +75,7 @@ class TrainingRun:
     def __init__(self, data_dir: str, out: OutputFolder, recipe: Recipe = Recipe()):
         self.data_dir, self.out, self.recipe = data_dir, out, recipe
         self._forest_dir = out.subfolder(MODEL).path(FOREST)
+        self._planned_split: StratifiedSplit | None = None
         self._forest: Forest | None = None
 
     def run(self) -> list[str]:
@@ -115,25 +116,35 @@ class TrainingRun:
     def _side(self, side: str) -> DataFrame:
         return self._model_ready.where(F.col(SPLIT) == side)
 
+    def _plan_split(self, patients: DataFrame) -> StratifiedSplit:
+        return plan_split(patients, self.recipe.test_size, self.recipe.seed)
+
     def _clean(self) -> None:
-        write_processed(read_patients(self.out.spark, self.data_dir), self.out)
+        """The split needs only ids and labels, which cleaning keeps, so it is planned meanwhile."""
+        patients = read_patients(self.out.spark, self.data_dir)
+        _, self._planned_split = run_together(
+            self.out.spark, lambda: write_processed(patients, self.out), lambda: self._plan_split(patients)
+        )
 
     def _split(self) -> None:
         processed = self.out.read(PROCESSED)
-        split = plan_split(processed, self.recipe.test_size, self.recipe.seed)
+        split = self._planned_split or self._plan_split(processed)
         if not split.n_train:
             raise UntrainableError("No patient has the label 0 or 1.")
         write_split(processed, split, self.out)
 
     def _train(self) -> None:
-        self._forest = self.recipe.fit_forest(self._side(TRAIN))
-        self._forest.save(self.out.spark, self._forest_dir)
+        forest = self._forest = self.recipe.fit_forest(self._side(TRAIN))
+        run_together(
+            self.out.spark,
+            lambda: forest.save(self.out.spark, self._forest_dir),
+            lambda: self.out.write(PREDICTIONS, predict(forest, spread(self._side(TEST)))),
+        )
         mark_model(self.out.spark, self.out.path(MODEL), complete=True)
 
     def _evaluate(self) -> None:
         spark, reports = self.out.spark, self.out.subfolder(EVALUATION)
-        forest = self._forest or Forest.load(spark, self._forest_dir)
-        predictions = self.out.write(PREDICTIONS, predict(forest, spread(self._side(TEST))))
+        forest, predictions = self._forest or Forest.load(spark, self._forest_dir), self.out.read(PREDICTIONS)
         cases = predictions.selectExpr("actual", "prediction AS predicted", "probability AS score")
         run_together(
             spark,

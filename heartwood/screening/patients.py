@@ -57,8 +57,9 @@ class PatientCleaner:
     def fit(cls, patients: DataFrame) -> "PatientCleaner":
         """Learn medians, modes and vocabularies, all from one pass that counts values."""
         counts = materialize(value_counts(patient_columns(patients), MEASUREMENTS, CATEGORIES))
-        imputer = Imputer.from_counts(counts, MEASUREMENTS, CATEGORIES)
-        return cls(imputer, LabelEncoder.from_counts(imputer.fill_text_counts(counts), CATEGORIES))
+        n_counts = counts.count()
+        imputer = Imputer.from_counts(counts, MEASUREMENTS, CATEGORIES, n_counts)
+        return cls(imputer, LabelEncoder.from_counts(imputer.fill_text_counts(counts), CATEGORIES, n_counts))
 
     def transform(self, patients: DataFrame) -> DataFrame:
         """Fill the gaps, derive ``bmi`` from the filled values, and code the categories."""
