@@ -91,7 +91,8 @@ def _read_classes(stored: str | None) -> list[EquivalenceClass]:
         placed = [(member["opens"], member["token"]) for member in each["members"]]
         placed += [(tag["closes"], tag["token"] + 1) for tag in tags]
         typical = {tag["token"]: tag["text"] / each["count"] for tag in tags}
-        classes.append(EquivalenceClass([token for _, token in sorted(placed)], each["pages"], typical))
+        tokens = [token for _, token in sorted(placed)]
+        classes.append(EquivalenceClass(tokens, each["pages"], typical, each["count"] / each["pages"]))
     return classes
 
 

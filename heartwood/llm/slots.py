@@ -1,8 +1,8 @@
 """Matching one page to its site's template, and choosing the slots that make up its article."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from heartwood.llm.markup import CONTAINERS, HEADINGS, Block, Element, Page
@@ -18,12 +18,14 @@ PAGES_TO_DROP_PARAGRAPH = 8
 class EquivalenceClass:
     """``tokens`` that occur equally often on each of a site's pages, in their usual order, and on how many ``pages``.
 
-    ``typical_text`` has, for the start tags among them, the mean number of unlinked characters inside the element.
+    ``typical_text`` has, for the start tags among them, the mean number of unlinked characters inside the element, and
+    ``per_page`` is the mean number of occurrences.
     """
 
     tokens: Sequence[int]
     pages: int
     typical_text: dict[int, float]
+    per_page: float = 1
 
 
 def _invalid_class(tokens: Sequence[int], classes: Iterable[EquivalenceClass]) -> EquivalenceClass | None:
@@ -44,11 +46,17 @@ def _invalid_class(tokens: Sequence[int], classes: Iterable[EquivalenceClass]) -
 
 
 def valid_classes(tokens: Sequence[int], classes: Iterable[EquivalenceClass]) -> list[EquivalenceClass]:
-    """The page's template: those of its site's classes that it has whole, in order and properly nested."""
+    """The page's template: those of its site's classes that it has whole, in order and properly nested.
+
+    Elements may share an occurrence vector by chance. So an invalid class falls apart into one class per element,
+    and those are ordered and nested by the markup itself.
+    """
     present = set(tokens)
     valid = [each for each in classes if each.tokens[0] in present]
-    while invalid := _invalid_class(tokens, valid):
+    while invalid := _invalid_class(tokens, (each for each in valid if len(each.tokens) > 2)):
         valid.remove(invalid)
+        for role, size in invalid.typical_text.items():
+            valid.append(replace(invalid, tokens=[role, role + 1], typical_text={role: size}))
     return valid
 
 
@@ -104,33 +112,44 @@ def _template_text(blocks: Sequence[Block], template: Sequence[EquivalenceClass]
     }
 
 
-def _narrow(page: Page, region: Element, shown: list[bool], slots: list[bool], typical: dict[int, float]) -> Element:
+def _narrow(
+    page: Page, region: Element, shown: list[bool], slots: list[bool], template: Sequence[EquivalenceClass]
+) -> Element:
     """Descend to the element that holds the article.
 
     An element of the template weighs what it does on the site's average page, so long comments or a short article on
-    this one don't mislead.
+    this one don't mislead. Siblings that look alike are sections of one text, unless every page has as many of them.
     """
 
-    def totals(chosen: list[bool], measure) -> Totals:
+    def totals(chosen: list[bool], measure: Callable[[Block], int]) -> Totals:
         return Totals(measure(block) if counts else 0 for block, counts in zip(page.blocks, chosen))
 
     all_text, slot_text = (totals(chosen, lambda block: block.unlinked) for chosen in (shown, slots))
     titles, n_slots = totals(slots, lambda block: block.owner.tag == "h1"), Totals(slots)
+    per_page = {role: each.per_page for each in template for role in each.typical_text}
+    typical = {role: size for each in template if each.per_page == 1 for role, size in each.typical_text.items()}
+    on_this_page = Counter(element.role for element in page.elements)
+
+    def is_layout(element: Element) -> bool:
+        return element.tag != "section" and per_page.get(element.role) == on_this_page[element.role]
 
     def weight(element: Element) -> float:
         fixed = all_text(element) - slot_text(element)
-        return max(typical.get(element.role, all_text(element)) - fixed, 0) if slot_text(element) else 0
+        return max(typical.get(element.role, all_text(element)) - fixed, 0)
 
-    def holds_article(child: Element) -> bool:
+    def holds_article(child: Element, prose_beside: float) -> bool:
         if not titles(region):
-            return weight(child) >= MAIN_SHARE * weight(region)
-        return titles(region) == titles(child) < n_slots(child) and weight(child) >= TITLED_SHARE * weight(region)
+            return not prose_beside and weight(child) >= MAIN_SHARE * weight(region)
+        has_title = titles(region) == titles(child) < n_slots(child)
+        return has_title and weight(child) >= max(TITLED_SHARE * weight(region), prose_beside / TITLED_SHARE)
 
     while region.tag != "article":
         filled = [child for child in region.children if slot_text(child)]
-        roles = Counter(child.role for child in filled)
-        choices = [child for child in filled if roles[child.role] == 1 and holds_article(child)]
-        if not choices or any(child.tag not in CONTAINERS for child in filled):
+        alike = Counter(child.role for child in filled if not is_layout(child))
+        prose = sum(weight(child) for child in filled if child.tag not in CONTAINERS)
+        boxes = (child for child in filled if child.tag in CONTAINERS and alike[child.role] <= 1)
+        choices = [child for child in boxes if holds_article(child, prose)]
+        if not choices:
             break
         region = max(choices, key=weight)
     return region
@@ -147,8 +166,7 @@ def main_text(page: Page, classes: Iterable[EquivalenceClass]) -> str:
 
     fixed = _template_text([page.blocks[at] for at in range(region.first, region.end) if shown[at]], template)
     slots = [counts and block.token not in fixed for block, counts in zip(page.blocks, shown)]
-    typical = {role: size for each in template for role, size in each.typical_text.items()}
-    region = _narrow(page, region, shown, slots, typical)
+    region = _narrow(page, region, shown, slots, template)
     blocks = (page.blocks[at] for at in range(region.first, region.end) if slots[at])
     # Where nothing delimits the article, a block that is all links is a menu.
     return "\n".join(block.text for block in blocks if block.unlinked or region.tag not in ("html", "body"))

@@ -73,5 +73,16 @@ def test_templates_remove_what_nothing_else_gives_away_and_spare_copies(spark, r
     assert main_text(Page(rows[0][1]), []) != rows[0][2]
 
 
+def test_the_cells_of_a_layout_are_told_apart_though_they_look_alike(spark):
+    def page(number: int) -> tuple[str, str, str]:
+        blocks = [f"Story {number}", line(number, 40), line(50 + number, 30)]
+        cells = ["<a href=/>Home</a>", "<h1>{}</h1><p>{}<p>{}".format(*blocks), f"<p>{line(100 + number, 60)}"]
+        html = f"<table><tr><td>{'<td>'.join(cells)}</table><p>Printed at {number}"
+        return "http://tables.example/", html, "\n".join(blocks)
+
+    pages = constant_table(spark, map(page, range(5)), "url string, html string, expected string")
+    assert extract_main_text(pages).where("text = expected").count() == 5
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(constant_table(spark, [], "url string, html string")).collect() == []

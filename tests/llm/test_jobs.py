@@ -60,7 +60,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The insult is made up for the test.
     insulting = {key: f"{prose(key, 80)} you grobnik" for key in range(200, 240)}
     quoting = {300: f"{prose(300, 70)} {passage}", 301: f"{prose(301, 9000)} end {passage}"}
-    unwanted = [(400, clean[1].lower()), (2, clean[2]), (401, prose(401, 99).replace(" ", " ### "))]
+    unwanted = [(400, clean[1].replace(" k", "\tK")), (2, clean[2]), (401, prose(401, 99).replace(" ", " ### "))]
     rows = [*(clean | insulting | quoting).items(), (None, prose(999, 50)), *unwanted, *enumerate(ODD_TEXTS[:-1], 500)]
     data_dir = write_corpus(tmp_path, rows, {key: int(key in insulting) for key in range(230)})
     pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")).collect()
