@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import column
-from heartwood.llm.arrays import Ragged, mix, offsets_of, runs
+from heartwood.llm.arrays import Ragged, mix, offsets_of
 from heartwood.llm.batches import chunks, with_chunk_results
 from heartwood.llm.words import Words, hash_words, text_or_empty
 from heartwood.operators.tables import require_columns
@@ -42,7 +42,10 @@ _TYPOGRAPHIC_MARKS = "¡¿«»‹›“”„‘’‚…–—"
 
 
 def _word_features(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words without case and punctuation, and a row of coordinates per distinct word: its own, then its stems'."""
+    """The words without case and punctuation, and a row of coordinates per distinct word: its own, then its stems'.
+
+    These are even. The odd coordinate after each stands for having that word or stem more than once.
+    """
     lengths, content = Ragged.of_bytes(texts)
     words = Words.of(Ragged(lengths, _PUNCTUATION_TO_SPACE[content]).to_binary().view(pa.string()))
     forms = pc.utf8_trim(pc.utf8_lower(words.distinct), _TYPOGRAPHIC_MARKS)
@@ -51,7 +54,7 @@ def _word_features(texts: pa.Array) -> tuple[Words, np.ndarray]:
         stems = pc.utf8_slice_codeunits(forms, 0, letters).dictionary_encode()
         forms, places = stems.dictionary, stems.indices.to_numpy()[places]
         hashes.append(mix(hash_words(forms) + letters)[places])
-    return words, (np.column_stack(hashes) % HALF).astype(np.uint32)
+    return words, (2 * np.column_stack(hashes) % HALF).astype(np.uint32)
 
 
 def _pair_features(words: np.ndarray, distance: int) -> np.ndarray:
@@ -60,6 +63,14 @@ def _pair_features(words: np.ndarray, distance: int) -> np.ndarray:
     return HALF + mixed * np.uint32(0xC2B2AE3D) // (2**32 // HALF)
 
 
+def _present(found: np.ndarray) -> np.ndarray:
+    """Each found coordinate once, and after a word or stem that was found more than once, the coordinate for that."""
+    found = np.sort(found).astype(np.int64)
+    again = found[1:] == found[:-1]
+    found[1:] += again & (found[1:] & HALF == 0)
+    return found[np.diff(found, prepend=-1) != 0]
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
@@ -90,18 +101,18 @@ class ToxicityModel:
         return with_chunk_results(docs, lambda chunk: [self.probabilities(chunk)], f"`{output}` double", texts)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """Score one chunk of texts. A feature counts once per text, however often it occurs."""
+        """Score one chunk of texts."""
         words, coordinates = _word_features(texts)
         owners, sequence = np.repeat(np.arange(len(texts)), words.counts), coordinates[words.places, 0]
-        at = np.flatnonzero(self._dense[coordinates].any(axis=1)[words.places])
-        present = [(owners[at, None] * BIAS + coordinates[words.places[at]]).ravel()]
+        has_weight = np.logical_or(self._dense[coordinates], self._dense[coordinates + 1]).any(axis=1)
+        at = np.flatnonzero(has_weight[words.places])
+        found = [(owners[at, None] * BIAS + coordinates[words.places[at]]).ravel()]
         for distance in PAIR_DISTANCES:
             pairs = _pair_features(sequence, distance)
             at = np.flatnonzero(self._dense[pairs])
             at = at[owners[at] == owners[at + distance]]
-            present.append(owners[at] * BIAS + pairs[at])
-        present = np.sort(np.concatenate(present))
-        owners, features = np.divmod(present[runs(present)[0]], BIAS)
+            found.append(owners[at] * BIAS + pairs[at])
+        owners, features = np.divmod(_present(np.concatenate(found)), BIAS)
         return _sigmoid(np.bincount(owners, self._dense[features], len(texts)) + float(self._dense[BIAS]))
 
     @cached_property
@@ -121,8 +132,7 @@ class _Example(NamedTuple):
     def features(self) -> np.ndarray:
         words = self.coordinates[self.places]
         pairs = (_pair_features(words[:, 0], distance) for distance in PAIR_DISTANCES)
-        features = np.sort(np.concatenate([words.ravel(), *pairs, np.uint32([BIAS])]))
-        return features[np.append(True, features[1:] != features[:-1])].astype(np.intp)
+        return _present(np.concatenate([words.ravel(), *pairs, np.uint32([BIAS])]))
 
 
 def _feature_values(examples: list[_Example]) -> np.ndarray:
