@@ -8,7 +8,8 @@ import pytest
 
 import corpus_pipeline
 from heartwood.llm import jobs
-from tests.helpers import frame, input_frame, tuples
+from heartwood.llm.jobs_sql import REPEATED_PASSAGES
+from tests.helpers import assert_same_table, frame, input_frame, run_sql, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, prose
 
@@ -31,11 +32,17 @@ def test_quality_verdicts_agree_with_the_labels(spark, small_dir):
     assert (labelled.kept == labelled.quality).groupby(labelled.quality).mean().min() > 0.98
 
 
-def test_digests_of_the_kept_words(spark, tiny_dir, texts):
-    sizes = {key: len(brute_force.words_of(text)) for key, text in texts.items()}
-    kept = brute_force.kept_words(texts).items()
-    expected = [(key, sizes[key], sizes[key] - len(words), brute_force.sha256(" ".join(words))) for key, words in kept]
-    assert tuples(jobs.repeated_passages(spark, tiny_dir)) == expected
+def test_repeated_passages_equal_their_sql(spark, tiny_dir):
+    assert_same_table(jobs.repeated_passages(spark, tiny_dir), run_sql(REPEATED_PASSAGES, tiny_dir))
+
+
+def test_digests_of_ids_and_decoded_texts(spark, tiny_dir, texts):
+    def digests(ids: list[int]) -> tuple:
+        decoded = brute_force.tokenizer().decode(ids, skip_special_tokens=False)
+        return len(ids), brute_force.sha256(brute_force.packed(ids)), brute_force.sha256(decoded)
+
+    expected = [(key, *digests(brute_force.token_ids(text))) for key, text in texts.items()]
+    assert tuples(jobs.token_round_trip(spark, tiny_dir)) == expected
 
 
 def test_fingerprints_as_hex(spark, tiny_dir, texts):
