@@ -27,6 +27,11 @@ class EquivalenceClass:
     typical_text: dict[int, float]
     per_page: float = 1
 
+    @property
+    def is_one_element(self) -> bool:
+        """Whether the class is just a start tag and its end tag."""
+        return len(self.tokens) == 2 * len(self.typical_text) == 2
+
 
 def _invalid_class(tokens: Sequence[int], classes: Iterable[EquivalenceClass]) -> EquivalenceClass | None:
     """A class that is out of order on the page, or the rarer of two whose occurrences overlap instead of nesting."""
@@ -53,7 +58,7 @@ def valid_classes(tokens: Sequence[int], classes: Iterable[EquivalenceClass]) ->
     """
     present = set(tokens)
     valid = [each for each in classes if each.tokens[0] in present]
-    while invalid := _invalid_class(tokens, (each for each in valid if len(each.tokens) > 2)):
+    while invalid := _invalid_class(tokens, (each for each in valid if not each.is_one_element)):
         valid.remove(invalid)
         for role, size in invalid.typical_text.items():
             valid.append(replace(invalid, tokens=[role, role + 1], typical_text={role: size}))
