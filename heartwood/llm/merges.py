@@ -1,6 +1,7 @@
 """Byte-pair merging of single words: always the pair of the lowest rank next, and of equal pairs the leftmost."""
 
 import heapq
+from array import array
 
 import numpy as np
 
@@ -26,7 +27,7 @@ def merge_table(inner_ids: list[int], last_ids: list[int], merges: list[tuple[in
     }
 
 
-def _ranks(table: Arrays, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+def _ranks(table: Arrays, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     pairs = left << 32 | right
     places = table["pairs"].searchsorted(pairs)
     return np.where(table["pairs"][places] == pairs, table["ranks"][places], NO_MERGE)
@@ -53,25 +54,35 @@ def _merge_side_by_side(table: Arrays, numbers: np.ndarray, words: Ragged) -> li
     return finished
 
 
-def _merge_by_heap(table: Arrays, word: np.ndarray) -> Ragged:
+def _merge_by_heap(symbols: list[int], rank_of: dict[int, int], merged: list[int]) -> list[int]:
     """Merge one word of any length, keeping its symbols in a linked list and its possible merges in a heap."""
-    symbols, end = word.tolist(), len(word)
-    before, after = list(range(-1, end)), list(range(1, end + 1))
-    ranks = [*_ranks(table, word[:-1], word[1:]).tolist(), NO_MERGE]
-    heap = sorted(zip(ranks, range(end)))
-    while heap[0][0] < NO_MERGE:
-        rank, at = heapq.heappop(heap)
-        if rank != ranks[at]:
-            continue
-        gone = after[at]
-        symbols[at], symbols[gone], ranks[gone] = int(table["merged"][rank]), None, NO_MERGE
-        after[at], before[after[gone]], ranks[at] = after[gone], at, NO_MERGE
-        for left in (before[at], at):
-            if left >= 0 and after[left] < end:
-                ranks[left] = int(_ranks(table, symbols[left], symbols[after[left]]))
-                heapq.heappush(heap, (ranks[left], left))
-    ids = [symbol for symbol in symbols if symbol is not None]
-    return Ragged(np.array([len(ids)]), np.array(ids))
+    end = len(symbols)
+    before, after, ranks, heap = array("q", range(-1, end)), array("q", range(1, end + 1)), [None] * end, []
+
+    def offer(left: int) -> None:
+        ranks[left] = rank_of.get(symbols[left] << 32 | symbols[after[left]]) if after[left] < end else None
+        if ranks[left] is not None:
+            heapq.heappush(heap, ranks[left] * end + left)
+
+    for at in range(end):
+        offer(at)
+    while heap:
+        rank, at = divmod(heapq.heappop(heap), end)
+        if rank == ranks[at]:
+            gone = after[at]
+            symbols[at], symbols[gone], ranks[gone] = merged[rank], None, None
+            after[at], before[after[gone]] = after[gone], at
+            offer(at)
+            if at:
+                offer(before[at])
+    return [symbol for symbol in symbols if symbol is not None]
+
+
+def _merge_one_by_one(table: Arrays, words: Ragged) -> Ragged:
+    rank_of, merged = dict(zip(table["pairs"].tolist(), table["ranks"].tolist())), table["merged"].tolist()
+    separate = np.split(words.values, offsets_of(words.lengths)[1:-1])
+    ids = [_merge_by_heap(word.tolist(), rank_of, merged) for word in separate]
+    return Ragged(np.array(list(map(len, ids))), np.concatenate(ids))
 
 
 def merge_words(table: Arrays, words: Ragged) -> Ragged:
@@ -81,7 +92,8 @@ def merge_words(table: Arrays, words: Ragged) -> Ragged:
     offsets, symbols = offsets_of(words.lengths), table["inner_ids"][words.values]
     symbols[offsets[1:] - 1] = table["last_ids"][words.values[offsets[1:] - 1]]
     short, long = np.flatnonzero(words.lengths <= SHORT_WORD_BYTES), np.flatnonzero(words.lengths > SHORT_WORD_BYTES)
-    return Ragged.interleave(
-        *_merge_side_by_side(table, short, Ragged(words.lengths, symbols).take(short)),
-        *(([number], _merge_by_heap(table, symbols[offsets[number] : offsets[number + 1]])) for number in long),
-    )
+    unmerged = Ragged(words.lengths, symbols)
+    parts = _merge_side_by_side(table, short, unmerged.take(short))
+    if len(long):
+        parts.append((long, _merge_one_by_one(table, unmerged.take(long))))
+    return Ragged.interleave(*parts)
