@@ -19,20 +19,23 @@ from heartwood.llm.substrings import remove_repeats
 from heartwood.sources.tables import OutputFolder, read_table
 
 
-def _beside_whole_row(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator reads, and all columns in ``whole``, where none that it adds can replace them."""
-    return docs.select(*needed, F.struct("*").alias("whole"))
+def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """The text and what else an operator reads, with the rest of the row where no added column can replace it."""
+    return docs.select("text", *needed, F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def _restored(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the quality rules, null and empty texts among them. Repeated rows fare alike."""
-    return judge_quality(_beside_whole_row(docs, "text", "lang", "source")).where("kept").select("whole.*")
+    return _restored(judge_quality(_set_aside(docs, "lang", "source")).where("kept"))
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier of the folder's labelled documents finds toxic. Null texts count as empty."""
-    scored = fit_toxicity(spark, sf_dir).score(_beside_whole_row(docs, "text"))
-    return scored.where(F.col("score") < TOXIC_FROM).select("whole.*")
+    return _restored(fit_toxicity(spark, sf_dir).score(_set_aside(docs)).where(F.col("score") < TOXIC_FROM))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,11 +45,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that repeat earlier ones, and update ``n_chars``. Every row stays, even if its text is used up."""
-    cut = remove_repeats(_beside_whole_row(docs, "doc_id", "text"))
-    shortened = F.col("whole").withField("text", F.col("text"))
+    cut, row = remove_repeats(_set_aside(docs, "doc_id")), F.col("row")
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("whole")).alias("row")).select("row.*")
+        recounted = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        cut = cut.withColumn("row", F.when(F.col("n_removed") > 0, recounted).otherwise(row))
+    return _restored(cut)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
