@@ -9,7 +9,7 @@ nothing in a group that is all clean.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heartwood.functions.columns import column, free_name, let
@@ -17,7 +17,7 @@ from heartwood.llm.batches import with_fields
 from heartwood.llm.words import WORD, text_or_empty
 from heartwood.operators.joins import lookup_join
 from heartwood.operators.tables import require_columns
-from heartwood.storage import materialize
+from heartwood.storage import stage_table
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -26,7 +26,8 @@ REPEAT_WINDOW = 5
 FENCE_RANGES = 6
 # A group with fewer documents is judged by the next wider group.
 MIN_GROUP_DOCS = 50
-SKETCH_ACCURACY = 1000
+# The relative error of a sketched quantile.
+SKETCH_ERROR = 0.005
 # Signals of shorter texts than this vary more by chance, so their fences stand further out.
 STEADY_WORDS = 100
 
@@ -121,16 +122,35 @@ def _group_keys(groups: Sequence[str]) -> list[Column]:
     return [F.to_json(F.slice(values, 1, depth)) for depth in range(len(groups), -1, -1)]
 
 
-def fit_limits(counted: DataFrame, groups: Sequence[str] = ("lang", "source")) -> DataFrame:
-    """``group``, ``n_docs`` and each signal's lower and upper quartile, for all groups and wider groups large enough.
+def sketch_signals(counted: DataFrame, groups: Sequence[str] = ("lang", "source")) -> DataFrame:
+    """Each group's sketch of each signal, as rows of ``keys``, ``signal``, ``bucket`` and ``n``.
 
-    Documents that fail the base rules don't count.
+    A bucket stands for the values within ``SKETCH_ERROR`` of it (Masson et al., "DDSketch", 2019). Sketches merge by
+    adding their counts, so the union of two such tables is the sketch of both corpora, and no order of merging changes
+    a quantile. Documents that fail the base rules don't count.
     """
-    values = [signal.value.alias(name) for name, signal in SIGNALS.items()]
+    growth, value = (1 + SKETCH_ERROR) / (1 - SKETCH_ERROR), F.col("value")
+    bucket = F.when(value > 0, F.pow(growth, F.ceil(F.log(growth, value))) * (1 - SKETCH_ERROR)).otherwise(0.0)
+    values = F.create_map(*(part for name, signal in SIGNALS.items() for part in (F.lit(name), signal.value)))
     sound = require_columns(counted, groups).where(~F.col("base_failed"))
-    members = sound.select(F.explode(F.array(*_group_keys(groups))).alias("group"), *values)
-    quartiles = (F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY).alias(name) for name in SIGNALS)
-    return members.groupBy("group").agg(F.count("*").alias("n_docs"), *quartiles).where(f"n_docs >= {MIN_GROUP_DOCS}")
+    members = sound.select(F.array(*_group_keys(groups)).alias("keys"), values.alias("values"))
+    cells = members.select("keys", F.explode("values").alias("signal", "value"))
+    return cells.groupBy("keys", "signal", bucket.alias("bucket")).agg(F.count("*").alias("n"))
+
+
+def fit_limits(sketches: DataFrame) -> DataFrame:
+    """``group`` and each signal's lower and upper quartile, for all groups and wider groups that are large enough."""
+    widened = sketches.withColumn("group", F.explode("keys"))
+    merged = widened.groupBy("group", "signal", "bucket").agg(F.sum("n").alias("n"))
+    sketch = Window.partitionBy("group", "signal")
+    totals = {"through": F.sum("n").over(sketch.orderBy("bucket")), "total": F.sum("n").over(sketch)}
+    ranked = merged.withColumns(totals)
+
+    def quantile(name: str, share: float) -> Column:
+        return F.min(F.when((F.col("signal") == name) & (F.col("through") >= share * F.col("total")), F.col("bucket")))
+
+    quartiles = (F.array(quantile(name, 0.25), quantile(name, 0.75)).alias(name) for name in SIGNALS)
+    return ranked.where(F.col("total") >= MIN_GROUP_DOCS).groupBy("group").agg(*quartiles)
 
 
 def apply_limits(counted: DataFrame, limits: DataFrame, groups: Sequence[str] = ("lang", "source")) -> DataFrame:
@@ -166,5 +186,5 @@ def judge_quality(
     less without ``keep_text``.
     """
     counted = with_counts(docs, text)
-    counted = materialize(counted if keep_text else counted.drop(text))
-    return apply_limits(counted, fit_limits(counted, groups), groups)
+    counted = stage_table(counted if keep_text else counted.drop(text), "quality_counts")
+    return apply_limits(counted, fit_limits(sketch_signals(counted, groups)), groups)

@@ -2,7 +2,10 @@
 
 import random
 
-from heartwood.llm.quality import judge_quality, with_counts
+import numpy as np
+import pytest
+
+from heartwood.llm.quality import SKETCH_ERROR, fit_limits, judge_quality, sketch_signals, with_counts
 from heartwood.operators.tables import constant_table
 from tests.helpers import physical_plan
 from tests.llm.brute_force import quality_counts
@@ -22,6 +25,13 @@ def test_counts_cover_whole_texts(spark):
     assert [row.base_failed for row in found[-3:-1]] == [True, False]
 
 
+def test_merged_sketches_give_the_quartiles_of_all_rows(spark):
+    counted = with_counts(documents(spark, {number: prose(number, 20) for number in range(301)}))
+    halves = [sketch_signals(counted.where(f"doc_id % 2 = {half}"), groups=()) for half in (0, 1)]
+    exact = np.quantile([row.word_chars / row.n_words for row in counted.collect()], [0.25, 0.75])
+    assert fit_limits(halves[0].union(halves[1])).first().word_length == pytest.approx(exact, rel=SKETCH_ERROR)
+
+
 def test_what_is_normal_in_one_source_fails_in_another(spark):
     def tabular(seed: int) -> str:
         return prose(seed, 150).replace(" ", " | ")
