@@ -53,7 +53,6 @@ SIGNALS = {
     "non_letters": Signal("n_non_letters", "word_chars", 0.2),
     "capitals": Signal("n_capitals", "word_chars", 0.15),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.4),
-    "repeated_phrases": Signal("n_repeat_words", "n_words", 0.18),
     "doubled_words": Signal("n_doubled_words", "n_words", 0.1),
 }
 
