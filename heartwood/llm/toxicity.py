@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heartwood.functions.columns import column
+from heartwood.functions.columns import column, quoted
 from heartwood.llm.arrays import Ragged, mix, offsets_of
 from heartwood.llm.batches import chunks, with_chunk_results
 from heartwood.llm.words import Words, hash_words, text_or_empty
@@ -97,8 +97,8 @@ class ToxicityModel:
         A null or empty text gets the probability of a text without words. Equal texts get equal scores, no other
         column is read, and an empty table stays empty.
         """
-        texts = F.make_valid_utf8(text_or_empty(text))
-        return with_chunk_results(docs, lambda chunk: [self.probabilities(chunk)], f"`{output}` double", texts)
+        docs, texts = require_columns(docs, [text]), F.make_valid_utf8(text_or_empty(text))
+        return with_chunk_results(docs, lambda chunk: [self.probabilities(chunk)], f"{quoted(output)} double", texts)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Score one chunk of texts."""

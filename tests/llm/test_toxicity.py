@@ -12,7 +12,7 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def example(number: int) -> tuple[str, int]:
-    """A toxic text has an insult, or two words in an order that harmless texts have the other way round."""
+    """A toxic text has an insult, or two words in an order that harmless texts reverse."""
     remarks = ["you Grobnik!", f"go x{number} away", f"away x{number} go", "", "", "", "", ""]
     return f"{prose(number, 30)} {remarks[number % 8]} {prose(10**6 + number, 20)}", int(number % 8 < 2)
 
