@@ -1,23 +1,24 @@
 """Packing tokenized documents into training sequences, cutting only those that are longer than a sequence.
 
 Only the number of pieces per length leaves the cluster, and only the plan comes back; both are bounded by the capacity.
-The pieces of each length are numbered, in slices where a length is very common, and a piece's number is its slot.
+The pieces of each length are numbered, in lanes where a length is common, and a piece's number is its slot.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heartwood.functions.columns import column, free_name, let
+from heartwood.functions.columns import column, free_name, let, literal_array
 from heartwood.llm.bpe import ID_BYTES, n_tokens
 from heartwood.llm.packing_plan import Pattern, plan_sequences
-from heartwood.operators.ordered import with_rank
 from heartwood.operators.tables import constant_table, require_columns
+from heartwood.session import shuffle_partitions
 from heartwood.storage import stage_table
 
 SEQUENCE_TOKENS = 4096
+LANES_PER_TASK = 8
 _SLOT_SCHEMA = "length bigint, first bigint, last bigint, copies bigint, sequence_id bigint, offset bigint"
 
 
@@ -54,25 +55,42 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple]:
         sequence_id += repeats
 
 
+def _numbered(pieces: DataFrame, counts: dict[int, int], key: str, name: str) -> DataFrame:
+    """Number the pieces of each length from 0. A common length is dealt into lanes that are numbered separately.
+
+    There are at most ``LANES_PER_TASK`` lanes per task beyond one per length, which bounds the table of their offsets.
+    """
+    lane, before = (free_name(each, pieces.columns) for each in ("_lane", "_before"))
+    per_lane = sum(counts.values()) // (LANES_PER_TASK * shuffle_partitions(pieces.sparkSession)) + 1
+    n_lanes = literal_array((counts.get(length, 0) // per_lane + 1 for length in range(max([0, *counts]) + 1)), "int")
+    dealt = pieces.withColumn(lane, F.pmod(F.xxhash64(column(key), "piece"), n_lanes[F.col("length")]))
+    in_earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy(lane)) - F.col("count")
+    offsets = dealt.groupBy("length", lane).count().select("length", lane, in_earlier_lanes.alias(before))
+    in_lane = F.row_number().over(Window.partitionBy("length", lane).orderBy(column(key), "piece"))
+    joined = dealt.withColumn(name, in_lane).join(F.broadcast(offsets), ["length", lane])
+    return joined.select(*map(column, pieces.columns), (F.col(before) + F.col(name) - 1).alias(name))
+
+
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, key: str = "doc_id") -> DataFrame:
     """Every piece with its ``sequence_id``, from 0, and its ``offset`` there. A sequence has no gaps between pieces.
 
-    Pieces of one length take their slots in the order of key and ``piece``, null keys first; repeated rows each get
-    a slot. Other columns pass through, except those with the two added names. An empty table stays empty.
+    Pieces of one length take their slots in an order that follows from key and ``piece``; rows with null or repeated
+    keys get one each. Other columns pass through, except those with the two added names. An empty table stays empty.
     """
     pieces = stage_table(require_columns(pieces, [key, "piece", "length"]), "pieces")
-    patterns = plan_sequences(dict(pieces.groupBy("length").count().collect()), capacity)
+    counts = dict(pieces.groupBy("length").count().collect())
     rank, slot = (free_name(name, pieces.columns) for name in ("_rank", "_slot"))
-    slots = constant_table(pieces.sparkSession, _slots(patterns), _SLOT_SCHEMA).select(F.struct("*").alias(slot))
+    slots = constant_table(pieces.sparkSession, _slots(plan_sequences(counts, capacity)), _SLOT_SCHEMA)
 
-    numbered, taken = with_rank(pieces, ["length"], [column(key), "piece"], rank), F.col(slot)
+    numbered, taken = _numbered(pieces, counts, key, rank), F.col(slot)
     is_own = (F.col("length") == taken["length"]) & F.col(rank).between(taken["first"], taken["last"])
     within = F.col(rank) - taken["first"]
     place = {
         "sequence_id": taken["sequence_id"] + F.call_function("div", within, taken["copies"]),
         "offset": taken["offset"] + within % taken["copies"] * taken["length"],
     }
-    return numbered.join(F.broadcast(slots), is_own).withColumns(place).drop(rank, slot)
+    placed = numbered.join(F.broadcast(slots.select(F.struct("*").alias(slot))), is_own)
+    return placed.withColumns(place).drop(rank, slot)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
