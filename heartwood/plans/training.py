@@ -131,7 +131,7 @@ class TrainingRun:
         split = self._planned_split or self._plan_split(processed)
         if not split.n_train:
             raise UntrainableError("No patient has the label 0 or 1.")
-        write_split(processed, split, self.out)
+        self._model_ready = write_split(processed, split, self.out)
 
     def _train(self) -> None:
         forest = self._forest = self.recipe.fit_forest(self._side(TRAIN))

@@ -43,14 +43,11 @@ def read_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = headers.where(missing_columns(names) == "").select(
         "file_id", F.size(names).alias("n_columns"), places.cast("array<int>").alias("places")
     )
-    data_lines = lookup_join(_line_columns(lines).where("line_no != 1 AND line_text != ''"), layouts, ["file_id"])
+    data_lines = _line_columns(lines).where("line_no != 1 AND line_text != ''")
     # Gathering a range as a set drops copies before the shuffle too, so a flood of them reaches no single task.
     ranges = data_lines.withColumn("line_range", F.shiftright("line_no", _RANGE_BITS)).groupBy(*LINE_RANGE)
-    gathered = ranges.agg(
-        F.collect_set(F.struct("line_no", "line_text")).alias("lines"),
-        *(F.first(name).alias(name) for name in ("n_columns", "places")),
-    )
-    distinct = gathered.select("*", F.inline("lines")).drop("lines")
+    gathered = ranges.agg(F.collect_set(F.struct("line_no", "line_text")).alias("lines"))
+    distinct = lookup_join(gathered, layouts, ["file_id"]).select("*", F.inline("lines")).drop("lines")
     split = with_computed(distinct, {"fields": split_fields(F.col("line_text"))})
     texts = split.withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(REQUIRED_COLUMNS)})
     texts = texts.withColumns({name: field_text(F.col(name)) for name in REQUIRED_COLUMNS})
