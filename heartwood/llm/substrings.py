@@ -61,6 +61,7 @@ class _Windows:
 
     @classmethod
     def of(cls, lengths: np.ndarray, docs: np.ndarray, starts: np.ndarray | int, width: int) -> "_Windows":
+        """The windows of stretches that lie one after the other, given where each starts in its document."""
         offsets, counts = offsets_of(lengths)[:-1], np.maximum(lengths - width + 1, 0)
         at = ranges(offsets, counts)
         return cls(at, np.repeat(docs, counts), at + np.repeat(starts - offsets, counts), width)
@@ -97,11 +98,13 @@ class _SuperKmers:
     heavy_minimisers: np.ndarray | None = None
 
     def minimisers_in(self, texts: pa.Array) -> np.ndarray:
+        """The minimiser of every window of some texts."""
         words = Words.of(texts)
         windows = _Windows.of(words.counts, np.arange(len(texts)), 0, self.width)
         return _minimisers(self.codebook.keys(words.distinct)[words.places], self.width)[windows.at]
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parcels of packed ``strings``, and of the spans that each chunk has ``settled`` by itself."""
         for chunk in chunks(batches):
             yield from self._parcels(Words.of(chunk["text"]), chunk["doc"].to_numpy()).to_batches()
 
@@ -137,6 +140,7 @@ class _SuperKmers:
         }
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
+        """The repeated spans among a shard's strings, together with the settled ones that pass through it."""
         found, strings = [received(parcels, "settled")], received(parcels, "strings")
         if strings:
             lengths, word_ids = strings["codes"]
