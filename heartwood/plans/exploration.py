@@ -1,7 +1,7 @@
 """Describing the patient table: gaps, class balance, levels, correlations and distributions."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,30 +80,29 @@ def write_charts(processed: DataFrame, encodings_dir: str, out: OutputFolder) ->
     The table is read twice: for the correlations, and for value counts from which all other charts follow.
     """
 
-    def count_values() -> tuple[DataFrame, dict[str, Extent]]:
-        counts = materialize(value_counts(processed, CHARTED_NUMBERS, [LABEL, *CHARTED_MARKERS]))
-        return counts, extents(counts)
-
-    (values, ranges), pairs = run_together(out.spark, count_values, lambda: materialize(_all_correlations(processed)))
-
-    def levels() -> DataFrame:
-        return _marker_levels(_decoded_markers(_counted_columns(values, CHARTED_MARKERS), encodings_dir), weight="n")
-
-    charts = {
-        "classes": (lambda: class_shares(_counted_columns(values, [LABEL]), LABEL, "n"), f"'{LABEL}'", LABEL, "n"),
-        "correlation": (lambda: pairs, "column_a", "column_b", "r"),
-        "histogram": (lambda: histogram(values, ranges, BINS), "feature", "bin_no", "n"),
-        "density": (lambda: _curves_over_histograms(values, ranges), "feature", "point_no", "curve"),
-        "levels": (levels, "marker", "marker_level", "n"),
-    }
-
-    def write(chart: str) -> DataFrame:
-        numbers, series, item, amount = charts[chart]
+    def write(chart: str, numbers: Callable[[], DataFrame], series: str, item: str, amount: str) -> DataFrame:
         return out.write(chart, numbers()).selectExpr(
             f"'{chart}' AS chart", f"{series} AS series", f"string({item}) AS item", f"double({amount}) AS amount"
         )
 
-    return reduce(DataFrame.union, run_together(out.spark, *(partial(write, chart) for chart in charts)))
+    def write_counted_charts() -> list[DataFrame]:
+        values = materialize(value_counts(processed, CHARTED_NUMBERS, [LABEL, *CHARTED_MARKERS]))
+        ranges, markers = run_together(
+            out.spark,
+            lambda: extents(values),
+            lambda: _decoded_markers(_counted_columns(values, CHARTED_MARKERS), encodings_dir),
+        )
+        charts = [
+            ("classes", lambda: class_shares(_counted_columns(values, [LABEL]), LABEL, "n"), f"'{LABEL}'", LABEL, "n"),
+            ("histogram", lambda: histogram(values, ranges, BINS), "feature", "bin_no", "n"),
+            ("density", lambda: _curves_over_histograms(values, ranges), "feature", "point_no", "curve"),
+            ("levels", lambda: _marker_levels(markers, weight="n"), "marker", "marker_level", "n"),
+        ]
+        return run_together(out.spark, *(partial(write, *chart) for chart in charts))
+
+    pairs = partial(write, "correlation", lambda: _all_correlations(processed), "column_a", "column_b", "r")
+    counted, correlated = run_together(out.spark, write_counted_charts, pairs)
+    return reduce(DataFrame.union, counted, correlated)
 
 
 def explore_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,8 +110,8 @@ def explore_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = OutputFolder.of(spark, out_dir, "explore_cohort")
     patients, encodings_dir = read_patients(spark, data_dir), out.path(ENCODINGS)
     fitted = PatientCleaner.fit(patients)
-    cleaner = PatientCleaner(fitted.imputer, fitted.encoder.save(encodings_dir))
-    return write_charts(cleaner.transform(patients), encodings_dir, out)
+    processed, _ = run_together(spark, lambda: fitted.transform(patients), lambda: fitted.encoder.save(encodings_dir))
+    return write_charts(processed, encodings_dir, out)
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
