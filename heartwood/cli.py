@@ -29,7 +29,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="heartwood", description="Tabular classification and heart-risk scoring.")
+    parser = argparse.ArgumentParser(prog="heartwood", description="Run one job over its input and show the result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
