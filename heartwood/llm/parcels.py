@@ -2,10 +2,14 @@
 
 A Spark row per word costs several times the text that it came from. Here a task puts all records for one shard into
 one row, a parcel, whose integer columns are compressed byte plane by byte plane. Spark shuffles and groups the parcels.
+
+A large corpus has so many shards that one chunk has only a few records for each. A task then piles up the records of
+many chunks by ranges of shards before it cuts them into parcels. Where even that is not enough, they travel in hops.
 """
 
 import marshal
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,8 +29,11 @@ PARCEL_SCHEMA = "shard bigint, kind string, parcel binary"
 SHARD_BYTES = 4 * 1024**2
 # A small corpus is cut finer, to use all tasks, but not finer than this.
 MIN_SHARD_BYTES = 256 * 1024
-# The most parcels that a chunk is cut into. Beyond it they would hold a few records each, so they travel in hops.
+# The most parcels that a chunk or a pile is cut into.
 FAN_OUT = 1024
+# The most piles of a kind that a task keeps, compressed, and the number of integers at which a pile is cut up and sent.
+MAX_PILES = 32
+PILE_VALUES = 2**21
 # The rows of a table that are gathered before they are cut into parcels.
 ROWS_PER_SENDING = 500_000
 _SMALL_BITS = 24
@@ -81,6 +88,10 @@ def unpack(parcels: Sequence[bytes]) -> Records:
     return records
 
 
+def _n_values(parcel: bytes) -> int:
+    return sum(size for parts in marshal.loads(parcel).values() for size, *_ in parts)
+
+
 def received(parcels: pa.Table, kind: str) -> Records:
     """The records of one kind among the parcels of a shard."""
     return unpack(parcels["parcel"].filter(pc.equal(parcels["kind"], kind)).to_pylist())
@@ -100,31 +111,40 @@ class PackedBroadcast:
 
 @dataclass(frozen=True)
 class Shards:
-    """``count`` groups of records, shared among ``tasks``. A hop narrows a record's place by the factor ``fan_out``."""
+    """``count`` groups of records, shared among ``tasks``.
+
+    A record's place is narrowed by the factor ``piles`` inside the sending task, and by ``fan_out`` with every hop.
+    """
 
     count: int
     tasks: int
     fan_out: int
     hops: int
+    piles: int = 1
 
     @classmethod
     def for_text(cls, spark: SparkSession, text_bytes: int) -> "Shards":
         """As many shards as a corpus of this size needs."""
         tasks = min(shuffle_partitions(spark), text_bytes // MIN_SHARD_BYTES + 1)
         count = max(tasks, math.ceil(text_bytes / SHARD_BYTES))
-        hops = max(1, math.ceil(math.log(count, FAN_OUT)))
-        return cls(count, max(tasks, count // 16), math.ceil(count ** (1 / hops)), hops)
+        piles = min(math.ceil(count / FAN_OUT), MAX_PILES)
+        per_pile = math.ceil(count / piles)
+        hops = max(1, math.ceil(math.log(per_pile, FAN_OUT)))
+        return cls(count, max(tasks, count // 16), math.ceil(per_pile ** (1 / hops)), hops, piles)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The shard of each key."""
         return (mix(keys) % self.count).astype(np.int64)
 
     def parcels(self, kind: str, shards: np.ndarray, records: Records) -> pa.Table:
-        """Inside a task: the rows of ``PARCEL_SCHEMA`` that take each record to its shard."""
-        return _address(kind, shards, records, self.fan_out ** (self.hops - 1), TaskContext.get().partitionId())
+        """Inside a task: the rows of ``PARCEL_SCHEMA`` with which ``deliver`` takes each record to its shard."""
+        span = self.fan_out ** (self.hops if self.piles > 1 else self.hops - 1)
+        return _address(kind, shards, records, span, TaskContext.get().partitionId())
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """The parcels after their last hop, partitioned by ``shard``."""
+        if self.piles > 1:
+            parcels = parcels.mapInArrow(self._pile_up, PARCEL_SCHEMA)
         for remaining in reversed(range(self.hops - 1)):
             parcels = self._relay(parcels, self.fan_out**remaining)
         return parcels.repartition(self.tasks, "shard")
@@ -148,6 +168,25 @@ class Shards:
 
         return self.deliver(rows.mapInArrow(gather, PARCEL_SCHEMA))
 
+    def _pile_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Merge a task's parcels range by range, and cut them for the first hop. Nothing is written for this."""
+        piles, sizes = defaultdict(list), Counter()
+        span, sender = self.fan_out ** (self.hops - 1), TaskContext.get().partitionId()
+
+        def send(kind: str, number: int) -> list[pa.RecordBatch]:
+            records, sizes[kind, number] = unpack(piles.pop((kind, number))), 0
+            return _address(kind, records.pop("shard"), records, span, sender).to_batches()
+
+        for batch in batches:
+            for stop, kind, parcel in zip(*(values.to_pylist() for values in batch.columns)):
+                pile = kind, stop // self.fan_out**self.hops
+                piles[pile].append(parcel)
+                sizes[pile] += _n_values(parcel)
+                if sizes[pile] >= PILE_VALUES:
+                    yield from send(*pile)
+        for pile in list(piles):
+            yield from send(*pile)
+
     def _relay(self, parcels: DataFrame, span: int) -> DataFrame:
         def forward(key: tuple, arrived: pa.Table) -> pa.Table:
             stop, kind = (part.as_py() for part in key)

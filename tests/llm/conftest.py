@@ -14,9 +14,11 @@ def spark(spark):
 
 @pytest.fixture
 def as_if_huge_corpus(monkeypatch):
-    """Lower the size limits, so that a small corpus has many chunks, shards and hops, rare words and heavy keys."""
+    """Lower the size limits, so that a small corpus has chunks, shards, piles, hops, rare words and heavy keys."""
     monkeypatch.setattr(batches, "CHUNK_BYTES", 3000)
     monkeypatch.setattr(parcels, "SHARD_BYTES", 2500)
     monkeypatch.setattr(parcels, "MIN_SHARD_BYTES", 10_000)
-    monkeypatch.setattr(parcels, "FAN_OUT", 5)
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    monkeypatch.setattr(parcels, "MAX_PILES", 2)
+    monkeypatch.setattr(parcels, "PILE_VALUES", 2000)
     monkeypatch.setattr(corpus_sample, "CODEBOOK_WORDS", 40)

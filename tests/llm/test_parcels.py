@@ -2,14 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from heartwood.llm import batches
 from heartwood.llm.arrays import Ragged
-from heartwood.llm.parcels import Shards, pack, received, unpack
+from heartwood.llm.parcels import PARCEL_SCHEMA, Shards, pack, received, unpack
 from heartwood.llm.words import Words
-from tests.helpers import tuples
+from tests.helpers import physical_plan, tuples
 from tests.llm.brute_force import words_of
 
 INTEGERS = st.integers(0, 300) | st.integers(-(2**63), 2**63 - 1)
@@ -41,11 +42,32 @@ def test_chunks_are_bounded_in_bytes_and_keep_every_row(monkeypatch):
     assert max(map(len, cut)) <= 10
 
 
-def test_records_reach_their_shards_in_several_hops(spark):
+@pytest.mark.parametrize(("hops", "piles"), [(3, 1), (2, 3), (1, 8)])
+def test_records_reach_their_shards_with_one_shuffle_per_hop(spark, hops, piles):
     def arrivals(parcels: pa.Table) -> pa.Table:
         ids = received(parcels, "numbers")["id"]
         return pa.table({"id": ids, "shard": np.full(len(ids), parcels["shard"][0].as_py())})
 
     rows = spark.range(500).selectExpr("id", "id % 23 AS shard")
-    delivered = Shards(count=23, tasks=2, fan_out=3, hops=3).deliver_rows("numbers", rows)
+    delivered = Shards(count=23, tasks=2, fan_out=3, hops=hops, piles=piles).deliver_rows("numbers", rows)
+    assert physical_plan(delivered).count("Exchange") == hops
     assert tuples(delivered.groupBy("shard").applyInArrow(arrivals, "id bigint, shard bigint")) == tuples(rows)
+
+
+@pytest.mark.parametrize(("text_bytes", "hops"), [(0, 1), (10**9, 1), (100 * 10**9, 1), (100 * 10**12, 2)])
+def test_few_hops_reach_every_shard(spark, text_bytes, hops):
+    shards = Shards.for_text(spark, text_bytes)
+    assert shards.hops == hops
+    assert shards.piles * shards.fan_out**hops >= shards.count
+
+
+def test_a_pile_is_sent_as_soon_as_it_is_full_however_well_it_compresses(spark, monkeypatch):
+    monkeypatch.setattr("heartwood.llm.parcels.PILE_VALUES", 8000)
+    shards = Shards(count=4, tasks=1, fan_out=2, hops=1, piles=2)
+
+    def send(_):
+        for _ in range(10):
+            yield from shards.parcels("zeros", np.full(1000, 3), {"zero": np.zeros(1000)}).to_batches()
+
+    delivered = shards.deliver(spark.range(1, numPartitions=1).mapInArrow(send, PARCEL_SCHEMA)).collect()
+    assert [(row.shard, len(unpack([row.parcel])["zero"])) for row in delivered] == [(3, 4000), (3, 4000), (3, 2000)]
