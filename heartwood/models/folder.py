@@ -26,6 +26,10 @@ FEATURE_ORDER = "feature_order.json"
 # The model of any other table.
 LAYOUT = "layout.json"
 
+# A forest without a depth limit has a folder of its own, in which a table of nodes takes the place of ``FOREST``.
+DEEP_MODEL = "deep_model"
+NODES = "nodes"
+
 
 def mark_model(spark: SparkSession, model_dir: str, complete: bool) -> None:
     """Mark a model as incomplete before any part is written, and as complete after the last."""
