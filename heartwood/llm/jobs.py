@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over the tables ``documents``, ``labels``, ``pages`` and ``embeddings`` of a folder.
+"""The corpus operators as jobs over a folder's documents, labels, pages, labelled URLs and embeddings.
 
 Each returns one report row per input row, with a digest where the operator's own output is a whole text or list of ids.
 """
@@ -15,7 +15,6 @@ from heartwood.llm.quality import judge_quality
 from heartwood.llm.simhash import near_duplicate_groups
 from heartwood.llm.substrings import WINDOW_WORDS, remove_repeats
 from heartwood.llm.toxicity import ToxicityLearner, ToxicityModel
-from heartwood.llm.url_examples import starter_urls
 from heartwood.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
 from heartwood.llm.words import single_spaced, text_or_empty
 from heartwood.operators.tables import spread
@@ -54,13 +53,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def judge_pages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The verdict on each page's URL under ``URL_RULES`` and a model that is learnt from the labelled URLs."""
+    return judge_urls(pages.select("page_id", "url"), UrlModel.fit(labelled), URL_RULES).drop("url")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: str | None = None) -> DataFrame:
     """Allow or block every page's URL, by the longest fitting rule or else by a model of its character n-grams.
 
-    ``labelled_urls`` is a Parquet table of ``url`` and ``blocked``; without it the model learns from the starter table.
+    ``labelled_urls`` is a Parquet table of ``url`` and ``blocked``, by default the folder's table of that name.
     """
-    model = UrlModel.fit(spark.read.parquet(labelled_urls) if labelled_urls else starter_urls(spark))
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), model, URL_RULES).drop("url")
+    labelled = spark.read.parquet(labelled_urls) if labelled_urls else read_table(spark, data_dir, "labelled_urls")
+    return judge_pages(read_table(spark, data_dir, "pages"), labelled)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str, count: int = 5, query_every: int = 50) -> DataFrame:

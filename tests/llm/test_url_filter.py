@@ -1,7 +1,9 @@
 """URL rules by hand, and the model on addresses that it has not seen. All addresses are made up for the tests."""
 
-from heartwood.llm.jobs import URL_RULES
-from heartwood.llm.url_examples import starter_urls
+import pytest
+
+from heartwood.errors import MissingArtifactError
+from heartwood.llm.jobs import URL_RULES, url_verdicts
 from heartwood.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
 from heartwood.operators.tables import constant_table
 from tests.helpers import physical_plan
@@ -12,6 +14,13 @@ def urls(spark, addresses):
     return constant_table(spark, zip(addresses), "url string")
 
 
+def labelled_urls(spark):
+    names = ["news library garden travel school museum music weather recipes forum", "casino poker viagra pills"]
+    frames = ("https://{}.com/", "http://www.{}.org/en/7", "http://m.{}-daily.net/about", "https://example.org/{}/3")
+    rows = [(frame.format(name), label) for label in (0, 1) for name in names[label].split() for frame in frames]
+    return constant_table(spark, rows, "url string, blocked int")
+
+
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         "https://WWW.Example.com/en/A?x=/y#z": ("www.example.com", "/en/A", "www.example.com/en/", ALLOW),
@@ -37,6 +46,15 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_the_model_recognises_words_inside_unseen_names(spark):
     unwanted = ["http://bestcasinobonus.biz/", "https://m.top-poker.info/play", "http://x.de/buy/viagra-pills-24"]
     ordinary = ["https://www.citylibrary.org/hours", "http://qwzkv.net/en/5", "https://a.org/" + "garden/" * 20_000]
-    judged = judge_urls(urls(spark, unwanted + ordinary), UrlModel.fit(starter_urls(spark)))
+    judged = judge_urls(urls(spark, unwanted + ordinary), UrlModel.fit(labelled_urls(spark)))
     assert [row.verdict for row in judged.collect()] == [BLOCK] * 3 + [ALLOW] * 3
     assert not any(node in physical_plan(judged) for node in ("Python", "Arrow", "Exchange"))
+
+
+def test_the_job_learns_from_the_labelled_urls_of_its_folder(spark, tmp_path):
+    pages = enumerate(["http://casino.com/", "http://casino.org/", "http://garden.org/", "http://garden.net/es/"])
+    constant_table(spark, pages, "page_id bigint, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    with pytest.raises(MissingArtifactError, match="labelled_urls"):
+        url_verdicts(spark, str(tmp_path))
+    labelled_urls(spark).write.parquet(str(tmp_path / "labelled_urls.parquet"))
+    assert [row.verdict for row in sorted(url_verdicts(spark, str(tmp_path)).collect())] == [ALLOW, BLOCK, ALLOW, BLOCK]
