@@ -1,5 +1,7 @@
 """Running array code over texts in chunks whose size is bounded in bytes, not in rows."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -17,13 +19,26 @@ from heartwood.llm.arrays import offsets_of, runs
 CHUNK_BYTES = 4 * 1024**2
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. The allocators of Arrow and C keep it for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in even slices that each hold about ``CHUNK_BYTES`` at most in their first column."""
+    """The batches in even slices that each hold about ``CHUNK_BYTES`` at most in their first column.
+
+    Spark reuses workers and keeps idle ones, so memory is released before the first slice and after the last. Otherwise
+    an executor would hold the peaks of all earlier steps at once.
+    """
+    release_memory()
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch.column(0)).fill_null(0).to_numpy() + 1)
         count = -(-offsets[-1] // CHUNK_BYTES)
         for start, length in zip(*runs(offsets[:-1] * count // max(offsets[-1], 1))):
             yield batch.slice(start, length)
+    release_memory()
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

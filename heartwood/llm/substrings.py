@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from heartwood.functions.columns import column, free_name
 from heartwood.llm.arrays import Ragged, mix, offsets_of, places_in, ranges, runs
-from heartwood.llm.batches import chunks, with_chunk_results
+from heartwood.llm.batches import chunks, release_memory, with_chunk_results
 from heartwood.llm.corpus_sample import Codebook, sample_corpus
 from heartwood.llm.parcels import PARCEL_SCHEMA, Records, Shards, received
 from heartwood.llm.words import Words, text_or_empty
@@ -107,26 +107,37 @@ class _SuperKmers:
         """Parcels of packed ``strings``, and of the spans that each chunk has ``settled`` by itself."""
         for chunk in chunks(batches):
             yield from self._parcels(Words.of(chunk["text"]), chunk["doc"].to_numpy()).to_batches()
+            release_memory()
 
     def _parcels(self, words: Words, docs: np.ndarray) -> pa.Table:
+        keys = self.codebook.keys(words.distinct)[words.places]
+        settled, strings = self._cut(words, keys, docs)
+        shards = self.shards.of(strings.pop("route"))
+        strings |= self._pack(words, keys, strings.pop("at"), strings.pop("length"))
+        return pa.concat_tables(
+            [
+                self.shards.parcels("strings", shards, strings),
+                self.shards.parcels("settled", self.shards.of(settled["doc"]), settled),
+            ]
+        )
+
+    def _cut(self, words: Words, keys: np.ndarray, docs: np.ndarray) -> tuple[Records, Records]:
+        """The spans that the chunk settles, and the strings that travel. No array per window outlives this step."""
         windows = _Windows.of(words.counts, docs, 0, self.width)
         repeated = windows.repeated(words.places)
-        settled, travelling = windows.spans(repeated), np.flatnonzero(~repeated)
+        settled, at = windows.spans(repeated), windows.at[~repeated]
+        del windows
 
-        keys, at = self.codebook.keys(words.distinct)[words.places], windows.at[travelling]
         routes = _minimisers(keys, self.width)[at]
         heavy = places_in(routes, self.heavy_minimisers) >= 0
         if heavy.any():
             routes[heavy] = _phrase_hashes(keys, self.width)[at[heavy]].view(np.int64)
-        firsts, n_windows = runs(routes, at - np.arange(len(at)), windows.doc[travelling])
-        strings = {"doc": windows.doc[travelling[firsts]], "start": windows.start[travelling[firsts]]}
-        strings |= self._pack(words, keys, at[firsts], n_windows + self.width - 1)
-        return pa.concat_tables(
-            [
-                self.shards.parcels("strings", self.shards.of(routes[firsts]), strings),
-                self.shards.parcels("settled", self.shards.of(settled["doc"]), settled),
-            ]
-        )
+        offsets = offsets_of(words.counts)
+        texts = np.searchsorted(offsets, at, side="right") - 1
+        firsts, n_windows = runs(routes, at - np.arange(len(at)), docs[texts])
+        texts, at = texts[firsts], at[firsts]
+        strings = {"doc": docs[texts], "start": at - offsets[texts], "at": at, "route": routes[firsts]}
+        return settled, strings | {"length": n_windows + self.width - 1}
 
     @staticmethod
     def _pack(words: Words, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Records:
