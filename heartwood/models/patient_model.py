@@ -12,7 +12,7 @@ from heartwood.functions.clinical import bmi_feature, predicted_class, risk_labe
 from heartwood.functions.columns import look_up, quoted
 from heartwood.functions.numeric import round_half_even
 from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FOREST, SCALER, mark_model, require_complete_model
-from heartwood.models.forest import Forest, feature_vector
+from heartwood.models.forest import Forest, feature_entries, feature_vector
 from heartwood.operators.encoding import LabelEncoder
 from heartwood.operators.scaling import Scaler
 from heartwood.operators.tables import require_columns
@@ -87,8 +87,8 @@ class PatientModel:
 
     def with_probability(self, records: DataFrame, name: str) -> DataFrame:
         """The records that meet the model's rules, unchanged, with the unrounded probability of illness."""
-        inputs = feature_vector([f"input_{feature}" for feature in self.forest.features])
-        scored = self.forest.with_probabilities(self.features.with_inputs(records), name, inputs)
+        prepared, inputs = self.features.with_inputs(records), [f"input_{feature}" for feature in self.forest.features]
+        scored = self.forest.with_probabilities(prepared, name, feature_vector(inputs), feature_entries(inputs))
         return scored.selectExpr(*map(quoted, records.columns), f"{name}[1] AS {name}")
 
     def score_requests(self, requests: DataFrame) -> DataFrame:
