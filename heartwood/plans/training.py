@@ -16,7 +16,7 @@ from heartwood.models.folder import ENCODINGS, FEATURE_ORDER, FILLS, FOREST, MOD
 from heartwood.models.forest import DEFAULT_DEPTH, Forest, ForestLearner
 from heartwood.models.patient_model import FeatureMaker, PatientModel
 from heartwood.operators.splitting import SPLIT, TEST, TRAIN, StratifiedSplit
-from heartwood.operators.tables import spread
+from heartwood.operators.tables import spread, with_computed
 from heartwood.plans.preparation import MODEL_READY, PROCESSED, read_patients, write_processed, write_split
 from heartwood.plans.reports import write_binary_evaluation, write_feature_ranking
 from heartwood.screening.columns import LABEL, MODEL_FEATURES, ROW_ID
@@ -49,7 +49,9 @@ class Recipe:
     def fit_forest(self, rows: DataFrame) -> Forest:
         """Fit the forest on those of the labelled, model-ready rows that have every feature."""
         learner = ForestLearner(self.trees, self.seed, self.depth, self.leaf_rows)
-        return learner.fit(complete(rows), ROW_ID, LABEL, MODEL_FEATURES, n_rows=rows.count())
+        # The filter would otherwise repeat all the cleaning, in a method that is too long for the JIT compiler.
+        computed = with_computed(rows, {name: F.col(name) for name in MODEL_FEATURES})
+        return learner.fit(complete(computed), ROW_ID, LABEL, MODEL_FEATURES, n_rows=rows.count())
 
 
 def fit_features(patients: DataFrame, recipe: Recipe = Recipe()) -> tuple[DataFrame, FeatureMaker]:
