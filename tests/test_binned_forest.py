@@ -71,3 +71,13 @@ def test_gaps_and_flags_that_the_sample_misses_are_split_on(spark, monkeypatch):
     assert model.with_prediction(rows, "predicted").where("predicted != label").isEmpty()
     importances = [row.importance for row in model.importances().collect()]
     assert sum(importances) == pytest.approx(1) and min(importances) > 0
+
+
+def test_more_rows_get_more_tasks_to_add_up_their_counts(spark, monkeypatch):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(1000).selectExpr("id", "id % 2 AS label", "1 AS a")
+    monkeypatch.setattr(forest, "SPARK_ML_ROWS", 0)
+    monkeypatch.setattr(binned_forest, "LOAD_BYTES", 10_000 // cores)
+    dealt, repartition = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda own, *how: dealt.append(how) or repartition(own, *how))
+    ForestLearner(trees=3 * cores, depth=1).fit(rows, "id", "label", ["a"])
+    assert (2 * cores, "tree") in dealt
