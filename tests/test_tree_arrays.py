@@ -39,3 +39,11 @@ def test_values_that_are_not_finite_and_trees_without_a_split(spark, tmp_path, d
     assert score(rows, "p", inputs, feature_entries(["odd"])).select("p").collect() == (
         score(rows, "p", inputs).select("p").collect()
     )
+
+
+def test_a_grown_forest_scores_without_loading_its_model(spark, monkeypatch):
+    monkeypatch.setattr(forest, "SPARK_ML_ROWS", 0)
+    monkeypatch.setattr(forest.RandomForestClassificationModel, "load", lambda _: pytest.fail("This takes seconds."))
+    rows = spark.range(100).selectExpr("id", "id % 2 AS a", "id % 2 AS label")
+    grown = ForestLearner(trees=3, depth=1).fit(rows, "id", "label", ["a"])
+    assert grown.with_probability(rows, "p").where("p = label").count() == 100
