Number CSV records without sorting them

Symptom: export_prepared_csv held whole CSV records in a sort just to number them, so its tasks needed more memory as the table grew.
Evidence: On 1.0 million patients the numbering window took 235 MB in one task, the most of any stage, and read 96 of the 187 MB shuffled.
Fix: Tasks count off the records as they read them. Only the blocks of the files are ranked, and each record adds its block's offset.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1408 -> 1190 s, shuffle 1.88 -> 0.91 GB, spill 0.06 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1812 -> 168 MB; at 6 GB of input CPU 5184 -> 3507 s, shuffle 11.46 -> 5.53 GB, spill 6.73 -> 0.00 GB, read 15.69 -> 15.69 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 1779 -> 705 MB; with hot keys, at 1 GB of input CPU 1006 -> 888 s, shuffle 1.88 -> 0.91 GB, spill 0.06 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -102,9 +102,21 @@ def _bisect(keyed: DataFrame, fences: list) -> DataFrame:
 
 
 def with_rank(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str, start: int = 0, at_most: int | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    name: str,
+    start: int = 0,
+    at_most: int | None = None,
+    count: str | None = None,
 ) -> DataFrame:
-    """Number the rows of each group consecutively from ``start``, in ascending order."""
+    """Number the rows of each group consecutively from ``start``, in ascending order.
+
+    With a non-null ``count`` column, a row stands for that many. It takes as many numbers and gets the first of them.
+    """
+    if count is not None:
+        first = F.col(f"{count}_through") - F.col(count) + start
+        return running_totals(rows, group, order, [count], at_most).select(*rows.columns, first.alias(name))
 
     def place_within(*partition: str) -> Column:
         return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("bigint") + (start - 1)

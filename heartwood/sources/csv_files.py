@@ -150,6 +150,7 @@ def _in_file_order(scan: DataFrame) -> tuple[DataFrame, Sequence[str]]:
     place = {
         "_file": F.input_file_name(),
         "_block": F.input_file_block_start(),
+        "_task": F.spark_partition_id(),
         "_step": F.monotonically_increasing_id(),
     }
     return materialize(scan.withColumns(place)), list(place)
@@ -158,11 +159,16 @@ def _in_file_order(scan: DataFrame) -> tuple[DataFrame, Sequence[str]]:
 def with_row_ids(scan: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Give the rows of a file scan a leading id that counts from ``start``, by file name and then by line.
 
-    A column that has the id's name already gets a suffix.
+    A column that has the id's name already gets a suffix. A task counts off the rows of a file's block as it reads
+    them, so only the blocks have to be ranked, and the rows need no sort.
     """
-    names = column_names([name, *scan.columns])
-    rows, order = _in_file_order(scan.toDF(*names[1:]))
-    return align_columns(with_rank(rows, [], order, name, start), names)
+    places = [f"field_{place}" for place in range(len(scan.columns))]
+    rows, (*block, step) = _in_file_order(scan.toDF(*places))
+    blocks = materialize(rows.groupBy(*block).agg(F.count("*").alias("n"), F.min(step).alias("first_step")))
+    ranked = with_rank(blocks, [], block, "first_id", start, count="n")
+    placed = lookup_join(rows, ranked.selectExpr(*block, "first_id - first_step AS shift"), block)
+    numbered = align_columns(placed.withColumn("id", F.col(step) + F.col("shift")), ["id", *places])
+    return numbered.toDF(*column_names([name, *scan.columns]))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -92,6 +92,34 @@ class TestCsv:
         lines = frame(read_lines(session, str(tmp_path)), ["file_id", "line_no"]).line_text
         assert (lines[1, 1], lines[1, 31], lines[2, 2], lines[2, 871]) == ("n", "29", "30", "899")
 
+    def test_rows_are_numbered_without_a_shuffle_or_a_sort(self, spark, tmp_path):
+        (tmp_path / "table.csv").write_text("n\n1\n2\n")
+        plan = physical_plan(with_row_ids(read_csv(spark, str(tmp_path)), "row_id"))
+        assert "Sort" not in plan and plan.count("Exchange") == plan.count("BroadcastExchange")
+
+    def test_equal_and_null_records_get_a_number_and_blank_lines_none(self, spark, tmp_path):
+        contents = {"a": "id,shift\n7,x\n7,x\n\n,\n", "b": "id,shift\n", "c": '\nid,shift\n""\n \n7,x'}
+        for name, content in contents.items():
+            (tmp_path / name).write_text(content)
+        numbered = with_row_ids(read_csv(spark, str(tmp_path)), "id", start=1)
+        assert numbered.dtypes == [("id", "bigint"), ("id.1", "bigint"), ("shift", "string")]
+        assert tuples(numbered) == [(1, 7, "x"), (2, 7, "x"), (3, None, None), (4, None, None), (5, 7, "x")]
+        assert with_row_ids(read_csv(spark, str(tmp_path / "b")), "id").count() == 0
+
+    def test_rows_of_very_many_blocks_are_numbered_too(self, spark, tmp_path, as_if_large):
+        (tmp_path / "table.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(900)))
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+        thirds = read_csv(session, str(tmp_path)).where("n % 3 = 0")
+        assert tuples(with_row_ids(thirds, "row_id")) == [(n, 3 * n) for n in range(300)]
+
+    def test_a_file_that_is_scanned_twice_gets_distinct_numbers(self, spark, tmp_path):
+        (tmp_path / "table.csv").write_text("n\n5\n6\n")
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+        twice = session.read.csv([str(tmp_path / "table.csv")] * 2, "n int", header=True)
+        assert tuples(with_row_ids(twice, "row_id")) == [(0, 5), (1, 6), (2, 5), (3, 6)]
+
 
 class TestStorage:
     def test_intermediate_results_go_where_the_session_says(self, spark, tmp_path):
