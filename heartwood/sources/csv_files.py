Validate CSV lines without sorting them

Symptom: Reading the tables of export_prepared_csv back held every line of a split in memory, with its fields and its file name.
Evidence: Keeping an error text per file made Spark use a sort aggregate. On 1.0 million patients it took up to 109 MB in a task, and 92 MB for 2 MB of labels.
Fix: Gather only flags and counts per file, which needs no sort. The record that an error quotes is looked up after a file is found bad; the messages are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1408 -> 1190 s, shuffle 1.88 -> 0.91 GB, spill 0.06 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 1812 -> 168 MB; at 6 GB of input CPU 5184 -> 3507 s, shuffle 11.46 -> 5.53 GB, spill 6.73 -> 0.00 GB, read 15.69 -> 15.69 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 1779 -> 705 MB; with hot keys, at 1 GB of input CPU 1006 -> 888 s, shuffle 1.88 -> 0.91 GB, spill 0.06 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -71,29 +71,39 @@ def _complaint(problem: Column, record: Column) -> Column:
 def _check_lines(spark: SparkSession, path: str, header: list[str], pad: bool) -> bool:
     """Refuse files with another header or a bad record, and tell whether any record spans several lines.
 
-    The files are read as plain lines, so by many tasks.
+    The files are read as plain lines, so by many tasks. Only flags and counts are gathered, since a text among the
+    aggregates would make Spark sort all lines. The record that an error quotes is looked up afterwards.
     """
     line, fields = F.col("value"), F.col("fields")
     lines = spark.read.text(path).where(F.trim(line) != "").withColumn("file", F.input_file_name())
+    split = with_computed(lines, {"fields": split_fields(line)})
     stray_quote = F.when(fields.isNull() & ~is_line_of_record(line), "a misplaced quote")
-    files = with_computed(lines, {"fields": split_fields(line)}).groupBy("file").agg(
+    wrong_width = _wrong_width(fields, len(header), pad)
+    files = split.groupBy("file").agg(
         F.bool_or(fields.isNull()).alias("has_line_breaks"),
         F.bool_or(fields == literal_array((name.replace('"', '""') for name in header), "string")).alias("has_header"),
         F.sum(F.when(fields.isNull(), F.regexp_count(line, F.lit('"')))).alias("quotes"),
-        F.min(_complaint(stray_quote, line)).alias("malformed"),
-        F.min(_complaint(_wrong_width(fields, len(header), pad), line)).alias("wrong_width"),
+        F.bool_or(stray_quote.isNotNull()).alias("has_stray_quote"),
+        F.bool_or(wrong_width.isNotNull()).alias("has_wrong_width"),
     )
     header_is_one_line = not {"\r", "\n"} & set("".join(header))
-    problem = F.coalesce(
-        "malformed",
-        F.when(F.col("quotes") % 2 == 1, "has a quote that is never closed"),
-        F.when(~F.col("has_header") & header_is_one_line, f"doesn't have the header {header}"),
-        F.when(~F.col("has_line_breaks"), F.col("wrong_width")),
+    problem = (
+        F.when(F.col("has_stray_quote"), "stray_quote")
+        .when(F.col("quotes") % 2 == 1, "open_quote")
+        .when(~F.col("has_header") & header_is_one_line, "other_header")
+        .when(~F.col("has_line_breaks") & F.col("has_wrong_width"), "wrong_width")
     )
-    named = F.concat("file", F.lit(" "), problem)
-    complaint, has_line_breaks = files.agg(F.min(named), F.max("has_line_breaks")).first()
-    if complaint:
-        raise InvalidRecordsError(complaint)
+    named = F.when(problem.isNotNull(), F.struct("file", problem.alias("problem")))
+    bad, has_line_breaks = files.agg(F.min(named), F.max("has_line_breaks")).first()
+    if bad:
+        complaints = {
+            "stray_quote": _complaint(stray_quote, line),
+            "open_quote": F.lit("has a quote that is never closed"),
+            "other_header": F.lit(f"doesn't have the header {header}"),
+            "wrong_width": _complaint(wrong_width, line),
+        }
+        complaint = split.where(F.col("file") == bad.file).agg(F.min(complaints[bad.problem])).first()[0]
+        raise InvalidRecordsError(f"{bad.file} {complaint}")
     return bool(has_line_breaks)
 
 

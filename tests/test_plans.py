@@ -94,6 +94,12 @@ def test_scores_are_read_and_counted_once(spark, tiny_dir, as_if_large, job):
     assert read == ["struct<run_id:bigint,actual:bigint,score:double>"]
 
 
+def test_the_lines_of_csv_files_are_checked_without_a_sort(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("a,b\n1,x\n")
+    (check,) = (plan for plan in executed_plans(spark, "import_csv", str(tmp_path)) if "Scan text" in plan)
+    assert not re.search(r"\bSort\b", check)
+
+
 def test_training_never_joins_on_the_row_id(spark, tiny_dir):
     plans = "".join(executed_plans(spark, "train_and_evaluate", tiny_dir, trees=2, depth=2))
     keys = re.findall("Left keys.*", plans)

@@ -75,6 +75,13 @@ class TestCsv:
         with pytest.raises(InvalidRecordsError, match=problem):
             read_csv(spark, str(tmp_path))
 
+    def test_an_error_quotes_a_record_of_the_first_bad_file(self, spark, tmp_path):
+        contents = {"a.csv": "a,b\n,\n", "b 1.csv": "a,b\n9,9,9\n\n5,5,5\n5,5,5\n", "c.csv": 'a,b\n1,1,1\n1,x"y"z\n'}
+        for name, content in contents.items():
+            (tmp_path / name).write_text(content)
+        with pytest.raises(InvalidRecordsError, match="/b%201.csv has a record with 3 fields instead of 2: 5,5,5$"):
+            read_csv(spark, str(tmp_path))
+
     def test_one_large_file_is_read_by_many_tasks(self, spark, tmp_path):
         (tmp_path / "table.csv").write_text("a,b\n" + '1,"x,y"\n' * 500)
         session = spark.newSession()
