Scan CSV files fewer times when pairing them

Symptom: pair_csv_by_line scanned every file three times, to validate it, infer its types and parse it, and only then counted the records and compared the lengths.
Evidence: On 0.5 million feature rows and as many labels it read 9,910,858 rows, with 24 scans of CSV files. The four costliest stages were repeat scans, two of them of a delivery that was then refused.
Fix: Count the records during validation and refuse unequal files at once. Infer types from the records that numbering stores anyway, so a paired file is scanned twice and a refused one once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1153 -> 952 s, shuffle 1.37 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.75 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 285 -> 185 MB; at 6 GB of input CPU 3970 -> 3131 s, shuffle 8.20 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 19.27 -> 10.45 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 1819 -> 931 s, shuffle 1.37 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.75 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 285 -> 185 MB.

@@ -1,5 +1,7 @@
 """Jobs that start from CSV files and not from a folder of tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from heartwood.operators.tables import align_columns
 from heartwood.plans.auto_training import auto_train
 from heartwood.plans.ingestion import load_deliveries
 from heartwood.screening.columns import LABEL, ROW_ID
-from heartwood.sources.csv_files import RECORD_NO, read_csv, read_lines, with_row_ids
+from heartwood.sources.csv_files import RECORD_NO, check_csv, read_csv, read_lines, with_row_ids
 from heartwood.sources.tables import OutputFolder
 
 
@@ -41,14 +43,14 @@ def pair_csv_files(spark: SparkSession, features: str, labels: str, out_dir: str
 
     The label is ``heart_disease``, or else the label file's first column. Files of unequal length are refused.
     """
-
-    def numbered(path: str) -> tuple[DataFrame, int]:
-        rows = with_row_ids(read_csv(spark, path), RECORD_NO, start=1)
-        return rows, rows.count()
-
-    (left, n_features), (right, n_labels) = run_together(spark, lambda: numbered(features), lambda: numbered(labels))
+    paths = (features, labels)
+    checked = run_together(spark, *(partial(check_csv, spark, path) for path in paths))
+    n_features, n_labels = run_together(spark, *(each.count for each in checked))
     if n_features != n_labels:
         raise UnequalLengthsError(n_features, n_labels)
+    left, right = run_together(
+        spark, *(partial(read_csv, spark, path, numbered=True, checked=each) for path, each in zip(paths, checked))
+    )
     label = LABEL if LABEL in right.columns else right.columns[1]
     names = column_names([*left.columns, label])
     paired = left.join(right.select(RECORD_NO, column(label).alias(names[-1])), RECORD_NO)

@@ -1,6 +1,7 @@
 """CSV files with a header, quoted as in RFC 4180, for exchange with other tools."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from heartwood.functions.csv_fields import (
     split_fields,
     without_gap,
 )
-from heartwood.functions.numeric import is_finite
+from heartwood.functions.numeric import is_finite, sum_or_zero
 from heartwood.operators.joins import lookup_join
 from heartwood.operators.ordered import with_rank
 from heartwood.operators.tables import align_columns, floating_columns, text_columns, with_computed
@@ -68,18 +69,22 @@ def _complaint(problem: Column, record: Column) -> Column:
     return F.concat(F.lit("has a record with "), problem, F.lit(": "), F.substring(record, 1, _QUOTED_CHARACTERS))
 
 
-def _check_lines(spark: SparkSession, path: str, header: list[str], pad: bool) -> bool:
-    """Refuse files with another header or a bad record, and tell whether any record spans several lines.
+def _check_lines(spark: SparkSession, path: str, header: list[str], pad: bool) -> int | None:
+    """Refuse files with another header or a bad record, and count the records; None if any spans several lines.
 
     The files are read as plain lines, so by many tasks. Only flags and counts are gathered, since a text among the
     aggregates would make Spark sort all lines. The record that an error quotes is looked up afterwards.
     """
     line, fields = F.col("value"), F.col("fields")
     lines = spark.read.text(path).where(F.trim(line) != "").withColumn("file", F.input_file_name())
-    split = with_computed(lines, {"fields": split_fields(line)})
+    split = with_computed(lines.withColumn("block", F.input_file_block_start()), {"fields": split_fields(line)})
     stray_quote = F.when(fields.isNull() & ~is_line_of_record(line), "a misplaced quote")
     wrong_width = _wrong_width(fields, len(header), pad)
+    # Spark's CSV reader skips lines of only spaces and control characters, and seeks the header in the first block.
+    is_filled = line.rlike(r"[^\x00-\x20]")
+    n_records = F.count_if(is_filled) - F.bool_or(is_filled & (F.col("block") == 0)).cast("int")
     files = split.groupBy("file").agg(
+        n_records.alias("n_records"),
         F.bool_or(fields.isNull()).alias("has_line_breaks"),
         F.bool_or(fields == literal_array((name.replace('"', '""') for name in header), "string")).alias("has_header"),
         F.sum(F.when(fields.isNull(), F.regexp_count(line, F.lit('"')))).alias("quotes"),
@@ -94,7 +99,7 @@ def _check_lines(spark: SparkSession, path: str, header: list[str], pad: bool) -
         .when(~F.col("has_line_breaks") & F.col("has_wrong_width"), "wrong_width")
     )
     named = F.when(problem.isNotNull(), F.struct("file", problem.alias("problem")))
-    bad, has_line_breaks = files.agg(F.min(named), F.max("has_line_breaks")).first()
+    bad, has_line_breaks, total = files.agg(F.min(named), F.max("has_line_breaks"), sum_or_zero("n_records")).first()
     if bad:
         complaints = {
             "stray_quote": _complaint(stray_quote, line),
@@ -104,37 +109,68 @@ def _check_lines(spark: SparkSession, path: str, header: list[str], pad: bool) -
         }
         complaint = split.where(F.col("file") == bad.file).agg(F.min(complaints[bad.problem])).first()[0]
         raise InvalidRecordsError(f"{bad.file} {complaint}")
-    return bool(has_line_breaks)
+    return None if has_line_breaks else total
 
 
-def _scan_fields(spark: SparkSession, path: str, header: list[str], pad: bool) -> DataFrame:
+@dataclass(frozen=True)
+class CheckedCsv:
+    """CSV files in which no fault was found: their header, their records, and the number of these if it is known."""
+
+    header: list[str]
+    records: DataFrame
+    n_records: int | None
+
+    def count(self) -> int:
+        """The number of records. Only files with line breaks inside fields are read again for it."""
+        return self.records.count() if self.n_records is None else self.n_records
+
+
+def _scan_fields(spark: SparkSession, path: str, header: list[str], pad: bool) -> CheckedCsv:
     """The records as text columns, by position. Only files with line breaks inside fields need one task each."""
     places = [f"field_{place}" for place in range(len(header))]
     schema, reader = ", ".join(f"{name} string" for name in places), spark.read.options(**_DIALECT)
-    if not _check_lines(spark, path, header, pad):
-        return reader.csv(path, schema)
+    n_records = _check_lines(spark, path, header, pad)
+    if n_records is not None:
+        return CheckedCsv(header, reader.csv(path, schema), n_records)
     reader = reader.option("multiLine", True)
     record = F.regexp_replace("_corrupt_record", r"\A[\r\n]+|\r?\n?\z", "")
     suspects = reader.csv(path, f"{schema}, _corrupt_record string")
     wrong = suspects.withColumn("complaint", _complaint(_wrong_width(split_fields(record), len(header), pad), record))
     if found := wrong.where(F.isnotnull("complaint")).first():
         raise InvalidRecordsError(f"{path} {found.complaint}")
-    return reader.csv(path, schema)
+    return CheckedCsv(header, reader.csv(path, schema), None)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def check_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> CheckedCsv:
+    """The first step of ``read_csv``: refuse a wrong header, and records that are malformed or of a wrong length."""
+    header = _header_fields(spark, path)
+    if schema is not None and header != schema.names:
+        raise InvalidRecordsError(f"The header of {path} is {header}, but {schema.names} was expected.")
+    return _scan_fields(spark, path, header, pad=schema is None)
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    numbered: bool = False,
+    checked: CheckedCsv | None = None,
+) -> DataFrame:
     """A CSV file or folder, with gap markers such as ``NA`` as null.
 
     Without a schema, blank and repeated names are made distinct, short records are padded with nulls, and each column
     gets the narrowest type that holds all its values. With one, the header, every record's length and every field must
     fit it. An overlong or malformed record is always an error. Where records end in CR LF, Spark reads that pair as LF
     inside a field.
+
+    ``numbered`` adds a leading ``record_no`` from 1. Numbering stores the records, so inferring their types then takes
+    no further scan of the files. Pass ``checked`` if ``check_csv`` of this path and schema is at hand already.
     """
-    header = _header_fields(spark, path)
-    if schema is not None and header != schema.names:
-        raise InvalidRecordsError(f"The header of {path} is {header}, but {schema.names} was expected.")
-    scan = _scan_fields(spark, path, header, pad=schema is None)
-    fields = scan.select(*(without_gap(F.col(name)) for name in scan.columns)).toDF(*column_names(header))
+    checked = check_csv(spark, path, schema) if checked is None else checked
+    scan = checked.records
+    fields = scan.select(*(without_gap(F.col(name)) for name in scan.columns)).toDF(*column_names(checked.header))
+    if numbered:
+        fields = with_row_ids(fields, RECORD_NO, start=1)
     if schema is None:
         return fields.withColumns({name: parse_as(column(name), kind) for name, kind in infer_types(fields).items()})
     types = (each.dataType.simpleString() for each in schema)

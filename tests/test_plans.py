@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from heartwood.catalog import JOBS
+from heartwood.errors import UnequalLengthsError
 from heartwood.plans.ingestion import check_deliveries
 from heartwood.plans.preparation import read_patients
 from heartwood.plans.training import fit_features
@@ -100,6 +101,22 @@ def test_the_lines_of_csv_files_are_checked_without_a_sort(spark, tmp_path):
     assert not re.search(r"\bSort\b", check)
 
 
+def test_paired_files_are_checked_once_and_parsed_once(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("a,b\n1,x\n")
+    (tmp_path / "y.csv").write_text("heart_disease\n0\n")
+    plans = executed_plans(spark, "pair_csv_files", str(tmp_path / "x.csv"), labels=str(tmp_path / "y.csv"))
+    beyond_the_header = [plan for plan in plans if "CollectLimit" not in plan]
+    assert [sum(f"Scan {kind}" in plan for plan in beyond_the_header) for kind in ("text", "csv")] == [2, 2]
+
+
+def test_files_of_unequal_length_are_refused_before_they_are_parsed(spark, tmp_path, monkeypatch):
+    (tmp_path / "x.csv").write_text("a,b\n1,x\n,\n")
+    (tmp_path / "y.csv").write_text("heart_disease\n")
+    monkeypatch.setattr("heartwood.plans.files.read_csv", lambda *_, **__: pytest.fail("A file was parsed."))
+    with pytest.raises(UnequalLengthsError, match="2 feature records but 0 label"):
+        JOBS["pair_csv_files"](spark, str(tmp_path / "x.csv"), str(tmp_path / "y.csv"))
+
+
 def test_training_never_joins_on_the_row_id(spark, tiny_dir):
     plans = "".join(executed_plans(spark, "train_and_evaluate", tiny_dir, trees=2, depth=2))
     keys = re.findall("Left keys.*", plans)

@@ -19,7 +19,7 @@ from heartwood.models.logistic import fit_logistic
 from heartwood.operators.tables import constant_table
 from heartwood.plans.cohort import generate_cohort
 from heartwood.screening.synthetic import CATEGORY_SHARES, synthetic_patients
-from heartwood.sources.csv_files import csv_header, read_csv, read_lines, with_row_ids, write_csv
+from heartwood.sources.csv_files import check_csv, csv_header, read_csv, read_lines, with_row_ids, write_csv
 from heartwood.sources.tables import read_table
 from heartwood.storage import write_table
 from tests.helpers import csv_records, frame, physical_plan, summary_of, tuples
@@ -82,6 +82,24 @@ class TestCsv:
         with pytest.raises(InvalidRecordsError, match="/b%201.csv has a record with 3 fields instead of 2: 5,5,5$"):
             read_csv(spark, str(tmp_path))
 
+    @pytest.mark.parametrize(
+        ("contents", "expected"),
+        [
+            (["a,b\n"], 0),
+            (["a,b\n1,2\n1,2\n,\nNA\na,b", "", "\n\na,b\r\n3,4\r5,6\r\n", "a,b"], 7),
+            (['a\n""\n\n \n\t\n\x00\x1f\n\xa0\n#\n'], 3),
+            (['a,b\n"x\n\ny",1\n\n,\n2\n'], 3),
+            (["a\n" + "1\n" * 200], 200),
+        ],
+    )
+    def test_checking_counts_the_records_that_reading_gives(self, spark, tmp_path, contents, expected):
+        for number, content in enumerate(contents):
+            (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+        numbers = sorted(row.record_no for row in read_csv(session, str(tmp_path), numbered=True).collect())
+        assert check_csv(session, str(tmp_path)).count() == expected and numbers == list(range(1, expected + 1))
+
     def test_one_large_file_is_read_by_many_tasks(self, spark, tmp_path):
         (tmp_path / "table.csv").write_text("a,b\n" + '1,"x,y"\n' * 500)
         session = spark.newSession()
