Shuffle narrower rows in expand_forms

Symptom: expand_forms shuffled nearly twice what it read in order to drop redelivered forms.
Evidence: On 2.0 million forms (41 MB) its one shuffle wrote and read 75 MB. Every row carried five option words, which have only 108 valid combinations.
Fix: Replace the words by the number of their combination while copies are dropped, and look them up again afterwards. The list follows from the form's options and doesn't grow with the data.
Effect: at 1 GB of input CPU 356 -> 279 s, shuffle 0.76 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1096 -> 832 s, shuffle 4.58 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 304 -> 230 s, shuffle 0.76 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -19,6 +19,8 @@ from heartwood.screening.forms import (
     FORM_ID,
     LIMITS,
     OPTIONS,
+    decode_options,
+    encode_options,
     form_features,
     form_pressure_status,
     form_rules,
@@ -46,7 +48,9 @@ def form_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each valid form into the twelve features that the model expects."""
-    answers = valid_forms(read_forms(spark, data_dir)).drop("systolic_bp", "diastolic_bp").distinct()
+    valid = valid_forms(read_forms(spark, data_dir)).drop("systolic_bp", "diastolic_bp")
+    # As words, the options would make up most of every row that is held and shuffled to drop the copies.
+    answers = decode_options(encode_options(valid).distinct())
     return align_columns(answers.withColumns(form_features()), [FORM_ID, *RAW_FEATURES])
 
 

@@ -1,11 +1,13 @@
 """The risk calculator's short form: its limits, how it maps to model features, and the report made from it."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heartwood.functions import clinical
+from heartwood.functions.columns import literal_array
 from heartwood.operators.tables import require_columns
 from heartwood.operators.validation import Rules, is_valid, one_of, quarantine, within_limits
 from heartwood.screening.columns import MARKERS
@@ -39,6 +41,8 @@ DEFAULTS = {
     "weight": 60.0,
     **{name: options[0] for name, options in OPTIONS.items()},
 }
+# Every way in which a valid form can answer the questions that have options.
+_OPTION_COMBINATIONS = tuple(product(*OPTIONS.values()))
 
 REPORT_COLUMNS = (
     "probability",
@@ -70,6 +74,19 @@ def invalid_forms(forms: DataFrame, further: Rules | None = None) -> DataFrame:
     return quarantine(forms, form_rules(forms), further)
 
 
+def encode_options(forms: DataFrame) -> DataFrame:
+    """Valid forms with ``options_no``, the number of their combination of options, in place of the five words."""
+    listed = literal_array(map(",".join, _OPTION_COMBINATIONS), "string")
+    return forms.withColumn("options_no", F.array_position(listed, F.concat_ws(",", *OPTIONS)) - 1).drop(*OPTIONS)
+
+
+def decode_options(forms: DataFrame) -> DataFrame:
+    """The forms with the words that their ``options_no`` stands for."""
+    words = zip(OPTIONS, zip(*_OPTION_COMBINATIONS))
+    chosen = {name: literal_array(listed, "string")[F.col("options_no")] for name, listed in words}
+    return forms.withColumns(chosen).drop("options_no")
+
+
 def form_features() -> dict[str, Column]:
     """The twelve features of a form: one answer stands for both vices, and the form doesn't ask about sport."""
     return {

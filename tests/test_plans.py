@@ -41,6 +41,7 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir, job, columns):
         ("decode_feature_rows", 0),
         ("canonical_requests", 1),
         ("form_faults", 1),
+        ("expand_forms", 1),
         ("risk_report", 1),
         ("approx_roc_auc", 1),
         ("highest_risk_per_clinic", 2),
@@ -51,6 +52,11 @@ def test_shuffles_are_few_and_each_follows_a_reduction(spark, tiny_dir, job, exp
     assert shuffles(plan) == len(re.findall(r"Exchange .*\n.*(Aggregate|WindowGroupLimit)", plan)) == expected
 
 
+def test_forms_are_expanded_without_shuffling_their_words(spark, tiny_dir):
+    (shuffled,) = re.findall(r"Exchange .*", physical_plan(JOBS["expand_forms"](spark, tiny_dir)))
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"form_id", "age", "height", "weight", "options_no"}
+
+
 def test_filters_reach_the_scan(spark, tiny_dir):
     assert "PushedFilters: [IsNotNull(model_probability)" in physical_plan(JOBS["risk_level_shifts"](spark, tiny_dir))
 
